@@ -2,9 +2,11 @@
 
 Spark's own casts are too forgiving for evidence: they take ``2024`` for a time and ``98d`` or
 ``NaN`` for a number. Each reader therefore checks the spelling first and then lets Spark cast.
+The readers take a column name, and remember the expression, which takes many JVM calls to build.
 """
 
 import sys
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,24 +22,29 @@ def _spelled(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
 
 
-def readable_time(cell: Column | str) -> Column:
+@cache
+def readable_time(cell: str) -> Column:
     """An ISO date or date-time as an instant. Without a zone it is UTC, whatever the session's."""
     text = F.trim(cell)
-    with_zone = (
-        F.when(_spelled(text, _DATE + _TIME_OF_DAY), F.concat(text, F.lit("Z")))
+    # Reading a zone triples the cost of the cast, so it is only added where it is needed.
+    utc = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), "").otherwise("Z")
+    unambiguous = (
+        F.when(_spelled(text, _DATE + _TIME_OF_DAY), F.concat(text, utc))
         .when(_spelled(text, _DATE + _TIME_OF_DAY + _ZONE), text)
         .when(_spelled(text, _DATE), F.concat(text, F.lit("T00:00:00Z")))
     )
-    return with_zone.try_cast("timestamp")
+    return unambiguous.try_cast("timestamp")
 
 
-def readable_number(cell: Column | str) -> Column:
+@cache
+def readable_number(cell: str) -> Column:
     """A finite decimal, with optional sign and exponent, as a double."""
     text = F.trim(cell)
     return F.when(_spelled(text, _DECIMAL), finite(text.try_cast("double")))
 
 
-def readable_counter(cell: Column | str) -> Column:
+@cache
+def readable_counter(cell: str) -> Column:
     """An unsigned whole number of up to 18 digits, such as a batch id, as a long."""
     text = F.trim(cell)
     return F.when(_spelled(text, _COUNTER), text.try_cast("long"))

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROSECOND = timedelta(microseconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -15,7 +16,7 @@ SECONDS_PER_HOUR = 3600
 
 def micros(span: timedelta) -> int:
     """The length of a span in microseconds."""
-    return span // timedelta(microseconds=1)
+    return span // MICROSECOND
 
 
 def floor_div(value: Column, divisor: Column | int) -> Column:

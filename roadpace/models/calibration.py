@@ -2,9 +2,10 @@
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadpace.functions.evaluation import computed_once
 from roadpace.operators.road import Road
 from roadpace.operators.validation import distinct_readings, identified
 from roadpace.sources.scratch import materialize
@@ -39,19 +40,33 @@ def calibrate_cameras(valid: DataFrame, road: Road, plate_penalty: float = 5) ->
 
 
 def _fit_levels(visits: DataFrame, cameras: list[int], penalty: float) -> list[float]:
-    """Solve for the levels. A plate has at most one visit per camera, so its window is small."""
-    plate = Window.partitionBy("car_plate")
-    readings = F.sum("readings").over(plate)
+    """Solve for the levels. A plate has at most one visit per camera, so its list is short."""
+    readings = F.sum("readings")
     taken_per_reading = (1 - F.sqrt(penalty / (penalty + readings))) / readings
-    is_at = [(F.col("camera_id") == camera).cast("double") for camera in cameras]
-    features = [
-        here - taken_per_reading * F.sum(here * F.col("readings")).over(plate) for here in is_at
-    ]
-    mean_speed = F.col("speed_sum") / F.col("readings")
-    design = visits.select(
-        array_to_vector(F.array(*features)).alias("features"),
-        (mean_speed - taken_per_reading * F.sum("speed_sum").over(plate)).alias("label"),
-        "readings",
+    plates = visits.groupBy("car_plate").agg(
+        F.collect_list(F.struct("camera_id", "readings", "speed_sum")).alias("visits"),
+        taken_per_reading.alias("taken_per_reading"),
+        (taken_per_reading * F.sum("speed_sum")).alias("speed_taken"),
+    )
+    readings_at = F.map_from_arrays("visits.camera_id", "visits.readings")
+    taken = F.transform(
+        F.lit(cameras).cast("array<long>"),
+        lambda camera: F.col("taken_per_reading") * F.zeroifnull(F.col("readings_at")[camera]),
+    )
+    features = F.zip_with(
+        F.lit(cameras),
+        "taken",
+        lambda camera, share: (camera == F.col("camera_id")).cast("double") - share,
+    )
+    design = (
+        plates.select("*", computed_once(readings_at=readings_at))
+        .withColumn("taken", taken)
+        .select("taken", "speed_taken", F.inline("visits"))
+        .select(
+            array_to_vector(features).alias("features"),
+            (F.col("speed_sum") / F.col("readings") - F.col("speed_taken")).alias("label"),
+            "readings",
+        )
     )
     model = LinearRegression(fitIntercept=False, weightCol="readings").fit(design)
     return model.coefficients.toArray().tolist()

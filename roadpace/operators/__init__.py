@@ -1 +1,5 @@
-"""DataFrame-to-DataFrame transformations. None of them knows where its input is stored."""
+"""DataFrame-to-DataFrame transformations. None of them knows where its input is stored.
+
+Most are lazy. Those that iterate, or that use a costly result several times, first write it to the
+cluster's shared folder with :func:`roadpace.sources.scratch.materialize`.
+"""

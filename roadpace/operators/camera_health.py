@@ -19,6 +19,7 @@ from roadpace.operators.ordered import with_lookback
 from roadpace.operators.road import Road
 from roadpace.operators.validation import INVALID_REASONS, distinct_sightings, identified
 from roadpace.schemas import UNREAD_PLATE
+from roadpace.sources.scratch import materialize
 
 # Where a sighting lies as seen from the camera being rated. At equal times they sort in this
 # order, so a transit sees a simultaneous sighting at the camera but not one downstream.
@@ -58,7 +59,7 @@ def silences(valid: DataFrame, longer_than: timedelta) -> DataFrame:
 
 def outages(valid: DataFrame, road: Road, longer_than: timedelta = HOUR) -> DataFrame:
     """Each silence of a camera with the number of sightings at its neighbours meanwhile."""
-    silent = silences(valid, longer_than)
+    silent = materialize(silences(valid, longer_than), "silences")
     watched = (
         road.attach(silent, "previous_camera", "next_camera")
         .withColumn("neighbour", F.explode(F.array("previous_camera", "next_camera")))

@@ -10,6 +10,8 @@ from roadpace.operators.validation import distinct_sightings, identified
 from roadpace.sources.scratch import materialize
 
 _MOMENT = ["camera_id", "slot"]
+# In multiples of the allowed gap. A third of the sightings are then also lent to the slot before.
+_SLOT_LENGTH = 3
 
 
 def convoy_pairs(
@@ -24,8 +26,9 @@ def convoy_pairs(
     still put a whole camera's traffic into one moment, so moments above ``crowd_size`` are not
     paired blindly. That size only chooses the method; the result is exact either way.
     """
-    slots = slots_between(shifted("event_time", -within), "event_time", within)
-    present = distinct_sightings(identified(valid)).withColumn("slot", slots)
+    slots = slots_between(shifted("event_time", -within), "event_time", _SLOT_LENGTH * within)
+    sightings = materialize(distinct_sightings(identified(valid)), "sightings")
+    present = sightings.withColumn("slot", slots)
     sizes = present.groupBy(*_MOMENT).count()
     crowds = materialize(sizes.where(F.col("count") > crowd_size).drop("count"), "crowds")
     if crowds.isEmpty():
@@ -50,7 +53,8 @@ def convoy_pairs(
 
 def _encounters(present: DataFrame, within: timedelta, pairs: DataFrame | None = None) -> DataFrame:
     """Each encounter once, in the moment of its earlier sighting. ``pairs`` limits the plates."""
-    leaders = present.where(F.col("slot") == slot_number("event_time", within)).select(
+    own_slot = slot_number("event_time", _SLOT_LENGTH * within)
+    leaders = present.where(F.col("slot") == own_slot).select(
         *_MOMENT, F.col("car_plate").alias("leader"), F.col("event_time").alias("led_at")
     )
     followers = present.select(

@@ -11,6 +11,7 @@ from roadpace.operators.envelopes import ARRIVAL_ORDER, decode_envelopes
 from roadpace.operators.ordered import counter_block, max_before, with_running
 from roadpace.operators.road import Road
 from roadpace.schemas import SIGHTING
+from roadpace.sources.scratch import materialize
 
 _ARRIVAL_BLOCK = 10 * MINUTE
 _LATENESS_STEPS_MINUTES = (1, 5, 60)
@@ -18,7 +19,8 @@ _LATENESS_STEPS_MINUTES = (1, 5, 60)
 
 def batch_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of batch ids that never arrived between two that did, per topic."""
-    arrived = decode_envelopes(messages).select("topic", "batch_id").dropna().distinct()
+    batches = decode_envelopes(messages).select("topic", "batch_id").distinct()
+    arrived = materialize(batches, "arrived-batches").dropna()
     linked = with_running(
         arrived, ["topic"], ["batch_id"], counter_block("batch_id"), previous=max_before("batch_id")
     )
@@ -33,6 +35,8 @@ def batch_gaps(messages: DataFrame) -> DataFrame:
 
 def _with_lateness(events: DataFrame, order: tuple[str, ...]) -> DataFrame:
     """Add ``lateness``: seconds by which an event trails the newest before it on its topic."""
+    # The running maximum reads its input twice, and decoding the feed is the costly part.
+    events = materialize(events.select("topic", *ARRIVAL_ORDER, *SIGHTING.names), "feed-events")
     block = slot_number("received_at", _ARRIVAL_BLOCK)
     lateness = F.greatest(seconds_between("event_time", "newest"), F.lit(0.0))
     linked = with_running(events, ["topic"], order, block, newest=max_before("event_time"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpace.functions.clock import (
     MICROS_PER_SECOND,
+    MICROSECOND,
     MINUTE,
     SECONDS_PER_HOUR,
     seconds_between,
@@ -21,8 +22,6 @@ from roadpace.operators.validation import distinct_sightings, identified, sighti
 from roadpace.schemas import UNREAD_PLATE
 from roadpace.sources.scratch import materialize
 
-_MICROSECOND = timedelta(microseconds=1)
-
 # Standard deviations of a vehicle's arrival and speed, as predicted from a neighbouring camera.
 _TRAVEL_TIME_SPREAD = 0.04
 _CLOCK_SPREAD_SECONDS = 0.5
@@ -110,8 +109,7 @@ def _deletion_variants(plates: DataFrame, plate_id: str, text: str) -> DataFrame
     after = F.bit_xor(moved_up).over(whole).bitwiseXOR(F.bit_xor(moved_up).over(so_far))
     complete = F.when(F.col("at") == 0, F.bit_xor(in_place).over(whole))
     return (
-        plates.repartition(plate_id)
-        .select(plate_id, F.posexplode(F.split(text, "")).alias("at", "character"))
+        plates.select(plate_id, F.posexplode(F.split(text, "")).alias("at", "character"))
         .select(plate_id, F.array(complete, before.bitwiseXOR(after)).alias("variants"))
         .select(plate_id, F.explode("variants").alias("variant"))
         .dropna()
@@ -130,7 +128,7 @@ def recover_unread_plates(valid: DataFrame, road: Road) -> DataFrame:
     unread = sightings.where(F.col("car_plate") == UNREAD_PLATE).drop("car_plate")
 
     margin = F.col("spread_seconds") * (_TOLERANCE * MICROS_PER_SECOND)
-    earliest, latest = (shifted("due_at", _MICROSECOND, side * margin) for side in (-1, 1))
+    earliest, latest = (shifted("due_at", MICROSECOND, side * margin) for side in (-1, 1))
     due = _missed_passages(identified(sightings), road).withColumn(
         "slot", slots_between(earliest, latest, _ARRIVAL_SLOT)
     )
@@ -183,7 +181,7 @@ def _missed_passages(sightings: DataFrame, road: Road) -> DataFrame:
         .select(
             "car_plate",
             F.col("neighbour").alias("camera_id"),
-            shifted("event_time", _MICROSECOND, seconds * MICROS_PER_SECOND).alias("due_at"),
+            shifted("event_time", MICROSECOND, seconds * MICROS_PER_SECOND).alias("due_at"),
             (F.abs(seconds) * _TRAVEL_TIME_SPREAD + _CLOCK_SPREAD_SECONDS).alias("spread_seconds"),
             (F.col("speed_reading") * F.col("speed_factor")).alias("due_speed"),
         )

@@ -1,6 +1,8 @@
 """The road: its cameras in driving order and the enforced segments between them."""
 
-from pyspark.sql import DataFrame, Window
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpace.functions.cells import readable_number
@@ -37,6 +39,12 @@ def lay_out(cameras: DataFrame, overrides: DataFrame | None = None) -> DataFrame
     A segment is governed by the camera at its end. Unless overridden, its pairing window is the
     time it takes at the limit, rounded up: a slower vehicle cannot have been speeding.
     """
+    return apply_overrides(cameras, overrides).select(*_layout_columns())
+
+
+@cache
+def _layout_columns() -> tuple[Column | str, ...]:
+    # This window spans the whole table, which has one row per camera.
     along_road = Window.orderBy("position_km", "camera_id")
     ahead = {
         name: F.lead(name).over(along_road)
@@ -44,7 +52,7 @@ def lay_out(cameras: DataFrame, overrides: DataFrame | None = None) -> DataFrame
     }
     distance = haversine_km("latitude", "longitude", ahead["latitude"], ahead["longitude"])
     seconds_at_limit = F.ceil(distance / ahead["speed_limit"] * SECONDS_PER_HOUR).cast("double")
-    return apply_overrides(cameras, overrides).select(
+    return (
         "camera_id",
         "latitude",
         "longitude",

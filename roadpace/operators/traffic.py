@@ -22,6 +22,7 @@ from roadpace.operators.percentiles import exact_percentiles
 from roadpace.operators.road import Road
 from roadpace.operators.validation import distinct_readings, distinct_sightings, identified
 from roadpace.schemas import SIGHTING
+from roadpace.sources.scratch import materialize
 
 # A vehicle unseen for longer than this has ended its journey.
 LONGEST_PAUSE = 30 * MINUTE
@@ -91,10 +92,11 @@ def vehicle_journeys(valid: DataFrame, road: Road, pause: timedelta = LONGEST_PA
 def origin_destination_matrix(journeys: DataFrame) -> DataFrame:
     """Journeys, plates, speeding journeys and median duration per entry and exit camera."""
     route = ["entry_camera", "exit_camera"]
-    timed = journeys.withColumn("seconds", seconds_between("journey_start", "journey_end"))
+    seconds = seconds_between("journey_start", "journey_end").alias("seconds")
+    timed = materialize(journeys.select(*route, "car_plate", "sped", seconds), "journeys")
     medians = exact_percentiles(timed, route, "seconds", {"median_seconds": 0.5})
     return (
-        journeys.groupBy(*route)
+        timed.groupBy(*route)
         .agg(
             F.count("*").alias("journey_count"),
             F.count_distinct("car_plate").alias("plate_count"),

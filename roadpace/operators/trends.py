@@ -40,18 +40,19 @@ def _bucketed(points: DataFrame, interval: timedelta) -> DataFrame:
     return points.select(bucket_end("timestamp_start", interval).alias("bucket_end"), "*")
 
 
+def speed_stats() -> list[Column]:
+    """Aggregates for the number of violations and their mean, lowest and highest speed."""
+    return [
+        F.count("*").alias("violation_count"),
+        F.avg("speed_reading").alias("avg_speed"),
+        F.min("speed_reading").alias("min_speed"),
+        F.max("speed_reading").alias("max_speed"),
+    ]
+
+
 def interval_speed_stats(points: DataFrame, interval: timedelta) -> DataFrame:
-    """The number and the mean, lowest and highest speed of the points in each occupied bucket."""
-    return (
-        _bucketed(points, interval)
-        .groupBy("bucket_end")
-        .agg(
-            F.count("*").alias("violation_count"),
-            F.avg("speed_reading").alias("avg_speed"),
-            F.min("speed_reading").alias("min_speed"),
-            F.max("speed_reading").alias("max_speed"),
-        )
-    )
+    """The :func:`speed_stats` of each occupied bucket."""
+    return _bucketed(points, interval).groupBy("bucket_end").agg(*speed_stats())
 
 
 def _repeat_per_bucket(rows: DataFrame, count: Column, interval: timedelta) -> DataFrame:

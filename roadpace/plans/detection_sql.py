@@ -5,6 +5,7 @@ from roadpace.plans.inputs_sql import (
     ENFORCED_ROAD,
     FEED_EVENTS,
     FILE_EVENTS,
+    PUNCTUAL,
     ROAD,
     STORED,
 )
@@ -71,18 +72,7 @@ FROM (SELECT * FROM stored UNION SELECT * FROM found)
 """
 
 LATE_VIOLATION_REPAIR = f"""
-WITH {FEED_EVENTS}, {ENFORCED_ROAD}, {DETECTION},
-punctual AS (
-    SELECT car_plate, camera_id, event_time
-    FROM valid
-    QUALIFY coalesce(
-        event_time + INTERVAL 5 MINUTE > max(event_time) OVER (
-            PARTITION BY topic ORDER BY received_at, message_id, event_no
-            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-        ),
-        true
-    )
-),
+WITH {FEED_EVENTS}, {ENFORCED_ROAD}, {DETECTION}, {PUNCTUAL},
 averages AS (SELECT * FROM found WHERE violation_type = 'AVERAGE')
 SELECT * FROM averages
 EXCEPT

@@ -126,6 +126,15 @@ detections AS (
     )
 ),{_VALIDATED}"""
 
+# punctual: the feed's valid events that trail their topic by less than five minutes.
+PUNCTUAL = """
+punctual AS (
+    SELECT * FROM valid
+    QUALIFY event_time + INTERVAL 5 MINUTE > max(event_time) OVER (
+        PARTITION BY topic ORDER BY received_at, message_id, event_no
+    )
+)"""
+
 _SEGMENTS = f"""
 placed AS (SELECT *, row_number() OVER (ORDER BY position_km, camera_id) AS place FROM limits),
 segments AS (

@@ -16,7 +16,7 @@ from roadpace.streaming.replay import replay
 from roadpace.streaming.runner import LiveJob, ProgressLog, run_jobs
 
 
-def _feed(inputs: Inputs, stretches: int = 3) -> Iterator[DataFrame]:
+def _feed(inputs: Inputs, stretches: int | None = None) -> Iterator[DataFrame]:
     inbox = new_folder(inputs.spark, "feed")
     return replay(inputs.table("feed_messages"), "received_at", inbox, stretches)
 
@@ -99,7 +99,7 @@ def stream_top_violators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date's ten owners with the most instantaneous violations."""
     inputs = Inputs(spark, data_dir)
     vehicles = materialize(inputs.vehicles(), "vehicles")
-    job = speeding.LeaderboardJob(spark, new_folder(spark, "live"), inputs.road, vehicles)
+    job = speeding.LeaderboardJob(spark, new_folder(spark, "live"), inputs.road, lambda: vehicles)
     return _run_on_feed(job, inputs)
 
 

@@ -1,10 +1,20 @@
 """SQL specifications of the queries in :mod:`roadpace.plans.live`.
 
 The jobs that pair cameras may miss what a late event would have given, so no single statement can
-specify them. The tests hold them between a lower and an upper bound instead.
+specify them. They have two ``_BOUNDS`` instead: the rows that must be there, and those that may.
 """
 
-from roadpace.plans.inputs_sql import FEED_EVENTS, REGISTRY, bucket_end, top_violators
+from roadpace.plans.inputs_sql import (
+    DETECTION,
+    ENFORCED_ROAD,
+    FEED_EVENTS,
+    PUNCTUAL,
+    REGISTRY,
+    ROAD,
+    STORED,
+    bucket_end,
+    top_violators,
+)
 from roadpace.plans.intake_sql import EVENT_LATENCY
 from roadpace.plans.traffic_sql import JOURNEYS
 
@@ -105,3 +115,45 @@ QUALIFY 1 = row_number() OVER (
     ORDER BY met.registration_date DESC NULLS LAST, met.export_no, met.line_no
 )
 """
+
+
+def _without_and_with_late_events(road: str, select: str) -> tuple[str, ...]:
+    return tuple(
+        f"""
+        WITH chosen AS (WITH {FEED_EVENTS}, {PUNCTUAL} SELECT * FROM {events}),
+        valid AS (SELECT * FROM chosen), {road}, {DETECTION}, {STORED}
+        {select}
+        """
+        for events in ("punctual", "valid")
+    )
+
+
+def _unmatched(entries: str, arrivals: str) -> str:
+    return f"""
+    WITH {FEED_EVENTS}, {PUNCTUAL}, {ROAD}
+    SELECT DISTINCT car_plate, camera_id, event_time, camera_id_end AS expected_camera
+    FROM {entries} entry JOIN segments ON camera_id = camera_id_start
+    WHERE car_plate <> 'NOREAD' AND NOT EXISTS (
+        FROM {arrivals} arrival
+        WHERE arrival.car_plate = entry.car_plate AND arrival.camera_id = camera_id_end
+          AND arrival.event_time BETWEEN entry.event_time AND entry.event_time + INTERVAL 10 MINUTE
+    )
+    """
+
+
+ENFORCE_SPEED_STREAM_BOUNDS = _without_and_with_late_events(
+    ENFORCED_ROAD, "SELECT * FROM found UNION SELECT * FROM stored"
+)
+
+ENFORCE_SPEED_RESTART_BOUNDS = _without_and_with_late_events(ENFORCED_ROAD, "SELECT * FROM found")
+
+STREAM_PASSAGES_BOUNDS = _without_and_with_late_events(
+    ROAD,
+    """
+    SELECT event_id_start, event_id_end, car_plate, camera_id_start, camera_id_end,
+           timestamp_start, timestamp_end, speed_start, speed_end
+    FROM pairs
+    """,
+)
+
+STREAM_UNMATCHED_ENTRIES_BOUNDS = (_unmatched("punctual", "valid"), _unmatched("valid", "punctual"))

@@ -1,6 +1,7 @@
 """The Spark session used by the command line."""
 
-from pyspark import SparkConf
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -9,11 +10,15 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Spark's default, INT96, has no min/max statistics, so time filters could not skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A micro-batch generates more than the default 100 classes, and would compile them each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording where each column was built doubles the time it takes to plan a micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 
-def build_session(app_name: str = "roadpace", conf: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. The master and resources are left to ``spark-submit``."""
-    settings = SparkConf().setAll(list({**DEFAULTS, **(conf or {})}.items()))
-    return SparkSession.builder.config(conf=settings).appName(app_name).getOrCreate()
+def build_session(conf: Mapping[str, str] | None = None) -> SparkSession:
+    """The running session, or a new one. Master and resources are left to ``spark-submit``."""
+    builder = SparkSession.builder.appName("roadpace").config(map={**DEFAULTS, **(conf or {})})
+    return SparkSession.getActiveSession() or builder.getOrCreate()

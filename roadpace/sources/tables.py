@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from roadpace.sources.csv_files import CSV_DIALECT
 
+# The partition column of live jobs' tables. It has one value per write.
+MICRO_BATCH = "micro_batch"
+
 
 def folder_names(spark: SparkSession, path: str) -> list[str]:
     """What lies directly in a folder, on whichever file system the path names."""
@@ -96,9 +99,11 @@ class Table:
         self._writer(rows).save(mode="append")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing merges small partitions into one file and splits large ones across tasks.
-        balanced = rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
-        writer = balanced.write.format("parquet").option("path", self.path)
+        rows = rows.select(*self.schema.names)
+        if gather_by := [name for name in self.partition_by if name != MICRO_BATCH]:
+            # Rebalancing merges a small partition into one file and splits a large one over tasks.
+            rows = rows.hint("rebalance", *gather_by)
+        writer = rows.write.format("parquet").option("path", self.path)
         return writer.partitionBy(*self.partition_by) if self.partition_by else writer
 
 

@@ -1,5 +1,6 @@
 """Playing an archived table back as a stream, to rebuild a live job's tables from history."""
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -8,17 +9,21 @@ from pyspark.sql import functions as F
 
 from roadpace.schemas import TIME
 
+_ROWS_PER_STRETCH = 50_000_000
 
-def cut_into_stretches(archive: DataFrame, order: str, count: int) -> list[DataFrame]:
+
+def cut_into_stretches(archive: DataFrame, order: str, count: int | None = None) -> list[DataFrame]:
     """Cut a table at equal steps between the extremes of a time or whole-number column.
 
-    A row that lies exactly on a cut goes to the earlier stretch.
+    A row that lies exactly on a cut goes to the earlier stretch. Without a ``count``, there is a
+    stretch for about every 50 million rows, and at least two.
     """
     is_time = archive.schema[order].dataType == TIME
     position = F.unix_micros(order) if is_time else F.col(order)
-    first, last = archive.agg(F.min(position), F.max(position)).first()
-    if first is None:
+    first, last, rows = archive.agg(F.min(position), F.max(position), F.count("*")).first()
+    if rows == 0:
         return [archive]
+    count = count or max(math.ceil(rows / _ROWS_PER_STRETCH), 2)
 
     def up_to(step: int) -> Column:
         cut = F.lit(first + (last - first) * step // count)
@@ -28,11 +33,16 @@ def cut_into_stretches(archive: DataFrame, order: str, count: int) -> list[DataF
     return [archive.where(~earlier & current) for earlier, current in pairwise(reached)]
 
 
-def replay(archive: DataFrame, order: str, inbox: str, stretches: int = 3) -> Iterator[DataFrame]:
+def replay(
+    archive: DataFrame, order: str, inbox: str, stretches: int | None = None
+) -> Iterator[DataFrame]:
     """Deliver an archive to the folder ``inbox`` in order, yielding its stream after each stretch.
 
     Running a job on each stream gives it one micro-batch per stretch, with a restart in between.
     """
+    spark = archive.sparkSession
     for stretch in cut_into_stretches(archive, order, stretches):
-        stretch.write.mode("append").parquet(inbox)
-        yield archive.sparkSession.readStream.schema(archive.schema).parquet(inbox)
+        # An archive is stored in order, so a stretch would otherwise reach only a few cores.
+        spread = stretch.repartition(spark.sparkContext.defaultParallelism)
+        spread.write.mode("append").parquet(inbox)
+        yield spark.readStream.schema(archive.schema).parquet(inbox)

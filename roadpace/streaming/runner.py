@@ -1,9 +1,9 @@
 """Starting live jobs, retrying their writes and logging their progress."""
 
 import logging
-import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
+from time import sleep
 from typing import ClassVar
 
 import pyarrow as pa
@@ -89,8 +89,8 @@ def with_retries(write: BatchWriter, settings: StreamSettings) -> BatchWriter:
                 return write(batch, batch_id)
             except Exception:
                 pause = settings.first_retry_wait.total_seconds() * 2**failures
-                _log.warning("micro-batch %d failed; retrying in %g s", batch_id, pause, exc_info=True)
-                time.sleep(pause)
+                _log.exception("micro-batch %d failed; retrying in %g s", batch_id, pause)
+                sleep(pause)
         return write(batch, batch_id)
 
     return write_with_retries

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from roadpace.functions.clock import utc_date
 from roadpace.schemas import DATE, LONG, struct
-from roadpace.sources.tables import Table, cached, no_rows, not_yet_in
+from roadpace.sources.tables import MICRO_BATCH, Table, cached, no_rows, not_yet_in
 
 
 class BatchLog:
@@ -16,11 +16,12 @@ class BatchLog:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, *partition_by: str):
         self.columns = schema.names
-        self.table = Table(spark, path, struct(schema, micro_batch=LONG), *partition_by, "micro_batch")
+        stored = struct(schema, **{MICRO_BATCH: LONG})
+        self.table = Table(spark, path, stored, *partition_by, MICRO_BATCH)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Make the rows the micro-batch's part of the table."""
-        self.table.replace_partitions(rows.withColumn("micro_batch", F.lit(batch_id)))
+        self.table.replace_partitions(rows.withColumn(MICRO_BATCH, F.lit(batch_id)))
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of all micro-batches."""
@@ -28,12 +29,12 @@ class BatchLog:
 
     def written_before(self, batch_id: int, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table as the micro-batch found it on its first attempt."""
-        earlier = F.col("micro_batch") < batch_id
+        earlier = F.col(MICRO_BATCH) < batch_id
         return self.table.read(partitions).where(earlier).select(*self.columns)
 
     def written_by(self, batch_id: int, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of one micro-batch."""
-        own = F.col("micro_batch") == batch_id
+        own = F.col(MICRO_BATCH) == batch_id
         return self.table.read(partitions).where(own).select(*self.columns)
 
 

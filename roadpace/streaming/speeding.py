@@ -4,6 +4,7 @@ None of them drops a late event or counts a redelivered one twice.
 """
 
 from abc import abstractmethod
+from collections.abc import Callable
 from datetime import timedelta
 from typing import ClassVar
 
@@ -182,14 +183,23 @@ class SlidingTrendJob(SummaryJob):
 
 
 class LeaderboardJob(SummaryJob):
-    """The owners with the most violations on each date."""
+    """The owners with the most violations on each date.
+
+    ``vehicles`` reads the vehicle table. It is called for every micro-batch, so a violation goes to
+    the plate's owner as known when it arrives.
+    """
 
     name = "leaderboard"
     tally_schema = struct(_OWNER_TOTAL, violation_date=DATE)
     summary_schema = struct(struct(violation_date=DATE, place=INT), _OWNER_TOTAL)
 
     def __init__(
-        self, spark: SparkSession, output: str, road: Road, vehicles: DataFrame, places: int = 10
+        self,
+        spark: SparkSession,
+        output: str,
+        road: Road,
+        vehicles: Callable[[], DataFrame],
+        places: int = 10,
     ):
         super().__init__(spark, output, road)
         self.vehicles = vehicles
@@ -199,7 +209,7 @@ class LeaderboardJob(SummaryJob):
         plate_counts = violations.groupBy(
             "car_plate", F.col("event_date").alias("violation_date")
         ).agg(F.count("*").alias("violation_count"))
-        return owner_totals(plate_counts, self.vehicles)
+        return owner_totals(plate_counts, self.vehicles())
 
     def summarise(self, tallies: DataFrame) -> DataFrame:
         totals = tallies.groupBy("violation_date", *OWNER).agg(

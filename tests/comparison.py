@@ -73,3 +73,21 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
         expected = connection.sql(sql)
         assert actual.columns == expected.columns
         assert_same_rows(actual, expected)
+
+
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of a statement over the folder's tables."""
+    with connect(data_dir) as connection:
+        return rows_of(connection.sql(sql))
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable_plan(result: DataFrame) -> None:
+    """The plan neither compares all rows with all nor passes rows through Python."""
+    plan = plan_of(result)
+    for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas"):
+        assert node not in plan, plan
