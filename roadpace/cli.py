@@ -7,7 +7,6 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpace.jobs import enforcement, full_run, master_data, publishing, reports
-from roadpace.operators.envelopes import decode_events
 from roadpace.operators.records import flatten_records
 from roadpace.operators.road import Road
 from roadpace.operators.validation import type_camera_events
@@ -18,11 +17,11 @@ from roadpace.settings import StreamSettings, TrendSettings
 from roadpace.sources import csv_files
 from roadpace.sources.feed import FolderFeed, KafkaFeed
 from roadpace.sources.master_tables import MasterTables
-from roadpace.sources.quarantine import Quarantine
 from roadpace.sources.tables import write_table
 from roadpace.sources.violation_store import ViolationStore
 from roadpace.streaming import intake, movement, speeding
 from roadpace.streaming.enforcement import LiveEnforcement
+from roadpace.streaming.registrations import RegistrationJob
 from roadpace.streaming.runner import ProgressLog, run_jobs
 
 Arguments = argparse.Namespace
@@ -49,7 +48,6 @@ _LOCATIONS = {
     "master": "folder of the master tables",
     "store": "folder of the violation store",
     "records": "Parquet table of plate-day records",
-    "set-aside": "table for rows without a usable batch id",
     "data-dir": "folder of input tables",
     "output": "folder to write to",
 }
@@ -93,10 +91,17 @@ def merge_registrations(spark: SparkSession, args: Arguments) -> None:
     master_data.merge_registrations(MasterTables(spark, args.master), lines)
 
 
+def stream_registrations(spark: SparkSession, args: Arguments) -> None:
+    """Upsert registry exports as they appear in a folder, and log what each line did."""
+    job = RegistrationJob(spark, args.output, MasterTables(spark, args.master))
+    lines = csv_files.stream_registrations(spark, args.registry)
+    run_jobs([job], lines, StreamSettings(trigger_interval=args.trigger_seconds))
+
+
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Publish the cameras' CSV files to their topics, one message per batch."""
     files = _event_files(args)
-    publishing.publish_camera_files(spark, files, args.feed, args.set_aside, args.target_events)
+    publishing.publish_camera_files(spark, files, args.feed, args.output, args.target_events)
 
 
 def enforce(spark: SparkSession, args: Arguments) -> None:
@@ -122,18 +127,14 @@ def watch(spark: SparkSession, args: Arguments) -> None:
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Merge the violations in the cameras' CSV files into the store."""
     events = csv_files.read_camera_events(spark, _event_files(args))
-    _enforce_in_batch(spark, args, type_camera_events(events))
+    enforcement.backfill(type_camera_events(events), _road(spark, args), args.output)
 
 
 def repair(spark: SparkSession, args: Arguments) -> None:
-    """Read the whole feed in batch and add what live enforcement missed through lateness."""
-    _enforce_in_batch(spark, args, decode_events(args.feed.read(spark)))
-
-
-def _enforce_in_batch(spark: SparkSession, args: Arguments, detections: DataFrame) -> None:
-    store = ViolationStore(spark, f"{args.output}/violations")
-    quarantine = Quarantine(spark, f"{args.output}/quarantine")
-    enforcement.backfill(detections, _road(spark, args), store, quarantine)
+    """Reread the feed in batch: add what lateness hid, and set aside unusable messages."""
+    messages = args.feed.read(spark)
+    enforcement.backfill_from_feed(messages, _road(spark, args), args.output)
+    publishing.set_aside_unusable(messages, args.output)
 
 
 def import_records(spark: SparkSession, args: Arguments) -> None:
@@ -187,7 +188,8 @@ def run_all(spark: SparkSession, args: Arguments) -> None:
 
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query over a folder of Parquet tables and write its result."""
-    write_table(QUERIES[args.name](spark, args.data_dir), args.output, args.format)
+    result = QUERIES[args.name](spark, args.data_dir)
+    write_table(result, f"{args.output}/{args.name}", args.format)
 
 
 def _minutes(text: str) -> timedelta:
@@ -216,8 +218,11 @@ def _add_overrides(command: argparse.ArgumentParser) -> None:
     command.add_argument("--overrides", help="CSV file of limits and windows per camera")
 
 
-def _add_stream_settings(command: argparse.ArgumentParser) -> None:
+def _add_lateness(command: argparse.ArgumentParser) -> None:
     command.add_argument("--lateness-minutes", type=_minutes, default=StreamSettings.lateness)
+
+
+def _add_trigger(command: argparse.ArgumentParser) -> None:
     command.add_argument(
         "--trigger-seconds", type=_seconds, help="keep running; by default, catch up and stop"
     )
@@ -254,10 +259,11 @@ def build_parser() -> argparse.ArgumentParser:
             add_options(command)
         return command
 
-    live = (_add_feed, _add_overrides, _add_stream_settings)
+    live = (_add_feed, _add_overrides, _add_lateness, _add_trigger)
     add(load_master_data, "cameras registry master")
     add(merge_registrations, "registry master")
-    add(publish, "set-aside", _add_event_files, _add_feed).add_argument(
+    add(stream_registrations, "registry master output", _add_trigger)
+    add(publish, "output", _add_event_files, _add_feed).add_argument(
         "--target-events", type=int, help="split larger batches into messages of about this size"
     )
     add(enforce, "master output", *live)

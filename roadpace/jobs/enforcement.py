@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 
 from roadpace.operators.detection import all_violations
+from roadpace.operators.envelopes import decode_events
 from roadpace.operators.records import flatten_records
 from roadpace.operators.road import Road
 from roadpace.operators.validation import split_valid_invalid
 from roadpace.schemas import DETECTION, VIOLATION
 from roadpace.sources.quarantine import Quarantine
-from roadpace.sources.tables import Table, cached, write_table
+from roadpace.sources.scratch import materialize
+from roadpace.sources.tables import Table, write_table
 from roadpace.sources.violation_store import ViolationStore
 
 
@@ -18,18 +20,26 @@ def validate(detections: DataFrame, road: Road, output: str) -> tuple[DataFrame,
     return write_table(valid, f"{output}/valid"), write_table(rejects, f"{output}/rejects")
 
 
-def backfill(
-    detections: DataFrame, road: Road, store: ViolationStore, quarantine: Quarantine
-) -> None:
-    """Quarantine the invalid detections and merge the violations of the others into the store."""
-    with cached(detections.select(*DETECTION.names)) as typed:
-        valid, rejects = split_valid_invalid(typed, road)
-        quarantine.add(rejects)
-        store.merge(all_violations(valid, road))
+def backfill(detections: DataFrame, road: Road, output: str) -> ViolationStore:
+    """Quarantine the invalid detections and merge the violations of the others into the store.
+
+    The tables are ``quarantine`` and ``violations`` under ``output``, as for live enforcement.
+    """
+    valid, rejects = split_valid_invalid(detections, road)
+    Quarantine(detections.sparkSession, f"{output}/quarantine").add(rejects)
+    store = ViolationStore(detections.sparkSession, f"{output}/violations")
+    store.merge(all_violations(valid, road))
+    return store
+
+
+def backfill_from_feed(messages: DataFrame, road: Road, output: str) -> ViolationStore:
+    """Run :func:`backfill` on feed messages, which are decoded only once."""
+    detections = materialize(decode_events(messages).select(*DETECTION.names), "detections")
+    return backfill(detections, road, output)
 
 
 def export_violations(records: DataFrame, output: str) -> DataFrame:
-    """Replace the flat export, with one row per violation and a folder per date, and return it."""
-    export = Table(records.sparkSession, output, VIOLATION, "violation_date")
+    """Replace ``flat_violations`` under ``output``, with a folder per date, and return it."""
+    export = Table(records.sparkSession, f"{output}/flat_violations", VIOLATION, "violation_date")
     export.replace(flatten_records(records))
     return export.read()

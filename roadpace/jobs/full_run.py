@@ -4,15 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpace.jobs.enforcement import backfill
+from roadpace.jobs.enforcement import backfill_from_feed
 from roadpace.jobs.master_data import load_master_data
 from roadpace.jobs.publishing import publish_camera_files
 from roadpace.jobs.reports import Report, ReportFolder, daily_report
-from roadpace.operators.envelopes import decode_events
 from roadpace.operators.road import Road
 from roadpace.sources.feed import FolderFeed
-from roadpace.sources.quarantine import Quarantine
-from roadpace.sources.violation_store import ViolationStore
 
 
 def run_from_files(
@@ -30,10 +27,9 @@ def run_from_files(
     master = load_master_data(spark, camera_file, registry_file, f"{output}/master")
 
     feed = FolderFeed(f"{output}/topics")
-    publish_camera_files(spark, event_files, feed, f"{output}/unbatched")
+    publish_camera_files(spark, event_files, feed, output)
 
-    store = ViolationStore(spark, f"{output}/violations")
     road = Road.from_tables(master.cameras(), overrides)
-    backfill(decode_events(feed.read(spark)), road, store, Quarantine(spark, f"{output}/quarantine"))
+    store = backfill_from_feed(feed.read(spark), road, output)
 
     return daily_report(store.records(), master.vehicles(), ReportFolder(f"{output}/daily_report"))

@@ -14,15 +14,19 @@ def publish_camera_files(
     spark: SparkSession,
     files: str | Mapping[int, str],
     feed: Feed,
-    set_aside: str,
+    output: str,
     target_events: int | None = None,
 ) -> None:
-    """Send each camera's batches to its topic. Rows without a batch id go to ``set_aside``."""
+    """Send each camera's batches to its topic.
+
+    Rows without a usable batch id are set aside in ``unbatched_rows`` under ``output``. Publishing
+    again delivers the messages again, which adds no violation.
+    """
     batched, unbatched = split_by_batch_id(read_camera_events(spark, files))
-    write_table(unbatched, set_aside)
+    write_table(unbatched, f"{output}/unbatched_rows")
     feed.publish(pack_envelopes(batched, target_events=target_events))
 
 
 def set_aside_unusable(messages: DataFrame, output: str) -> DataFrame:
-    """Write the messages that yield no detection to a table of their own, and return it."""
-    return write_table(unusable_messages(messages), output)
+    """Write the messages that yield no detection to ``unusable_messages``, and return them."""
+    return write_table(unusable_messages(messages), f"{output}/unusable_messages")

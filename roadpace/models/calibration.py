@@ -30,7 +30,7 @@ def calibrate_cameras(valid: DataFrame, road: Road, plate_penalty: float = 5) ->
     cameras = sorted(row.camera_id for row in totals.collect())
     levels = _fit_levels(visits, cameras, plate_penalty) if cameras else []
 
-    level = F.map_from_arrays(F.lit(cameras).cast("array<long>"), F.lit(levels).cast("array<double>"))
+    level = F.map_from_arrays(F.lit(cameras), F.lit(levels)).cast("map<long, double>")
     return (
         road.attach(totals, "speed_limit")
         .withColumn("speed_level", level[F.col("camera_id")])

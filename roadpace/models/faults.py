@@ -22,8 +22,29 @@ def score_camera_hours(detections: DataFrame, road: Road, alarm_score: float = 4
     ``alarm_score`` up. A camera that never reports is held to the share of an average one.
     """
     hourly = materialize(_hourly_figures(detections, road), "camera-hours")
+    scored = _deviations(_with_silent_hours(hourly, road))
+    harms = {
+        "low_volume": -F.col("volume_score"),
+        "high_volume": F.col("volume_score"),
+        "reads_low": -F.col("speed_score"),
+        "reads_high": F.col("speed_score"),
+        "bad_reads": F.col("quality_score"),
+    }
+    worst = F.greatest(
+        *(F.struct(harm.alias("score"), F.lit(name).alias("name")) for name, harm in harms.items())
+    )
+    return scored.withColumns(
+        {
+            "fault_score": worst["score"],
+            "suspected_fault": F.when(worst["score"] >= alarm_score, worst["name"]),
+        }
+    )
+
+
+def _with_silent_hours(hourly: DataFrame, road: Road) -> DataFrame:
+    """A row for every camera in each hour in which any camera reported, with the road's count."""
     all_cameras = road.cameras.agg(F.collect_list("camera_id")).scalar()
-    grid = (
+    return (
         hourly.groupBy("hour")
         .agg(F.sum("detection_count").alias("road_count"))
         .withColumn("cameras", all_cameras)
@@ -33,7 +54,9 @@ def score_camera_hours(detections: DataFrame, road: Road, alarm_score: float = 4
         .fillna(0, ["detection_count", "bad_reads"])
     )
 
-    # One row per hour is all that a camera has here.
+
+def _deviations(grid: DataFrame) -> DataFrame:
+    """Score each hour against the camera's other hours. A camera has one row per hour here."""
     camera = Window.partitionBy("camera_id")
 
     def overall_ratio(part: Column | str, whole: Column | str) -> Column:
@@ -46,7 +69,8 @@ def score_camera_hours(detections: DataFrame, road: Road, alarm_score: float = 4
     degrees_of_freedom = F.greatest(F.col("speed_count") - 1, F.lit(0))
     variance = overall_ratio(F.col("speed_variance") * degrees_of_freedom, degrees_of_freedom)
     standard_error = F.sqrt(F.try_divide(variance, "speed_count"))
-    scored = grid.select(
+    speed_score = F.try_divide(F.col("avg_speed") - usual_speed, standard_error)
+    return grid.select(
         "camera_id",
         F.timestamp_micros(F.col("hour") * micros(HOUR)).alias("hour_start"),
         "detection_count",
@@ -55,27 +79,10 @@ def score_camera_hours(detections: DataFrame, road: Road, alarm_score: float = 4
         usual_speed.alias("usual_speed"),
         "bad_reads",
         _count_deviation("detection_count", expected_count).alias("volume_score"),
-        F.zeroifnull(F.try_divide(F.col("avg_speed") - usual_speed, standard_error)).alias("speed_score"),
+        F.zeroifnull(speed_score).alias("speed_score"),
         _count_deviation("bad_reads", expected_bad_reads).alias("quality_score"),
     )
 
-    harms = {
-        "low_volume": -F.col("volume_score"),
-        "high_volume": F.col("volume_score"),
-        "reads_low": -F.col("speed_score"),
-        "reads_high": F.col("speed_score"),
-        "bad_reads": F.col("quality_score"),
-    }
-    worst = F.greatest(
-        *(F.struct(score.alias("score"), F.lit(name).alias("name")) for name, score in harms.items())
-    )
-    return scored.withColumns(
-        {
-            "fault_score": worst["score"],
-            "suspected_fault": F.when(worst["score"] >= alarm_score, worst["name"]),
-        }
-    )
-
 
 def _hourly_figures(detections: DataFrame, road: Road) -> DataFrame:
     speed, limit = F.col("speed_reading"), F.col("speed_limit")

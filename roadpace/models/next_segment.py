@@ -86,11 +86,12 @@ def predict_travel_times(valid: DataFrame, road: Road, test_days: int = 2) -> Da
     )
 
     def with_usual(rows: DataFrame) -> DataFrame:
-        at_limit = F.col("distance_km") / F.col("next_limit") * SECONDS_PER_HOUR
+        hours_at_limit = F.col("distance_km") / F.col("next_limit")
+        at_limit = F.greatest(hours_at_limit * SECONDS_PER_HOUR, F.lit(1.0))
         return (
             road.attach(rows, "speed_limit", "next_limit")
             .join(road.broadcast(usual), "camera_id", "left")
-            .withColumn("usual_seconds", F.coalesce("usual_seconds", F.greatest(at_limit, F.lit(1))))
+            .withColumn("usual_seconds", F.coalesce("usual_seconds", at_limit))
             .withColumn("usual_speed", F.coalesce(F.nullifzero("usual_speed"), "speed_limit"))
         )
 

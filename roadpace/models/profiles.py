@@ -44,10 +44,9 @@ def cluster_profiles(traits: DataFrame, clusters: int = 4, attempts: int = 3) ->
     vectors = traits.withColumn("traits", array_to_vector(F.array(*TRAITS)))
     scaler = StandardScaler(inputCol="traits", outputCol="features", withMean=True).fit(vectors)
     standardised = scaler.transform(vectors)
+    # The block solver fails when there are fewer distinct points than clusters.
+    kmeans = KMeans(k=clusters, initSteps=3, tol=0.01, solver="row", predictionCol="cluster_id")
     with cached(standardised.select("features")) as points:
-        models = [
-            KMeans(k=clusters, seed=seed, tol=0.01, predictionCol="cluster_id").fit(points)
-            for seed in range(attempts)
-        ]
+        models = [kmeans.setSeed(seed).fit(points) for seed in range(attempts)]
         best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(standardised).drop("traits", "features")

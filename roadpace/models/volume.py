@@ -1,6 +1,6 @@
 """Forecasting traffic one day ahead."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpace.functions.clock import HOUR, shifted, utc_date, utc_hour, utc_midnight
@@ -11,6 +11,7 @@ from roadpace.sources.scratch import materialize
 # A camera's own hourly pattern outweighs the road's once it rests on more sightings than this.
 _PRIOR_SIGHTINGS = 100
 _SATURDAY = 5
+_CAMERA_HOUR = ["camera_id", "hour"]
 
 
 def forecast_last_day(valid: DataFrame, road: Road) -> DataFrame:
@@ -22,40 +23,31 @@ def forecast_last_day(valid: DataFrame, road: Road) -> DataFrame:
     """
     hourly = materialize(
         distinct_sightings(valid)
-        .groupBy("camera_id", utc_date("event_time").alias("date"), utc_hour("event_time").alias("hour"))
+        .withColumns({"date": utc_date("event_time"), "hour": utc_hour("event_time")})
+        .groupBy(*_CAMERA_HOUR, "date")
         .agg(F.count("*").alias("traffic")),
         "hourly-traffic",
     )
-    day = F.unix_date("date")
-    first_day, last_day = hourly.agg(F.min(day), F.max(day)).first()
+    last_day, history_days = hourly.agg(
+        F.unix_date(F.max("date")), F.greatest(F.datediff(F.max("date"), F.min("date")), F.lit(1))
+    ).first()
     test_date = F.date_from_unix_date(F.lit(last_day).cast("int"))
-    history_days = max((last_day or 0) - (first_day or 0), 1)
-    history = hourly.where(F.col("date") < test_date)
+    history = _without_bursts(hourly.where(F.col("date") < test_date))
 
-    def totals(name: str, *keys: str) -> DataFrame:
-        return history.groupBy(*keys).agg(F.sum("traffic").alias(name))
-
-    like_test_day = (F.weekday("date") >= _SATURDAY) == (F.weekday(test_date) >= _SATURDAY)
-    calendar = valid.sparkSession.range(1, history_days + 1).select(
-        F.date_sub(test_date, F.col("id").cast("int")).alias("date")
+    # From here on there are 24 rows per camera.
+    totals = history.groupBy(*_CAMERA_HOUR).agg(F.sum("traffic").alias("past"))
+    past = F.col("past")
+    hour_share = F.try_divide(
+        F.sum(past).over(Window.partitionBy("hour")), history.agg(F.sum("traffic")).scalar()
     )
-    daily = calendar.join(totals("traffic", "date"), "date", "left").fillna(0)
-    similar_days = F.avg(F.when(like_test_day, F.col("traffic")))
-    day_factor = daily.agg(F.try_divide(similar_days, F.avg("traffic"))).scalar()
-
-    hour_share = F.try_divide("hour_total", totals("road_total").scalar())
-    by_road_pattern = F.col("camera_total") * F.zeroifnull(hour_share)
-    own_pattern = (F.col("own_total") + _PRIOR_SIGHTINGS) / (by_road_pattern + _PRIOR_SIGHTINGS)
-    forecast = by_road_pattern * own_pattern / history_days * F.coalesce(day_factor, F.lit(1.0))
-
-    actual = hourly.where(F.col("date") == test_date)
+    by_road_pattern = F.sum(past).over(Window.partitionBy("camera_id")) * F.zeroifnull(hour_share)
+    own_pattern = (past + _PRIOR_SIGHTINGS) / (by_road_pattern + _PRIOR_SIGHTINGS)
+    forecast = by_road_pattern * own_pattern / history_days * _day_factor(history, test_date)
     return (
         road.cameras.select("camera_id", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
         .where(test_date.isNotNull())
-        .join(totals("camera_total", "camera_id"), "camera_id", "left")
-        .join(totals("hour_total", "hour"), "hour", "left")
-        .join(totals("own_total", "camera_id", "hour"), ["camera_id", "hour"], "left")
-        .join(actual, ["camera_id", "hour"], "left")
+        .join(totals, _CAMERA_HOUR, "left")
+        .join(hourly.where(F.col("date") == test_date), _CAMERA_HOUR, "left")
         .fillna(0)
         .select(
             "camera_id",
@@ -64,3 +56,17 @@ def forecast_last_day(valid: DataFrame, road: Road) -> DataFrame:
             forecast.alias("forecast_count"),
         )
     )
+
+
+def _without_bursts(history: DataFrame) -> DataFrame:
+    """Hold each hour to about three times its usual traffic. A stuck clock teaches nothing."""
+    usual = F.median("traffic").over(Window.partitionBy(*_CAMERA_HOUR))
+    return history.withColumn("traffic", F.least("traffic", 3 * usual + 10))
+
+
+def _day_factor(history: DataFrame, test_date: Column) -> Column:
+    """The mean traffic of days of the test date's kind, relative to that of all days."""
+    same_kind = (F.weekday("date") >= _SATURDAY) == (F.weekday(test_date) >= _SATURDAY)
+    factor = F.avg(F.when(same_kind, F.col("traffic"))) / F.avg("traffic")
+    daily = history.groupBy("date").agg(F.sum("traffic").alias("traffic"))
+    return daily.agg(F.coalesce(factor, F.lit(1.0))).scalar()

@@ -47,11 +47,11 @@ def silences(valid: DataFrame, longer_than: timedelta) -> DataFrame:
     sorted, however busy the camera is.
     """
     slots = valid.groupBy("camera_id", slot_number("event_time", longer_than)).agg(
-        F.min("event_time").alias("first"), F.max("event_time").alias("last")
+        F.min("event_time").alias("silent_until"), F.max("event_time").alias("last")
     )
-    previous = F.lag("last").over(Window.partitionBy("camera_id").orderBy("first"))
+    previous = F.lag("last").over(Window.partitionBy("camera_id").orderBy("last"))
     return (
-        slots.select("camera_id", previous.alias("silent_from"), F.col("first").alias("silent_until"))
+        slots.select("camera_id", previous.alias("silent_from"), "silent_until")
         .withColumn("silent_seconds", seconds_between("silent_from", "silent_until"))
         .where(F.col("silent_seconds") > longer_than.total_seconds())
     )

@@ -93,18 +93,18 @@ def decode_envelopes(messages: DataFrame) -> DataFrame:
     envelope = F.get("frame.envelopes", 0)
     elements = F.from_json("payload", struct(events=ArrayType(TEXT)), _STRICT_JSON)["events"]
     one_by_one = F.transform(elements, lambda text: F.from_json(text, ENVELOPE_EVENT, _STRICT_JSON))
-    events = F.coalesce(envelope["events"], F.when(~fits_schema, one_by_one))
+    fields = {name: envelope[name] for name in ENVELOPE_HEADER.names}
+    fields["events"] = F.coalesce(envelope["events"], F.when(~fits_schema, one_by_one))
     return parsed.withColumn("well_formed", F.coalesce(well_formed, F.lit(False))).select(
         *messages.columns,
         "well_formed",
-        *(F.when(F.col("well_formed"), envelope[name]).alias(name) for name in ENVELOPE_HEADER.names),
-        F.when(F.col("well_formed"), events).alias("events"),
+        *(F.when(F.col("well_formed"), value).alias(name) for name, value in fields.items()),
     )
 
 
 def flatten_events(envelopes: DataFrame) -> DataFrame:
     """One row per event of the decoded envelopes, still as text, numbered from 1 in its message."""
-    header = [name for name in envelopes.columns if name not in ("payload", "well_formed", "events")]
+    header = envelopes.drop("payload", "well_formed", "events").columns
     # An inner explode would add a filter on the array, and so decode the misfits several times.
     return (
         envelopes.select(*header, F.posexplode_outer("events").alias("index", "event"))

@@ -133,10 +133,11 @@ def _with_next_digit(searches: DataFrame, counts: DataFrame, step: str, shift: i
     A search wants the value that comes after ``to_skip`` others among those seen up to its step
     whose numbers start with its prefix.
     """
+    up_to = [F.expr(f"sum(if(digit <= {digit}, copies, 0)) AS up_to_{digit}") for digit in _DIGITS]
     digit_counts = (
         counts.withColumn("digit", F.shiftright("number", shift).bitwiseAND(_DIGITS[-1]))
         .groupBy(F.shiftright("number", shift + _DIGIT_BITS).alias("prefix"), step)
-        .agg(*(F.expr(f"sum(if(digit <= {digit}, copies, 0)) AS up_to_{digit}") for digit in _DIGITS))
+        .agg(*up_to)
     )
     so_far = Window.partitionBy("prefix").orderBy(step)
     totals = F.array(*(F.sum(f"up_to_{digit}").over(so_far) for digit in _DIGITS))

@@ -41,9 +41,8 @@ def cloned_plate_suspects(valid: DataFrame, road: Road, top_speed: float = 300)
     longest_gap = timedelta(hours=road_km / top_speed, seconds=1)
 
     def placed(moves: DataFrame, side: str) -> DataFrame:
-        return road.attach(moves, "latitude", "longitude", on=f"camera_id_{side}").withColumnsRenamed(
-            {"latitude": f"latitude_{side}", "longitude": f"longitude_{side}"}
-        )
+        names = {name: f"{name}_{side}" for name in ("latitude", "longitude")}
+        return road.attach(moves, *names, on=f"camera_id_{side}").withColumnsRenamed(names)
 
     moves = with_next_sighting(distinct_sightings(identified(valid)), longest_gap)
     moves = moves.withColumnsRenamed({"camera_id": "camera_id_from", "event_time": "time_from"})
@@ -138,6 +137,7 @@ def recover_unread_plates(valid: DataFrame, road: Road) -> DataFrame:
     speed_error = F.least(F.coalesce(F.abs(speed_error), F.lit(1.0)), F.lit(_TOLERANCE))
     evidence = F.exp(-(time_error**2 + speed_error**2) / 2)
     best = F.max(F.struct("evidence", "car_plate"))
+    all_evidence = F.sum("evidence") + _UNKNOWN_VEHICLE_EVIDENCE
     proposals = (
         unread.withColumn("slot", slot_number("event_time", _ARRIVAL_SLOT))
         .join(due, ["camera_id", "slot"])
@@ -147,7 +147,7 @@ def recover_unread_plates(valid: DataFrame, road: Road) -> DataFrame:
         .groupBy("camera_id", "event_time")
         .agg(
             best["car_plate"].alias("proposed_plate"),
-            (best["evidence"] / (F.sum("evidence") + _UNKNOWN_VEHICLE_EVIDENCE)).alias("confidence"),
+            (best["evidence"] / all_evidence).alias("confidence"),
             F.count("*").alias("candidate_count"),
         )
     )

@@ -99,7 +99,7 @@ class Road:
         return cls(lay_out(cameras, overrides))
 
     def broadcast(self, per_camera: DataFrame) -> DataFrame:
-        """Mark a table of at most one row per camera for broadcast, if the road allows it."""
+        """Mark a table with a row or two per camera for broadcast, if the road allows it."""
         return F.broadcast(per_camera) if self.fits_broadcast else per_camera
 
     def attach(

@@ -180,9 +180,8 @@ def camera_neighbourhoods(road: Road, radius_km: float) -> DataFrame:
 
     Only cameras in touching cubes of space are compared.
     """
-    located = road.cameras.select(
-        "camera_id", "latitude", "longitude", space_cell("latitude", "longitude", radius_km).alias("cell")
-    )
+    cell = space_cell("latitude", "longitude", radius_km)
+    located = road.cameras.select("camera_id", "latitude", "longitude", cell.alias("cell"))
     steps = F.lit([list(step) for step in product((-1, 0, 1), repeat=3)])
     centres = located.withColumn("step", F.explode(steps)).select(
         F.col("camera_id").alias("centre"),

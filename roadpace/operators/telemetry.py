@@ -161,7 +161,7 @@ def throughput_histogram(
     low, high = (extent.select(name).scalar() for name in extent.columns)
     found = F.width_bucket(INPUT_RATE, low, high, bins)
     counts = (
-        rates.select("deployment", F.least(F.coalesce(found, F.lit(1)), F.lit(bins)).alias("bin_no"))
+        rates.withColumn("bin_no", F.least(F.coalesce(found, F.lit(1)), F.lit(bins)))
         .groupBy("deployment", "bin_no")
         .agg(F.count("*").alias("batch_count"))
     )

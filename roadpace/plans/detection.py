@@ -10,7 +10,6 @@ from roadpace.operators.validation import valid_detections
 from roadpace.plans.inputs import Inputs
 from roadpace.schemas import RECORD_KEY, VIOLATION
 from roadpace.settings import StreamSettings
-from roadpace.sources.quarantine import Quarantine
 from roadpace.sources.scratch import new_folder
 from roadpace.sources.violation_store import ViolationStore
 
@@ -73,10 +72,8 @@ def backfill_violation_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the camera files' violations into a copy of the store, and list its entries."""
     inputs = Inputs(spark, data_dir)
     output = new_folder(spark, "backfill")
-    store = ViolationStore(spark, f"{output}/violations")
-    store.merge(inputs.violations())
-    quarantine = Quarantine(spark, f"{output}/quarantine")
-    enforcement.backfill(inputs.detections(), inputs.enforced_road, store, quarantine)
+    ViolationStore(spark, f"{output}/violations").merge(inputs.violations())
+    store = enforcement.backfill(inputs.detections(), inputs.enforced_road, output)
 
     sized = store.records().withColumn("record_size", F.size("violations").cast("long"))
     entries = sized.select(*RECORD_KEY.names, "record_size", F.inline("violations"))

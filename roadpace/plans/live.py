@@ -5,11 +5,12 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpace.functions.clock import DAY
 from roadpace.operators.records import flatten_records
 from roadpace.plans.inputs import Inputs
 from roadpace.sources.master_tables import MasterTables
 from roadpace.sources.scratch import materialize, new_folder
-from roadpace.streaming import intake, movement, speeding
+from roadpace.streaming import intake, movement, speeding, watermarked
 from roadpace.streaming.enforcement import LiveEnforcement
 from roadpace.streaming.registrations import RegistrationJob
 from roadpace.streaming.replay import replay
@@ -131,6 +132,21 @@ def stream_unmatched_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
+def watermarked_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passages found by a stream-stream join that lets events trail the feed by a day."""
+    inputs = Inputs(spark, data_dir)
+    job = watermarked.WatermarkedPassageJob(spark, new_folder(spark, "live"), inputs.road, DAY)
+    return _run_on_feed(job, inputs)
+
+
+def watermarked_interval_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-minute figures from a windowed aggregation that lets events trail the feed by a day."""
+    inputs = Inputs(spark, data_dir)
+    output = new_folder(spark, "live")
+    job = watermarked.WatermarkedIntervalStatsJob(spark, output, inputs.road, DAY)
+    return _run_on_feed(job, inputs)
+
+
 def stream_registration_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the later registry export into the vehicle table, and list what each line did."""
     inputs = Inputs(spark, data_dir)

@@ -109,6 +109,9 @@ RECORD_ENTRY = struct(
 )
 VIOLATION = struct(RECORD_KEY, RECORD_ENTRY)
 VIOLATION_RECORD = struct(RECORD_KEY, violations=ArrayType(RECORD_ENTRY))
+INTERVAL_STATS = struct(
+    bucket_end=TIME, violation_count=LONG, avg_speed=DOUBLE, min_speed=DOUBLE, max_speed=DOUBLE
+)
 
 LATENCY = struct(event_id=TEXT, event_time=TIME, latency_seconds=LONG)
 PROGRESS = struct(

@@ -7,6 +7,7 @@ cannot be split, so a large export should come as many files in one folder.
 from collections.abc import Mapping
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -34,13 +35,23 @@ CSV_DIALECT = {
 }
 
 
+def _header(spark: SparkSession, path: str) -> list[str]:
+    """The column names on the first line, or none if the folder holds no file yet."""
+    try:
+        return spark.read.options(**CSV_DIALECT).csv(path).columns
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return []
+
+
 def read_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     """The declared columns that the files have, matched by name, with their declared types.
 
     Columns may come in any order and others are ignored, but all files must share one header.
     Empty cells and cells that do not fit their type become null.
     """
-    header = spark.read.options(**CSV_DIALECT).csv(path).columns
+    header = _header(spark, path) or declared.names
     in_file_order = StructType(
         [declared[name] if name in declared.names else StructField(name, TEXT) for name in header]
     )
@@ -67,6 +78,12 @@ def read_registrations(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(*REGISTRATION_LINE.names)
 
 
+def stream_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    """The registry exports that appear in a folder. They need exactly the declared columns."""
+    reader = spark.readStream.options(**CSV_DIALECT, enforceSchema="false")
+    return reader.schema(REGISTRATION_LINE).csv(folder)
+
+
 def read_camera_events(spark: SparkSession, files: str | Mapping[int, str]) -> DataFrame:
     """The cameras' detections, all as text.
 

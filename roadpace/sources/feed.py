@@ -10,9 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpace.functions.labels import TOPIC_PREFIX
-from roadpace.schemas import TEXT, struct
 
-_TOPIC_LINE = struct(value=TEXT, topic=TEXT)
 _OFFSET_BITS = 48
 
 
@@ -72,11 +70,11 @@ class FolderFeed:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the folders hold now."""
-        return self._messages(spark.read.schema(_TOPIC_LINE).text(self.path))
+        return self._messages(spark.read.text(self.path, recursiveFileLookup=True))
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The messages as their files appear."""
-        return self._messages(spark.readStream.schema(_TOPIC_LINE).text(self.path))
+        return self._messages(spark.readStream.text(self.path, recursiveFileLookup=True))
 
     def publish(self, envelopes: DataFrame) -> None:
         """Add each ``payload`` to the folder of its ``topic``."""
@@ -84,9 +82,10 @@ class FolderFeed:
 
     @staticmethod
     def _messages(lines: DataFrame) -> DataFrame:
+        # The topic is read from the path, as a stream may start before any topic's folder exists.
         return lines.select(
             F.xxhash64("value").alias("message_id"),
-            "topic",
+            F.regexp_extract("_metadata.file_path", "/topic=([^/]+)/[^/]+$", 1).alias("topic"),
             F.col("_metadata.file_modification_time").alias("received_at"),
             F.col("value").alias("payload"),
         )

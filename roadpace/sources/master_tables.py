@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from roadpace.functions.cells import finite
 from roadpace.operators.registry import merge_vehicles
-from roadpace.schemas import CAMERA, INT, TEXT, VEHICLE, struct
-from roadpace.sources.tables import Table
+from roadpace.schemas import CAMERA, TEXT, VEHICLE, struct
+from roadpace.sources.tables import Table, cached
 
-# Part of the table's layout: changing it needs a fresh load.
-_PLATE_BUCKETS = 8
-_STORED_VEHICLE = struct(VEHICLE, outcome=TEXT, plate_bucket=INT)
-_EXAMPLES_SHOWN = 10
+_STORED_VEHICLE = struct(VEHICLE, outcome=TEXT, shard=TEXT)
+_FAULTS_SHOWN = 10
 
 
 class InvalidCameraFile(ValueError):
@@ -19,11 +17,16 @@ class InvalidCameraFile(ValueError):
 
 
 class MasterTables:
-    """The camera table and the vehicle table, kept under one folder."""
+    """The camera table and the vehicle table, kept under one folder.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Vehicles are spread by a hash of the plate over folders such as ``shard=3-of-40``. A load
+    chooses their number from its size, and an upsert rewrites only the shards that it touches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, vehicles_per_shard: int = 250_000):
         self.camera_table = Table(spark, f"{path}/cameras", CAMERA)
-        self.vehicle_table = Table(spark, f"{path}/vehicles", _STORED_VEHICLE, "plate_bucket")
+        self.vehicle_table = Table(spark, f"{path}/vehicles", _STORED_VEHICLE, "shard")
+        self.vehicles_per_shard = vehicles_per_shard
 
     def cameras(self) -> DataFrame:
         """One row per camera."""
@@ -34,8 +37,8 @@ class MasterTables:
         return self.vehicle_table.read().select(*VEHICLE.names)
 
     def vehicle_outcomes(self) -> DataFrame:
-        """One row per plate, with the ``outcome`` of the last upsert for it."""
-        return self.vehicle_table.read().drop("plate_bucket")
+        """One row per plate, with its ``outcome`` in the last write to its shard."""
+        return self.vehicle_table.read().drop("shard")
 
     def replace_cameras(self, cameras: DataFrame) -> None:
         """Replace the camera table, unless an id repeats or a camera is incomplete."""
@@ -49,7 +52,7 @@ class MasterTables:
                 .alias("fault")
             )
             .dropna(subset="fault")
-            .take(_EXAMPLES_SHOWN)
+            .take(_FAULTS_SHOWN)
         )
         if faults:
             raise InvalidCameraFile("; ".join(f"camera {id_} {fault}" for id_, fault in faults))
@@ -57,12 +60,22 @@ class MasterTables:
 
     def replace_vehicles(self, vehicles: DataFrame) -> None:
         """Replace the vehicle table by one row per plate."""
-        self.vehicle_table.replace(_bucketed(vehicles.withColumn("outcome", F.lit("unchanged"))))
+        with cached(vehicles.withColumn("outcome", F.lit("unchanged"))) as loaded:
+            self.vehicle_table.replace(_with_shard(loaded, self._shards_for(loaded)))
 
     def upsert_vehicles(self, updates: DataFrame) -> None:
         """Merge one row per plate into the table. The old files stay until the new are whole."""
-        self.vehicle_table.replace_partitions(_bucketed(merge_vehicles(self.vehicles(), updates)))
+        existing = self.vehicle_table.partitions()
+        shards = int(existing[0].rpartition("-")[2]) if existing else self._shards_for(updates)
+        with cached(_with_shard(updates, shards)) as sharded:
+            stored = self.vehicle_table.read(self.vehicle_table.partitions_of(sharded))
+            merged = merge_vehicles(stored, sharded)
+            self.vehicle_table.replace_partitions(_with_shard(merged, shards))
+
+    def _shards_for(self, vehicles: DataFrame) -> int:
+        return vehicles.count() // self.vehicles_per_shard + 1
 
 
-def _bucketed(vehicles: DataFrame) -> DataFrame:
-    return vehicles.withColumn("plate_bucket", F.pmod(F.hash("car_plate"), F.lit(_PLATE_BUCKETS)))
+def _with_shard(vehicles: DataFrame, shards: int) -> DataFrame:
+    number = F.pmod(F.xxhash64("car_plate"), F.lit(shards)) + 1
+    return vehicles.withColumn("shard", F.concat(number.cast(TEXT), F.lit(f"-of-{shards}")))

@@ -24,5 +24,6 @@ class Quarantine:
         """Store the rejects that are new. Among copies of one id, the first by ``order`` wins."""
         keyed = with_event_key(rejects, REJECT.names)
         with cached(first_per_group(keyed, EVENT_KEY, order)) as distinct:
-            stored = with_event_key(self.read(), REJECT.names)
-            self.table.append(not_yet_in(distinct, stored, EVENT_KEY))
+            if distinct.count():
+                stored = with_event_key(self.read(), REJECT.names)
+                self.table.append(not_yet_in(distinct, stored, EVENT_KEY))

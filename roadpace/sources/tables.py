@@ -42,8 +42,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def not_yet_in(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not stored. Nulls in the key count as equal.
 
-    The stored keys are first narrowed to those that occur in ``rows``. When these are few, as in a
-    micro-batch, Spark can broadcast them and the stored table is scanned but not shuffled.
+    The stored keys are first narrowed to those that occur in ``rows``. Pass rows that are cached
+    and computed, so that Spark knows their size: if they are few, as in a micro-batch, it
+    broadcasts them, and the stored table is scanned but not shuffled.
     """
     same_key = [F.col(name).eqNullSafe(F.col(f"stored_{name}")) for name in key]
     stored_keys = stored.select(*(F.col(name).alias(f"stored_{name}") for name in key))

@@ -93,7 +93,8 @@ class ArchiveJob(LiveJob):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         firsts = first_per_group(batch, EVENT_KEY, ARRIVAL_ORDER)
         with cached(firsts.select(*self.archive.schema.names)) as events:
-            self.archive.append(not_yet_in(events, self.archive.read(), EVENT_KEY))
+            if events.count():
+                self.archive.append(not_yet_in(events, self.archive.read(), EVENT_KEY))
 
     def read(self) -> DataFrame:
         return self.archive.read().select(*ARCHIVED_EVENT.names)

@@ -11,7 +11,18 @@ from roadpace.operators.envelopes import decode_events
 from roadpace.operators.road import Road
 from roadpace.operators.traffic import LONGEST_PAUSE, journey_pieces, merge_journey_pieces
 from roadpace.operators.validation import distinct_sightings, identified, valid_detections
-from roadpace.schemas import BOOLEAN, DATE, INT, JOURNEY, LONG, PASSAGE, READING, SIGHTING, TEXT, struct
+from roadpace.schemas import (
+    BOOLEAN,
+    DATE,
+    INT,
+    JOURNEY,
+    LONG,
+    PASSAGE,
+    READING,
+    SIGHTING,
+    TEXT,
+    struct,
+)
 from roadpace.settings import StreamSettings
 from roadpace.sources.tables import cached
 from roadpace.streaming.runner import LiveJob
@@ -77,22 +88,15 @@ class UnmatchedEntryJob(LiveJob):
         return valid.select(*SIGHTING.names, "topic", "received_at")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
+        window = F.lit(self.within.total_seconds())
+        overdue = ~F.col("awaits_next")
         with cached(batch):
             self.waiting.note_progress(batch, batch_id)
-            arrived = identified(self.waiting.without_late(batch, batch_id))
-            sightings = (
-                arrived.select(*SIGHTING.names, "received_at", F.lit(False).alias("settled"))
-                .unionByName(self.waiting.events.saved_by(batch_id - 1))
-                .groupBy(*SIGHTING.names)
-                .agg(F.min("received_at").alias("received_at"), F.bool_or("settled").alias("settled"))
-            )
-            window = F.lit(self.within.total_seconds())
-            outlook = self.waiting.with_outlook(self._settle_matched(sightings), batch_id, window)
-            with cached(outlook):
-                overdue = ~F.col("awaits_next")
+            sightings = self._settle_matched(self._waiting_and_arrived(batch, batch_id))
+            with cached(self.waiting.with_outlook(sightings, batch_id, window)) as outlook:
                 self._report(outlook.where(overdue), batch_id)
-                kept = outlook.where("still_needed").withColumn("settled", F.col("settled") | overdue)
-                self.waiting.events.save(kept, batch_id)
+                reported = outlook.withColumn("settled", F.col("settled") | overdue)
+                self.waiting.events.save(reported.where("still_needed"), batch_id)
 
     def close(self) -> None:
         """The feed has ended for good: list the sightings that are still waiting, too."""
@@ -102,6 +106,16 @@ class UnmatchedEntryJob(LiveJob):
     def read(self) -> DataFrame:
         return self.unmatched.read()
 
+    def _waiting_and_arrived(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Each sighting once. It is ``settled`` if it has been matched or listed already."""
+        return (
+            identified(self.waiting.without_late(batch, batch_id))
+            .select(*SIGHTING.names, "received_at", F.lit(False).alias("settled"))
+            .unionByName(self.waiting.events.saved_by(batch_id - 1))
+            .groupBy(*SIGHTING.names)
+            .agg(F.min("received_at").alias("received_at"), F.bool_or("settled").alias("settled"))
+        )
+
     def _settle_matched(self, sightings: DataFrame) -> DataFrame:
         """Mark the sightings whose plate has reached the next camera in time.
 
@@ -109,8 +123,9 @@ class UnmatchedEntryJob(LiveJob):
         arrival in the first and the earliest in the second decide it.
         """
         time, slot = F.col("event_time"), slot_number("event_time", self.within)
+        earliest_entry = shifted(time, -self.within)
         arrivals = (
-            sightings.withColumn("slot", slots_between(shifted(time, -self.within), time, self.within))
+            sightings.withColumn("slot", slots_between(earliest_entry, time, self.within))
             .groupBy("car_plate", F.col("camera_id").alias("next_camera"), "slot")
             .agg(
                 F.max(F.when(slot == F.col("slot"), time)).alias("last_in_slot"),
@@ -175,7 +190,8 @@ class JourneyJob(LiveJob):
         """The written journeys that had not ended before their plate's first new sighting."""
         since = shifted(F.min("event_time"), -self.pause).alias("since")
         first_date = fresh.agg(utc_date(since).cast("string")).first()[0]
-        dates = [date for date in self.changes.table.partitions() if first_date and date >= first_date]
+        written_dates = self.changes.table.partitions() if first_date else []
+        dates = [date for date in written_dates if date >= first_date]
         return _standing(
             self.changes.written_before(batch_id, dates)
             .join(fresh.groupBy("car_plate").agg(since), "car_plate")

@@ -9,8 +9,9 @@ from typing import ClassVar
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from roadpace.schemas import PROGRESS
+from roadpace.schemas import LONG, PROGRESS, struct
 from roadpace.settings import StreamSettings
 from roadpace.sources.tables import Table
 
@@ -19,6 +20,8 @@ BatchWriter = Callable[[DataFrame, int], None]
 # Spark remembers the last 100 micro-batches of a query, so none is missed at this pace.
 _POLL_SECONDS = 5
 
+_PROGRESS = struct(PROGRESS, state_rows=LONG, rows_dropped_as_late=LONG)
+
 _log = logging.getLogger(__name__)
 
 
@@ -30,13 +33,14 @@ class LiveJob(ABC):
     """
 
     name: ClassVar[str]
+    output_mode: ClassVar[str] = "append"
 
     def __init__(self, output: str):
         self.folder = f"{output}/{self.name}"
 
     @abstractmethod
     def prepare(self, source: DataFrame) -> DataFrame:
-        """The job's row-by-row steps on the stream."""
+        """The job's steps on the stream itself."""
 
     @abstractmethod
     def write(self, batch: DataFrame, batch_id: int) -> None:
@@ -51,7 +55,7 @@ class ProgressLog:
     """A table with the row count and the rates of every micro-batch, once each."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, PROGRESS)
+        self.table = Table(spark, path, _PROGRESS)
         self._last_logged: dict[str, int] = {}
 
     def read(self) -> DataFrame:
@@ -61,14 +65,7 @@ class ProgressLog:
     def record(self, queries: Mapping[str, StreamingQuery]) -> None:
         """Append the micro-batches that the named queries have finished since the last call."""
         rows = [
-            {
-                "query_name": name,
-                "batch_id": progress.batchId,
-                "progress_time": progress.timestamp,
-                "num_input_rows": progress.numInputRows,
-                "input_rows_per_second": progress.inputRowsPerSecond,
-                "processed_rows_per_second": progress.processedRowsPerSecond,
-            }
+            _progress_row(name, progress)
             for name, query in queries.items()
             for progress in query.recentProgress
             # An idle query reports too, under the id of the batch that it has yet to run.
@@ -76,10 +73,25 @@ class ProgressLog:
             and progress.batchId > self._last_logged.get(name, -1)
         ]
         if rows:
-            self.table.append(self.table.spark.createDataFrame(pa.Table.from_pylist(rows), PROGRESS))
+            batches = self.table.spark.createDataFrame(pa.Table.from_pylist(rows), _PROGRESS)
+            self.table.append(batches.hint("rebalance"))
             self._last_logged.update((row["query_name"], row["batch_id"]) for row in rows)
 
 
+def _progress_row(name: str, progress: StreamingQueryProgress) -> dict:
+    state = progress.stateOperators
+    return {
+        "query_name": name,
+        "batch_id": progress.batchId,
+        "progress_time": progress.timestamp,
+        "num_input_rows": progress.numInputRows,
+        "input_rows_per_second": progress.inputRowsPerSecond,
+        "processed_rows_per_second": progress.processedRowsPerSecond,
+        "state_rows": sum(operator.numRowsTotal for operator in state),
+        "rows_dropped_as_late": sum(operator.numRowsDroppedByWatermark for operator in state),
+    }
+
+
 def with_retries(write: BatchWriter, settings: StreamSettings) -> BatchWriter:
     """Repeat a failing write after growing pauses. The last failure stops the query."""
 
@@ -105,6 +117,7 @@ def start_job(job: LiveJob, source: DataFrame, settings: StreamSettings) -> Stre
     return (
         job.prepare(source)
         .writeStream.foreachBatch(with_retries(job.write, settings))
+        .outputMode(job.output_mode)
         .queryName(job.folder)
         .option("checkpointLocation", f"{job.folder}/_checkpoint")
         .trigger(**trigger)

@@ -20,7 +20,18 @@ from roadpace.operators.ordered import first_per_group, top_per_group
 from roadpace.operators.registry import OWNER
 from roadpace.operators.road import Road
 from roadpace.operators.validation import identified, valid_detections
-from roadpace.schemas import DATE, DOUBLE, INT, LONG, READING, RECORD_KEY, TEXT, TIME, struct
+from roadpace.schemas import (
+    DATE,
+    DOUBLE,
+    INT,
+    INTERVAL_STATS,
+    LONG,
+    READING,
+    RECORD_KEY,
+    TEXT,
+    TIME,
+    struct,
+)
 from roadpace.sources.tables import Table, cached
 from roadpace.streaming.runner import LiveJob
 from roadpace.streaming.sinks import BatchLog, DistinctLog
@@ -73,10 +84,10 @@ class SummaryJob(SpeedingJob):
 
     def __init__(self, spark: SparkSession, output: str, road: Road):
         super().__init__(output, road)
-        folder = self.folder
-        self.seen = DistinctLog(spark, f"{folder}/seen", READING, READING.names)
-        self.tallies = BatchLog(spark, f"{folder}/tallies", struct(self.tally_schema, day=DATE), "day")
-        self.summary = Table(spark, f"{folder}/summary", struct(self.summary_schema, day=DATE), "day")
+        tally, summary = struct(self.tally_schema, day=DATE), struct(self.summary_schema, day=DATE)
+        self.seen = DistinctLog(spark, f"{self.folder}/seen", READING, READING.names)
+        self.tallies = BatchLog(spark, f"{self.folder}/tallies", tally, "day")
+        self.summary = Table(spark, f"{self.folder}/summary", summary, "day")
 
     @abstractmethod
     def tally(self, violations: DataFrame) -> DataFrame:
@@ -124,9 +135,7 @@ class IntervalStatsJob(SummaryJob):
 
     name = "interval_stats"
     tally_schema = struct(_SPEED_TALLY, bucket_end=TIME)
-    summary_schema = struct(
-        bucket_end=TIME, violation_count=LONG, avg_speed=DOUBLE, min_speed=DOUBLE, max_speed=DOUBLE
-    )
+    summary_schema = INTERVAL_STATS
 
     def __init__(
         self, spark: SparkSession, output: str, road: Road, interval: timedelta = 10 * MINUTE
@@ -146,7 +155,7 @@ class IntervalStatsJob(SummaryJob):
 
 
 class SlidingTrendJob(SummaryJob):
-    """Each camera's violations in windows that are ``steps`` long and move one ``step`` at a time."""
+    """Each camera's violations in windows of ``steps`` steps, one ending at every ``step``."""
 
     name = "sliding_trend"
     tally_schema = struct(_SPEED_TALLY, camera_id=LONG, window_end=TIME)

@@ -30,7 +30,12 @@ class WaitingRoom:
     """The waiting events of one job, and how far each camera has reported."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, road: Road, settings: StreamSettings
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        road: Road,
+        settings: StreamSettings,
     ):
         self.schema = struct(schema, received_at=TIME)
         self.events = CarryOver(spark, f"{path}/events", self.schema)
@@ -58,9 +63,10 @@ class WaitingRoom:
     def without_late(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Leave out the events whose partners may have been released by earlier micro-batches."""
         known = self.progress.saved_by(batch_id - 1).select("camera_id", "topic", "complete_until")
+        complete_until = F.col("complete_until")
         return (
             batch.join(known, ["camera_id", "topic"], "left")
-            .where(F.col("complete_until").isNull() | (F.col("event_time") > F.col("complete_until")))
+            .where(complete_until.isNull() | (F.col("event_time") > complete_until))
             .select(*batch.columns)
         )
 

@@ -1,59 +1,116 @@
-"""Pairing and bucketing in Spark's own state store, for a road whose few cameras all report.
+"""Pairing and bucketing in Spark's own state store, bounded by a watermark.
 
-These return streaming DataFrames for any sink, and need no tables of their own, so they suit short
-trigger intervals. The price is Spark's single watermark: it follows the slowest feed, so state
-grows while any camera is silent, and events behind it are dropped. The live jobs in the other
-modules have neither limit.
+These jobs keep no tables besides their result, so they suit short trigger intervals. The price is
+that a query has a single watermark. Either each topic is named, and state grows while any one of
+them is silent, or the lateness must also cover how far one topic can lag behind another. Events
+behind the watermark are dropped, and counted in the progress log.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpace.functions.clock import MICROSECOND, micros, shifted
+from roadpace.functions.clock import MICROSECOND, MINUTE, micros, shifted
 from roadpace.operators.detection import instant_violations, match_passages
+from roadpace.operators.envelopes import decode_events
 from roadpace.operators.road import Road
 from roadpace.operators.trends import speed_stats
-from roadpace.schemas import READING
+from roadpace.operators.validation import valid_detections
+from roadpace.schemas import INTERVAL_STATS, PASSAGE, READING
+from roadpace.sources.tables import Table
+from roadpace.streaming.runner import LiveJob
+from roadpace.streaming.sinks import BatchLog
 
 
 def _interval(span: timedelta) -> str:
     return f"{micros(span)} microseconds"
 
 
-def watermark_feeds(feeds: Iterable[DataFrame], lateness: timedelta) -> DataFrame:
-    """Unite streams of events, each under its own watermark.
+def watermark_feeds(events: DataFrame, lateness: timedelta, topics: Sequence[str]) -> DataFrame:
+    """Watermark the events of each named topic on its own, or all events together if none is named.
 
-    One watermark on the union would follow the fastest feed and drop a lagging camera's events.
+    A joint watermark follows the fastest topic. With named topics it follows the slowest, and
+    after a restart it stands still until each of them has reported again.
     """
+    feeds = [events.where(F.col("topic") == topic) for topic in topics] or [events]
     marked = (feed.withWatermark("event_time", _interval(lateness)) for feed in feeds)
     return reduce(DataFrame.unionByName, marked)
 
 
-def passage_stream(feeds: Iterable[DataFrame], road: Road, lateness: timedelta) -> DataFrame:
-    """The passages in streams of valid events, by one stream-stream join for all segments."""
-    longest = road.segments.agg(F.zeroifnull(F.ceil(F.max("window_seconds")))).first()[0]
-    # Spark can only derive when to drop state from a bound that is the same for every row.
-    in_reach = F.expr(
-        f"timestamp_end >= timestamp_start"
-        f" AND timestamp_end <= timestamp_start + INTERVAL {longest} SECONDS"
-    )
-    return match_passages(watermark_feeds(feeds, lateness), road).where(in_reach)
+class WatermarkedPassageJob(LiveJob):
+    """Lists the passages of all segments by one stream-stream join."""
 
+    name = "watermarked_passages"
 
-def interval_stats_stream(
-    feeds: Iterable[DataFrame], road: Road, lateness: timedelta, interval: timedelta
-) -> DataFrame:
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        road: Road,
+        lateness: timedelta,
+        topics: Sequence[str] = (),
+    ):
+        super().__init__(output)
+        self.road = road
+        self.lateness = lateness
+        self.topics = topics
+        self.passages = BatchLog(spark, self.folder, PASSAGE)
+
+    def prepare(self, source: DataFrame) -> DataFrame:
+        valid = valid_detections(decode_events(source), self.road)
+        marked = watermark_feeds(valid, self.lateness, self.topics)
+        # Spark can only tell when to drop state from a bound that is the same for every row.
+        longest = self.road.segments.agg(F.zeroifnull(F.ceil(F.max("window_seconds")))).first()[0]
+        start, end = F.col("timestamp_start"), F.col("timestamp_end")
+        in_reach = (end >= start) & (end <= start + F.lit(timedelta(seconds=longest)))
+        return match_passages(marked, self.road).where(in_reach)
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        self.passages.write(batch, batch_id)
+
+    def read(self) -> DataFrame:
+        return self.passages.read()
+
+
+class WatermarkedIntervalStatsJob(LiveJob):
     """The number and speeds of distinct instantaneous violations per bucket of event time."""
-    # Spark's windows are closed below. A microsecond earlier, they act as closed above.
-    earlier = (feed.withColumn("event_time", shifted("event_time", -MICROSECOND)) for feed in feeds)
-    stats = (
-        instant_violations(watermark_feeds(earlier, lateness), road)
-        .dropDuplicates(READING.names)
-        .groupBy(F.window("event_time", _interval(interval)))
-        .agg(*speed_stats())
-    )
-    return stats.select(F.col("window.end").alias("bucket_end"), *stats.columns[1:])
+
+    name = "watermarked_interval_stats"
+    output_mode = "complete"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        road: Road,
+        lateness: timedelta,
+        topics: Sequence[str] = (),
+        interval: timedelta = 10 * MINUTE,
+    ):
+        super().__init__(output)
+        self.road = road
+        self.lateness = lateness
+        self.topics = topics
+        self.interval = interval
+        self.buckets = Table(spark, f"{self.folder}/buckets", INTERVAL_STATS)
+
+    def prepare(self, source: DataFrame) -> DataFrame:
+        valid = valid_detections(decode_events(source), self.road)
+        # Spark's windows are closed below. For times a microsecond earlier they are closed above.
+        earlier = valid.withColumn("event_time", shifted("event_time", -MICROSECOND))
+        return (
+            instant_violations(watermark_feeds(earlier, self.lateness, self.topics), self.road)
+            .dropDuplicates(READING.names)
+            .groupBy(F.window("event_time", _interval(self.interval)))
+            .agg(*speed_stats())
+            .withColumn("bucket_end", F.col("window.end"))
+        )
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        self.buckets.replace(batch)
+
+    def read(self) -> DataFrame:
+        return self.buckets.read()

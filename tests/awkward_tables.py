@@ -41,7 +41,8 @@ PLATES = ["AB1", "AB2", "BA1", "ab1", "AB1 ", "A", "007", "Ö😀1", "Öｚ1", "
 REGISTERED = ["AB1", "AB", "AAB1", "B", "007", "7", "Ö😁1", "Öｚ1", "L" + LONG_PLATE, " ", "", None]
 OWNERS = ["Ann Vale", "ann vale", "Zoë 😀", "Zoë ｚ", "", None]
 ADDRESSES = ['1 "Old" Way,\nTown', "2 Back\\Slash\r\nRd ", "#3 Hash St", "", None]
-DATES = ["2020-01-01", "2020-01-01T02:00:00+02:00", "2024-03-10 00:00:00", "2024-03-11", "n/a", None]
+DATES = ["2020-01-01", "2020-01-01T02:00:00+02:00", "2024-03-10 00:00:00", "2024-03-11"]
+DATES += ["n/a", None]
 SPEEDS = ["110", "110.1", " 130 ", "1.5e2", "90", "55", "29.5", "20", "0", "+61", "999"]
 BAD_SPEEDS = ["-1", "NaN", "Infinity", "98 km/h", "98d", "1e999", "", None]
 BAD_TIMES = ["2024-02-30T10:00:00", "2024", "10/03/2024 10:00", "2024-03-10T25:00:00", "", None]

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roadpace.plans.inputs import TABLES
-from roadpace.schemas import AVERAGE, INSTANTANEOUS
+from roadpace.schemas import AVERAGE, FEED_MESSAGE, INSTANTANEOUS
 
 # Three cameras on the equator. The segments' windows are 33 and 41 seconds.
 THREE_CAMERAS = [(1, 0.0, 0.0, 1.0, 110.0), (2, 0.0, 0.009, 2.0, 110.0), (3, 0.0, 0.018, 3.0, 90.0)]
@@ -74,3 +74,12 @@ def envelope(camera: int, *events: tuple[str, datetime, float]) -> str:
         for plate, time, speed in events
     ]
     return json.dumps({"batch_id": 1, "camera_id": camera, "producer_id": "A", "events": fields})
+
+
+def messages(spark: SparkSession, received_at: datetime, *seen: tuple) -> DataFrame:
+    """One message, on its camera's topic, per plate, camera, clock time and optional speed."""
+
+    def message(number: int, plate: str, camera: int, clock: str, speed: float = 50) -> tuple:
+        return (number, f"topic-{camera}", received_at, envelope(camera, (plate, at(clock), speed)))
+
+    return frame(spark, FEED_MESSAGE, [message(number, *each) for number, each in enumerate(seen)])

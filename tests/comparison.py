@@ -52,7 +52,8 @@ def _sort_key(value: Any) -> tuple:
 
 def _agree(left: Any, right: Any, tolerance: float) -> bool:
     if isinstance(left, tuple) and isinstance(right, tuple):
-        return len(left) == len(right) and all(_agree(*pair, tolerance) for pair in zip(left, right))
+        pairs = zip(left, right)
+        return len(left) == len(right) and all(_agree(*pair, tolerance) for pair in pairs)
     if isinstance(left, float) and isinstance(right, int | float):
         return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
     return left == right

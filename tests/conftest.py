@@ -12,8 +12,7 @@ from roadpace.session import build_session
 from tests.awkward_tables import write_awkward_tables
 from tests.builders import THREE_CAMERAS, frame
 
-# The tables are tiny, so quick compilation matters more than fast code.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+JVM_OPTIONS = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -23,7 +22,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
-            "spark.sql.shuffle.partitions": "4",
+            # The tables are tiny, so the tests' time goes with the number of tasks.
+            "spark.default.parallelism": "2",
+            "spark.sql.shuffle.partitions": "2",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         }

@@ -56,8 +56,8 @@ def test_distinct_plates(spark, data_dir):
         SELECT camera_id, event_time::DATE AS event_date, count(DISTINCT car_plate)
         FROM valid GROUP BY CUBE (camera_id, event_date)"""
     exact = {row[:2]: row[2] for row in sql_rows(sql, data_dir)}
-    estimates = {row[:2]: row[2] for row in rows_of(traffic.approx_distinct_plates(spark, data_dir))}
-    assert estimates == pytest.approx(exact, rel=0.05, abs=2)
+    estimates = rows_of(traffic.approx_distinct_plates(spark, data_dir))
+    assert {row[:2]: row[2] for row in estimates} == pytest.approx(exact, rel=0.05, abs=2)
 
 
 def test_running_speed_percentiles(spark, data_dir):

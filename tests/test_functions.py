@@ -28,8 +28,8 @@ def test_readable_time(request, session):
         "2024-01-01T08:00:00-05:30": at("13:30:00"),
         "2024-03-10T02:30:00": datetime(2024, 3, 10, 2, 30),
     }
-    unreadable = ["2024", "2024-02-30", "0000-00-00", "2024-01-01T24:00:00", "2024-01-01\n", "", None]
-    cases = readable | dict.fromkeys(unreadable)
+    unreadable = ["2024", "2024-02-30", "0000-00-00", "2024-01-01T24:00:00", "2024-01-01\n"]
+    cases = readable | dict.fromkeys([*unreadable, "", None])
     assert_maps(request.getfixturevalue(session), TEXT, cells.readable_time("value"), cases)
 
 
@@ -60,7 +60,11 @@ def test_dates_are_utc_also_before_1970(far_away_spark):
 
 @pytest.mark.parametrize(
     ("points", "km"),
-    [((0, 0, 0, 1), 111.194927), ((0, 179.5, 0, -179.5), 111.194927), ((8, 0, -8, 180), 20015.0868)],
+    [
+        ((0, 0, 0, 1), 111.194927),
+        ((0, 179.5, 0, -179.5), 111.194927),
+        ((8, 0, -8, 180), 20015.0868),
+    ],
 )
 def test_haversine(spark, points, km):
     distance = haversine_km(*map(F.lit, points))

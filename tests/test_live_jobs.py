@@ -18,21 +18,12 @@ from roadpace.streaming import intake, movement, runner, speeding
 from roadpace.streaming.enforcement import LiveEnforcement, ViolationJob
 from roadpace.streaming.registrations import RegistrationJob
 from roadpace.streaming.replay import cut_into_stretches, replay
-from tests.builders import at, average, envelope, frame, instant
+from tests.builders import at, average, instant, messages
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
 SETTINGS = StreamSettings(first_retry_wait=timedelta(0))
 
 
-def messages(spark, received_at, *seen):
-    """One message, on its camera's topic, per plate, camera, clock time and optional speed."""
-    rows = [
-        (number, f"topic-{camera}", received_at, envelope(camera, (plate, at(clock), *(speed or [50]))))
-        for number, (plate, camera, clock, *speed) in enumerate(seen)
-    ]
-    return frame(spark, FEED_MESSAGE, rows)
-
-
 def write_batches(job, *batches, first_id=0):
     for batch_id, batch in enumerate(batches, start=first_id):
         job.write(job.prepare(batch), batch_id)
@@ -48,7 +39,8 @@ def write_with_a_repeat(job, archive, order):
 def assert_between(result, least, most):
     def counted(rows):
         return Counter(
-            tuple(round(cell, 6) if isinstance(cell, float) else cell for cell in row) for row in rows
+            tuple(round(cell, 6) if isinstance(cell, float) else cell for cell in row)
+            for row in rows
         )
 
     assert least
@@ -205,8 +197,8 @@ class FlakyLatencyJob(intake.LatencyJob):
 def test_a_write_is_tried_three_times_with_growing_pauses(spark, tmp_path, monkeypatch):
     pauses = []
     monkeypatch.setattr(runner, "sleep", pauses.append)
-    inbox = str(tmp_path / "inbox")
-    (stream,) = replay(messages(spark, at("08:00:05"), ("P", 1, "08:00:00")), "received_at", inbox, 1)
+    feed = messages(spark, at("08:00:05"), ("P", 1, "08:00:00"))
+    (stream,) = replay(feed, "received_at", str(tmp_path / "inbox"), stretches=1)
     job = FlakyLatencyJob(spark, str(tmp_path), F.col("received_at"))
 
     job.failures = 5

@@ -24,7 +24,8 @@ EXAMPLES = f"""
 WITH {FILE_EVENTS}, {ROAD}, {DETECTION}
 SELECT car_plate, camera_id, event_time,
        (car_plate, camera_id, event_time)
-           IN (SELECT (car_plate, camera_id_start, timestamp_start) FROM speeding_pairs) AS violated,
+           IN (SELECT (car_plate, camera_id_start, timestamp_start) FROM speeding_pairs)
+           AS violated,
        coalesce(max(speed_reading / start_limit), 0) AS pace,
        event_time::DATE >= (max(event_time) OVER ())::DATE - 1 AS held_out
 FROM valid JOIN segments ON camera_id = camera_id_start
@@ -208,8 +209,8 @@ def test_driving_profiles(spark, data_dir):
 @pytest.mark.parametrize("paces", [[1.0], [1.0, 2.0], [1.0] * 500 + [2.0, 2.001, 900.0]])
 def test_each_distinct_point_gets_a_profile_while_there_are_enough(spark, paces):
     schema = struct(car_plate=TEXT, **dict.fromkeys(profiles.TRAITS, DOUBLE))
-    traits = frame(spark, schema, [(f"P{index}", pace, 0.1, 0.0) for index, pace in enumerate(paces)])
-    clustered = profiles.cluster_profiles(traits).toPandas()
+    traits = [(f"P{index}", pace, 0.1, 0.0) for index, pace in enumerate(paces)]
+    clustered = profiles.cluster_profiles(frame(spark, schema, traits)).toPandas()
     assert clustered.cluster_id.nunique() == len(set(paces))
     assert (clustered.groupby("pace").cluster_id.nunique() == 1).all()
 

@@ -55,10 +55,10 @@ def test_lookback_sees_every_row_within_reach(spark, sequence):
 
     rows = frame(spark, SEQUENCE, sequence)
     result = ordered.with_lookback(rows, ["key"], F.col("position"), 9, recent_total)
-    expected = [
-        (*row, sum(value for key, at_, value in sequence if key == row[0] and 0 <= row[1] - at_ <= 9))
-        for row in sequence
-    ]
+    expected = []
+    for key, position, value in sequence:
+        recent = [row[2] for row in sequence if row[0] == key and 0 <= position - row[1] <= 9]
+        expected.append((key, position, value, sum(recent)))
     assert_same_rows(result, expected)
 
 
@@ -69,8 +69,10 @@ def test_top_rows_are_trimmed_before_the_shuffle(spark, sequence):
 
 def awkward_values(count):
     dice = Random(2)
-    kinds = [lambda: 5.0, lambda: dice.uniform(100, 100.01), lambda: dice.gauss(0, 1e6), lambda: 0.0]
-    return [(dice.randrange(12), dice.choice(kinds)()) for _ in range(count)]
+    return [
+        (dice.randrange(12), dice.choice([0.0, 5.0, dice.uniform(100, 100.01), dice.gauss(0, 1e6)]))
+        for _ in range(count)
+    ]
 
 
 def test_exact_percentiles_match_numpy(spark):

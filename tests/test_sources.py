@@ -64,7 +64,7 @@ def test_master_data_is_read_by_header_and_replaces_what_was_there(spark, tmp_pa
 
 @pytest.mark.parametrize(
     ("line", "complaint"),
-    [("2,0,1,3,90", "camera 2 is repeated"), ("3,0,1,3,fast", "camera 3 lacks"), ("3,0,1,3,0", "3")],
+    [("2,0,1,3,90", "2 is repeated"), ("3,0,1,3,fast", "3 lacks"), ("3,0,1,3,0", "3 lacks")],
 )
 def test_a_faulty_camera_file_is_refused_and_changes_nothing(spark, tmp_path, line, complaint):
     master = load(spark, tmp_path)
@@ -86,8 +86,8 @@ def test_merging_the_same_updates_again_changes_no_vehicle(spark, tmp_path):
 
 def test_camera_files_may_be_named_one_by_one_and_differ_in_layout(spark, tmp_path):
     plain = "batch_id,event_id,car_plate,timestamp,speed_reading\n1,a, P ,t,9\n"
-    from_spreadsheet = "﻿event_id,lane,batch_id,car_plate,timestamp,speed_reading\r\nb,2,,Q,t,8\r\n"
-    files = {1: text_file(tmp_path, "a.csv", plain), 2: text_file(tmp_path, "b.csv", from_spreadsheet)}
+    windows = "\ufeffevent_id,lane,batch_id,car_plate,timestamp,speed_reading\r\nb,2,,Q,t,8\r\n"
+    files = {1: text_file(tmp_path, "a.csv", plain), 2: text_file(tmp_path, "b.csv", windows)}
     assert_same_rows(
         csv_files.read_camera_events(spark, files),
         [("a", "1", 1, " P ", "t", "9"), ("b", None, 2, "Q", "t", "8")],
@@ -115,9 +115,9 @@ def test_kafka_reads_every_camera_topic_from_the_start_by_default():
 
 def test_kafka_records_become_feed_messages(spark):
     schema = struct(value=BinaryType(), topic=TEXT, partition=INT, offset=LONG, timestamp=TIME)
-    records = frame(spark, schema, [("é".encode(), "t", part, 5, at("08:00:00")) for part in (0, 1)])
+    records = [("é".encode(), "t", partition, 5, at("08:00:00")) for partition in (0, 1)]
     expected = [(message_id, "t", at("08:00:00"), "é") for message_id in (5, 2**48 + 5)]
-    assert_same_rows(kafka_messages(records), expected)
+    assert_same_rows(kafka_messages(frame(spark, schema, records)), expected)
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json", "csv"])
@@ -165,7 +165,7 @@ def test_an_export_replaces_the_last_and_can_be_read_by_date(spark, tmp_path):
     export_violations(frame(spark, VIOLATION_RECORD, as_records([NEXT_DAY])), str(tmp_path))
     export = export_violations(frame(spark, VIOLATION_RECORD, as_records([FIRST])), str(tmp_path))
     assert rows_of(export) == [FIRST]
-    assert [path.name for path in tmp_path.glob("*=*")] == ["violation_date=2024-01-01"]
+    assert [path.name for path in tmp_path.glob("*/*=*")] == ["violation_date=2024-01-01"]
 
 
 def test_reports_read_only_the_nested_fields_they_use(spark, sample_dir):
