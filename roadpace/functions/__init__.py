@@ -1 +1,5 @@
-"""Column expressions. All are built-in Spark functions, so no row passes through Python."""
+"""Column expressions. All are built-in Spark functions, so no row passes through Python.
+
+A long expression takes hundreds of calls into the JVM to build, so those that every job or
+micro-batch needs are built once, with ``functools.cache``. They hold no data and no session.
+"""

@@ -2,7 +2,6 @@
 
 Spark's own casts are too forgiving for evidence: they take ``2024`` for a time and ``98d`` or
 ``NaN`` for a number. Each reader therefore checks the spelling first and then lets Spark cast.
-The readers take a column name, and remember the expression, which takes many JVM calls to build.
 """
 
 import sys

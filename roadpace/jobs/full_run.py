@@ -11,6 +11,9 @@ from roadpace.jobs.reports import Report, ReportFolder, daily_report
 from roadpace.operators.road import Road
 from roadpace.sources.feed import FolderFeed
 
+# About 20 MB of JSON. Only a runaway batch is larger, and it is then sent as several messages.
+_EVENTS_PER_MESSAGE = 100_000
+
 
 def run_from_files(
     spark: SparkSession,
@@ -27,7 +30,7 @@ def run_from_files(
     master = load_master_data(spark, camera_file, registry_file, f"{output}/master")
 
     feed = FolderFeed(f"{output}/topics")
-    publish_camera_files(spark, event_files, feed, output)
+    publish_camera_files(spark, event_files, feed, output, _EVENTS_PER_MESSAGE)
 
     road = Road.from_tables(master.cameras(), overrides)
     store = backfill_from_feed(feed.read(spark), road, output)

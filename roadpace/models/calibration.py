@@ -1,7 +1,9 @@
 """Each camera's speed level, net of which vehicles happen to pass it."""
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +16,9 @@ from roadpace.sources.scratch import materialize
 def calibrate_cameras(valid: DataFrame, road: Road, plate_penalty: float = 5) -> DataFrame:
     """Fit ``speed = camera level + plate effect`` to free-flowing traffic by least squares.
 
-    The plate effects carry a ridge penalty. There are far too many of them to solve for, but they
-    can be eliminated exactly (Fuller and Battese, 1973): take from each reading the fraction
-    ``1 - sqrt(penalty / (penalty + n))`` of the mean over its plate's ``n`` readings. What remains
-    is an ordinary regression with one coefficient per camera, which MLlib solves in one pass.
+    The plate effects carry a ridge penalty. There are far too many of them to solve for, but given
+    the levels each is simply its plate's summed residual over ``readings + penalty``. Substituting
+    that leaves one exact linear equation per camera, whose terms Spark sums over all plates.
     """
     visits = materialize(
         road.attach(distinct_readings(identified(valid)), "speed_limit")
@@ -26,47 +27,43 @@ def calibrate_cameras(valid: DataFrame, road: Road, plate_penalty: float = 5) ->
         .agg(F.count("*").alias("readings"), F.sum("speed_reading").alias("speed_sum")),
         "camera-visits",
     )
-    totals = visits.groupBy("camera_id").agg(F.sum("readings").alias("reading_count"))
-    cameras = sorted(row.camera_id for row in totals.collect())
-    levels = _fit_levels(visits, cameras, plate_penalty) if cameras else []
-
-    level = F.map_from_arrays(F.lit(cameras), F.lit(levels)).cast("map<long, double>")
-    return (
-        road.attach(totals, "speed_limit")
-        .withColumn("speed_level", level[F.col("camera_id")])
-        .withColumn("level_to_limit", F.col("speed_level") / F.col("speed_limit"))
-        .drop("speed_limit")
+    totals = visits.groupBy("camera_id").agg(
+        F.sum("readings").alias("reading_count"), F.sum("speed_sum").alias("speed_sum")
+    )
+    levels = _solve_levels(visits, totals, plate_penalty)
+    by_camera = F.map_from_arrays(F.lit(list(levels)), F.lit(list(levels.values())))
+    level = by_camera.cast("map<long, double>")[F.col("camera_id")]
+    return road.attach(totals, "speed_limit").select(
+        "camera_id",
+        "reading_count",
+        level.alias("speed_level"),
+        (level / F.col("speed_limit")).alias("level_to_limit"),
     )
 
 
-def _fit_levels(visits: DataFrame, cameras: list[int], penalty: float) -> list[float]:
-    """Solve for the levels. A plate has at most one visit per camera, so its list is short."""
-    readings = F.sum("readings")
-    taken_per_reading = (1 - F.sqrt(penalty / (penalty + readings))) / readings
+def _solve_levels(visits: DataFrame, totals: DataFrame, penalty: float) -> dict[int, float]:
+    per_camera = totals.collect()
+    if not per_camera:
+        return {}
+    cameras, counts, speed_sums = zip(*per_camera)
+    absorbed = _absorbed_by_plates(visits, list(cameras), penalty)
+    levels = np.linalg.solve(np.diag(counts) - absorbed[:-1, :-1], speed_sums - absorbed[:-1, -1])
+    return dict(zip(cameras, levels.tolist()))
+
+
+def _absorbed_by_plates(visits: DataFrame, cameras: list[int], penalty: float) -> np.ndarray:
+    """The sum over plates of ``v v' / (readings + penalty)``.
+
+    ``v`` holds the plate's number of readings at each camera, and then the sum of its speeds.
+    """
     plates = visits.groupBy("car_plate").agg(
-        F.collect_list(F.struct("camera_id", "readings", "speed_sum")).alias("visits"),
-        taken_per_reading.alias("taken_per_reading"),
-        (taken_per_reading * F.sum("speed_sum")).alias("speed_taken"),
-    )
-    readings_at = F.map_from_arrays("visits.camera_id", "visits.readings")
-    taken = F.transform(
-        F.lit(cameras).cast("array<long>"),
-        lambda camera: F.col("taken_per_reading") * F.zeroifnull(F.col("readings_at")[camera]),
-    )
-    features = F.zip_with(
-        F.lit(cameras),
-        "taken",
-        lambda camera, share: (camera == F.col("camera_id")).cast("double") - share,
-    )
-    design = (
-        plates.select("*", computed_once(readings_at=readings_at))
-        .withColumn("taken", taken)
-        .select("taken", "speed_taken", F.inline("visits"))
-        .select(
-            array_to_vector(features).alias("features"),
-            (F.col("speed_sum") / F.col("readings") - F.col("speed_taken")).alias("label"),
-            "readings",
-        )
+        F.collect_list(F.struct("camera_id", "readings")).alias("visits"),
+        F.sum("speed_sum").alias("speed_sum"),
+        F.sqrt(F.sum("readings") + penalty).alias("scale"),
     )
-    model = LinearRegression(fitIntercept=False, weightCol="readings").fit(design)
-    return model.coefficients.toArray().tolist()
+    plates = plates.select("*", computed_once(readings_at=F.map_from_entries("visits")))
+    scale = F.col("scale")
+    counts = F.transform(F.lit(cameras), lambda at: F.zeroifnull(F.col("readings_at")[at]) / scale)
+    vector = array_to_vector(F.array_append(counts, F.col("speed_sum") / scale))
+    rows = MLUtils.convertVectorColumnsFromML(plates.select(vector.alias("vector")))
+    return RowMatrix(rows, numCols=len(cameras) + 1).computeGramianMatrix().toArray()

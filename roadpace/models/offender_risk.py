@@ -1,6 +1,6 @@
 """Which known offenders will speed again soon."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpace.models.fitting import fit_probability
@@ -40,7 +40,22 @@ def predict_reoffence(plate_counts: DataFrame, horizon_days: int = 2) -> DataFra
         offenders_as_of(history_end - horizon_days)
         .groupBy("frequency", F.round("intensity", 1).alias("intensity"), "reoffended")
         .count()
+        .unionByName(_prior_belief(plate_counts.sparkSession))
     )
     features = [F.col("frequency"), F.col("intensity")]
     risk = fit_probability(condensed, features, F.col("reoffended"), F.col("count"))
     return offenders_as_of(history_end).withColumn("risk", risk).drop("frequency", "intensity")
+
+
+def _prior_belief(spark: SparkSession) -> DataFrame:
+    """Eighty imaginary plates that reoffend as often as they offended, whatever their intensity.
+
+    They decide the fit only when the history is too short or too small to learn from.
+    """
+    return spark.sql(
+        """
+        SELECT ln(share) AS frequency, explode(array(0D, 3D)) AS intensity, reoffended, count
+        FROM VALUES (0.25, true, 5), (0.25, false, 15), (0.75, true, 15), (0.75, false, 5)
+            AS prior (share, reoffended, count)
+        """
+    )

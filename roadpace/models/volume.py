@@ -17,9 +17,9 @@ _CAMERA_HOUR = ["camera_id", "hour"]
 def forecast_last_day(valid: DataFrame, road: Road) -> DataFrame:
     """Each camera's hourly traffic on the last date, and its forecast from the earlier dates.
 
-    The forecast is the camera's mean daily traffic, spread over the hours as on the whole road,
-    corrected towards the camera's own pattern where there is enough of it, and scaled by how busy
-    days of the same kind, working or weekend, have been.
+    The forecast is the whole road's traffic in that hour on days of the same kind, working or
+    weekend, times the camera's share of it. Pooling the cameras removes most of the noise; where
+    a camera has enough traffic to show an hourly pattern of its own, that corrects the share.
     """
     hourly = materialize(
         distinct_sightings(valid)
@@ -28,25 +28,23 @@ def forecast_last_day(valid: DataFrame, road: Road) -> DataFrame:
         .agg(F.count("*").alias("traffic")),
         "hourly-traffic",
     )
-    last_day, history_days = hourly.agg(
-        F.unix_date(F.max("date")), F.greatest(F.datediff(F.max("date"), F.min("date")), F.lit(1))
-    ).first()
+    last_day = hourly.agg(F.unix_date(F.max("date"))).first()[0]
     test_date = F.date_from_unix_date(F.lit(last_day).cast("int"))
     history = _without_bursts(hourly.where(F.col("date") < test_date))
 
     # From here on there are 24 rows per camera.
     totals = history.groupBy(*_CAMERA_HOUR).agg(F.sum("traffic").alias("past"))
-    past = F.col("past")
-    hour_share = F.try_divide(
-        F.sum(past).over(Window.partitionBy("hour")), history.agg(F.sum("traffic")).scalar()
+    camera_share = F.try_divide(
+        F.sum("past").over(Window.partitionBy("camera_id")), history.agg(F.sum("traffic")).scalar()
     )
-    by_road_pattern = F.sum(past).over(Window.partitionBy("camera_id")) * F.zeroifnull(hour_share)
-    own_pattern = (past + _PRIOR_SIGHTINGS) / (by_road_pattern + _PRIOR_SIGHTINGS)
-    forecast = by_road_pattern * own_pattern / history_days * _day_factor(history, test_date)
+    by_road_pattern = camera_share * F.sum("past").over(Window.partitionBy("hour"))
+    own_pattern = (F.col("past") + _PRIOR_SIGHTINGS) / (by_road_pattern + _PRIOR_SIGHTINGS)
+    forecast = F.zeroifnull(F.col("road_traffic") * camera_share * own_pattern)
     return (
         road.cameras.select("camera_id", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
         .where(test_date.isNotNull())
         .join(totals, _CAMERA_HOUR, "left")
+        .join(_road_profile(history, test_date), "hour", "left")
         .join(hourly.where(F.col("date") == test_date), _CAMERA_HOUR, "left")
         .fillna(0)
         .select(
@@ -64,9 +62,12 @@ def _without_bursts(history: DataFrame) -> DataFrame:
     return history.withColumn("traffic", F.least("traffic", 3 * usual + 10))
 
 
-def _day_factor(history: DataFrame, test_date: Column) -> Column:
-    """The mean traffic of days of the test date's kind, relative to that of all days."""
+def _road_profile(history: DataFrame, test_date: Column) -> DataFrame:
+    """The whole road's mean traffic per hour on days of the test date's kind, or else on all."""
     same_kind = (F.weekday("date") >= _SATURDAY) == (F.weekday(test_date) >= _SATURDAY)
-    factor = F.avg(F.when(same_kind, F.col("traffic"))) / F.avg("traffic")
-    daily = history.groupBy("date").agg(F.sum("traffic").alias("traffic"))
-    return daily.agg(F.coalesce(factor, F.lit(1.0))).scalar()
+    similar_days, all_days = history.agg(
+        F.count_distinct(F.when(same_kind, F.col("date"))), F.count_distinct("date")
+    ).first()
+    examples = history.where(same_kind) if similar_days else history
+    mean = F.sum("traffic") / (similar_days or all_days)
+    return examples.groupBy("hour").agg(mean.alias("road_traffic"))

@@ -9,35 +9,29 @@ from roadpace.operators.validation import identified
 from roadpace.schemas import AVERAGE
 from roadpace.sources.scratch import materialize
 
-_BLOCK = 4 * HOUR
-
 
 def speeding_chains(violations: DataFrame) -> DataFrame:
     """One row per set of a plate's average-speed violations connected by shared end points.
 
     Most chains simply run on in time, and one window gathers those into *stretches*. The graph
     search is left with the few stretches that touch another: forks from double triggers,
-    interleaved clones and trips that cross from one block of time into the next.
+    interleaved clones and trips that cross from one hour into the next.
     """
-    stretches = materialize(_stretches(violations), "stretches")
-    touches = stretches.select("car_plate", F.explode("points").alias("point"), "node")
-    at_point = Window.partitionBy("car_plate", "point")
-    links = touches.select("node", F.min("node").over(at_point).alias("neighbour"))
-
-    first, last = F.min(F.array_min("points")), F.max(F.array_max("points"))
+    averages = identified(violations).where(F.col("violation_type") == AVERAGE)
+    entries = materialize(_with_stretch(averages), "stretches")
+    chains = connected_components(_touching_stretches(entries)).toDF("stretch", "chain")
+    first, last = F.min(_end_point("start")), F.max(_end_point("end"))
     return (
-        stretches.join(connected_components(links), "node", "left")
-        .groupBy("car_plate", F.coalesce("component", "node").alias("chain"))
+        entries.join(chains, "stretch", "left")
+        .groupBy("car_plate", F.coalesce("chain", "stretch").alias("chain"))
         .agg(
             first["time"].alias("chain_start"),
             first["camera_id"].alias("camera_id_start"),
             last["time"].alias("chain_end"),
             last["camera_id"].alias("camera_id_end"),
-            F.sum("violation_count").alias("violation_count"),
-            F.size(F.array_distinct(F.flatten(F.collect_set("segments"))))
-            .cast("long")
-            .alias("segment_count"),
-            F.max("max_speed").alias("max_speed"),
+            F.count("*").alias("violation_count"),
+            F.count_distinct("camera_id_start", "camera_id_end").alias("segment_count"),
+            F.max("speed_reading").alias("max_speed"),
         )
         .drop("chain")
     )
@@ -49,26 +43,33 @@ def _end_point(side: str) -> Column:
     )
 
 
-def _stretches(violations: DataFrame) -> DataFrame:
-    """Runs of violations in which each starts where the one before it started or ended."""
-    in_block = Window.partitionBy("car_plate", slot_number("timestamp_start", _BLOCK)).orderBy(
-        "start", "end"
+def _with_stretch(averages: DataFrame) -> DataFrame:
+    """Number the runs in which each violation starts where the one before it started or ended.
+
+    The numbers are unique but arbitrary, so the result must be written before it is used twice.
+    """
+    start, end = _end_point("start"), _end_point("end")
+    hour = Window.partitionBy("car_plate", "hour").orderBy(
+        "timestamp_start", "camera_id_start", "timestamp_end", "camera_id_end"
     )
-    start = F.col("start")
-    runs_on = start.isin(F.lag("start").over(in_block), F.lag("end").over(in_block))
+    runs_on = start.isin(F.lag(start).over(hour), F.lag(end).over(hour)).eqNullSafe(True)
     return (
-        identified(violations)
-        .where(F.col("violation_type") == AVERAGE)
-        .withColumns({"start": _end_point("start"), "end": _end_point("end")})
-        .withColumn("origin", F.when(runs_on, None).otherwise(start))
-        .withColumn("origin", F.max("origin").over(in_block))
-        .groupBy("car_plate", F.struct("car_plate", "origin").alias("node"))
-        .agg(
-            F.array_union(F.collect_set("start"), F.collect_set("end")).alias("points"),
-            F.sort_array(F.collect_set(F.struct("camera_id_start", "camera_id_end"))).alias(
-                "segments"
-            ),
-            F.count("*").alias("violation_count"),
-            F.max("speed_reading").alias("max_speed"),
-        )
+        averages.withColumn("hour", slot_number("timestamp_start", HOUR))
+        .withColumn("opens", ~runs_on)
+        .withColumn("stretch", F.when(F.col("opens"), F.monotonically_increasing_id()))
+        .select(*averages.columns, F.last("stretch", ignorenulls=True).over(hour).alias("stretch"))
+    )
+
+
+def _touching_stretches(entries: DataFrame) -> DataFrame:
+    """Edges from each stretch at a shared end point to the first stretch there."""
+    point = ["car_plate", "time", "camera_id"]
+    ends = entries.select(
+        "car_plate", "stretch", F.inline(F.array(_end_point("start"), _end_point("end")))
+    )
+    shared = (
+        ends.groupBy(*point)
+        .agg(F.min("stretch").alias("neighbour"), F.max("stretch").alias("last"))
+        .where(F.col("neighbour") < F.col("last"))
     )
+    return ends.join(shared, point).select(F.col("stretch").alias("node"), "neighbour")

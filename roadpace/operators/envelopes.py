@@ -1,5 +1,7 @@
 """The feed's message format: one JSON envelope per camera and batch, holding its detections."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -7,14 +9,8 @@ from pyspark.sql.types import ArrayType
 from roadpace.functions.cells import readable_counter, readable_number, readable_time
 from roadpace.functions.evaluation import computed_once
 from roadpace.functions.labels import camera_letter, camera_topic
-from roadpace.schemas import (
-    BOOLEAN,
-    ENVELOPE,
-    ENVELOPE_EVENT,
-    ENVELOPE_HEADER,
-    TEXT,
-    struct,
-)
+from roadpace.operators.parts import with_parts
+from roadpace.schemas import BOOLEAN, ENVELOPE, ENVELOPE_EVENT, ENVELOPE_HEADER, TEXT, struct
 
 # Sorts decoded events by when they reached the feed.
 ARRIVAL_ORDER = ("received_at", "message_id", "event_no")
@@ -53,18 +49,15 @@ def pack_envelopes(
     )
     message_key = ["camera_id", "batch_id"]
     if target_events is not None:
-        parts = batched.groupBy(*message_key).agg(
-            F.ceil(F.count("*") / target_events).alias("parts")
-        )
-        part = F.pmod(F.xxhash64(*cells.values()), F.col("parts"))
-        batched = batched.join(parts, message_key).withColumn("part", part)
+        # A row's place in its file also tells copies apart, which a hash of its cells would not.
+        batched = with_parts(batched, message_key, target_events, F.monotonically_increasing_id())
         message_key.append("part")
 
     camera = F.col("camera_id")
     envelope = F.struct("batch_id", camera, camera_letter(camera).alias("producer_id"), "events")
     return (
         batched.groupBy(*message_key)
-        .agg(F.sort_array(F.collect_list(event)).alias("events"))
+        .agg(F.collect_list(event).alias("events"))
         .select(
             camera_topic(camera).alias("topic"), F.to_json(envelope, _UTC_TIMES).alias("payload")
         )
@@ -77,29 +70,42 @@ def decode_envelopes(messages: DataFrame) -> DataFrame:
     A mistyped field becomes null and spares the others. A payload that is not exactly one JSON
     object gives nulls throughout.
     """
-    # Spark stops reading after the first JSON value. Inside a frame, trailing text is an error.
-    framed = F.concat(F.lit('{"envelopes":['), "payload", F.lit('],"complete":true}'))
-    options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "misfit"}
-    parsed = messages.select("*", computed_once(frame=F.from_json(framed, _FRAME, options)))
-
-    # Spark reports bad syntax and bad types alike, so the few misfits get a second, untyped look.
-    fits_schema = F.col("frame.misfit").isNull()
-    syntax_only = F.from_json(framed, struct(complete=BOOLEAN), _STRICT_JSON)
-    well_formed = (
-        F.col("payload").rlike(r"\A[ \t\r\n]*\{")
-        & (F.size("frame.envelopes") == 1)
-        & F.when(fits_schema, F.col("frame.complete")).otherwise(syntax_only["complete"])
+    return (
+        messages.select("*", _parsed_frame())
+        .withColumn("well_formed", _is_one_object())
+        .select(*messages.columns, "well_formed", *_envelope_fields())
     )
+
+
+def _framed_payload() -> Column:
+    """Spark stops reading after the first JSON value. Inside a frame, trailing text is an error."""
+    return F.concat(F.lit('{"envelopes":['), "payload", F.lit('],"complete":true}'))
+
+
+@cache
+def _parsed_frame() -> Column:
+    options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "misfit"}
+    return computed_once(frame=F.from_json(_framed_payload(), _FRAME, options))
+
+
+@cache
+def _is_one_object() -> Column:
+    """Spark reports bad syntax and bad types alike, so the few misfits get an untyped look too."""
+    untyped = F.from_json(_framed_payload(), struct(complete=BOOLEAN), _STRICT_JSON)
+    complete = F.when(F.isnull("frame.misfit"), F.col("frame.complete")).otherwise(untyped.complete)
+    one_object = (F.size("frame.envelopes") == 1) & F.get("frame.envelopes", 0).isNotNull()
+    return F.coalesce(one_object & complete, F.lit(False))
+
+
+@cache
+def _envelope_fields() -> tuple[Column, ...]:
     envelope = F.get("frame.envelopes", 0)
+    # One element that is not an object makes Spark give up the array, so it is read piece by piece.
     elements = F.from_json("payload", struct(events=ArrayType(TEXT)), _STRICT_JSON)["events"]
     one_by_one = F.transform(elements, lambda text: F.from_json(text, ENVELOPE_EVENT, _STRICT_JSON))
     fields = {name: envelope[name] for name in ENVELOPE_HEADER.names}
-    fields["events"] = F.coalesce(envelope["events"], F.when(~fits_schema, one_by_one))
-    return parsed.withColumn("well_formed", F.coalesce(well_formed, F.lit(False))).select(
-        *messages.columns,
-        "well_formed",
-        *(F.when(F.col("well_formed"), value).alias(name) for name, value in fields.items()),
-    )
+    fields["events"] = F.coalesce(envelope.events, F.when(F.isnotnull("frame.misfit"), one_by_one))
+    return tuple(F.when(F.col("well_formed"), value).alias(name) for name, value in fields.items())
 
 
 def flatten_events(envelopes: DataFrame) -> DataFrame:

@@ -5,9 +5,7 @@ operators count instead, and narrow down to the few values that sit at the wante
 interpolate linearly at position ``level * (n - 1)`` of the sorted values.
 """
 
-import operator
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,25 +24,22 @@ def _value_bin(value: Column) -> Column:
     return F.zeroifnull(F.floor(F.signum(value) * magnitude * _BINS_PER_E_FOLD))
 
 
-def _position(level: float) -> Column:
-    return (F.col("value_count") - 1) * level
+def _position(level: float) -> str:
+    return f"((value_count - 1) * {level}D)"
 
 
-def _wanted_ranks(levels: Mapping[str, float]) -> list[Column]:
-    return [side(_position(level)) for level in levels.values() for side in (F.floor, F.ceil)]
+def _wanted_ranks(levels: Mapping[str, float]) -> list[str]:
+    """SQL for the ranks, counted from 0, on either side of each level's position."""
+    return [f"{side}{_position(level)}" for level in levels.values() for side in ("floor", "ceil")]
 
 
-def _interpolated(
-    levels: Mapping[str, float], holds_rank: Callable[[Column], Column]
-) -> list[Column]:
-    """Aggregates that blend the values on either side of each level's position."""
+def _interpolated(levels: Mapping[str, float], is_own_rank: str) -> list[Column]:
+    """Aggregates that blend the values of the rows whose SQL test fits the wanted ranks."""
 
-    def value_at(rank: Column) -> Column:
-        return F.max(F.when(holds_rank(rank), F.col("value").cast("double")))
-
-    def percentile(position: Column) -> Column:
-        lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
-        return lower + (upper - lower) * (position - F.floor(position))
+    def percentile(position: str) -> Column:
+        lower = f"max(if(floor{position} {is_own_rank}, double(value), NULL))"
+        upper = f"max(if(ceil{position} {is_own_rank}, double(value), NULL))"
+        return F.expr(f"{lower} + ({upper} - {lower}) * ({position} - floor{position})")
 
     return [percentile(_position(level)).alias(name) for name, level in levels.items()]
 
@@ -65,10 +60,7 @@ def exact_percentiles(
     A histogram shows which bins hold the wanted ranks; only the values in those bins are sorted.
     Null values are ignored, and keys must not be null.
     """
-
-    def holds_rank(rank: Column) -> Column:
-        return (F.col("reached") - F.col("copies") <= rank) & (rank < F.col("reached"))
-
+    is_own_rank = "BETWEEN reached - copies AND reached - 1"
     counts = _value_counts(rows, keys, value).withColumn("bin", _value_bin(F.col("value")))
     group = Window.partitionBy(*keys)
     wanted_bins = (
@@ -76,7 +68,7 @@ def exact_percentiles(
         .agg(F.sum("copies").alias("copies"))
         .withColumn("reached", F.sum("copies").over(group.orderBy("bin")))
         .withColumn("value_count", F.sum("copies").over(group))
-        .where(reduce(operator.or_, map(holds_rank, _wanted_ranks(levels))))
+        .where(" OR ".join(f"{rank} {is_own_rank}" for rank in _wanted_ranks(levels)))
         .select(*keys, "bin", "value_count", (F.col("reached") - F.col("copies")).alias("below"))
     )
     within_bin = Window.partitionBy(*keys, "bin").orderBy("value")
@@ -84,7 +76,7 @@ def exact_percentiles(
         counts.join(wanted_bins, [*keys, "bin"])
         .withColumn("reached", F.col("below") + F.sum("copies").over(within_bin))
         .groupBy(*keys, "value_count")
-        .agg(*_interpolated(levels, holds_rank))
+        .agg(*_interpolated(levels, is_own_rank))
     )
 
 
@@ -102,21 +94,22 @@ def running_percentiles(
     dictionary = materialize(_numbered_values(counts), "value-numbers")
     numbered_counts = counts.join(dictionary, "value")
 
+    ranks = F.array_distinct(F.array(*map(F.expr, _wanted_ranks(levels))))
     searches = (
         counts.groupBy(step)
         .agg(F.sum("copies").alias("copies"))
         .select(step, F.sum("copies").over(Window.orderBy(step)).alias("value_count"))
-        .withColumn("rank", F.explode(F.array_distinct(F.array(*_wanted_ranks(levels)))))
+        .withColumn("rank", F.explode(ranks))
         .withColumns({"to_skip": F.col("rank"), "prefix": F.lit(0).cast("long")})
     )
-    highest_number = max(dictionary.count() - 1, 0)
+    highest_number = max(dictionary.count() - 1, 1)
     for shift in reversed(range(0, highest_number.bit_length(), _DIGIT_BITS)):
         searches = _with_next_digit(searches, numbered_counts, step, shift)
 
     return (
         searches.join(dictionary, F.col("prefix") == F.col("number"))
         .groupBy(step, "value_count")
-        .agg(*_interpolated(levels, lambda rank: F.col("rank") == rank))
+        .agg(*_interpolated(levels, "= rank"))
     )
 
 

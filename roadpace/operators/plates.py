@@ -174,10 +174,11 @@ def _missed_passages(sightings: DataFrame, road: Road) -> DataFrame:
 
     ahead = neighbours("camera_id_start", "camera_id_end", ("start_limit", "speed_limit"), 1)
     behind = neighbours("camera_id_end", "camera_id_start", ("speed_limit", "start_limit"), -1)
-    seconds = F.try_divide("seconds_times_speed", "speed_reading")
+    travel_time = F.try_divide("seconds_times_speed", "speed_reading")
+    seconds = F.when(F.abs(travel_time) <= _LONGEST_LEG.total_seconds(), travel_time)
     due = (
         sightings.join(road.broadcast(ahead.unionByName(behind)), "camera_id")
-        .where(F.abs(seconds) <= _LONGEST_LEG.total_seconds())
+        .where(seconds.isNotNull())
         .select(
             "car_plate",
             F.col("neighbour").alias("camera_id"),

@@ -1,9 +1,10 @@
 """Daily records: one row per plate and date that holds the set of its violations."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpace.operators.ordered import top_per_group
+from roadpace.operators.parts import with_parts
 from roadpace.schemas import AVERAGE, INSTANTANEOUS, RECORD_ENTRY, RECORD_KEY, VIOLATION
 
 
@@ -15,20 +16,39 @@ def flatten_records(records: DataFrame) -> DataFrame:
     )
 
 
+def _nested_entries() -> Column:
+    return F.sort_array(F.collect_list(F.struct(*RECORD_ENTRY.names))).alias("violations")
+
+
 def daily_records(violations: DataFrame) -> DataFrame:
     """Nest distinct violations into sorted plate-day records, and count them by kind.
 
-    A record is one row, so this is the one step that brings a plate's whole day together.
-    Reports work on flat violations and never need it.
+    Each record is exactly one row. Where a plate's day may be too large for that, use
+    :func:`daily_records_in_parts`.
     """
     kind = F.col("violation_type")
     return violations.groupBy(*RECORD_KEY.names).agg(
-        F.sort_array(F.collect_list(F.struct(*RECORD_ENTRY.names))).alias("violations"),
+        _nested_entries(),
         F.count_if(kind == INSTANTANEOUS).alias("instant_count"),
         F.count_if(kind == AVERAGE).alias("average_count"),
     )
 
 
+def daily_records_in_parts(violations: DataFrame, entries_per_row: int) -> DataFrame:
+    """Nest distinct violations by plate and date, spreading very large records over several rows.
+
+    ``record_size`` counts the entries of the whole record.
+    """
+    spread = F.xxhash64(*RECORD_ENTRY.names)
+    record_size = F.coalesce(F.max("group_size"), F.count("*"))
+    return (
+        with_parts(violations, RECORD_KEY.names, entries_per_row, spread)
+        .groupBy(*RECORD_KEY.names, "part")
+        .agg(_nested_entries(), record_size.alias("record_size"))
+        .drop("part")
+    )
+
+
 def merge_daily_records(records: DataFrame, violations: DataFrame) -> DataFrame:
     """The records after adding the violations they lack. A set union, so order never matters."""
     return daily_records(flatten_records(records).unionByName(violations).distinct())

@@ -1,8 +1,9 @@
 """Typing and validation of detections, and the duplicate-free views that analyses start from."""
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpace.functions.cells import readable_counter, readable_number, readable_time
@@ -39,16 +40,20 @@ def tag_invalid(detections: DataFrame, road: Road) -> DataFrame:
     A missing speed breaks no rule, as the sighting still counts towards an average speed.
     """
     listed = road.cameras.select("camera_id", F.lit(True).alias("listed"))
+    return detections.join(road.broadcast(listed), "camera_id", "left").select(
+        *detections.columns, _first_broken_rule().alias("invalid_reason")
+    )
+
+
+@cache
+def _first_broken_rule() -> Column:
     broken = (
         F.col("car_plate").isNull() | (F.trim("car_plate") == ""),
         F.col("event_time").isNull(),
         F.col("listed").isNull(),
         F.col("speed_reading") < 0,
     )
-    reason = F.coalesce(*(F.when(rule, name) for rule, name in zip(broken, INVALID_REASONS)))
-    return detections.join(road.broadcast(listed), "camera_id", "left").select(
-        *detections.columns, reason.alias("invalid_reason")
-    )
+    return F.coalesce(*(F.when(rule, name) for rule, name in zip(broken, INVALID_REASONS)))
 
 
 def split_valid_invalid(detections: DataFrame, road: Road) -> tuple[DataFrame, DataFrame]:

@@ -8,7 +8,7 @@ from roadpace.operators import detection, feed_health, records
 from roadpace.operators.road import build_segments, lay_out
 from roadpace.operators.validation import valid_detections
 from roadpace.plans.inputs import Inputs
-from roadpace.schemas import RECORD_KEY, VIOLATION
+from roadpace.schemas import RECORD_KEY
 from roadpace.settings import StreamSettings
 from roadpace.sources.scratch import new_folder
 from roadpace.sources.violation_store import ViolationStore
@@ -72,12 +72,9 @@ def backfill_violation_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the camera files' violations into a copy of the store, and list its entries."""
     inputs = Inputs(spark, data_dir)
     output = new_folder(spark, "backfill")
-    ViolationStore(spark, f"{output}/violations").merge(inputs.violations())
+    ViolationStore(spark, f"{output}/violations").restore(inputs.records())
     store = enforcement.backfill(inputs.detections(), inputs.enforced_road, output)
-
-    sized = store.records().withColumn("record_size", F.size("violations").cast("long"))
-    entries = sized.select(*RECORD_KEY.names, "record_size", F.inline("violations"))
-    return entries.select(*VIOLATION.names, "record_size")
+    return store.records().select(*RECORD_KEY.names, F.inline("violations"), "record_size")
 
 
 def late_violation_repair(spark: SparkSession, data_dir: str) -> DataFrame:

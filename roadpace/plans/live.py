@@ -33,7 +33,7 @@ def enforce_speed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     output = new_folder(spark, "live")
     system = LiveEnforcement(spark, output, inputs.enforced_road, clock=F.col("received_at"))
-    system.violations.store.merge(inputs.violations())
+    system.violations.store.restore(inputs.records())
     for messages in _feed(inputs):
         system.run(messages)
     return flatten_records(system.violations.read())

@@ -3,11 +3,14 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadpace.operators.records import daily_records
-from roadpace.schemas import VIOLATION, VIOLATION_RECORD
+from roadpace.operators.records import daily_records_in_parts, flatten_records
+from roadpace.schemas import LONG, VIOLATION, VIOLATION_RECORD, struct
 from roadpace.sources.tables import Table, cached, not_yet_in
 
+_STORED_RECORD = struct(VIOLATION_RECORD, record_size=LONG)
+
 
 class ViolationStore:
     """All violations ever found, in two tables with one folder per date.
@@ -16,17 +19,27 @@ class ViolationStore:
     row per plate and date, and is rebuilt from the entries for the dates that a merge touches. A
     merge that fails at any point therefore loses nothing, and repeating it completes it.
 
+    A record with more than ``entries_per_row`` entries continues on further rows. No vehicle comes
+    near that, but the placeholder for unread plates does on a large road.
+
     Plain Parquet has no transactions: let one job at a time write to a store.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, entries_per_row: int = 100_000):
         self.entry_table = Table(spark, f"{path}/entries", VIOLATION, "violation_date")
-        self.record_table = Table(spark, f"{path}/records", VIOLATION_RECORD, "violation_date")
+        self.record_table = Table(spark, f"{path}/records", _STORED_RECORD, "violation_date")
+        self.entries_per_row = entries_per_row
 
     def records(self, dates: Iterable[str] | None = None) -> DataFrame:
         """The plate-day records of the given ISO dates, or of all."""
         return self.record_table.read(dates)
 
+    def restore(self, records: DataFrame) -> None:
+        """Make the store hold exactly these records, which must each be duplicate-free."""
+        self.entry_table.replace(flatten_records(records))
+        sizes = F.size("violations").cast(LONG)
+        self.record_table.replace(records.withColumn("record_size", sizes))
+
     def merge(self, violations: DataFrame) -> None:
         """Add those of the distinct violations that the store lacks."""
         with cached(violations):
@@ -35,4 +48,5 @@ class ViolationStore:
                 return
             stored = self.entry_table.read(dates)
             self.entry_table.append(not_yet_in(violations, stored, VIOLATION.names))
-        self.record_table.replace_partitions(daily_records(self.entry_table.read(dates)))
+        records = daily_records_in_parts(self.entry_table.read(dates), self.entries_per_row)
+        self.record_table.replace_partitions(records)

@@ -44,7 +44,7 @@ ADDRESSES = ['1 "Old" Way,\nTown', "2 Back\\Slash\r\nRd ", "#3 Hash St", "", Non
 DATES = ["2020-01-01", "2020-01-01T02:00:00+02:00", "2024-03-10 00:00:00", "2024-03-11"]
 DATES += ["n/a", None]
 SPEEDS = ["110", "110.1", " 130 ", "1.5e2", "90", "55", "29.5", "20", "0", "+61", "999"]
-BAD_SPEEDS = ["-1", "NaN", "Infinity", "98 km/h", "98d", "1e999", "", None]
+BAD_SPEEDS = ["-1", "NaN", "Infinity", "98 km/h", "98d", "1e999", "1e-300", "-0", "", None]
 BAD_TIMES = ["2024-02-30T10:00:00", "2024", "10/03/2024 10:00", "2024-03-10T25:00:00", "", None]
 GAPS = [0, 0.4, 2, 20, 30, 30.5, 32.999999, 33, 33.000001, 41, 61, 300, 600, 1800, 1800.000001]
 

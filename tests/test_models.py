@@ -16,7 +16,7 @@ from roadpace.plans import cameras, models
 from roadpace.plans.inputs import Inputs
 from roadpace.plans.inputs_sql import DETECTION, FILE_EVENTS, ROAD
 from roadpace.plans.traffic_sql import LEGS
-from roadpace.schemas import DOUBLE, TEXT, struct
+from roadpace.schemas import DOUBLE, LONG, RECORD_KEY, TEXT, struct
 from tests.builders import frame
 from tests.comparison import assert_matches_sql, assert_same_rows, connect
 
@@ -181,6 +181,16 @@ def test_reoffence_risk_does_not_depend_on_who_reoffends(spark, sample_dir):
     )
 
 
+def test_a_history_too_short_to_learn_from_still_ranks_by_frequency(spark):
+    days = [("TWICE", 1), ("TWICE", 2), ("ONCE", 2), ("NEW", 4)]
+    counts = [(plate, date(2024, 1, day), 1) for plate, day in days]
+    schema = struct(RECORD_KEY, violation_count=LONG)
+    scored = offender_risk.predict_reoffence(frame(spark, schema, counts))
+    risks = {row.car_plate: row.risk for row in scored.collect()}
+    assert risks.keys() == {"ONCE", "TWICE"}
+    assert risks["ONCE"] < risks["TWICE"]
+
+
 def spread_within(points, labels):
     return ((points - points.groupby(labels).transform("mean")) ** 2).to_numpy().sum()
 

@@ -16,13 +16,14 @@ from roadpace.schemas import (
     REJECT,
     TEXT,
     TIME,
+    VEHICLE,
     VIOLATION,
     VIOLATION_RECORD,
     struct,
 )
 from roadpace.sources import csv_files
 from roadpace.sources.feed import FolderFeed, KafkaFeed, kafka_messages
-from roadpace.sources.master_tables import InvalidCameraFile
+from roadpace.sources.master_tables import InvalidCameraFile, MasterTables
 from roadpace.sources.quarantine import Quarantine
 from roadpace.sources.scratch import materialize, shared_folder
 from roadpace.sources.tables import write_table
@@ -38,7 +39,7 @@ REGISTRY_CSV = (
     "Tied Owner,007,,,Van,2024-01-01 08:00:00\n"
     "No Plate,,,,Van,2024-01-01\n"
 )
-VEHICLE = ("007", ' Zoë "Z" Vale', "1 High St,\nTown", None, at("08:00:00"))
+LOADED = ("007", ' Zoë "Z" Vale', "1 High St,\nTown", None, at("08:00:00"))
 FIRST, SECOND, NEXT_DAY = (
     instant("P", 1, time, 120) for time in (at("08:00:00"), at("09:00:00"), at("08:00:00", 2))
 )
@@ -58,7 +59,7 @@ def load(spark, folder, cameras=CAMERA_CSV, registry=REGISTRY_CSV):
 def test_master_data_is_read_by_header_and_replaces_what_was_there(spark, tmp_path):
     load(spark, tmp_path, CAMERA_CSV + "3,0,1,3,90\n", REGISTRY_CSV + "Gone,XYZ,,,,\n")
     master = load(spark, tmp_path)
-    assert rows_of(master.vehicles()) == [VEHICLE]
+    assert rows_of(master.vehicles()) == [LOADED]
     assert_same_rows(master.cameras(), [(1, 0.0, 0.0, 1.0, 110.0), (2, 0.0, 0.009, 2.0, 110.0)])
 
 
@@ -71,7 +72,7 @@ def test_a_faulty_camera_file_is_refused_and_changes_nothing(spark, tmp_path, li
     with pytest.raises(InvalidCameraFile, match=complaint):
         load(spark, tmp_path, CAMERA_CSV + line, REGISTRY_CSV + "New,XYZ,,,,\n")
     assert master.cameras().count() == 2
-    assert rows_of(master.vehicles()) == [VEHICLE]
+    assert rows_of(master.vehicles()) == [LOADED]
 
 
 def test_merging_the_same_updates_again_changes_no_vehicle(spark, tmp_path):
@@ -84,6 +85,17 @@ def test_merging_the_same_updates_again_changes_no_vehicle(spark, tmp_path):
         assert_same_rows(master.vehicle_outcomes(), expected)
 
 
+def test_an_upsert_rewrites_only_the_shards_it_touches(spark, tmp_path):
+    fleet = [(f"P{number}", "Lessor", None, None, at("08:00:00")) for number in range(50)]
+    MasterTables(spark, str(tmp_path), 10).replace_vehicles(frame(spark, VEHICLE, fleet))
+    master = MasterTables(spark, str(tmp_path))
+    files = set(master.vehicles().inputFiles())
+    fleet[0] = ("P0", "Buyer", None, None, at("09:00:00"))
+    master.upsert_vehicles(frame(spark, VEHICLE, fleet[:1]))
+    assert_same_rows(master.vehicles(), fleet)
+    assert (len(files), len(files - set(master.vehicles().inputFiles()))) == (6, 1)
+
+
 def test_camera_files_may_be_named_one_by_one_and_differ_in_layout(spark, tmp_path):
     plain = "batch_id,event_id,car_plate,timestamp,speed_reading\n1,a, P ,t,9\n"
     windows = "\ufeffevent_id,lane,batch_id,car_plate,timestamp,speed_reading\r\nb,2,,Q,t,8\r\n"
@@ -131,10 +143,19 @@ def test_the_store_adds_only_new_entries_and_leaves_other_dates_alone(spark, tmp
     store.merge(frame(spark, VIOLATION, [FIRST, NEXT_DAY]))
     untouched = store.records(["2024-01-02"]).inputFiles()
     store.merge(frame(spark, VIOLATION, [SECOND, FIRST]))
-    assert_same_rows(store.records(), as_records([FIRST, SECOND, NEXT_DAY]))
+    assert_same_rows(store.records().drop("record_size"), as_records([FIRST, SECOND, NEXT_DAY]))
     assert store.records(["2024-01-02"]).inputFiles() == untouched
 
 
+def test_an_oversized_record_is_stored_whole_on_several_rows(spark, tmp_path):
+    unread = [instant("NOREAD", 1, at("08:00:00"), 111 + speed) for speed in range(400)]
+    store = ViolationStore(spark, str(tmp_path), entries_per_row=100)
+    store.merge(frame(spark, VIOLATION, [FIRST, *unread]))
+    sizes = store.records().select("car_plate", "record_size")
+    assert_same_rows(sizes, [("P", 1)] + [("NOREAD", 400)] * 4)
+    assert_same_rows(flatten_records(store.records()), [FIRST, *unread])
+
+
 def test_repeating_a_merge_that_lost_its_records_restores_them(spark, tmp_path, monkeypatch):
     store = ViolationStore(spark, str(tmp_path))
     store.merge(frame(spark, VIOLATION, [FIRST]))
@@ -147,7 +168,7 @@ def test_repeating_a_merge_that_lost_its_records_restores_them(spark, tmp_path,
         patch.setattr(store.record_table, "replace_partitions", die_between_removing_and_renaming)
         store.merge(frame(spark, VIOLATION, [SECOND]))
     store.merge(frame(spark, VIOLATION, [SECOND]))
-    assert_same_rows(store.records(), as_records([FIRST, SECOND]))
+    assert_same_rows(store.records().drop("record_size"), as_records([FIRST, SECOND]))
 
 
 def test_the_quarantine_keeps_one_row_per_id_and_distinct_rows_without_one(spark, tmp_path):
