@@ -1,6 +1,7 @@
 """The command line: one command per job."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
@@ -15,11 +16,11 @@ from roadpace.schemas import LATENCY, PROGRESS, VIOLATION_RECORD
 from roadpace.session import build_session
 from roadpace.settings import StreamSettings, TrendSettings
 from roadpace.sources import csv_files
-from roadpace.sources.feed import FolderFeed, KafkaFeed
+from roadpace.sources.feed import Feed, FolderFeed, KafkaFeed
 from roadpace.sources.master_tables import MasterTables
-from roadpace.sources.tables import write_table
+from roadpace.sources.tables import folder_names, write_table
 from roadpace.sources.violation_store import ViolationStore
-from roadpace.streaming import intake, movement, speeding
+from roadpace.streaming import intake, movement, speeding, watermarked
 from roadpace.streaming.enforcement import LiveEnforcement
 from roadpace.streaming.registrations import RegistrationJob
 from roadpace.streaming.runner import ProgressLog, run_jobs
@@ -39,6 +40,8 @@ _LIVE_VIEWS = {
         movement.PassageJob,
         movement.UnmatchedEntryJob,
         movement.JourneyJob,
+        watermarked.WatermarkedPassageJob,
+        watermarked.WatermarkedIntervalStatsJob,
     )
 }
 
@@ -57,22 +60,35 @@ def _overrides(spark: SparkSession, args: Arguments) -> DataFrame | None:
     return csv_files.read_overrides(spark, args.overrides) if args.overrides else None
 
 
+def _master(spark: SparkSession, args: Arguments) -> MasterTables:
+    if not {"cameras", "vehicles"} <= set(folder_names(spark, args.master)):
+        raise ValueError(f"no master tables under {args.master}; run load-master-data first")
+    return MasterTables(spark, args.master)
+
+
 def _road(spark: SparkSession, args: Arguments) -> Road:
-    cameras = MasterTables(spark, args.master).cameras()
-    if cameras.isEmpty():
-        raise SystemExit(f"no cameras under {args.master}; run load-master-data first")
-    return Road.from_tables(cameras, _overrides(spark, args))
+    return Road.from_tables(_master(spark, args).cameras(), _overrides(spark, args))
 
 
 def _event_files(args: Arguments) -> str | dict[int, str]:
     return args.events or {int(camera): path for camera, path in args.camera_events}
 
 
+def _feed(args: Arguments) -> Feed:
+    if args.feed_folder:
+        return FolderFeed(args.feed_folder)
+    topics = tuple(args.topic)
+    return KafkaFeed(args.kafka, topics, args.starting_offsets, args.max_messages_per_batch)
+
+
 def _stream_settings(args: Arguments) -> StreamSettings:
     return StreamSettings(lateness=args.lateness_minutes, trigger_interval=args.trigger_seconds)
 
 
 def _records(spark: SparkSession, args: Arguments) -> DataFrame:
+    # An unwritten store reads as empty, and a mistyped path must not blank out a report.
+    if "records" not in folder_names(spark, args.store):
+        raise ValueError(f"no violations are stored under {args.store}")
     return ViolationStore(spark, args.store).records()
 
 
@@ -88,12 +104,12 @@ def load_master_data(spark: SparkSession, args: Arguments) -> None:
 def merge_registrations(spark: SparkSession, args: Arguments) -> None:
     """Upsert a later registry export into the vehicle table."""
     lines = csv_files.read_registrations(spark, args.registry)
-    master_data.merge_registrations(MasterTables(spark, args.master), lines)
+    master_data.merge_registrations(_master(spark, args), lines)
 
 
 def stream_registrations(spark: SparkSession, args: Arguments) -> None:
     """Upsert registry exports as they appear in a folder, and log what each line did."""
-    job = RegistrationJob(spark, args.output, MasterTables(spark, args.master))
+    job = RegistrationJob(spark, args.output, _master(spark, args))
     lines = csv_files.stream_registrations(spark, args.registry)
     run_jobs([job], lines, StreamSettings(trigger_interval=args.trigger_seconds))
 
@@ -101,27 +117,30 @@ def stream_registrations(spark: SparkSession, args: Arguments) -> None:
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Publish the cameras' CSV files to their topics, one message per batch."""
     files = _event_files(args)
-    publishing.publish_camera_files(spark, files, args.feed, args.output, args.target_events)
+    publishing.publish_camera_files(spark, files, _feed(args), args.output, args.target_events)
 
 
 def enforce(spark: SparkSession, args: Arguments) -> None:
     """Run live enforcement on the feed, resuming from its checkpoints."""
     system = LiveEnforcement(spark, args.output, _road(spark, args), _stream_settings(args))
-    system.run(args.feed.read_stream(spark))
+    system.run(_feed(args).read_stream(spark))
 
 
 def watch(spark: SparkSession, args: Arguments) -> None:
     """Keep live views of the feed up to date, resuming from their checkpoints."""
     road, settings = _road(spark, args), _stream_settings(args)
+    watermark = {"lateness": settings.lateness, "topics": args.topic}
     extras = {
-        speeding.LeaderboardJob: {"vehicles": MasterTables(spark, args.master).vehicles},
+        speeding.LeaderboardJob: {"vehicles": _master(spark, args).vehicles},
         movement.PassageJob: {"settings": settings},
         movement.UnmatchedEntryJob: {"settings": settings},
+        watermarked.WatermarkedPassageJob: watermark,
+        watermarked.WatermarkedIntervalStatsJob: watermark,
     }
     views = [_LIVE_VIEWS[name] for name in args.views]
     jobs = [view(spark, args.output, road, **extras.get(view, {})) for view in views]
     progress = ProgressLog(spark, f"{args.output}/progress")
-    run_jobs(jobs, args.feed.read_stream(spark), settings, progress)
+    run_jobs(jobs, _feed(args).read_stream(spark), settings, progress)
 
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
@@ -132,7 +151,7 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
 
 def repair(spark: SparkSession, args: Arguments) -> None:
     """Reread the feed in batch: add what lateness hid, and set aside unusable messages."""
-    messages = args.feed.read(spark)
+    messages = _feed(args).read(spark)
     enforcement.backfill_from_feed(messages, _road(spark, args), args.output)
     publishing.set_aside_unusable(messages, args.output)
 
@@ -163,7 +182,7 @@ def trend_report(spark: SparkSession, args: Arguments) -> None:
 
 def daily_report(spark: SparkSession, args: Arguments) -> None:
     """Write the top violators and the summary of one date or of all."""
-    vehicles = MasterTables(spark, args.master).vehicles()
+    vehicles = _master(spark, args).vehicles()
     reports.daily_report(_records(spark, args), vehicles, _report_folder(args), args.date)
 
 
@@ -210,8 +229,12 @@ def _add_event_files(command: argparse.ArgumentParser) -> None:
 
 def _add_feed(command: argparse.ArgumentParser) -> None:
     feed = command.add_mutually_exclusive_group(required=True)
-    feed.add_argument("--kafka", dest="feed", type=KafkaFeed, metavar="BROKERS")
-    feed.add_argument("--topics", dest="feed", type=FolderFeed, metavar="FOLDER")
+    feed.add_argument("--kafka", metavar="BROKERS", help="comma-separated host:port of brokers")
+    feed.add_argument("--feed-folder", help="folder with a topic=<name> folder per camera")
+    kafka = command.add_argument_group("when reading from Kafka")
+    kafka.add_argument("--topic", action="append", default=[], help="by default, every camera's")
+    kafka.add_argument("--starting-offsets", default=KafkaFeed.starting_offsets)
+    kafka.add_argument("--max-messages-per-batch", type=int)
 
 
 def _add_overrides(command: argparse.ArgumentParser) -> None:
@@ -292,6 +315,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command."""
+    """Run one command. Faulty input or settings end it with a one-line message."""
     args = build_parser().parse_args(argv)
-    args.handler(build_session(), args)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("roadpace").setLevel(logging.INFO)
+    try:
+        args.handler(build_session(), args)
+    except ValueError as error:
+        raise SystemExit(f"roadpace: {error}") from error

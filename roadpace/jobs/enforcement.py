@@ -10,14 +10,15 @@ from roadpace.operators.validation import split_valid_invalid
 from roadpace.schemas import DETECTION, VIOLATION
 from roadpace.sources.quarantine import Quarantine
 from roadpace.sources.scratch import materialize
-from roadpace.sources.tables import Table, write_table
+from roadpace.sources.tables import Table, write_tables
 from roadpace.sources.violation_store import ViolationStore
 
 
 def validate(detections: DataFrame, road: Road, output: str) -> tuple[DataFrame, DataFrame]:
     """Write the tables ``valid`` and ``rejects`` under ``output``, and return them."""
     valid, rejects = split_valid_invalid(detections, road)
-    return write_table(valid, f"{output}/valid"), write_table(rejects, f"{output}/rejects")
+    written = write_tables({"valid": valid, "rejects": rejects}, output)
+    return written["valid"], written["rejects"]
 
 
 def backfill(detections: DataFrame, road: Road, output: str) -> ViolationStore:

@@ -3,8 +3,15 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-
-from roadpace.operators.envelopes import pack_envelopes, split_by_batch_id, unusable_messages
+from pyspark.sql import functions as F
+
+from roadpace.operators.envelopes import (
+    decode_envelopes,
+    flatten_events,
+    pack_envelopes,
+    split_by_batch_id,
+    unusable_messages,
+)
 from roadpace.sources.csv_files import read_camera_events
 from roadpace.sources.feed import Feed
 from roadpace.sources.tables import write_table
@@ -27,6 +34,22 @@ def publish_camera_files(
     feed.publish(pack_envelopes(batched, target_events=target_events))
 
 
+def published_events(messages: DataFrame) -> DataFrame:
+    """What was sent, to check against the files: each event's text with its envelope's header."""
+    envelopes = decode_envelopes(messages)
+    return flatten_events(envelopes.withColumn("batch_size", F.size("events").cast("long"))).select(
+        "topic",
+        "batch_id",
+        "camera_id",
+        "producer_id",
+        "batch_size",
+        "event_id",
+        "car_plate",
+        F.col("timestamp").alias("event_time"),
+        "speed_reading",
+    )
+
+
 def set_aside_unusable(messages: DataFrame, output: str) -> DataFrame:
     """Write the messages that yield no detection to ``unusable_messages``, and return them."""
     return write_table(unusable_messages(messages), f"{output}/unusable_messages")

@@ -11,7 +11,7 @@ from roadpace.operators import offenders, summaries, telemetry, trends
 from roadpace.operators.records import flatten_records
 from roadpace.operators.road import Road
 from roadpace.settings import RouteGrades, TrendSettings
-from roadpace.sources.tables import cached, write_table
+from roadpace.sources.tables import cached, write_tables
 
 Report = dict[str, DataFrame]
 
@@ -25,10 +25,7 @@ class ReportFolder:
 
     def write(self, **tables: DataFrame) -> Report:
         """Replace each named table and read it back."""
-        return {
-            name: write_table(rows, f"{self.path}/{name}", self.file_format)
-            for name, rows in tables.items()
-        }
+        return write_tables(tables, self.path, self.file_format)
 
 
 def trend_report(

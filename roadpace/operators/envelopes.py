@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from roadpace.functions.cells import readable_counter, readable_number, readable_time
+from roadpace.functions.clock import floor_div
 from roadpace.functions.evaluation import computed_once
 from roadpace.functions.labels import camera_letter, camera_topic
 from roadpace.operators.parts import with_parts
@@ -15,6 +16,7 @@ from roadpace.schemas import BOOLEAN, ENVELOPE, ENVELOPE_EVENT, ENVELOPE_HEADER,
 # Sorts decoded events by when they reached the feed.
 ARRIVAL_ORDER = ("received_at", "message_id", "event_no")
 
+_BATCHES_PER_RUN = 1024
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _UTC_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _FRAME = struct(envelopes=ArrayType(ENVELOPE), complete=BOOLEAN, misfit=TEXT)
@@ -30,7 +32,7 @@ def split_by_batch_id(camera_events: DataFrame) -> tuple[DataFrame, DataFrame]:
 def pack_envelopes(
     batched: DataFrame, sent_at: Column | None = None, target_events: int | None = None
 ) -> DataFrame:
-    """One ``topic`` and JSON ``payload`` per camera and batch. Cells are passed on as they are.
+    """A ``topic``, ``batch_id`` and JSON ``payload`` per camera and batch. Cells stay as they are.
 
     Args:
         sent_at: The sending time stamped on every event. By default, now.
@@ -47,20 +49,23 @@ def pack_envelopes(
         *(F.coalesce(cell, F.lit("")).alias(field) for field, cell in cells.items()),
         (F.current_timestamp() if sent_at is None else sent_at).alias("producer_sent_time"),
     )
-    message_key = ["camera_id", "batch_id"]
-    if target_events is not None:
+    batch = ["camera_id", "batch_id"]
+    if target_events is None:
+        parted = batched.withColumn("part", F.lit(0))
+    else:
         # A row's place in its file also tells copies apart, which a hash of its cells would not.
-        batched = with_parts(batched, message_key, target_events, F.monotonically_increasing_id())
-        message_key.append("part")
+        parted = with_parts(batched, batch, target_events, F.monotonically_increasing_id())
 
     camera = F.col("camera_id")
     envelope = F.struct("batch_id", camera, camera_letter(camera).alias("producer_id"), "events")
+    payload = F.to_json(envelope, _UTC_TIMES)
+    # Shuffling runs of consecutive batches spreads a busy camera, yet gives a task few topics.
     return (
-        batched.groupBy(*message_key)
+        parted.withColumn("run", floor_div(F.col("batch_id"), _BATCHES_PER_RUN))
+        .repartition(camera, "run", "part")
+        .groupBy(*batch, "run", "part")
         .agg(F.collect_list(event).alias("events"))
-        .select(
-            camera_topic(camera).alias("topic"), F.to_json(envelope, _UTC_TIMES).alias("payload")
-        )
+        .select(camera_topic(camera).alias("topic"), "batch_id", payload.alias("payload"))
     )
 
 
@@ -124,10 +129,10 @@ def type_events(events: DataFrame) -> DataFrame:
     parsed = ("timestamp", "producer_sent_time", "speed_reading")
     return events.select(
         *(name for name in events.columns if name not in parsed),
+        # No rule looks at the sending time, so it is only parsed for the jobs that keep it.
+        readable_time("producer_sent_time").alias("producer_sent_time"),
         computed_once(
-            event_time=readable_time("timestamp"),
-            producer_sent_time=readable_time("producer_sent_time"),
-            speed_reading=readable_number("speed_reading"),
+            event_time=readable_time("timestamp"), speed_reading=readable_number("speed_reading")
         ),
     )
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpace.sources.scratch import materialize
+from roadpace.operators.lookup import pinned_if_small
 
 
 def with_parts(rows: DataFrame, keys: Sequence[str], part_size: int, spread: Column) -> DataFrame:
@@ -17,11 +17,17 @@ def with_parts(rows: DataFrame, keys: Sequence[str], part_size: int, spread: Col
         keys: Columns that form the groups. They must not be null.
         spread: A whole number that varies evenly within a group, and is the same on a task's retry.
     """
+
+    def split(large_groups: DataFrame) -> DataFrame:
+        part = F.pmod("spread", F.ceil(F.col("group_size") / part_size))
+        return (
+            rows.withColumn("spread", spread)
+            .join(large_groups, list(keys), "left")
+            .select(*rows.columns, F.zeroifnull(part).alias("part"), "group_size")
+        )
+
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_size"))
-    large = materialize(sizes.where(F.col("group_size") > part_size), "large-groups")
-    part = F.pmod("spread", F.ceil(F.col("group_size") / part_size))
-    return (
-        rows.withColumn("spread", spread)
-        .join(large, list(keys), "left")
-        .select(*rows.columns, F.zeroifnull(part).alias("part"), "group_size")
-    )
+    large = sizes.where(F.col("group_size") > part_size)
+    if (few := pinned_if_small(large)) is not None:
+        return split(F.broadcast(few))
+    return split(large).repartition(*keys, "part")

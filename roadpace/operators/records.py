@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from roadpace.operators.ordered import top_per_group
 from roadpace.operators.parts import with_parts
 from roadpace.schemas import AVERAGE, INSTANTANEOUS, RECORD_ENTRY, RECORD_KEY, VIOLATION
+from roadpace.sources.scratch import materialize
+
+# About 8 MB. No vehicle comes near this, but the placeholder for unread plates can.
+ENTRIES_PER_ROW = 100_000
 
 
 def flatten_records(records: DataFrame) -> DataFrame:
@@ -51,7 +55,8 @@ def daily_records_in_parts(violations: DataFrame, entries_per_row: int) -> DataF
 
 def merge_daily_records(records: DataFrame, violations: DataFrame) -> DataFrame:
     """The records after adding the violations they lack. A set union, so order never matters."""
-    return daily_records(flatten_records(records).unionByName(violations).distinct())
+    united = flatten_records(records).unionByName(violations).distinct()
+    return daily_records_in_parts(materialize(united, "violations"), ENTRIES_PER_ROW)
 
 
 def audit_sample(violations: DataFrame, per_group: int = 5, seed: int = 0) -> DataFrame:

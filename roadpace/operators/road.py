@@ -1,6 +1,6 @@
 """The road: its cameras in driving order and the enforced segments between them."""
 
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from roadpace.functions.cells import readable_number
 from roadpace.functions.clock import SECONDS_PER_HOUR
 from roadpace.functions.geo import haversine_km
-
-# About 10 MB of camera rows. A larger table is joined like any other.
-MAX_BROADCAST_CAMERAS = 100_000
+from roadpace.operators.lookup import MAX_BROADCAST_ROWS, pinned_if_small
 
 
 def apply_overrides(cameras: DataFrame, overrides: DataFrame | None) -> DataFrame:
@@ -85,19 +83,21 @@ class Road:
     stays an ordinary DataFrame and Spark chooses the join.
     """
 
-    def __init__(self, layout: DataFrame, max_broadcast_cameras: int = MAX_BROADCAST_CAMERAS):
-        head = layout.limit(max_broadcast_cameras + 1).toArrow()
-        self.fits_broadcast = head.num_rows <= max_broadcast_cameras
-        if self.fits_broadcast:
-            layout = layout.sparkSession.createDataFrame(head, layout.schema)
-        self.cameras = layout
-        self.segments = build_segments(layout)
+    def __init__(self, layout: DataFrame, max_broadcast_cameras: int = MAX_BROADCAST_ROWS):
+        pinned = pinned_if_small(layout, max_broadcast_cameras)
+        self.fits_broadcast = pinned is not None
+        self.cameras = pinned if self.fits_broadcast else layout
 
     @classmethod
     def from_tables(cls, cameras: DataFrame, overrides: DataFrame | None = None) -> "Road":
         """The road of a camera table, with the operator's overrides if given."""
         return cls(lay_out(cameras, overrides))
 
+    @cached_property
+    def segments(self) -> DataFrame:
+        """One row per camera and its successor."""
+        return build_segments(self.cameras)
+
     def broadcast(self, per_camera: DataFrame) -> DataFrame:
         """Mark a table with a row or two per camera for broadcast, if the road allows it."""
         return F.broadcast(per_camera) if self.fits_broadcast else per_camera

@@ -10,19 +10,9 @@ from roadpace.plans.inputs_sql import (
     STORED,
 )
 
-
-def _nested(violations: str) -> str:
-    return f"""
-    SELECT car_plate, violation_date,
-           list_sort(list(struct_pack(
-               violation_type, camera_id_start, camera_id_end,
-               timestamp_start, timestamp_end, speed_reading
-           ))) AS violations,
-           count(*) FILTER (violation_type = 'INSTANTANEOUS') AS instant_count,
-           count(*) FILTER (violation_type = 'AVERAGE') AS average_count
-    FROM {violations}
-    GROUP BY car_plate, violation_date"""
-
+_NESTED = """list_sort(list(struct_pack(
+    violation_type, camera_id_start, camera_id_end, timestamp_start, timestamp_end, speed_reading
+)))"""
 
 ROAD_SEGMENTS = f"""
 WITH {ENFORCED_ROAD}
@@ -57,12 +47,18 @@ SELECT * FROM found
 
 DAILY_VIOLATION_RECORDS = f"""
 WITH {FILE_EVENTS}, {ROAD}, {DETECTION}
-{_nested("found")}
+SELECT car_plate, violation_date, {_NESTED} AS violations,
+       count(*) FILTER (violation_type = 'INSTANTANEOUS') AS instant_count,
+       count(*) FILTER (violation_type = 'AVERAGE') AS average_count
+FROM found
+GROUP BY car_plate, violation_date
 """
 
 MERGED_DAILY_RECORDS = f"""
 WITH {FILE_EVENTS}, {ROAD}, {DETECTION}, {STORED}
-{_nested("(SELECT * FROM stored UNION SELECT * FROM found)")}
+SELECT car_plate, violation_date, {_NESTED} AS violations, count(*) AS record_size
+FROM (SELECT * FROM stored UNION SELECT * FROM found)
+GROUP BY car_plate, violation_date
 """
 
 BACKFILL_VIOLATION_STORE = f"""

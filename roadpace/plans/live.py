@@ -136,7 +136,8 @@ def watermarked_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passages found by a stream-stream join that lets events trail the feed by a day."""
     inputs = Inputs(spark, data_dir)
     job = watermarked.WatermarkedPassageJob(spark, new_folder(spark, "live"), inputs.road, DAY)
-    return _run_on_feed(job, inputs)
+    with watermarked.one_state_partition_per_core(spark):
+        return _run_on_feed(job, inputs)
 
 
 def watermarked_interval_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +145,8 @@ def watermarked_interval_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     output = new_folder(spark, "live")
     job = watermarked.WatermarkedIntervalStatsJob(spark, output, inputs.road, DAY)
-    return _run_on_feed(job, inputs)
+    with watermarked.one_state_partition_per_core(spark):
+        return _run_on_feed(job, inputs)
 
 
 def stream_registration_upserts(spark: SparkSession, data_dir: str) -> DataFrame:

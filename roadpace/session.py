@@ -8,6 +8,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lets a cached micro-batch shrink to as few partitions as it needs.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Spark's default, INT96, has no min/max statistics, so time filters could not skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A micro-batch generates more than the default 100 classes, and would compile them each time.

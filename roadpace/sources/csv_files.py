@@ -4,7 +4,7 @@ Files are UTF-8 with a header, and quoted cells may hold commas, quotes and line
 cannot be split, so a large export should come as many files in one folder.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -45,13 +45,17 @@ def _header(spark: SparkSession, path: str) -> list[str]:
         return []
 
 
-def read_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    """The declared columns that the files have, matched by name, with their declared types.
+def read_csv(
+    spark: SparkSession, path: str, declared: StructType, optional: Collection[str] = ()
+) -> DataFrame:
+    """The declared columns, matched by name. Only ``optional`` ones may be absent from the files.
 
     Columns may come in any order and others are ignored, but all files must share one header.
     Empty cells and cells that do not fit their type become null.
     """
     header = _header(spark, path) or declared.names
+    if missing := [name for name in declared.names if name not in (*header, *optional)]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     in_file_order = StructType(
         [declared[name] if name in declared.names else StructField(name, TEXT) for name in header]
     )
@@ -61,18 +65,20 @@ def read_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
 
 def read_cameras(spark: SparkSession, path: str) -> DataFrame:
     """The camera list. Its ``position_km`` column may also be headed ``position``."""
-    cameras = read_csv(spark, path, struct(CAMERA, position=DOUBLE))
-    return cameras.withColumnRenamed("position", "position_km").select(*CAMERA.names)
+    cameras = read_csv(spark, path, struct(CAMERA, position=DOUBLE), ("position", "position_km"))
+    if "position_km" not in cameras.columns:
+        cameras = cameras.withColumnRenamed("position", "position_km")
+    return cameras.select(*CAMERA.names)
 
 
 def read_overrides(spark: SparkSession, path: str) -> DataFrame:
     """The operator's limit and window settings per camera."""
-    return read_csv(spark, path, CAMERA_OVERRIDE).select(*CAMERA_OVERRIDE.names)
+    return read_csv(spark, path, CAMERA_OVERRIDE)
 
 
 def read_registrations(spark: SparkSession, path: str) -> DataFrame:
     """A registry export. Without a ``line_no`` column, lines are numbered as they are read."""
-    lines = read_csv(spark, path, REGISTRATION_LINE)
+    lines = read_csv(spark, path, REGISTRATION_LINE, optional=["line_no"])
     if "line_no" not in lines.columns:
         lines = lines.withColumn("line_no", F.monotonically_increasing_id())
     return lines.select(*REGISTRATION_LINE.names)

@@ -54,8 +54,8 @@ class KafkaFeed:
         return kafka_messages(spark.readStream.load(format="kafka", **self.reader_options()))
 
     def publish(self, envelopes: DataFrame) -> None:
-        """Send each ``payload`` to its ``topic``."""
-        writer = _as_records(envelopes).write.option("kafka.bootstrap.servers", self.servers)
+        """Send each ``payload`` to its ``topic``, in the order of ``batch_id``."""
+        writer = kafka_records(envelopes).write.option("kafka.bootstrap.servers", self.servers)
         writer.save(format="kafka")
 
 
@@ -77,8 +77,9 @@ class FolderFeed:
         return self._messages(spark.readStream.text(self.path, recursiveFileLookup=True))
 
     def publish(self, envelopes: DataFrame) -> None:
-        """Add each ``payload`` to the folder of its ``topic``."""
-        _as_records(envelopes).write.partitionBy("topic").mode("append").text(self.path)
+        """Add each ``payload`` to the folder of its ``topic``. All appear when the write ends."""
+        lines = envelopes.select("topic", "payload")
+        lines.write.partitionBy("topic").mode("append").text(self.path)
 
     @staticmethod
     def _messages(lines: DataFrame) -> DataFrame:
@@ -105,5 +106,10 @@ def kafka_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def _as_records(envelopes: DataFrame) -> DataFrame:
-    return envelopes.select("topic", F.col("payload").alias("value"))
+def kafka_records(envelopes: DataFrame) -> DataFrame:
+    """Envelopes as Kafka records, with one sender per topic.
+
+    Consumers see a record at once, so batches sent side by side would arrive as late events.
+    """
+    in_order = envelopes.repartition("topic").sortWithinPartitions("batch_id")
+    return in_order.select("topic", F.col("payload").alias("value"))

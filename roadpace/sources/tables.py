@@ -1,8 +1,11 @@
 """Parquet tables, and the few write patterns that the jobs need."""
 
-from collections.abc import Iterable, Iterator, Sequence
+import logging
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,6 +15,8 @@ from roadpace.sources.csv_files import CSV_DIALECT
 # The partition column of live jobs' tables. It has one value per write.
 MICRO_BATCH = "micro_batch"
 
+_log = logging.getLogger(__name__)
+
 
 def folder_names(spark: SparkSession, path: str) -> list[str]:
     """What lies directly in a folder, on whichever file system the path names."""
@@ -100,16 +105,39 @@ class Table:
         self._writer(rows).save(mode="append")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        _log.info("writing %s", self.path)
         rows = rows.select(*self.schema.names)
-        if gather_by := [name for name in self.partition_by if name != MICRO_BATCH]:
-            # Rebalancing merges a small partition into one file and splits a large one over tasks.
-            rows = rows.hint("rebalance", *gather_by)
+        # Rebalancing merges a small partition into one file and splits a large one over tasks. A
+        # plain log of micro-batches goes without, as its files follow those of its input.
+        if self.partition_by != (MICRO_BATCH,):
+            rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.format("parquet").option("path", self.path)
         return writer.partitionBy(*self.partition_by) if self.partition_by else writer
 
 
 def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Replace the table at ``path``, in any file format that Spark has, and read it back."""
+    _log.info("writing %s", path)
     options = CSV_DIALECT if file_format == "csv" else {}
     rows.write.options(**options).save(path, file_format, mode="overwrite")
     return rows.sparkSession.read.options(**options).load(path, file_format, rows.schema)
+
+
+def write_tables(
+    tables: Mapping[str, DataFrame], folder: str, file_format: str = "parquet"
+) -> dict[str, DataFrame]:
+    """Write each table to ``<folder>/<name>`` and read it back.
+
+    The writes run side by side, so that a small one does not leave the cluster idle.
+    """
+    with ThreadPoolExecutor() as pool:
+        writes = {
+            name: pool.submit(
+                inheritable_thread_target(rows.sparkSession)(write_table),
+                rows,
+                f"{folder}/{name}",
+                file_format,
+            )
+            for name, rows in tables.items()
+        }
+    return {name: write.result() for name, write in writes.items()}

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpace.operators.records import daily_records_in_parts, flatten_records
+from roadpace.operators.records import ENTRIES_PER_ROW, daily_records_in_parts, flatten_records
 from roadpace.schemas import LONG, VIOLATION, VIOLATION_RECORD, struct
 from roadpace.sources.tables import Table, cached, not_yet_in
 
@@ -19,13 +19,12 @@ class ViolationStore:
     row per plate and date, and is rebuilt from the entries for the dates that a merge touches. A
     merge that fails at any point therefore loses nothing, and repeating it completes it.
 
-    A record with more than ``entries_per_row`` entries continues on further rows. No vehicle comes
-    near that, but the placeholder for unread plates does on a large road.
+    A record with more than ``entries_per_row`` entries continues on further rows.
 
     Plain Parquet has no transactions: let one job at a time write to a store.
     """
 
-    def __init__(self, spark: SparkSession, path: str, entries_per_row: int = 100_000):
+    def __init__(self, spark: SparkSession, path: str, entries_per_row: int = ENTRIES_PER_ROW):
         self.entry_table = Table(spark, f"{path}/entries", VIOLATION, "violation_date")
         self.record_table = Table(spark, f"{path}/records", _STORED_RECORD, "violation_date")
         self.entries_per_row = entries_per_row

@@ -74,7 +74,7 @@ class ProgressLog:
         ]
         if rows:
             batches = self.table.spark.createDataFrame(pa.Table.from_pylist(rows), _PROGRESS)
-            self.table.append(batches.hint("rebalance"))
+            self.table.append(batches)
             self._last_logged.update((row["query_name"], row["batch_id"]) for row in rows)
 
 

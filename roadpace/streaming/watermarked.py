@@ -6,7 +6,8 @@ them is silent, or the lateness must also cover how far one topic can lag behind
 behind the watermark are dropped, and counted in the progress log.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
 from functools import reduce
 
@@ -29,6 +30,22 @@ def _interval(span: timedelta) -> str:
     return f"{micros(span)} microseconds"
 
 
+@contextmanager
+def one_state_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Size the state of the queries that first start in this block to the cluster's cores.
+
+    Spark takes that number from the shuffle setting and never adapts it, and every partition writes
+    its own files in every micro-batch. A setting meant for large batch jobs is far too high.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(setting)
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, previous)
+
+
 def watermark_feeds(events: DataFrame, lateness: timedelta, topics: Sequence[str]) -> DataFrame:
     """Watermark the events of each named topic on its own, or all events together if none is named.
 

@@ -64,12 +64,12 @@ def test_run_all(run, table):
 
 def test_publish_enforce_repair_and_compare_deployments(run, table):
     road = "--master @all/master --overrides @overrides.csv"
-    run("publish --camera-events 1 @events/camera_id=1/a.csv --topics @topics --output @live")
-    run(f"enforce --topics @topics {road} --output @live")
+    run("publish --camera-events 1 @events/camera_id=1/a.csv --feed-folder @topics --output @live")
+    run(f"enforce --feed-folder @topics {road} --output @live")
     assert table("live/violations/entries", *VIOLATION.names) == VIOLATIONS[:1]
 
-    run("publish --camera-events 2 @events/camera_id=2/a.csv --topics @topics --output @live")
-    run(f"repair --topics @topics {road} --output @live")
+    run("publish --camera-events 2 @events/camera_id=2/a.csv --feed-folder @topics --output @live")
+    run(f"repair --feed-folder @topics {road} --output @live")
     assert_same_rows(table("live/violations/entries", *VIOLATION.names), VIOLATIONS)
 
     run("deployment-report --deployment test @live/latency @live/progress --output @deployments")
@@ -77,8 +77,10 @@ def test_publish_enforce_repair_and_compare_deployments(run, table):
 
 
 def test_watch(run, table):
-    run("watch leaderboard passages --topics @all/topics --master @all/master --output @views")
-    assert table("views/passages/pairs", "event_id_start", "event_id_end") == [("a", "c")]
+    views = "leaderboard passages watermarked_passages"
+    run(f"watch {views} --feed-folder @all/topics --master @all/master --output @views")
+    for pairs in ("views/passages/pairs", "views/watermarked_passages"):
+        assert table(pairs, "event_id_start", "event_id_end") == [("a", "c")]
 
 
 def test_import_backfill_and_export(spark, folder, run, table):
@@ -114,6 +116,15 @@ def test_query(awkward_dir, run, table):
     assert (date(2024, 3, 9),) in table("queries/available_dates", "violation_date")
 
 
-def test_enforcement_needs_master_data(run):
-    with pytest.raises(SystemExit, match="load-master-data"):
-        run("backfill --events @events --master @nowhere --output @nothing")
+@pytest.mark.parametrize(
+    ("command", "complaint"),
+    [
+        ("backfill --events @events --master @nowhere --output @nothing", "load-master-data"),
+        ("trend-report --store @nowhere --output @nothing", "no violations"),
+        ("load-master-data --cameras @registry.csv --registry @x --master @nothing", "latitude"),
+    ],
+)
+def test_a_wrong_path_is_reported_and_nothing_is_written(folder, run, command, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        run(command)
+    assert not (folder / "nothing").exists()

@@ -96,11 +96,13 @@ def test_an_override_applies_to_its_camera_and_the_segment_that_ends_there(spark
 
 
 def test_merging_records_ignores_order_and_repetition(spark):
+    columns = ["car_plate", "violation_date", "violations"]
+
     def merged(first, second):
         stored = records.daily_records(frame(spark, VIOLATION, first))
-        return records.merge_daily_records(stored, frame(spark, VIOLATION, second))
+        return records.merge_daily_records(stored, frame(spark, VIOLATION, second))[columns]
 
-    whole = rows_of(records.daily_records(frame(spark, VIOLATION, VIOLATIONS)))
+    whole = rows_of(records.daily_records(frame(spark, VIOLATION, VIOLATIONS))[columns])
     assert_same_rows(merged(VIOLATIONS[:3], VIOLATIONS[2:]), whole)
     assert_same_rows(merged(VIOLATIONS[2:], VIOLATIONS[:3]), whole)
     assert_same_rows(merged(VIOLATIONS, VIOLATIONS * 2), whole)

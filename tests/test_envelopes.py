@@ -16,7 +16,7 @@ def messages(spark, *payloads):
 
 def pack(spark, rows, **options):
     batched, _ = envelopes.split_by_batch_id(frame(spark, CAMERA_EVENT, rows))
-    return envelopes.pack_envelopes(batched, **options)
+    return envelopes.pack_envelopes(batched, **options).select("topic", "payload")
 
 
 def test_unusable_messages_get_their_reason_and_give_no_event(spark):

@@ -22,7 +22,7 @@ from roadpace.schemas import (
     struct,
 )
 from roadpace.sources import csv_files
-from roadpace.sources.feed import FolderFeed, KafkaFeed, kafka_messages
+from roadpace.sources.feed import FolderFeed, KafkaFeed, kafka_messages, kafka_records
 from roadpace.sources.master_tables import InvalidCameraFile, MasterTables
 from roadpace.sources.quarantine import Quarantine
 from roadpace.sources.scratch import materialize, shared_folder
@@ -132,6 +132,13 @@ def test_kafka_records_become_feed_messages(spark):
     assert_same_rows(kafka_messages(frame(spark, schema, records)), expected)
 
 
+def test_kafka_gets_the_batches_of_a_topic_in_order(spark):
+    packed = [(topic, batch, str(batch)) for batch in (10, 2, 7, 1) for topic in "ab"]
+    envelopes = frame(spark, struct(topic=TEXT, batch_id=LONG, payload=TEXT), packed)
+    sent = rows_of(kafka_records(envelopes))
+    assert [value for topic, value in sent if topic == "a"] == ["1", "2", "7", "10"]
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json", "csv"])
 def test_tables_can_be_written_in_any_file_format(spark, tmp_path, file_format):
     written = write_table(frame(spark, VIOLATION, [FIRST]), str(tmp_path / "out"), file_format)
