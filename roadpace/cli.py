@@ -48,7 +48,7 @@ _LIVE_VIEWS = {
 _LOCATIONS = {
     "cameras": "CSV file of the cameras",
     "registry": "CSV export of the vehicle registry",
-    "master": "folder of the master tables",
+    "master-data": "folder of the master tables",
     "store": "folder of the violation store",
     "records": "Parquet table of plate-day records",
     "data-dir": "folder of input tables",
@@ -61,9 +61,9 @@ def _overrides(spark: SparkSession, args: Arguments) -> DataFrame | None:
 
 
 def _master(spark: SparkSession, args: Arguments) -> MasterTables:
-    if not {"cameras", "vehicles"} <= set(folder_names(spark, args.master)):
-        raise ValueError(f"no master tables under {args.master}; run load-master-data first")
-    return MasterTables(spark, args.master)
+    if not {"cameras", "vehicles"} <= set(folder_names(spark, args.master_data)):
+        raise ValueError(f"no master tables under {args.master_data}; run load-master-data first")
+    return MasterTables(spark, args.master_data)
 
 
 def _road(spark: SparkSession, args: Arguments) -> Road:
@@ -98,7 +98,7 @@ def _report_folder(args: Arguments) -> reports.ReportFolder:
 
 def load_master_data(spark: SparkSession, args: Arguments) -> None:
     """Replace the camera and vehicle tables from their CSV exports."""
-    master_data.load_master_data(spark, args.cameras, args.registry, args.master)
+    master_data.load_master_data(spark, args.cameras, args.registry, args.master_data)
 
 
 def merge_registrations(spark: SparkSession, args: Arguments) -> None:
@@ -283,23 +283,23 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     live = (_add_feed, _add_overrides, _add_lateness, _add_trigger)
-    add(load_master_data, "cameras registry master")
-    add(merge_registrations, "registry master")
-    add(stream_registrations, "registry master output", _add_trigger)
+    add(load_master_data, "cameras registry master-data")
+    add(merge_registrations, "registry master-data")
+    add(stream_registrations, "registry master-data output", _add_trigger)
     add(publish, "output", _add_event_files, _add_feed).add_argument(
         "--target-events", type=int, help="split larger batches into messages of about this size"
     )
-    add(enforce, "master output", *live)
-    add(watch, "master output", *live).add_argument("views", nargs="+", choices=_LIVE_VIEWS)
-    add(backfill, "master output", _add_event_files, _add_overrides)
-    add(repair, "master output", _add_feed, _add_overrides)
+    add(enforce, "master-data output", *live)
+    add(watch, "master-data output", *live).add_argument("views", nargs="+", choices=_LIVE_VIEWS)
+    add(backfill, "master-data output", _add_event_files, _add_overrides)
+    add(repair, "master-data output", _add_feed, _add_overrides)
     add(import_records, "records store")
     add(export, "store output")
     add(trend_report, "store output", _add_format, _add_trend_settings)
-    add(daily_report, "store master output", _add_format).add_argument(
+    add(daily_report, "store master-data output", _add_format).add_argument(
         "--date", type=date.fromisoformat, help="by default, every date"
     )
-    add(map_report, "store master output", _add_format)
+    add(map_report, "store master-data output", _add_format)
     add(deployment_report, "output", _add_format).add_argument(
         "--deployment",
         nargs=3,

@@ -5,11 +5,12 @@ Spark's own casts are too forgiving for evidence: they take ``2024`` for a time
 """
 
 import sys
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roadpace.functions.evaluation import built_once
+
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME_OF_DAY = r"[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
@@ -21,7 +22,7 @@ def _spelled(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
 
 
-@cache
+@built_once
 def readable_time(cell: str) -> Column:
     """An ISO date or date-time as an instant. Without a zone it is UTC, whatever the session's."""
     text = F.trim(cell)
@@ -35,14 +36,14 @@ def readable_time(cell: str) -> Column:
     return unambiguous.try_cast("timestamp")
 
 
-@cache
+@built_once
 def readable_number(cell: str) -> Column:
     """A finite decimal, with optional sign and exponent, as a double."""
     text = F.trim(cell)
     return F.when(_spelled(text, _DECIMAL), finite(text.try_cast("double")))
 
 
-@cache
+@built_once
 def readable_counter(cell: str) -> Column:
     """An unsigned whole number of up to 18 digits, such as a batch id, as a long."""
     text = F.trim(cell)

@@ -1,7 +1,28 @@
-"""Control over how often Spark evaluates an expression."""
+"""Control over how often an expression is built and evaluated."""
+
+from collections.abc import Callable
+from functools import lru_cache, wraps
+from typing import TypeVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.utils import get_active_spark_context
+
+Built = TypeVar("Built")
+
+
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Remember the expressions that a function makes from column names, per Spark context.
+
+    A long expression takes hundreds of calls into the JVM, which every micro-batch would repeat.
+    """
+    remembered = lru_cache(lambda context, *names: build(*names))
+
+    @wraps(build)
+    def for_active_context(*names: str) -> Built:
+        return remembered(get_active_spark_context(), *names)
+
+    return for_active_context
 
 
 def computed_once(**columns: Column) -> Column:

@@ -8,21 +8,28 @@ from roadpace.operators.road import Road
 from roadpace.schemas import READING, UNREAD_PLATE
 from roadpace.sources.scratch import materialize
 
+_SCORES = ("volume_score", "speed_score", "quality_score")
+# The median distance between two independent standard normal values.
+_MEDIAN_STEP_BY_CHANCE = 0.954
+# An hour is congested if more than this share of its vehicles pass below half the limit.
+_CONGESTED_SHARE = 0.1
+
 
 def score_camera_hours(detections: DataFrame, road: Road, alarm_score: float = 4) -> DataFrame:
     """Score every camera in every hour with traffic on the road against its own normal.
 
-    Each score is a deviation in standard errors, so a quiet hour does not raise false alarms.
+    Each score is a deviation in standard errors, so a quiet hour does not raise false alarms. Where
+    a camera varies more from hour to hour than chance explains, its scores shrink to match.
 
     * ``volume_score``: its detections, against its usual share of the road's in that hour.
-    * ``speed_score``: the mean speed of its free-flowing traffic, against its median hour.
+    * ``speed_score``: its mean speed, against its median hour. Congested hours are not judged.
     * ``quality_score``: its detections without a usable plate or speed, against its usual share.
 
     ``fault_score`` is the largest harmful deviation, and ``suspected_fault`` names it from
     ``alarm_score`` up. A camera that never reports is held to the share of an average one.
     """
     hourly = materialize(_hourly_figures(detections, road), "camera-hours")
-    scored = _deviations(_with_silent_hours(hourly, road))
+    scored = _in_own_units(_deviations(_with_silent_hours(hourly, road)))
     harms = {
         "low_volume": -F.col("volume_score"),
         "high_volume": F.col("volume_score"),
@@ -84,9 +91,24 @@ def _deviations(grid: DataFrame) -> DataFrame:
     )
 
 
+def _in_own_units(scored: DataFrame) -> DataFrame:
+    """Divide the scores by their spread, taken from hourly steps so that a drift cannot hide."""
+    camera = Window.partitionBy("camera_id")
+    hours = camera.orderBy("hour_start")
+    steps = {f"{name}_step": F.abs(F.col(name) - F.lag(name).over(hours)) for name in _SCORES}
+
+    def rescaled(name: str) -> Column:
+        spread = F.median(f"{name}_step").over(camera) / _MEDIAN_STEP_BY_CHANCE
+        return F.col(name) / F.greatest(spread, F.lit(1.0))
+
+    rescaled_scores = {name: rescaled(name) for name in _SCORES}
+    return scored.withColumns(steps).withColumns(rescaled_scores).drop(*steps)
+
+
 def _hourly_figures(detections: DataFrame, road: Road) -> DataFrame:
     speed, limit = F.col("speed_reading"), F.col("speed_limit")
     free_flowing = F.when(speed.between(limit / 2, limit * 2), speed)
+    crawling_share = F.avg(((speed >= 0) & (speed < limit / 2)).cast("int"))
     usable = ~F.trim("car_plate").isin("", UNREAD_PLATE) & speed.between(0, limit * 3)
     timed = detections.select(*READING.names).dropna(subset="event_time").distinct()
     return (
@@ -96,7 +118,7 @@ def _hourly_figures(detections: DataFrame, road: Road) -> DataFrame:
             F.count("*").alias("detection_count"),
             (F.count("*") - F.count_if(usable)).alias("bad_reads"),
             F.count(free_flowing).alias("speed_count"),
-            F.avg(free_flowing).alias("avg_speed"),
+            F.when(crawling_share <= _CONGESTED_SHARE, F.avg(free_flowing)).alias("avg_speed"),
             F.var_samp(free_flowing).alias("speed_variance"),
         )
     )

@@ -15,6 +15,7 @@ from roadpace.functions.clock import (
     slots_between,
     utc_date,
 )
+from roadpace.operators.lookup import broadcast_if_small
 from roadpace.operators.ordered import with_lookback
 from roadpace.operators.road import Road
 from roadpace.operators.validation import INVALID_REASONS, distinct_sightings, identified
@@ -73,7 +74,7 @@ def outages(valid: DataFrame, road: Road, longer_than: timedelta = HOUR) -> Data
     )
     time = F.col("event_time")
     seen_meanwhile = (
-        traffic.join(watched, ["neighbour", "day"])
+        traffic.join(broadcast_if_small(watched), ["neighbour", "day"])
         .where((time > F.col("silent_from")) & (time < F.col("silent_until")))
         .groupBy("camera_id", "silent_from")
         .agg(F.count_distinct("car_plate", "neighbour", time).alias("neighbour_sightings"))

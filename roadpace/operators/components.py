@@ -11,11 +11,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has the columns ``node`` and ``neighbour``, of any sortable type.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). In each pass every node joins whichever of itself and its neighbours has the
-    lowest hash, and the graph is rewritten on those leaders. It shrinks by a steady factor
-    whatever its shape, so long chains need few passes and the total work is linear. A node with
-    very many edges is only ever aggregated or joined to a single row.
+    This is randomised contraction, after Bögeholz, Brand and Todor, "In-database connected
+    component analysis" (2020). In each pass every node joins the nearby node with the lowest hash,
+    and the graph is rewritten on those leaders. A star collapses at once and a chain shrinks to
+    about a third, so few passes are needed. A node with very many edges is only ever aggregated or
+    joined to a single row.
     """
     graph = materialize(_without_loops(edges), "graph")
     passes = []
@@ -45,14 +45,16 @@ def _without_loops(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(graph: DataFrame, seed: int) -> DataFrame:
-    ends = ("node", "neighbour")
-    bids = [
+    """For each node, the one with the lowest hash at most two edges away."""
+    both_ways = graph.union(graph.select("neighbour", "node"))
+    bids = (
         F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("leader"))
-        for end in ends
-    ]
+        for end in ("node", "neighbour")
+    )
+    best_nearby = both_ways.groupBy("neighbour").agg(F.min(F.least(*bids)).alias("bid"))
     return (
-        graph.select(F.least(*bids).alias("bid"), F.explode(F.array(*ends)).alias("member"))
-        .groupBy(F.col("member").alias("node"))
+        both_ways.join(best_nearby, "neighbour")
+        .groupBy("node")
         .agg(F.min("bid")["leader"].alias("leader"))
     )
 

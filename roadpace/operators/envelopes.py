@@ -1,14 +1,12 @@
 """The feed's message format: one JSON envelope per camera and batch, holding its detections."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from roadpace.functions.cells import readable_counter, readable_number, readable_time
 from roadpace.functions.clock import floor_div
-from roadpace.functions.evaluation import computed_once
+from roadpace.functions.evaluation import built_once, computed_once
 from roadpace.functions.labels import camera_letter, camera_topic
 from roadpace.operators.parts import with_parts
 from roadpace.schemas import BOOLEAN, ENVELOPE, ENVELOPE_EVENT, ENVELOPE_HEADER, TEXT, struct
@@ -60,10 +58,11 @@ def pack_envelopes(
     envelope = F.struct("batch_id", camera, camera_letter(camera).alias("producer_id"), "events")
     payload = F.to_json(envelope, _UTC_TIMES)
     # Shuffling runs of consecutive batches spreads a busy camera, yet gives a task few topics.
+    # Each further part of a batch goes with the next run.
     return (
-        parted.withColumn("run", floor_div(F.col("batch_id"), _BATCHES_PER_RUN))
-        .repartition(camera, "run", "part")
-        .groupBy(*batch, "run", "part")
+        parted.withColumn("run", floor_div(F.col("batch_id"), _BATCHES_PER_RUN) + F.col("part"))
+        .repartition(camera, "run")
+        .groupBy(*batch, "run")
         .agg(F.collect_list(event).alias("events"))
         .select(camera_topic(camera).alias("topic"), "batch_id", payload.alias("payload"))
     )
@@ -87,13 +86,13 @@ def _framed_payload() -> Column:
     return F.concat(F.lit('{"envelopes":['), "payload", F.lit('],"complete":true}'))
 
 
-@cache
+@built_once
 def _parsed_frame() -> Column:
     options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "misfit"}
     return computed_once(frame=F.from_json(_framed_payload(), _FRAME, options))
 
 
-@cache
+@built_once
 def _is_one_object() -> Column:
     """Spark reports bad syntax and bad types alike, so the few misfits get an untyped look too."""
     untyped = F.from_json(_framed_payload(), struct(complete=BOOLEAN), _STRICT_JSON)
@@ -102,7 +101,7 @@ def _is_one_object() -> Column:
     return F.coalesce(one_object & complete, F.lit(False))
 
 
-@cache
+@built_once
 def _envelope_fields() -> tuple[Column, ...]:
     envelope = F.get("frame.envelopes", 0)
     # One element that is not an object makes Spark give up the array, so it is read piece by piece.

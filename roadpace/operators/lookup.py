@@ -1,6 +1,7 @@
 """The size check in front of every broadcast."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # About 10 MB of narrow rows.
 MAX_BROADCAST_ROWS = 100_000
@@ -15,3 +16,9 @@ def pinned_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     if head.num_rows > max_rows:
         return None
     return rows.sparkSession.createDataFrame(head, rows.schema)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The rows marked for broadcast if they are few, and otherwise as they are."""
+    pinned = pinned_if_small(rows)
+    return rows if pinned is None else F.broadcast(pinned)

@@ -1,12 +1,13 @@
 """The road: its cameras in driving order and the enforced segments between them."""
 
-from functools import cache, cached_property
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpace.functions.cells import readable_number
 from roadpace.functions.clock import SECONDS_PER_HOUR
+from roadpace.functions.evaluation import built_once
 from roadpace.functions.geo import haversine_km
 from roadpace.operators.lookup import MAX_BROADCAST_ROWS, pinned_if_small
 
@@ -40,7 +41,7 @@ def lay_out(cameras: DataFrame, overrides: DataFrame | None = None) -> DataFrame
     return apply_overrides(cameras, overrides).select(*_layout_columns())
 
 
-@cache
+@built_once
 def _layout_columns() -> tuple[Column | str, ...]:
     # This window spans the whole table, which has one row per camera.
     along_road = Window.orderBy("position_km", "camera_id")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadpace.functions.clock import utc_hour
 from roadpace.functions.geo import haversine_km, space_cell
 from roadpace.functions.labels import camera_name, route_severity
+from roadpace.operators.lookup import broadcast_if_small
 from roadpace.operators.road import Road
 from roadpace.operators.trends import violation_points
 from roadpace.schemas import AVERAGE, INSTANTANEOUS
@@ -200,7 +201,7 @@ def violation_hotspots(violations: DataFrame, road: Road, radius_km: float = 5)
         violation_points(violations)
         .groupBy("camera_id", utc_hour("timestamp_start").alias("hour_of_day"), "car_plate")
         .agg(F.count("*").alias("violations"))
-        .join(neighbourhoods, "camera_id")
+        .join(broadcast_if_small(neighbourhoods), "camera_id")
         .groupBy("centre", "hour_of_day")
         .agg(
             F.sum("violations").alias("violation_count"),

@@ -1,13 +1,12 @@
 """Typing and validation of detections, and the duplicate-free views that analyses start from."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpace.functions.cells import readable_counter, readable_number, readable_time
-from roadpace.functions.evaluation import computed_once
+from roadpace.functions.evaluation import built_once, computed_once
 from roadpace.functions.labels import camera_letter
 from roadpace.operators.road import Road
 from roadpace.schemas import DETECTION, READING, SIGHTING, UNREAD_PLATE
@@ -45,7 +44,7 @@ def tag_invalid(detections: DataFrame, road: Road) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _first_broken_rule() -> Column:
     broken = (
         F.col("car_plate").isNull() | (F.trim("car_plate") == ""),

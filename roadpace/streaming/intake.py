@@ -74,15 +74,19 @@ class QuarantineJob(LiveJob):
 class ArchiveJob(LiveJob):
     """Archives the valid events by date: the first to arrive of each id, however late the others.
 
-    A copy of an id may carry another time, so ids are checked against every date. That check reads
-    only the key columns of the archive.
+    A copy of an id may carry another time, so by default ids are checked against the key columns of
+    every date. If the cameras never change an event's time, ``copies_share_date`` limits that check
+    to the dates of the micro-batch, and its cost stops growing with the archive.
     """
 
     name = "archive"
 
-    def __init__(self, spark: SparkSession, output: str, road: Road):
+    def __init__(
+        self, spark: SparkSession, output: str, road: Road, copies_share_date: bool = False
+    ):
         super().__init__(output)
         self.road = road
+        self.copies_share_date = copies_share_date
         stored = struct(ARCHIVED_EVENT, stand_in_id=READING)
         self.archive = Table(spark, self.folder, stored, "event_date")
 
@@ -93,8 +97,9 @@ class ArchiveJob(LiveJob):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         firsts = first_per_group(batch, EVENT_KEY, ARRIVAL_ORDER)
         with cached(firsts.select(*self.archive.schema.names)) as events:
-            if events.count():
-                self.archive.append(not_yet_in(events, self.archive.read(), EVENT_KEY))
+            if dates := self.archive.partitions_of(events):
+                archived = self.archive.read(dates if self.copies_share_date else None)
+                self.archive.append(not_yet_in(events, archived, EVENT_KEY))
 
     def read(self) -> DataFrame:
         return self.archive.read().select(*ARCHIVED_EVENT.names)

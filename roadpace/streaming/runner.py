@@ -15,8 +15,6 @@ from roadpace.schemas import LONG, PROGRESS, struct
 from roadpace.settings import StreamSettings
 from roadpace.sources.tables import Table
 
-BatchWriter = Callable[[DataFrame, int], None]
-
 # Spark remembers the last 100 micro-batches of a query, so none is missed at this pace.
 _POLL_SECONDS = 5
 
@@ -92,31 +90,31 @@ def _progress_row(name: str, progress: StreamingQueryProgress) -> dict:
     }
 
 
-def with_retries(write: BatchWriter, settings: StreamSettings) -> BatchWriter:
-    """Repeat a failing write after growing pauses. The last failure stops the query."""
-
-    def write_with_retries(batch: DataFrame, batch_id: int) -> None:
-        for failures in range(settings.write_attempts - 1):
-            try:
-                return write(batch, batch_id)
-            except Exception:
-                pause = settings.first_retry_wait.total_seconds() * 2**failures
-                _log.exception("micro-batch %d failed; retrying in %g s", batch_id, pause)
-                sleep(pause)
-        return write(batch, batch_id)
-
-    return write_with_retries
+def retry(write: Callable[[], None], settings: StreamSettings) -> None:
+    """Run a write, and repeat it after growing pauses if it fails. The last failure is raised."""
+    for failures in range(settings.write_attempts - 1):
+        try:
+            return write()
+        except Exception:
+            pause = settings.first_retry_wait.total_seconds() * 2**failures
+            _log.exception("a write failed; trying again in %g s", pause)
+            sleep(pause)
+    return write()
 
 
 def start_job(job: LiveJob, source: DataFrame, settings: StreamSettings) -> StreamingQuery:
     """Start a job on a stream, resuming from its checkpoint if it has one."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        retry(lambda: job.write(batch, batch_id), settings)
+
     if settings.trigger_interval is None:
         trigger = {"availableNow": True}
     else:
         trigger = {"processingTime": f"{settings.trigger_interval.total_seconds()} seconds"}
     return (
         job.prepare(source)
-        .writeStream.foreachBatch(with_retries(job.write, settings))
+        .writeStream.foreachBatch(write)
         .outputMode(job.output_mode)
         .queryName(job.folder)
         .option("checkpointLocation", f"{job.folder}/_checkpoint")
@@ -133,14 +131,18 @@ def run_jobs(
 ) -> None:
     """Run jobs side by side until all have ended. If one fails, stop the others and raise."""
     queries: dict[str, StreamingQuery] = {}
+
+    def log_progress() -> None:
+        if progress:
+            retry(lambda: progress.record(queries), settings)
+
     try:
         for job in jobs:
             queries[job.name] = start_job(job, source, settings)
+        # Every query is asked each time, as that is how its failure comes to light.
         while not all([query.awaitTermination(_POLL_SECONDS) for query in queries.values()]):
-            if progress:
-                progress.record(queries)
+            log_progress()
     finally:
         for query in queries.values():
             query.stop()
-        if progress:
-            progress.record(queries)
+        log_progress()

@@ -63,7 +63,7 @@ def test_run_all(run, table):
 
 
 def test_publish_enforce_repair_and_compare_deployments(run, table):
-    road = "--master @all/master --overrides @overrides.csv"
+    road = "--master-data @all/master --overrides @overrides.csv"
     run("publish --camera-events 1 @events/camera_id=1/a.csv --feed-folder @topics --output @live")
     run(f"enforce --feed-folder @topics {road} --output @live")
     assert table("live/violations/entries", *VIOLATION.names) == VIOLATIONS[:1]
@@ -78,7 +78,7 @@ def test_publish_enforce_repair_and_compare_deployments(run, table):
 
 def test_watch(run, table):
     views = "leaderboard passages watermarked_passages"
-    run(f"watch {views} --feed-folder @all/topics --master @all/master --output @views")
+    run(f"watch {views} --feed-folder @all/topics --master-data @all/master --output @views")
     for pairs in ("views/passages/pairs", "views/watermarked_passages"):
         assert table(pairs, "event_id_start", "event_id_end") == [("a", "c")]
 
@@ -87,26 +87,26 @@ def test_import_backfill_and_export(spark, folder, run, table):
     older = instant("Q", 2, at("07:00:00"), 150)
     frame(spark, VIOLATION_RECORD, as_records([older])).write.parquet(f"{folder}/older")
     run("import-records --records @older --store @batch/violations")
-    run("backfill --events @events --master @all/master --output @batch")
+    run("backfill --events @events --master-data @all/master --output @batch")
     run("export --store @batch/violations --output @batch")
     assert_same_rows(table("batch/flat_violations", *VIOLATION.names), [older, VIOLATIONS[1]])
 
 
 def test_registry_commands(run, table):
-    run("load-master-data --cameras @cameras.csv --registry @registry.csv --master @master")
-    run("merge-registrations --registry @resale.csv --master @master")
-    run("stream-registrations --registry @updates --master @master --output @log")
+    run("load-master-data --cameras @cameras.csv --registry @registry.csv --master-data @master")
+    run("merge-registrations --registry @resale.csv --master-data @master")
+    run("stream-registrations --registry @updates --master-data @master --output @log")
     assert table("log/registration_changes", "previous_owner_name") == [("Bo Reed",)]
     assert table("master/vehicles", "owner_name") == [("Cy Moss",)]
 
 
 def test_reports(folder, run, table):
-    store = "--store @all/violations"
+    store, master = "--store @all/violations", "--master-data @all/master"
     run(f"trend-report {store} --interval-minutes 60 --red-count 1 --output @trend")
     assert table("trend/series", "bucket_end", "severity") == [(at("08:00:00"), "red")]
-    run(f"map-report {store} --master @all/master --output @map")
+    run(f"map-report {store} {master} --output @map")
     assert table("map/routes", "violation_count", "severity") == [(1, "orange")]
-    run(f"daily-report {store} --master @all/master --date 2024-01-01 --format csv --output @day")
+    run(f"daily-report {store} {master} --date 2024-01-01 --format csv --output @day")
     (written,) = (folder / "day/top_violators").glob("*.csv")
     assert written.read_text().splitlines()[1] == "2024-01-01,1,Ann Vale,1 High St,2"
 
@@ -119,9 +119,9 @@ def test_query(awkward_dir, run, table):
 @pytest.mark.parametrize(
     ("command", "complaint"),
     [
-        ("backfill --events @events --master @nowhere --output @nothing", "load-master-data"),
+        ("backfill --events @events --master-data @nowhere --output @nothing", "load-master-data"),
         ("trend-report --store @nowhere --output @nothing", "no violations"),
-        ("load-master-data --cameras @registry.csv --registry @x --master @nothing", "latitude"),
+        ("load-master-data --cameras @resale.csv --registry @x --master-data @nothing", "latitude"),
     ],
 )
 def test_a_wrong_path_is_reported_and_nothing_is_written(folder, run, command, complaint):

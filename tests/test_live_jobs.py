@@ -114,6 +114,17 @@ def test_streamed_registrations_end_like_a_batch_merge(spark, awkward_dir, tmp_p
     assert_matches_sql(master.vehicles(), merged, awkward_dir)
 
 
+@pytest.mark.parametrize(("copies_share_date", "archived"), [(False, 1), (True, 2)])
+def test_the_archive_finds_a_copy_on_another_date_unless_told_not_to_look(
+    spark, road, tmp_path, copies_share_date, archived
+):
+    job = intake.ArchiveJob(spark, str(tmp_path), road, copies_share_date)
+    original = messages(spark, at("08:00:05"), ("P", 1, "08:00:00"))
+    redated = original.withColumn("payload", F.regexp_replace("payload", "-01T", "-05T"))
+    write_batches(job, original, original, redated)
+    assert job.read().count() == archived
+
+
 def waiting_plates(job):
     return sorted(row.car_plate for row in job.waiting.last_saved()[0].collect())
 
