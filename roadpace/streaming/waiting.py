@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadpace.functions.clock import seconds_between, shifted
+from roadpace.operators.lookup import broadcast_if_small
 from roadpace.operators.road import Road
 from roadpace.schemas import LONG, TEXT, TIME, struct
 from roadpace.settings import StreamSettings
@@ -61,11 +62,15 @@ class WaitingRoom:
         self.progress.save(advanced, batch_id)
 
     def without_late(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Leave out the events whose partners may have been released by earlier micro-batches."""
-        known = self.progress.saved_by(batch_id - 1).select("camera_id", "topic", "complete_until")
+        """Leave out the events that are late on their topic, whose partners may be gone."""
         complete_until = F.col("complete_until")
+        topics = (
+            self.progress.saved_by(batch_id - 1)
+            .groupBy("topic")
+            .agg(F.max(complete_until).alias("complete_until"))
+        )
         return (
-            batch.join(known, ["camera_id", "topic"], "left")
+            batch.join(broadcast_if_small(topics), "topic", "left")
             .where(complete_until.isNull() | (F.col("event_time") > complete_until))
             .select(*batch.columns)
         )

@@ -149,6 +149,16 @@ def test_events_do_not_wait_for_ever_for_a_dead_camera(spark, road, tmp_path):
     assert waiting_plates(job) == ["NEW"]
 
 
+def test_a_late_copy_on_another_topic_is_not_taken_for_a_lost_vehicle(spark, road, tmp_path):
+    job, noon = movement.UnmatchedEntryJob(spark, str(tmp_path), road), at("12:00:00")
+    trip = [("P", 1, "08:00:00"), ("P", 2, "08:01:00"), ("P", 3, "08:02:00")]
+    later = [("NOREAD", camera, "12:00:00") for camera in (1, 2, 3)]
+    misrouted = messages(spark, noon, trip[0]).withColumn("topic", F.lit("topic-3"))
+    write_batches(job, messages(spark, noon, *trip, *later), misrouted)
+    job.close()
+    assert job.read().isEmpty()
+
+
 def test_the_live_system_resumes_without_loss_or_doubles(spark, road, tmp_path):
     inbox = str(tmp_path / "inbox")
 
