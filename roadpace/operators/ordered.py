@@ -78,12 +78,20 @@ def with_running(
             {name: accumulated(running, name, keys, [_BLOCK]) for name, running in columns.items()}
         )
     )
+    within_block = blocked.withColumns(
+        {
+            f"{name}_in_block": accumulated(running, running.value, block_key, order)
+            for name, running in columns.items()
+        }
+    )
     totals = [
-        running.combine(F.col(name), accumulated(running, running.value, block_key, order))
-        .alias(name)
+        running.combine(F.col(name), F.col(f"{name}_in_block")).alias(name)
         for name, running in columns.items()
     ]
-    return blocked.join(from_other_blocks, block_key).select(*rows.columns, *totals)
+    # A merge join reuses the window's shuffle and sort. Left to choose, Spark may underestimate
+    # exploded rows and broadcast them to the summaries, which are partitioned by key alone.
+    joined = within_block.join(from_other_blocks.hint("merge"), block_key)
+    return joined.select(*rows.columns, *totals)
 
 
 def with_lookback(

@@ -79,8 +79,10 @@ def misread_plate_candidates(valid: DataFrame, registrations: DataFrame) -> Data
         "unregistered-plates",
     )
     registered = registered.select(plate_id.alias("registered_id"), plate.alias("registered_plate"))
+    # Spark's size estimate ignores that each plate has many variants, so it must not broadcast.
     return (
         _deletion_variants(read, "read_id", "read_plate")
+        .hint("merge")
         .join(_deletion_variants(registered, "registered_id", "registered_plate"), "variant")
         .select("read_id", "registered_id")
         .distinct()

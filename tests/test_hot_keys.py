@@ -9,13 +9,13 @@ from roadpace.operators.envelopes import pack_envelopes
 TASKS = 8
 
 
-@pytest.fixture(scope="module")
-def one_plate(spark):
+@pytest.fixture(scope="module", params=["-1", "10MB"], ids=["shuffled", "broadcast allowed"])
+def one_plate(request, spark):
     """A plate that passes cameras 1 and 2 in turn, every 20 seconds for nine days."""
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", TASKS)
     session.conf.set("spark.sql.adaptive.enabled", False)
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", request.param)
     row = F.col("id")
     return session.range(40_000).select(
         F.lit("HOT").alias("car_plate"),
