@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpace.sources.scratch import materialize
+from roadpace.sources.scratch import Workspace, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,19 +17,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     about a third, so few passes are needed. A node with very many edges is only ever aggregated or
     joined to a single row.
     """
-    graph = materialize(_without_loops(edges), "graph")
-    passes = []
-    while not graph.isEmpty():
-        leaders = materialize(_leaders(graph, seed=len(passes)), "graph-leaders")
-        graph = materialize(_contracted(graph, leaders), "graph")
-        passes.append(leaders)
+    with Workspace(edges.sparkSession) as workspace:
+        graph = workspace.materialize(_without_loops(edges), "graph")
+        passes = []
+        while not graph.isEmpty():
+            leaders = workspace.materialize(_leaders(graph, seed=len(passes)), "graph-leaders")
+            contracted = workspace.materialize(_contracted(graph, leaders), "graph")
+            workspace.release(graph)
+            graph = contracted
+            passes.append(leaders)
 
-    labels = graph.select("node", F.col("node").alias("component"))
-    for leaders in reversed(passes):
-        labels = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left").select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
-    return labels
+        labels = graph.select("node", F.col("node").alias("component"))
+        for leaders in reversed(passes):
+            labelled = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
+            labels = labelled.select("node", F.coalesce("component", "leader").alias("component"))
+        return materialize(labels, "components")
 
 
 def _without_loops(edges: DataFrame) -> DataFrame:

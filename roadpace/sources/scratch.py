@@ -2,23 +2,27 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a single-machine session without that setting gets a temporary folder. On a cluster such
-    a folder would be a different one on every machine, so the setting is required there.
+    Only a session that runs in one process may leave the setting out, and then gets a temporary
+    folder. With separate executors that would be a different folder on every machine.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="roadpace-"))
     return context.getCheckpointDir()
@@ -33,8 +37,51 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write the rows to the shared folder and read them back.
 
     This cuts the lineage, survives the loss of executors and tells the optimizer the true size.
+    The files stay, so this suits results. Steps on the way to one belong in a ``Workspace``.
     """
+    return write_and_reread(rows, new_folder(rows.sparkSession, purpose))
+
+
+def write_and_reread(rows: DataFrame, path: str) -> DataFrame:
+    """The rows as a new Parquet table. The shuffle files that led to it are freed at once."""
     spark = rows.sparkSession
-    path = new_folder(spark, purpose)
-    rows.write.parquet(path)
+    with _setting(spark, _DROP_SHUFFLE_FILES, "true"):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+class Workspace:
+    """Intermediate tables in the shared folder that are deleted when the ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self.release(*self._paths)
+
+    def materialize(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Write the rows and read them back."""
+        path = new_folder(self._spark, purpose)
+        table = write_and_reread(rows, path)
+        self._paths[table] = path
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Delete tables of this workspace early."""
+        for table in tables:
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(self._paths.pop(table))
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
