@@ -47,7 +47,7 @@ class EliasFano:
     def encode(values: np.ndarray) -> np.ndarray:
         """The image of one or more sorted values, none of them negative."""
         count, last = len(values), int(values[-1])
-        low_bits = max((last // count).bit_length() - 1, 0)
+        low_bits = (last // count).bit_length()
         as_bytes = values.astype("<i8").view(np.uint8).reshape(count, 8)
         lows = np.unpackbits(as_bytes, axis=1, count=low_bits, bitorder="little")
         highs = np.zeros((count + (last >> low_bits)) // 64 * 64 + 128, bool)

@@ -1,7 +1,7 @@
 """Identifying a text's language: first its family, then the language within that family.
 
 Both steps are votes of one-versus-one linear support vector machines over the byte n-grams of a
-text's distinct words. The machines within a family see only that family's examples, so they learn
+text's words. The machines within a family see only that family's examples, so they learn
 what sets close relatives apart and not what they have in common.
 """
 
@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpace.llm.arrays import as_structs, ranges, sorted_sets, sums
+from roadpace.llm.arrays import as_structs, ranges, sums
 from roadpace.llm.tasks import text_function, text_slices
 from roadpace.llm.training import SampleBound, labelled_sample, platt_weights
 from roadpace.llm.words import alphabetic, split_words, utf8_bytes
@@ -50,7 +50,7 @@ class _Grams:
 
     def __init__(self, texts: pa.Array):
         words = split_words(texts, alphabetic)
-        self._codes, self._bounds = sorted_sets(words.codes, words.bounds)
+        self._codes, self._bounds = words.codes, words.bounds
         data, bounds = utf8_bytes(words.distinct)
         # Each word stands between two spaces, and a gram that would pass the second ends there.
         spaced = np.insert(data, np.repeat(bounds, 2)[1:-1], 0x20).astype(np.uint32)
@@ -65,18 +65,20 @@ class _Grams:
         self._features = np.array(rows, np.intp)
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
-        """Each text's sum of weights, over the square root of its number of distinct words."""
+        """The weights times each text's vector, over the square root of its number of words."""
         per_word = sums(sum(weights[row] for row in self._features), self._word_bounds)
-        total = sums(per_word.astype(np.float64)[self._codes], self._bounds)
+        total = sums((per_word / np.diff(self._word_bounds))[self._codes], self._bounds)
         return total / np.sqrt(np.maximum(np.diff(self._bounds), 1))
 
     def counts(self) -> list[SparseVector]:
-        """Each text's features and how often they occur."""
+        """Each text's features and how often they occur. Long and short words weigh the same."""
         sizes, vectors = np.diff(self._word_bounds), []
         for codes in np.split(self._codes, self._bounds[1:-1]):
             grams = self._features[:, ranges(self._word_bounds[codes], sizes[codes])]
-            features, counts = np.unique(grams.astype(np.uint16), return_counts=True)
-            vectors.append((features, counts.astype(np.float32)))
+            shares = np.tile(np.repeat(1 / sizes[codes], sizes[codes]), _LONGEST_GRAM)
+            counts = np.bincount(grams.ravel(), shares)
+            features = np.flatnonzero(counts > 0)
+            vectors.append((features.astype(np.uint16), counts[features].astype(np.float32)))
         return vectors
 
 

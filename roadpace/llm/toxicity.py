@@ -1,7 +1,7 @@
 """Finding toxic documents, and the spans that make them so, with a conditional random field.
 
 Labels usually exist for documents only, so token labels are derived from them first. A *cue* is a
-word, prefix or suffix that occurs in toxic documents and hardly anywhere else, more clearly than
+word, prefix or suffix that occurs mostly in toxic documents, more clearly than
 chance explains. The words of toxic documents that have a cue are the tagged tokens from which the
 field learns. Its marginals give the offending spans, and their sum of squares gives the document's
 score: squaring keeps a long, clean text from adding up many faint doubts.
@@ -22,9 +22,11 @@ from roadpace.llm.tasks import text_function, text_slices
 from roadpace.llm.training import SampleBound, labelled_sample, platt_weights, sigmoid
 from roadpace.llm.words import Words, alphabetic, split_words, utf8_bytes
 
-_PREFIX_BYTES = (3, 4, 5, 6)
-_SUFFIX_BYTES = (4, 6)
-_CUE_PRECISION = 0.95
+_PREFIX_BYTES = (3, 4, 5, 6, 7)
+_SUFFIX_BYTES = (5,)
+_CUE_PRECISION = 0.75
+# How many cues may be expected to arise by chance.
+_FALSE_CUES = 0.05
 _PENALTY = 0.3
 _FAINTEST_EVIDENCE = 0.01
 _SKETCH_SIZE = 4
@@ -99,7 +101,8 @@ def fit_toxicity(
     weights, bias, coupling = fit_chain(numbers, words.codes[tokens], bounds, tags[tokens], _PENALTY)
     matters = np.abs(weights) > 1e-3
     model = ToxicityModel(pd.Index(features[matters]), weights[matters], bias, coupling, np.zeros(2))
-    return replace(model, calibration=platt_weights(_evidence(model.marginals(words), words), toxic))
+    evidence = _evidence(model.marginals(words), words)
+    return replace(model, calibration=platt_weights(evidence[usable], toxic[usable]))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -151,7 +154,7 @@ def _cued(words: Words, features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     # Among n features that are at least as frequent, chance reaches an evidence of about log n.
     frequency = (hits + misses).astype(np.int64)
     rivals = np.cumsum(np.bincount(frequency)[::-1])[::-1][frequency]
-    is_cue = (evidence > np.log(rivals)) & (hits >= precision * frequency)
+    is_cue = (evidence > np.log(rivals / _FALSE_CUES)) & (hits >= precision * frequency)
     return is_cue[features].any(axis=1)
 
 
