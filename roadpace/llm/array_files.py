@@ -15,7 +15,9 @@ def save_array(uri: str, array: np.ndarray) -> None:
     file_system, path = _locate(uri)
     file_system.create_dir(path.rpartition("/")[0])
     with file_system.open_output_stream(path) as stream:
-        np.lib.format.write_array_header_1_0(stream, np.lib.format.header_data_from_array_1_0(array))
+        np.lib.format.write_array_header_1_0(
+            stream, np.lib.format.header_data_from_array_1_0(array)
+        )
         stream.write(array.tobytes("A"))
 
 

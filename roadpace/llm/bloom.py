@@ -41,8 +41,12 @@ class BlockedBloomFilter:
     def possible_members(self, rows: DataFrame) -> DataFrame:
         """The rows whose key may be in the filter. Nothing is shuffled."""
         block, bits = _address(self.key_columns, self.block_count)
-        all_set = reduce(and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in zip(_WORDS, bits)))
-        return rows.join(F.broadcast(self.blocks), (block == F.col("_block")) & all_set, "left_semi")
+        all_set = reduce(
+            and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in zip(_WORDS, bits))
+        )
+        return rows.join(
+            F.broadcast(self.blocks), (block == F.col("_block")) & all_set, "left_semi"
+        )
 
 
 def _address(key_columns: list[str], block_count: int) -> tuple[Column, list[Column]]:

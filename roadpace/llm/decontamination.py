@@ -238,7 +238,9 @@ class _WindowIndex:
         first, last = words.runs(hit)
         origin = words.bounds[words.text_of(first)]
         start, end = words.offsets(first, last)
-        spans = as_structs(first_word=first - origin, end_word=last + 1 - origin, start=start, end=end)
+        spans = as_structs(
+            first_word=first - origin, end_word=last + 1 - origin, start=start, end=end
+        )
         return as_structs(
             n_words=np.diff(words.bounds),
             spans=as_lists(spans, np.searchsorted(first, words.bounds)),

@@ -232,7 +232,7 @@ def _verified(
 
 
 def _links_in_tile(similarity: Similarity, spanning: bool, tile: pa.Table) -> Columns:
-    """All links in a tile or, if ``spanning``, just enough of them to connect the same documents."""
+    """All links in a tile or, if ``spanning``, just enough to connect the same documents."""
     shingles, bounds = numbered_shingles(tile["text"].combine_chunks(), similarity.shingle_size)
     doc_ids, sizes = tile["doc_id"].to_numpy(), np.diff(bounds)
     probed = np.flatnonzero(tile["probed"].to_numpy())

@@ -226,7 +226,9 @@ def keep_languages(
     language = F.col("identified.lang_pred")
     wanted = language != UNDETERMINED if languages is None else language.isin(*languages)
     return (
-        documents.select(F.struct("*").alias("row"), identifier.identify("text").alias("identified"))
+        documents.select(
+            F.struct("*").alias("row"), identifier.identify("text").alias("identified")
+        )
         .where(wanted & (F.col("identified.score") >= min_score))
         .select("row.*")
     )

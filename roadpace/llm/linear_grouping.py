@@ -128,7 +128,9 @@ def _substituted(slots: list[_Stock], count: int) -> list[Pattern]:
     return [pattern for pattern in patterns if pattern[0]]
 
 
-def _best_fit(patterns: list[Pattern], items: list[tuple[int, int]], capacity: int) -> list[Pattern]:
+def _best_fit(
+    patterns: list[Pattern], items: list[tuple[int, int]], capacity: int
+) -> list[Pattern]:
     """Put each item into the fullest bin that has room, or else into a new one."""
     by_room = sorted((capacity - sum(lengths), lengths, bins) for lengths, bins in patterns)
     for length, count in items:

@@ -21,12 +21,16 @@ from roadpace.operators.ordered import sum_before, with_running
 from roadpace.sources.scratch import Workspace, materialize
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-_SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
+_SLOT_COLUMNS = (
+    "length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset"
+)
 _PIECES_PER_BLOCK_BITS = 20
 _MIN_BLOCK_BITS = 8
 
 
-def cut_pieces(documents: DataFrame, tokenization: Tokenization, with_ids: bool = False) -> DataFrame:
+def cut_pieces(
+    documents: DataFrame, tokenization: Tokenization, with_ids: bool = False
+) -> DataFrame:
     """Tokenise every row's whole text and cut it into pieces that fit a sequence.
 
     A null or empty text is one piece, of the end token. Repeated rows and null ids each give their
@@ -92,13 +96,15 @@ def pack_documents(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """From pieces packed ``with_ids``: each ``sequence_id``, its ``ids`` and its pieces' lengths."""
+    """From pieces packed ``with_ids``: each ``sequence_id`` with its ``ids`` and ``lengths``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     return (
         packed.groupBy("sequence_id")
         .agg(pieces.alias("pieces"))
         .select(
-            "sequence_id", F.flatten("pieces.ids").alias("ids"), F.col("pieces.length").alias("lengths")
+            "sequence_id",
+            F.flatten("pieces.ids").alias("ids"),
+            F.col("pieces.length").alias("lengths"),
         )
     )
 

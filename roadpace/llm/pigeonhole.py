@@ -121,14 +121,18 @@ def private_segments(documents: DataFrame, similarity: Similarity) -> DataFrame:
         map_texts(documents, sign, "doc_id long, band int, signatures array<long>")
         .select("doc_id", "band", F.explode("signatures").alias("signature"))
         .groupBy("signature")
-        .agg(F.count("*").alias("sets"), F.min("doc_id").alias("doc_id"), F.min("band").alias("band"))
+        .agg(
+            F.count("*").alias("sets"), F.min("doc_id").alias("doc_id"), F.min("band").alias("band")
+        )
         .where(F.col("sets") == 1)
         .groupBy("doc_id", "band")
         .agg(F.count("*").alias("private"))
     )
 
 
-def candidate_cells(documents: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
+def candidate_cells(
+    documents: DataFrame, similarity: Similarity, workspace: Workspace
+) -> DataFrame:
     """Gather candidates into cells, without listing them as pairs.
 
     Each inverted list that some set probes goes to one cell, and the lists that a group of near
@@ -159,7 +163,9 @@ def candidate_cells(documents: DataFrame, similarity: Similarity, workspace: Wor
         return workspace.materialize(cells, "cells")
 
 
-def _shared_entries(documents: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
+def _shared_entries(
+    documents: DataFrame, similarity: Similarity, workspace: Workspace
+) -> DataFrame:
     """The index of segments and their one-deletion neighbourhoods, without what matches nothing.
 
     Each entry comes with its signature's number of ``whole`` and of ``partial`` entries, and the
@@ -180,7 +186,9 @@ def _shared_entries(documents: DataFrame, similarity: Similarity, workspace: Wor
             "shortened": np.arange(len(segment)) >= len(parts.signatures),
         }
 
-    schema = "doc_id long, band int, spare_units int, segment int, signature long, shortened boolean"
+    schema = (
+        "doc_id long, band int, spare_units int, segment int, signature long, shortened boolean"
+    )
     entries = workspace.materialize(map_texts(documents, index, schema), "segment-index")
     # A shortened segment can only match a whole one, so most need not be shuffled at all.
     whole = BlockedBloomFilter.of(entries.where(~F.col("shortened")).select("signature"))
@@ -221,7 +229,9 @@ def _cheapest_probes(entries: DataFrame) -> DataFrame:
     )
     return (
         entries.repartition("doc_id")
-        .select("doc_id", "band", "spare_units", "segment", "signature", "leader", F.inline(options))
+        .select(
+            "doc_id", "band", "spare_units", "segment", "signature", "leader", F.inline(options)
+        )
         .withColumn("cost", cost)
         .withColumn("rank", F.dense_rank().over(dearest_first))
         .where((F.col("rank") > F.col("spare_units")) & (F.col("found") > 0))

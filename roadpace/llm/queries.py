@@ -53,7 +53,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats ten words of a benchmark item, and of which items."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    documents, benchmark = (
+        read_table(spark, data_dir, name) for name in ("documents", "benchmark")
+    )
     return find_contamination(documents, benchmark).select(
         "doc_id",
         "n_words",

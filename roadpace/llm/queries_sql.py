@@ -1,10 +1,10 @@
 """DuckDB specifications of those results in :mod:`roadpace.llm.queries` that SQL can state."""
 
-import string
+from string import ascii_lowercase, ascii_uppercase
 
 
 def _lowered(text: str) -> str:
-    return f"translate(coalesce({text}, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    return f"translate(coalesce({text}, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 
 URL_VERDICTS = f"""
@@ -25,6 +25,7 @@ QUALIFY 1 = row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC)
 """
 
 _WORDS = rf"regexp_extract_all({_lowered('text')}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+_RUNS = "unnest([words[n:n + size - 1] FOR n IN range(1, len(words) - size + 2)])"
 
 BENCHMARK_OVERLAP = f"""
 WITH items AS (
@@ -33,14 +34,12 @@ WITH items AS (
     WHERE size > 0
 ),
 windows AS (
-    SELECT item_id, size,
-           unnest([words[start:start + size - 1] FOR start IN range(1, len(words) - size + 2)]) AS run
+    SELECT item_id, size, {_RUNS} AS run
     FROM items
 ),
 texts AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 runs AS (
-    SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS start,
-           unnest([words[first:first + size - 1] FOR first IN range(1, len(words) - size + 2)]) AS run
+    SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS start, {_RUNS} AS run
     FROM texts, (SELECT DISTINCT size FROM items)
 ),
 hits AS (

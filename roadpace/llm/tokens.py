@@ -103,7 +103,9 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds."""
-        decoded = [raw.decode(errors="replace") for raw in texts.cast(pa.large_binary()).to_pylist()]
+        decoded = [
+            raw.decode(errors="replace") for raw in texts.cast(pa.large_binary()).to_pylist()
+        ]
         encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), _ID)
         return ids, bounds_of(np.fromiter(map(len, encodings), np.int64))
@@ -136,7 +138,9 @@ class _ChunkEncoder(_Encoder):
             and all(token["special"] for token in settings.get("added_tokens", []))
             and not splitter.get("add_prefix_space")
             and not settings.get("normalizer")
-            and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+            and not any(
+                map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+            )
         )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -151,7 +155,9 @@ class _ChunkEncoder(_Encoder):
         new = np.flatnonzero(~encoded.astype(bool))
         encoded[new] = self._encode_chunks(chunks.dictionary.take(new))
         room = _CACHED_CHUNKS - len(self._known)
-        short = (pair for pair in zip(distinct[new], encoded[new]) if len(pair[0]) <= _LONGEST_CACHED)
+        short = (
+            pair for pair in zip(distinct[new], encoded[new]) if len(pair[0]) <= _LONGEST_CACHED
+        )
         self._known.update(islice(short, room))
 
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // _ID.itemsize

@@ -30,7 +30,9 @@ _FALSE_CUES = 0.05
 _PENALTY = 0.3
 _FAINTEST_EVIDENCE = 0.01
 _SKETCH_SIZE = 4
-_JUDGEMENT = "struct<score: double, spans: array<struct<start: int, end: int, probability: double>>>"
+_JUDGEMENT = (
+    "struct<score: double, spans: array<struct<start: int, end: int, probability: double>>>"
+)
 
 
 @dataclass(frozen=True)
@@ -71,7 +73,9 @@ class ToxicityModel:
         )
 
 
-_FINDS_NOTHING = ToxicityModel(pd.Index([], "uint64"), np.empty(0), -50.0, 0.0, np.array([0, -50.0]))
+_FINDS_NOTHING = ToxicityModel(
+    pd.Index([], "uint64"), np.empty(0), -50.0, 0.0, np.array([0, -50.0])
+)
 
 
 def fit_toxicity(
@@ -98,9 +102,13 @@ def fit_toxicity(
     usable = ~toxic | (sums(tags, words.bounds) > 0)
     tokens = usable[owners_of(words.bounds)]
     bounds = np.append(0, np.cumsum(np.diff(words.bounds)[usable]))
-    weights, bias, coupling = fit_chain(numbers, words.codes[tokens], bounds, tags[tokens], _PENALTY)
+    weights, bias, coupling = fit_chain(
+        numbers, words.codes[tokens], bounds, tags[tokens], _PENALTY
+    )
     matters = np.abs(weights) > 1e-3
-    model = ToxicityModel(pd.Index(features[matters]), weights[matters], bias, coupling, np.zeros(2))
+    model = ToxicityModel(
+        pd.Index(features[matters]), weights[matters], bias, coupling, np.zeros(2)
+    )
     evidence = _evidence(model.marginals(words), words)
     return replace(model, calibration=platt_weights(evidence[usable], toxic[usable]))
 

@@ -21,6 +21,7 @@ from roadpace.llm.tasks import text_function
 # A long text is worked off in overlapping stretches, in which a position takes this many bits.
 _POSITION_BITS = 16
 _STRETCH = 1 << _POSITION_BITS
+_FINGERPRINT = "struct<hashes: array<long>, positions: array<int>>"
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,9 @@ class Winnowing:
 
     def __post_init__(self) -> None:
         if min(self.gram, self.window) < 1 or self.guaranteed_length > _STRETCH // 2:
-            raise ValueError(f"gram and window must be positive and add up to {_STRETCH // 2} at most")
+            raise ValueError(
+                f"gram and window must be positive and add up to {_STRETCH // 2} at most"
+            )
 
     @property
     def guaranteed_length(self) -> int:
@@ -45,7 +48,7 @@ class Winnowing:
         Texts are taken as they are, whole. Of equal hashes in a window the rightmost is chosen. A
         text too short for a gram, or a window, counts as one. A null or empty text has no hashes.
         """
-        return text_function(self._batch, "struct<hashes: array<long>, positions: array<int>>")(text)
+        return text_function(self._batch, _FINGERPRINT)(text)
 
     def _batch(self, texts: pa.Array) -> pa.Array:
         raw = texts.cast(pa.large_binary()).to_pylist()

@@ -110,4 +110,6 @@ def split_words(texts: pa.Array, rule: WordRule) -> Words:
     edges = np.flatnonzero(np.diff(inside, prepend=False, append=False)).reshape(-1, 2)
     encoded = as_binary(data[inside], bounds_of(edges[:, 1] - edges[:, 0])).dictionary_encode()
     bounds = np.searchsorted(edges[:, 0], byte_bounds)
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds, edges, data, byte_bounds + 1)
+    return Words(
+        encoded.dictionary, encoded.indices.to_numpy(), bounds, edges, data, byte_bounds + 1
+    )

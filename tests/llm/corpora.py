@@ -18,9 +18,9 @@ _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _AS_LETTERS = str.maketrans(string.digits, "aeioubdkmn")
 # Names that the operators use themselves, and one that is awkward to quote.
 _CLASHING_NAMES = (
-    "row score overlap identified judgement spans count block shard digest label draw key page host "
-    "path rule verdict part parts rank length piece offset set n_shingles component_id text_hash "
-    "hash position chosen lang_pred n_tokens odd.name"
+    "row score overlap identified judgement spans count block shard digest label draw key page "
+    "host path rule verdict part parts rank length piece offset set n_shingles component_id "
+    "text_hash hash position chosen lang_pred n_tokens odd.name"
 ).split()
 
 
@@ -56,7 +56,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (-2, ""),
         (-3, " \t\r\n\x0b\x0c"),
         (-4, prose(99, 400_000)),
-        (-5, "Ünï 🙂 CÖDE x\x00y \u0085 İ"),
+        (-5, "Ünï 🙂 CÖDE\u00a0x\x00y \u0085 İ"),
         (-6, "Twice the very same row"),
         (-6, "Twice the very same row"),
         (None, "A row without any id"),

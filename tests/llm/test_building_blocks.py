@@ -29,7 +29,9 @@ def columns_of(rows, width):
 def test_words_and_their_offsets(texts):
     words = split_words(pa.array(["skipped", *texts], pa.string())[1:], not_blank)
     every = np.arange(len(words.codes))
-    found = zip(words.text_of(every), words.distinct.take(words.codes), *words.offsets(every, every))
+    found = zip(
+        words.text_of(every), words.distinct.take(words.codes), *words.offsets(every, every)
+    )
     assert [(text, word.as_py().decode(), start, end) for text, word, start, end in found] == [
         (number, match[0], *match.span())
         for number, text in enumerate(texts)
@@ -38,7 +40,7 @@ def test_words_and_their_offsets(texts):
 
 
 def test_typographic_punctuation_separates_alphabetic_words():
-    words = split_words(pa.array(["“Fool”—«naïve» x2y…"]), alphabetic)
+    words = split_words(pa.array(["“Fool”—«naïve»\u00a0x2y…"]), alphabetic)
     assert [word.decode() for word in words.distinct.to_pylist()] == ["fool", "naïve", "x", "y"]
 
 

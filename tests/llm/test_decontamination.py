@@ -74,7 +74,9 @@ def test_hits_match_a_plain_search_however_the_benchmark_is_sliced(spark, max_in
 
 
 def test_colliding_hashes_and_neighbouring_texts_give_no_false_hit(monkeypatch):
-    monkeypatch.setattr(decontamination, "_window_hashes", lambda _, starts, __: np.zeros_like(starts))
+    monkeypatch.setattr(
+        decontamination, "_window_hashes", lambda _, starts, __: np.zeros_like(starts)
+    )
     names = [None if item_id is None else str(item_id) for item_id, _ in ITEMS]
     items = pa.table({"item_id": names, "text": [text or "" for _, text in ITEMS]})
     texts = [text for _, text in ROWS[:4]]

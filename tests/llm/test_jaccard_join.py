@@ -81,7 +81,9 @@ def test_components_do_not_depend_on_tiles(spark, tile_shingles):
 
 def test_the_threshold_is_inclusive_and_an_id_counts_with_its_largest_set(spark):
     words = [f"w{number}" for number in range(100)]
-    rows = [(1, words), (2, words[:85]), (3, words[16:]), (4, ["other"]), (4, words), (5, ["other"])]
+    rows = [
+        (1, words), (2, words[:85]), (3, words[16:]), (4, ["other"]), (4, words), (5, ["other"])
+    ]
     docs = documents(spark, [(doc_id, " ".join(own)) for doc_id, own in rows])
     found = similarity_components(docs, Similarity(1, 0.85))
     assert_same_rows(found, [(1, 100, 1), (2, 85, 1), (3, 84, 3), (4, 100, 1), (5, 1, 5)])
@@ -121,5 +123,7 @@ def test_an_empty_table(spark):
 
 
 def test_the_sample_documents(spark, sample_dir):
-    expected = plain_components(sample_rows(spark, sample_dir, "doc_id", "text"), Similarity(4, 0.85))
+    expected = plain_components(
+        sample_rows(spark, sample_dir, "doc_id", "text"), Similarity(4, 0.85)
+    )
     assert_same_rows(queries.near_duplicate_groups(spark, sample_dir), expected)

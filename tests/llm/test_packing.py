@@ -28,7 +28,7 @@ from tests.llm.corpora import documents, odd_rows, prose, sample_rows
 
 PIECE = ["doc_id", "piece", "start", "length", "ids_crc32"]
 ROWS = odd_rows() + [(number, prose(number, number % 40)) for number in range(200)]
-BITS = [*"ab é1'.🙂\n\t 　\x00", " ", "  ", "'s", " the", "<|endoftext|>"]
+BITS = [*"ab é1'.🙂\n\t\u00a0\u3000\x00", " ", "  ", "'s", " the", "<|endoftext|>"]
 
 
 @cache
@@ -154,7 +154,9 @@ def test_empty_tables(spark, tmp_path):
     ("query", "sequence"),
     [(queries.packed_pieces, "sequence_id"), (queries.written_token_segments, "shard || sequence")],
 )
-def test_the_sample_documents_need_hardly_more_than_their_volume(spark, sample_dir, query, sequence):
+def test_the_sample_documents_need_hardly_more_than_their_volume(
+    spark, sample_dir, query, sequence
+):
     packed, rows = query(spark, sample_dir), sample_rows(spark, sample_dir, "doc_id", "text")
     assert_same_rows(packed.select(*PIECE), plain_pieces(rows, Tokenization()))
     filled = fills(packed.selectExpr(sequence, "offset", "length").collect(), 1024)

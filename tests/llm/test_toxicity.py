@@ -67,7 +67,9 @@ def test_odd_rows_are_scored_and_kept(spark, model):
     scores = score_toxicity(clean, model).collect()
     assert len(scores) == len(odd_rows()) and all(0 <= row.score < 0.5 for row in scores)
     assert {row.score for row in scores if row.doc_id in (-1, -2, -3)} == {0}
-    assert_same_rows(drop_toxic(clean.union(documents(spark, [(1, " ".join(INSULTS))])), model), clean)
+    assert_same_rows(
+        drop_toxic(clean.union(documents(spark, [(1, " ".join(INSULTS))])), model), clean
+    )
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
 

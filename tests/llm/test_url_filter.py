@@ -89,4 +89,6 @@ def test_empty_tables_and_incomplete_rules(spark):
 
 
 def test_the_sample_pages(spark, sample_dir):
-    assert_matches_sql(queries.url_verdicts(spark, sample_dir), queries_sql.URL_VERDICTS, sample_dir)
+    assert_matches_sql(
+        queries.url_verdicts(spark, sample_dir), queries_sql.URL_VERDICTS, sample_dir
+    )

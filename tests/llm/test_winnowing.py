@@ -17,7 +17,9 @@ def plain_postings(text, gram, window):
     if not len(points):
         return set()
     grams = np.lib.stride_tricks.sliding_window_view(points, min(gram, len(points)))
-    powers = np.array([pow(int(GOLDEN), place, 2**64) for place in range(grams.shape[1])], np.uint64)
+    powers = np.array(
+        [pow(int(GOLDEN), place, 2**64) for place in range(grams.shape[1])], np.uint64
+    )
     hashes = (mix(grams @ powers) >> 16).tolist()
     window = min(window, len(hashes))
     places = (
@@ -54,7 +56,9 @@ def test_a_shared_passage_of_the_guaranteed_length_is_always_located(spark):
 
 def test_likeness_follows_the_shared_part(spark):
     first, second, third = (prose(seed, 2000, 10**6) for seed in range(3))
-    pairs = [(first, first), (first + second, first + third), (first, second), (None, ""), ("", "a")]
+    pairs = [
+        (first, first), (first + second, first + third), (first, second), (None, ""), ("", "a")
+    ]
     texts = table(spark, "one string, other string", pairs)
     prints = texts.select(*(Winnowing().fingerprint(name).alias(name) for name in texts.columns))
     found = [row[0] for row in prints.select(likeness(F.col("one"), F.col("other"))).collect()]
