@@ -1,5 +1,7 @@
 """The feed's message format: one JSON envelope per camera and batch, holding its detections."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -17,7 +19,12 @@ ARRIVAL_ORDER = ("received_at", "message_id", "event_no")
 _BATCHES_PER_RUN = 1024
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _UTC_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-_FRAME = struct(envelopes=ArrayType(ENVELOPE), complete=BOOLEAN, misfit=TEXT)
+# A Spark row ends at 2 GB, and an event takes some 200 bytes of JSON.
+_MAX_BATCH_EVENTS = 5_000_000
+# No sender knows this, so no payload can imitate the frame around it.
+_SEAL = f"s{secrets.token_hex(8)}"
+_FRAME = struct(**{_SEAL: ArrayType(ENVELOPE)}, complete=BOOLEAN, misfit=TEXT)
+_FRAMED = f"frame.{_SEAL}"
 
 
 def split_by_batch_id(camera_events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -56,7 +63,11 @@ def pack_envelopes(
 
     camera = F.col("camera_id")
     envelope = F.struct("batch_id", camera, camera_letter(camera).alias("producer_id"), "events")
-    payload = F.to_json(envelope, _UTC_TIMES)
+    complaint = F.format_string(
+        "batch %d of camera %d does not fit a message; set target_events", "batch_id", camera
+    )
+    fits = F.size("events") <= _MAX_BATCH_EVENTS
+    payload = F.when(fits, F.to_json(envelope, _UTC_TIMES)).otherwise(F.raise_error(complaint))
     # Shuffling runs of consecutive batches spreads a busy camera, yet gives a task few topics.
     # Each further part of a batch goes with the next run.
     return (
@@ -82,8 +93,12 @@ def decode_envelopes(messages: DataFrame) -> DataFrame:
 
 
 def _framed_payload() -> Column:
-    """Spark stops reading after the first JSON value. Inside a frame, trailing text is an error."""
-    return F.concat(F.lit('{"envelopes":['), "payload", F.lit('],"complete":true}'))
+    """Spark stops reading after the first JSON value. Inside a frame, trailing text is an error.
+
+    The frame is a list of the payload and a seal. A payload that closes the list loses the seal.
+    """
+    seal = f'{{"producer_id":"{_SEAL}"}}'
+    return F.concat(F.lit(f'{{"{_SEAL}":['), "payload", F.lit(f',{seal}],"complete":true}}'))
 
 
 @built_once
@@ -97,13 +112,13 @@ def _is_one_object() -> Column:
     """Spark reports bad syntax and bad types alike, so the few misfits get an untyped look too."""
     untyped = F.from_json(_framed_payload(), struct(complete=BOOLEAN), _STRICT_JSON)
     complete = F.when(F.isnull("frame.misfit"), F.col("frame.complete")).otherwise(untyped.complete)
-    one_object = (F.size("frame.envelopes") == 1) & F.get("frame.envelopes", 0).isNotNull()
+    one_object = F.get(_FRAMED, 0).isNotNull() & (F.get(_FRAMED, 1)["producer_id"] == _SEAL)
     return F.coalesce(one_object & complete, F.lit(False))
 
 
 @built_once
 def _envelope_fields() -> tuple[Column, ...]:
-    envelope = F.get("frame.envelopes", 0)
+    envelope = F.get(_FRAMED, 0)
     # One element that is not an object makes Spark give up the array, so it is read piece by piece.
     elements = F.from_json("payload", struct(events=ArrayType(TEXT)), _STRICT_JSON)["events"]
     one_by_one = F.transform(elements, lambda text: F.from_json(text, ENVELOPE_EVENT, _STRICT_JSON))
@@ -141,6 +156,11 @@ def decode_events(messages: DataFrame) -> DataFrame:
     return type_events(flatten_events(decode_envelopes(messages)))
 
 
+def as_detections(feed: DataFrame) -> DataFrame:
+    """The feed's events, from either its messages or a table in which they are decoded already."""
+    return decode_events(feed) if "payload" in feed.columns else feed
+
+
 def unusable_messages(messages: DataFrame) -> DataFrame:
     """The messages that yield no detection, each with a ``reason``."""
     reason = (

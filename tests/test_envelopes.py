@@ -27,6 +27,11 @@ def test_unusable_messages_get_their_reason_and_give_no_event(spark):
         '{"events": [{"event_id": "a"}]} trailing',
         '{"events": [{}]}, {"events": [{}]}',
         '{"events": [{}]}]}',
+        '{"events": [{}]}],"x":[1',
+        '{"events": [{}]},{"producer_id":"guess"}],"x":[1',
+        '{"events": [{}]}],"complete":true} junk',
+        '{}],"envelopes":[{"events": [{}]}',
+        '{"events": [{}',
         '{"events": [{"event_id": "a",}]}',
         '{"events": [{"event_id": tru}], "camera_id": 2}',
         '{"camera_id": "x", "events": [{}]',
