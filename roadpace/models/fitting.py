@@ -12,6 +12,7 @@ from roadpace.sources.tables import cached
 
 # Just enough ridge penalty to keep a fit on constant or separable data finite.
 _PENALTY = 1e-4
+_REWEIGHTINGS = 3
 
 
 def hold_out_last_days(rows: DataFrame, day: Column, days: int) -> tuple[DataFrame, DataFrame]:
@@ -42,15 +43,31 @@ def fit_probability(
     return 1 / (1 + F.exp(-_linear(model.intercept, model.coefficients, features)))
 
 
-def fit_line(training: DataFrame, features: Sequence[Column], target: Column) -> Column:
+def fit_line(
+    training: DataFrame, features: Sequence[Column], target: Column, weight: Column | int = 1
+) -> Column:
     """Fit least squares in one pass, and return the prediction as a column. No rows predict 0."""
-    design = _design(training, features, target, 1)
+    design = _design(training, features, target, weight)
     if design.isEmpty():
         return F.lit(0.0)
-    model = LinearRegression(solver="normal", regParam=_PENALTY).fit(design)
+    model = LinearRegression(solver="normal", weightCol="weight", regParam=_PENALTY).fit(design)
     return _linear(model.intercept, model.coefficients, features)
 
 
+def cauchy_weight(residual: Column, scale: Column | float) -> Column:
+    """A row's weight under the Cauchy loss: near 1 within ``scale``, and fading far beyond it."""
+    return 1 / (1 + (residual / scale) ** 2)
+
+
+def fit_robust_line(
+    training: DataFrame, features: Sequence[Column], target: Column, guess: Column, scale: float
+) -> Column:
+    """Fit all rows under the Cauchy loss, by reweighting least squares from a first ``guess``."""
+    for _ in range(_REWEIGHTINGS):
+        guess = fit_line(training, features, target, cauchy_weight(target - guess, scale))
+    return guess
+
+
 def _design(
     rows: DataFrame, features: Sequence[Column], label: Column, weight: Column | int
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpace.functions.clock import DAY, SECONDS_PER_HOUR, slot_number
-from roadpace.models.fitting import clipped, fit_line, fit_probability, hold_out_last_days
+from roadpace.models.fitting import clipped, fit_probability, fit_robust_line, hold_out_last_days
 from roadpace.operators.detection import average_speed_violations
 from roadpace.operators.road import Road
 from roadpace.operators.traffic import travel_legs
@@ -16,6 +16,8 @@ from roadpace.sources.scratch import materialize
 _PACE_RANGES = ((0.7, 0.95), (0.95, 1.05), (1.05, 1.3))
 # A camera's own violation rate counts fully once it rests on many more examples than this.
 _PRIOR_EXAMPLES = 10
+# The relative error of the predicted time of a leg without a stop.
+_USUAL_ERROR = 0.1
 
 
 def _pace() -> Column:
@@ -99,9 +101,8 @@ def predict_travel_times(valid: DataFrame, road: Road, test_days: int = 2) -> Da
     relative_speed = F.col("speed_reading") / F.col("usual_speed")
     haste = F.when(relative_speed.between(0.1, 2), F.log(relative_speed)).otherwise(0.0)
     delay = F.log(F.col("seconds") / F.col("usual_seconds"))
-    # Stops on the way cannot be foreseen, and would only pull the line away from the typical leg.
-    driven_through = with_usual(training).where(F.abs(delay + haste) < 0.3)
-    expected_delay = fit_line(driven_through, [haste], delay)
+    # Stops on the way cannot be foreseen, and must not pull the line away from the typical leg.
+    expected_delay = fit_robust_line(with_usual(training), [haste], delay, -haste, _USUAL_ERROR)
     return with_usual(test).select(
         "car_plate",
         F.col("camera_id").alias("camera_id_start"),

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpace.functions.clock import HOUR, shifted, utc_date, utc_hour, utc_midnight
+from roadpace.models.fitting import cauchy_weight
 from roadpace.operators.road import Road
 from roadpace.operators.validation import distinct_sightings
 from roadpace.sources.scratch import materialize
@@ -30,7 +31,7 @@ def forecast_last_day(valid: DataFrame, road: Road) -> DataFrame:
     )
     last_day = hourly.agg(F.unix_date(F.max("date"))).first()[0]
     test_date = F.date_from_unix_date(F.lit(last_day).cast("int"))
-    history = _without_bursts(hourly.where(F.col("date") < test_date))
+    history = _robustly_weighted(hourly.where(F.col("date") < test_date))
 
     # From here on there are 24 rows per camera.
     totals = history.groupBy(*_CAMERA_HOUR).agg(F.sum("traffic").alias("past"))
@@ -56,10 +57,16 @@ def forecast_last_day(valid: DataFrame, road: Road) -> DataFrame:
     )
 
 
-def _without_bursts(history: DataFrame) -> DataFrame:
-    """Hold each hour to about three times its usual traffic. A stuck clock teaches nothing."""
-    usual = F.median("traffic").over(Window.partitionBy(*_CAMERA_HOUR))
-    return history.withColumn("traffic", F.least("traffic", 3 * usual + 10))
+def _robustly_weighted(history: DataFrame) -> DataFrame:
+    """Weigh the counts so that their mean per camera and hour is a Cauchy M-estimate.
+
+    Ordinary days all weigh about 1. A burst, as from a stuck clock, gives its weight to the others.
+    """
+    same_hour, traffic = Window.partitionBy(*_CAMERA_HOUR), F.col("traffic")
+    usual = F.median(traffic).over(same_hour)
+    weighted = history.withColumn("weight", cauchy_weight(traffic - usual, 3 * usual + 10))
+    share = F.col("weight") / F.avg("weight").over(same_hour)
+    return weighted.withColumn("traffic", traffic * share).drop("weight")
 
 
 def _road_profile(history: DataFrame, test_date: Column) -> DataFrame:

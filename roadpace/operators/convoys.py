@@ -28,7 +28,7 @@ def convoy_pairs(
     """
     slots = slots_between(shifted("event_time", -within), "event_time", _SLOT_LENGTH * within)
     sightings = materialize(distinct_sightings(identified(valid)), "sightings")
-    present = sightings.withColumn("slot", slots)
+    present = _seen_widely(sightings, min_cameras).withColumn("slot", slots)
     sizes = present.groupBy(*_MOMENT).count()
     crowds = materialize(sizes.where(F.col("count") > crowd_size).drop("count"), "crowds")
     if crowds.isEmpty():
@@ -36,21 +36,33 @@ def convoy_pairs(
     else:
         encounters = _encounters_around_crowds(present, crowds, within, min_cameras)
 
-    return (
-        encounters.groupBy(
-            F.least("leader", "follower").alias("plate_a"),
-            F.greatest("leader", "follower").alias("plate_b"),
+    pair = {"plate_a": F.least("leader", "follower"), "plate_b": F.greatest("leader", "follower")}
+    per_camera = (
+        encounters.withColumns(pair)
+        .groupBy(*pair, "camera_id")
+        .agg(
+            F.count("*").alias("met"), F.min("led_at").alias("first"), F.max("led_at").alias("last")
         )
+    )
+    return (
+        per_camera.groupBy(*pair)
         .agg(
-            F.count_distinct("camera_id").alias("camera_count"),
-            F.count("*").alias("encounter_count"),
-            F.min("led_at").alias("first_encounter"),
-            F.max("led_at").alias("last_encounter"),
+            F.count("*").alias("camera_count"),
+            F.sum("met").alias("encounter_count"),
+            F.min("first").alias("first_encounter"),
+            F.max("last").alias("last_encounter"),
         )
         .where(F.col("camera_count") >= min_cameras)
     )
 
 
+def _seen_widely(sightings: DataFrame, min_cameras: int) -> DataFrame:
+    """The sightings of plates that occur in them at ``min_cameras`` cameras or more."""
+    cameras = sightings.groupBy("car_plate").agg(F.count_distinct("camera_id").alias("cameras"))
+    plates = materialize(cameras.where(F.col("cameras") >= min_cameras), "widely-seen")
+    return sightings.join(plates, "car_plate", "left_semi")
+
+
 def _encounters(present: DataFrame, within: timedelta, pairs: DataFrame | None = None) -> DataFrame:
     """Each encounter once, in the moment of its earlier sighting. ``pairs`` limits the plates."""
     own_slot = slot_number("event_time", _SLOT_LENGTH * within)
@@ -80,13 +92,8 @@ def _encounters_around_crowds(
     its plates were in crowds at that many cameras.
     """
     crowded = materialize(present.join(crowds, _MOMENT, "left_semi"), "crowded")
-    regulars = (
-        crowded.groupBy("car_plate")
-        .agg(F.count_distinct("camera_id").alias("cameras"))
-        .where(F.col("cameras") >= min_cameras)
-    )
     searched = present.join(crowds, _MOMENT, "left_anti").unionByName(
-        crowded.join(regulars, "car_plate", "left_semi")
+        _seen_widely(crowded, min_cameras)
     )
     found = materialize(_encounters(searched, within), "encounters")
     acquainted = found.select("leader", "follower").union(found.select("follower", "leader"))

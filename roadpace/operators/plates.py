@@ -30,8 +30,12 @@ _SPEED_SPREAD = 0.05
 _TOLERANCE = 3
 # The evidence for "none of these vehicles", against which candidates are weighed.
 _UNKNOWN_VEHICLE_EVIDENCE = 0.05
-_LONGEST_LEG = 10 * MINUTE
-_ARRIVAL_SLOT = timedelta(seconds=15)
+# A sighting this close to the time at which a vehicle was due is that passage.
+_SAME_PASSAGE = 5 * MINUTE
+# As long as the narrowest range of tolerated arrivals, so few compared vehicles lie outside theirs.
+_ARRIVAL_SLOT = timedelta(seconds=2 * _TOLERANCE * _CLOCK_SPREAD_SECONDS)
+# A vehicle read at less than this share of the limit is taken to go on at that share.
+_SLOWEST_PACE = 0.05
 
 
 def cloned_plate_suspects(valid: DataFrame, road: Road, top_speed: float = 300) -> DataFrame:
@@ -172,33 +176,34 @@ def _missed_passages(sightings: DataFrame, road: Road) -> DataFrame:
             F.col(missed).alias("neighbour"),
             (direction * seconds_at_limit * seen_limit).alias("seconds_times_speed"),
             (missed_limit / seen_limit).alias("speed_factor"),
+            (_SLOWEST_PACE * seen_limit).alias("slowest_speed"),
         )
 
     ahead = neighbours("camera_id_start", "camera_id_end", ("start_limit", "speed_limit"), 1)
     behind = neighbours("camera_id_end", "camera_id_start", ("speed_limit", "start_limit"), -1)
-    travel_time = F.try_divide("seconds_times_speed", "speed_reading")
-    seconds = F.when(F.abs(travel_time) <= _LONGEST_LEG.total_seconds(), travel_time)
+    speed = F.greatest("speed_reading", "slowest_speed")
+    seconds = F.col("seconds_times_speed") / speed
     due = (
         sightings.join(road.broadcast(ahead.unionByName(behind)), "camera_id")
-        .where(seconds.isNotNull())
+        .dropna(subset="speed_reading")
         .select(
             "car_plate",
             F.col("neighbour").alias("camera_id"),
             shifted("event_time", MICROSECOND, seconds * MICROS_PER_SECOND).alias("due_at"),
             (F.abs(seconds) * _TRAVEL_TIME_SPREAD + _CLOCK_SPREAD_SECONDS).alias("spread_seconds"),
-            (F.col("speed_reading") * F.col("speed_factor")).alias("due_speed"),
+            (speed * F.col("speed_factor")).alias("due_speed"),
         )
     )
     seen = sightings.select(
         F.col("car_plate").alias("seen_plate"),
         F.col("camera_id").alias("seen_by"),
-        shifted("event_time", -_LONGEST_LEG / 2).alias("seen_from"),
-        shifted("event_time", _LONGEST_LEG / 2).alias("seen_until"),
-    ).withColumn("slot", slots_between("seen_from", "seen_until", 2 * _LONGEST_LEG))
+        shifted("event_time", -_SAME_PASSAGE).alias("seen_from"),
+        shifted("event_time", _SAME_PASSAGE).alias("seen_until"),
+    ).withColumn("slot", slots_between("seen_from", "seen_until", 4 * _SAME_PASSAGE))
     accounted_for = [
         F.col("car_plate") == F.col("seen_plate"),
         F.col("camera_id") == F.col("seen_by"),
-        slot_number("due_at", 2 * _LONGEST_LEG) == F.col("slot"),
+        slot_number("due_at", 4 * _SAME_PASSAGE) == F.col("slot"),
         F.col("due_at").between(F.col("seen_from"), F.col("seen_until")),
     ]
     return due.join(seen, accounted_for, "left_anti")
