@@ -4,26 +4,40 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-
-from roadpace.jobs import enforcement, full_run, master_data, publishing, reports
+from pyspark.sql.types import StructType
+
+from roadpace.jobs import (
+    enforcement,
+    full_run,
+    master_data,
+    migration,
+    publishing,
+    readmission,
+    reports,
+)
 from roadpace.operators.records import flatten_records
 from roadpace.operators.road import Road
 from roadpace.operators.validation import type_camera_events
 from roadpace.plans.catalog import QUERIES
+from roadpace.plans.inputs import TABLES
 from roadpace.schemas import LATENCY, PROGRESS, VIOLATION_RECORD
 from roadpace.session import build_session
 from roadpace.settings import StreamSettings, TrendSettings
 from roadpace.sources import csv_files
 from roadpace.sources.feed import Feed, FolderFeed, KafkaFeed
+from roadpace.sources.location import Location
 from roadpace.sources.master_tables import MasterTables
-from roadpace.sources.tables import folder_names, write_table
+from roadpace.sources.tables import write_table
 from roadpace.sources.violation_store import ViolationStore
-from roadpace.streaming import intake, movement, speeding, watermarked
+from roadpace.streaming import intake, movement, speeding, upserts, watermarked
 from roadpace.streaming.enforcement import LiveEnforcement
+from roadpace.streaming.landing import LandingTable
+from roadpace.streaming.progress import ProgressLog
 from roadpace.streaming.registrations import RegistrationJob
-from roadpace.streaming.runner import ProgressLog, run_jobs
+from roadpace.streaming.runner import run_jobs
 
 Arguments = argparse.Namespace
 Handler = Callable[[SparkSession, Arguments], None]
@@ -37,6 +51,7 @@ _LIVE_VIEWS = {
         speeding.SlidingTrendJob,
         speeding.LeaderboardJob,
         speeding.OffenderAlertJob,
+        upserts.StoreUpsertJob,
         movement.PassageJob,
         movement.UnmatchedEntryJob,
         movement.JourneyJob,
@@ -50,20 +65,33 @@ _LOCATIONS = {
     "registry": "CSV export of the vehicle registry",
     "master-data": "folder of the master tables",
     "store": "folder of the violation store",
-    "records": "Parquet table of plate-day records",
+    "records": "table of plate-day records",
     "data-dir": "folder of input tables",
     "output": "folder to write to",
 }
 
 
+def _tables(args: Arguments, path: str) -> Location:
+    return Location(path, args.table_format, dict(args.table_option))
+
+
+def _output(args: Arguments) -> Location:
+    return _tables(args, args.output)
+
+
+def _read(spark: SparkSession, args: Arguments, path: str, schema: StructType) -> DataFrame:
+    return spark.read.load(path, args.table_format, schema, **_tables(args, path).spark_options())
+
+
 def _overrides(spark: SparkSession, args: Arguments) -> DataFrame | None:
     return csv_files.read_overrides(spark, args.overrides) if args.overrides else None
 
 
 def _master(spark: SparkSession, args: Arguments) -> MasterTables:
-    if not {"cameras", "vehicles"} <= set(folder_names(spark, args.master_data)):
+    folder = _tables(args, args.master_data)
+    if not {"cameras", "vehicles"} <= set(folder.names(spark)):
         raise ValueError(f"no master tables under {args.master_data}; run load-master-data first")
-    return MasterTables(spark, args.master_data)
+    return MasterTables(spark, folder)
 
 
 def _road(spark: SparkSession, args: Arguments) -> Road:
@@ -75,30 +103,35 @@ def _event_files(args: Arguments) -> str | dict[int, str]:
 
 
 def _feed(args: Arguments) -> Feed:
-    if args.feed_folder:
-        return FolderFeed(args.feed_folder)
     topics = tuple(args.topic)
-    return KafkaFeed(args.kafka, topics, args.starting_offsets, args.max_messages_per_batch)
+    if args.feed_folder:
+        return FolderFeed(args.feed_folder, topics)
+    return KafkaFeed(
+        args.kafka, topics, args.starting_offsets, args.max_messages_per_batch, args.senders
+    )
 
 
 def _stream_settings(args: Arguments) -> StreamSettings:
     return StreamSettings(lateness=args.lateness_minutes, trigger_interval=args.trigger_seconds)
 
 
-def _records(spark: SparkSession, args: Arguments) -> DataFrame:
+def _store(spark: SparkSession, args: Arguments) -> ViolationStore:
     # An unwritten store reads as empty, and a mistyped path must not blank out a report.
-    if "records" not in folder_names(spark, args.store):
+    folder = _tables(args, args.store)
+    if "entries" not in folder.names(spark):
         raise ValueError(f"no violations are stored under {args.store}")
-    return ViolationStore(spark, args.store).records()
+    return ViolationStore(spark, folder)
 
 
-def _report_folder(args: Arguments) -> reports.ReportFolder:
-    return reports.ReportFolder(args.output, args.format)
+def _report_folder(args: Arguments) -> Location:
+    return Location(args.output, args.format)
 
 
 def load_master_data(spark: SparkSession, args: Arguments) -> None:
     """Replace the camera and vehicle tables from their CSV exports."""
-    master_data.load_master_data(spark, args.cameras, args.registry, args.master_data)
+    master_data.load_master_data(
+        spark, args.cameras, args.registry, _tables(args, args.master_data)
+    )
 
 
 def merge_registrations(spark: SparkSession, args: Arguments) -> None:
@@ -109,20 +142,29 @@ def merge_registrations(spark: SparkSession, args: Arguments) -> None:
 
 def stream_registrations(spark: SparkSession, args: Arguments) -> None:
     """Upsert registry exports as they appear in a folder, and log what each line did."""
-    job = RegistrationJob(spark, args.output, _master(spark, args))
+    job = RegistrationJob(spark, _output(args), _master(spark, args))
     lines = csv_files.stream_registrations(spark, args.registry)
     run_jobs([job], lines, StreamSettings(trigger_interval=args.trigger_seconds))
 
 
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Publish the cameras' CSV files to their topics, one message per batch."""
-    files = _event_files(args)
-    publishing.publish_camera_files(spark, files, _feed(args), args.output, args.target_events)
+    publishing.publish_camera_files(
+        spark, _event_files(args), _feed(args), _output(args), args.target_events, args.single_line
+    )
+
+
+def land(spark: SparkSession, args: Arguments) -> None:
+    """Stream the topics' events into a table, resuming from its checkpoint."""
+    table, messages = LandingTable(spark, _output(args)), _feed(args).read_stream(spark)
+    if args.starting_offsets == "latest":
+        table.skip_backlog(messages)
+    table.run(messages, StreamSettings(trigger_interval=args.trigger_seconds))
 
 
 def enforce(spark: SparkSession, args: Arguments) -> None:
     """Run live enforcement on the feed, resuming from its checkpoints."""
-    system = LiveEnforcement(spark, args.output, _road(spark, args), _stream_settings(args))
+    system = LiveEnforcement(spark, _output(args), _road(spark, args), _stream_settings(args))
     system.run(_feed(args).read_stream(spark))
 
 
@@ -138,33 +180,55 @@ def watch(spark: SparkSession, args: Arguments) -> None:
         watermarked.WatermarkedIntervalStatsJob: watermark,
     }
     views = [_LIVE_VIEWS[name] for name in args.views]
-    jobs = [view(spark, args.output, road, **extras.get(view, {})) for view in views]
-    progress = ProgressLog(spark, f"{args.output}/progress")
+    jobs = [view(spark, _output(args), road, **extras.get(view, {})) for view in views]
+    progress = ProgressLog(spark, _output(args) / "progress")
     run_jobs(jobs, _feed(args).read_stream(spark), settings, progress)
 
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Merge the violations in the cameras' CSV files into the store."""
-    events = csv_files.read_camera_events(spark, _event_files(args))
-    enforcement.backfill(type_camera_events(events), _road(spark, args), args.output)
+    events = csv_files.read_camera_events(spark, _event_files(args), args.single_line)
+    enforcement.backfill(type_camera_events(events), _road(spark, args), _output(args))
 
 
 def repair(spark: SparkSession, args: Arguments) -> None:
     """Reread the feed in batch: add what lateness hid, and set aside unusable messages."""
     messages = _feed(args).read(spark)
-    enforcement.backfill_from_feed(messages, _road(spark, args), args.output)
-    publishing.set_aside_unusable(messages, args.output)
+    enforcement.backfill_from_feed(messages, _road(spark, args), _output(args))
+    publishing.set_aside_unusable(messages, _output(args))
+
+
+def replay_quarantine(spark: SparkSession, args: Arguments) -> None:
+    """Readmit the feed's rejects that only lack a camera id, and store what they reveal."""
+    readmission.replay_quarantine(_feed(args).read(spark), _road(spark, args), _output(args))
 
 
 def import_records(spark: SparkSession, args: Arguments) -> None:
     """Merge plate-day records from another system into the store."""
-    records = spark.read.schema(VIOLATION_RECORD).parquet(args.records)
-    ViolationStore(spark, args.store).merge(flatten_records(records).distinct())
+    records = _read(spark, args, args.records, VIOLATION_RECORD)
+    ViolationStore(spark, _tables(args, args.store)).merge(flatten_records(records).distinct())
 
 
 def export(spark: SparkSession, args: Arguments) -> None:
     """Write the store as a flat table with one folder per date."""
-    enforcement.export_violations(_records(spark, args), args.output)
+    enforcement.export_violations(_store(spark, args).entries(), _output(args))
+
+
+def compact_store(spark: SparkSession, args: Arguments) -> None:
+    """Write the store's nested records, and merge its small files. Stop its live job first."""
+    _store(spark, args).compact(args.date and [day.isoformat() for day in args.date])
+
+
+def compact_vehicles(spark: SparkSession, args: Arguments) -> None:
+    """Fold the upserts into the vehicle table. Stop the jobs that use it first."""
+    _master(spark, args).compact()
+
+
+def migrate(spark: SparkSession, args: Arguments) -> None:
+    """Copy tables to another storage format, and verify every copy row by row."""
+    target = Location(args.output, args.target_format, dict(args.target_option))
+    schemas = {name: TABLES[name] for name in args.tables}
+    migration.migrate_tables(spark, schemas, _tables(args, args.data_dir), target)
 
 
 def trend_report(spark: SparkSession, args: Arguments) -> None:
@@ -177,38 +241,37 @@ def trend_report(spark: SparkSession, args: Arguments) -> None:
         orange_count=args.orange_count,
         frame_intervals=args.frame_intervals,
     )
-    reports.trend_report(_records(spark, args), _report_folder(args), settings)
+    reports.trend_report(_store(spark, args).entries(), _report_folder(args), settings)
 
 
 def daily_report(spark: SparkSession, args: Arguments) -> None:
     """Write the top violators and the summary of one date or of all."""
     vehicles = _master(spark, args).vehicles()
-    reports.daily_report(_records(spark, args), vehicles, _report_folder(args), args.date)
+    reports.daily_report(_store(spark, args).entries(), vehicles, _report_folder(args), args.date)
 
 
 def map_report(spark: SparkSession, args: Arguments) -> None:
     """Write the map's cameras, routes and totals."""
-    reports.map_report(_records(spark, args), _road(spark, args), _report_folder(args))
+    reports.map_report(_store(spark, args).entries(), _road(spark, args), _report_folder(args))
 
 
 def deployment_report(spark: SparkSession, args: Arguments) -> None:
     """Compare deployments of live enforcement by their latency and progress logs."""
-    latency = {name: spark.read.schema(LATENCY).parquet(log) for name, log, _ in args.deployment}
-    progress = {name: spark.read.schema(PROGRESS).parquet(log) for name, _, log in args.deployment}
+    latency = {name: _read(spark, args, log, LATENCY) for name, log, _ in args.deployment}
+    progress = {name: _read(spark, args, log, PROGRESS) for name, _, log in args.deployment}
     reports.deployment_report(latency, progress, _report_folder(args))
 
 
 def run_all(spark: SparkSession, args: Arguments) -> None:
     """Run the whole system once, from the CSV files to the daily report."""
-    full_run.run_from_files(
-        spark, args.cameras, args.registry, _event_files(args), args.output, _overrides(spark, args)
-    )
+    files = args.cameras, args.registry, _event_files(args)
+    full_run.run_from_files(spark, *files, _output(args), _overrides(spark, args), args.single_line)
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query over a folder of Parquet tables and write its result."""
     result = QUERIES[args.name](spark, args.data_dir)
-    write_table(result, f"{args.output}/{args.name}", args.format)
+    write_table(result, _report_folder(args) / args.name)
 
 
 def _minutes(text: str) -> timedelta:
@@ -225,16 +288,29 @@ def _add_event_files(command: argparse.ArgumentParser) -> None:
     files.add_argument(
         "--camera-events", nargs=2, action="append", metavar=("ID", "CSV"), help="once per camera"
     )
+    command.add_argument(
+        "--single-line", action="store_true", help="no cell holds a line break, so split files"
+    )
+
+
+def _add_storage(command: argparse.ArgumentParser, side: str = "table") -> None:
+    command.add_argument(f"--{side}-format", default="parquet", help="any file format of Spark")
+    command.add_argument(
+        f"--{side}-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE")
+    )
 
 
 def _add_feed(command: argparse.ArgumentParser) -> None:
     feed = command.add_mutually_exclusive_group(required=True)
     feed.add_argument("--kafka", metavar="BROKERS", help="comma-separated host:port of brokers")
     feed.add_argument("--feed-folder", help="folder with a topic=<name> folder per camera")
-    kafka = command.add_argument_group("when reading from Kafka")
-    kafka.add_argument("--topic", action="append", default=[], help="by default, every camera's")
-    kafka.add_argument("--starting-offsets", default=KafkaFeed.starting_offsets)
+    command.add_argument("--topic", action="append", default=[], help="by default, every camera's")
+    command.add_argument(
+        "--starting-offsets", default=KafkaFeed.starting_offsets, help="earliest or latest"
+    )
+    kafka = command.add_argument_group("for Kafka")
     kafka.add_argument("--max-messages-per-batch", type=int)
+    kafka.add_argument("--senders", type=int, default=1, help="per topic; several can reorder it")
 
 
 def _add_overrides(command: argparse.ArgumentParser) -> None:
@@ -278,7 +354,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(handler=handler, overrides=None)
         for location in locations.split():
             command.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
-        for add_options in options:
+        for add_options in (*options, _add_storage):
             add_options(command)
         return command
 
@@ -289,12 +365,21 @@ def build_parser() -> argparse.ArgumentParser:
     add(publish, "output", _add_event_files, _add_feed).add_argument(
         "--target-events", type=int, help="split larger batches into messages of about this size"
     )
+    add(land, "output", _add_feed, _add_trigger)
     add(enforce, "master-data output", *live)
     add(watch, "master-data output", *live).add_argument("views", nargs="+", choices=_LIVE_VIEWS)
     add(backfill, "master-data output", _add_event_files, _add_overrides)
     add(repair, "master-data output", _add_feed, _add_overrides)
+    add(replay_quarantine, "master-data output", _add_feed, _add_overrides)
     add(import_records, "records store")
     add(export, "store output")
+    add(compact_store, "store").add_argument(
+        "--date", type=date.fromisoformat, action="append", help="by default, every date"
+    )
+    add(compact_vehicles, "master-data")
+    add(migrate, "data-dir output", partial(_add_storage, side="target")).add_argument(
+        "tables", nargs="+", choices=TABLES
+    )
     add(trend_report, "store output", _add_format, _add_trend_settings)
     add(daily_report, "store master-data output", _add_format).add_argument(
         "--date", type=date.fromisoformat, help="by default, every date"

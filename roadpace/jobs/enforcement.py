@@ -4,43 +4,47 @@ from pyspark.sql import DataFrame
 
 from roadpace.operators.detection import all_violations
 from roadpace.operators.envelopes import decode_events
-from roadpace.operators.records import flatten_records
+from roadpace.operators.records import as_entries
 from roadpace.operators.road import Road
 from roadpace.operators.validation import split_valid_invalid
 from roadpace.schemas import DETECTION, VIOLATION
+from roadpace.sources.location import Location, Place
 from roadpace.sources.quarantine import Quarantine
-from roadpace.sources.scratch import materialize
+from roadpace.sources.scratch import Workspace
 from roadpace.sources.tables import Table, write_tables
 from roadpace.sources.violation_store import ViolationStore
 
 
-def validate(detections: DataFrame, road: Road, output: str) -> tuple[DataFrame, DataFrame]:
+def validate(detections: DataFrame, road: Road, output: Place) -> tuple[DataFrame, DataFrame]:
     """Write the tables ``valid`` and ``rejects`` under ``output``, and return them."""
     valid, rejects = split_valid_invalid(detections, road)
     written = write_tables({"valid": valid, "rejects": rejects}, output)
     return written["valid"], written["rejects"]
 
 
-def backfill(detections: DataFrame, road: Road, output: str) -> ViolationStore:
+def backfill(detections: DataFrame, road: Road, output: Place) -> ViolationStore:
     """Quarantine the invalid detections and merge the violations of the others into the store.
 
     The tables are ``quarantine`` and ``violations`` under ``output``, as for live enforcement.
     """
+    spark, output = detections.sparkSession, Location.of(output)
     valid, rejects = split_valid_invalid(detections, road)
-    Quarantine(detections.sparkSession, f"{output}/quarantine").add(rejects)
-    store = ViolationStore(detections.sparkSession, f"{output}/violations")
+    Quarantine(spark, output / "quarantine").add(rejects)
+    store = ViolationStore(spark, output / "violations")
     store.merge(all_violations(valid, road))
     return store
 
 
-def backfill_from_feed(messages: DataFrame, road: Road, output: str) -> ViolationStore:
+def backfill_from_feed(messages: DataFrame, road: Road, output: Place) -> ViolationStore:
     """Run :func:`backfill` on feed messages, which are decoded only once."""
-    detections = materialize(decode_events(messages).select(*DETECTION.names), "detections")
-    return backfill(detections, road, output)
+    with Workspace(messages.sparkSession) as workspace:
+        detections = decode_events(messages).select(*DETECTION.names)
+        return backfill(workspace.materialize(detections, "detections"), road, output)
 
 
-def export_violations(records: DataFrame, output: str) -> DataFrame:
+def export_violations(stored: DataFrame, output: Place) -> DataFrame:
     """Replace ``flat_violations`` under ``output``, with a folder per date, and return it."""
-    export = Table(records.sparkSession, f"{output}/flat_violations", VIOLATION, "violation_date")
-    export.replace(flatten_records(records))
+    folder = Location.of(output) / "flat_violations"
+    export = Table(stored.sparkSession, folder, VIOLATION, "violation_date")
+    export.replace(as_entries(stored))
     return export.read()

@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from roadpace.jobs.enforcement import backfill_from_feed
 from roadpace.jobs.master_data import load_master_data
 from roadpace.jobs.publishing import publish_camera_files
-from roadpace.jobs.reports import Report, ReportFolder, daily_report
+from roadpace.jobs.reports import Report, daily_report
 from roadpace.operators.road import Road
 from roadpace.sources.feed import FolderFeed
-
-# About 20 MB of JSON. Only a runaway batch is larger, and it is then sent as several messages.
-_EVENTS_PER_MESSAGE = 100_000
+from roadpace.sources.location import Location, Place
 
 
 def run_from_files(
@@ -20,19 +18,21 @@ def run_from_files(
     camera_file: str,
     registry_file: str,
     event_files: str | Mapping[int, str],
-    output: str,
+    output: Place,
     overrides: DataFrame | None = None,
+    single_line: bool = False,
 ) -> Report:
     """Load master data, publish the camera files, store their violations and report on them.
 
     Each stage reads what the one before it wrote under ``output``.
     """
-    master = load_master_data(spark, camera_file, registry_file, f"{output}/master")
+    output = Location.of(output)
+    master = load_master_data(spark, camera_file, registry_file, output / "master")
 
-    feed = FolderFeed(f"{output}/topics")
-    publish_camera_files(spark, event_files, feed, output, _EVENTS_PER_MESSAGE)
+    feed = FolderFeed((output / "topics").path)
+    publish_camera_files(spark, event_files, feed, output, single_line=single_line)
 
     road = Road.from_tables(master.cameras(), overrides)
     store = backfill_from_feed(feed.read(spark), road, output)
 
-    return daily_report(store.records(), master.vehicles(), ReportFolder(f"{output}/daily_report"))
+    return daily_report(store.entries(), master.vehicles(), output / "daily_report")

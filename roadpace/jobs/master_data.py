@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadpace.operators.registry import latest_registration, type_registrations
 from roadpace.sources.csv_files import read_cameras, read_registrations
+from roadpace.sources.location import Place
 from roadpace.sources.master_tables import MasterTables
 
 
 def load_master_data(
-    spark: SparkSession, camera_file: str, registry_file: str, output: str
+    spark: SparkSession, camera_file: str, registry_file: str, output: Place
 ) -> MasterTables:
     """Replace the master tables from the CSV exports, keeping each plate's latest registration.
 

@@ -14,6 +14,7 @@ from roadpace.operators.envelopes import (
 )
 from roadpace.sources.csv_files import read_camera_events
 from roadpace.sources.feed import Feed
+from roadpace.sources.location import Location, Place
 from roadpace.sources.tables import write_table
 
 
@@ -21,16 +22,17 @@ def publish_camera_files(
     spark: SparkSession,
     files: str | Mapping[int, str],
     feed: Feed,
-    output: str,
+    output: Place,
     target_events: int | None = None,
+    single_line: bool = False,
 ) -> None:
     """Send each camera's batches to its topic.
 
     Rows without a usable batch id are set aside in ``unbatched_rows`` under ``output``. Publishing
     again delivers the messages again, which adds no violation.
     """
-    batched, unbatched = split_by_batch_id(read_camera_events(spark, files))
-    write_table(unbatched, f"{output}/unbatched_rows")
+    batched, unbatched = split_by_batch_id(read_camera_events(spark, files, single_line))
+    write_table(unbatched, Location.of(output) / "unbatched_rows")
     feed.publish(pack_envelopes(batched, target_events=target_events))
 
 
@@ -50,6 +52,6 @@ def published_events(messages: DataFrame) -> DataFrame:
     )
 
 
-def set_aside_unusable(messages: DataFrame, output: str) -> DataFrame:
+def set_aside_unusable(messages: DataFrame, output: Place) -> DataFrame:
     """Write the messages that yield no detection to ``unusable_messages``, and return them."""
-    return write_table(unusable_messages(messages), f"{output}/unusable_messages")
+    return write_table(unusable_messages(messages), Location.of(output) / "unusable_messages")

@@ -1,41 +1,37 @@
-"""The data behind the dashboards. Each job writes its tables under one folder and returns them."""
+"""The data behind the dashboards. Each job writes its tables under one folder and returns them.
+
+The ``stored`` violations may come as nested plate-day records or as the store's flat entries.
+"""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpace.operators import offenders, summaries, telemetry, trends
-from roadpace.operators.records import flatten_records
+from roadpace.operators.records import as_entries
 from roadpace.operators.road import Road
 from roadpace.settings import RouteGrades, TrendSettings
+from roadpace.sources.location import Place
 from roadpace.sources.tables import cached, write_tables
 
 Report = dict[str, DataFrame]
 
 
-@dataclass(frozen=True)
-class ReportFolder:
-    """Where a report's tables go, and in which file format."""
-
-    path: str
-    file_format: str = "parquet"
-
-    def write(self, **tables: DataFrame) -> Report:
-        """Replace each named table and read it back."""
-        return write_tables(tables, self.path, self.file_format)
+def _write(output: Place, **tables: DataFrame) -> Report:
+    return write_tables(tables, output)
 
 
 def trend_report(
-    records: DataFrame, output: ReportFolder, settings: TrendSettings = TrendSettings()
+    stored: DataFrame, output: Place, settings: TrendSettings = TrendSettings()
 ) -> Report:
     """The trend chart: the graded ``series``, its ``percentiles`` and its ``frame_extremes``."""
-    points = trends.violation_points(flatten_records(records))
+    points = trends.violation_points(as_entries(stored))
     stats = trends.interval_speed_stats(points, settings.interval)
     with cached(trends.fill_empty_intervals(stats, settings.interval)) as series:
-        return output.write(
+        return _write(
+            output,
             series=trends.grade_series(series, settings),
             frame_extremes=trends.frame_extremes(series, settings),
             percentiles=trends.running_speed_percentiles(points, settings.interval),
@@ -43,28 +39,30 @@ def trend_report(
 
 
 def daily_report(
-    records: DataFrame,
+    stored: DataFrame,
     vehicles: DataFrame,
-    output: ReportFolder,
+    output: Place,
     day: date | None = None,
     places: int = 10,
 ) -> Report:
     """The ``top_violators`` and the ``summary`` of one date, or of every date."""
     if day is not None:
-        records = records.where(F.col("violation_date") == day)
-    totals = offenders.owner_totals(offenders.plate_daily_counts(records), vehicles)
-    return output.write(
+        stored = stored.where(F.col("violation_date") == day)
+    totals = offenders.owner_totals(offenders.plate_daily_counts(stored), vehicles)
+    return _write(
+        output,
         top_violators=offenders.top_violators(totals, places),
-        summary=summaries.daily_summary(flatten_records(records)),
+        summary=summaries.daily_summary(as_entries(stored)),
     )
 
 
 def map_report(
-    records: DataFrame, road: Road, output: ReportFolder, grades: RouteGrades = RouteGrades()
+    stored: DataFrame, road: Road, output: Place, grades: RouteGrades = RouteGrades()
 ) -> Report:
     """The map: its ``cameras``, its ``routes`` and the totals of the whole ``network``."""
-    with cached(summaries.camera_type_stats(flatten_records(records))) as stats:
-        return output.write(
+    with cached(summaries.camera_type_stats(as_entries(stored))) as stats:
+        return _write(
+            output,
             cameras=summaries.camera_summary(stats, road),
             routes=summaries.route_summary(stats, road, grades),
             network=summaries.network_summary(stats),
@@ -74,7 +72,7 @@ def map_report(
 def deployment_report(
     latency_logs: Mapping[str, DataFrame],
     progress_logs: Mapping[str, DataFrame],
-    output: ReportFolder,
+    output: Place,
 ) -> Report:
     """Deployments side by side: a ``comparison``, and their rates as ``series`` and ``histogram``.
 
@@ -83,7 +81,8 @@ def deployment_report(
     deployments = list({**latency_logs, **progress_logs})
     latency = telemetry.stack_deployments(latency_logs)
     progress = telemetry.type_progress(telemetry.stack_deployments(progress_logs))
-    return output.write(
+    return _write(
+        output,
         comparison=telemetry.compare_deployments(latency, progress, deployments),
         series=telemetry.throughput_series(progress),
         histogram=telemetry.throughput_histogram(progress, deployments),

@@ -99,7 +99,7 @@ def average_speed_violations(valid: DataFrame, road: Road) -> DataFrame:
     )
 
 
-def normalize_instant(violations: DataFrame) -> DataFrame:
+def normalize_instant(violations: DataFrame, *also_kept: str) -> DataFrame:
     """Instantaneous violations in the stored shape: they start and end at the same point."""
     return violations.select(
         "car_plate",
@@ -110,6 +110,7 @@ def normalize_instant(violations: DataFrame) -> DataFrame:
         F.col("event_time").alias("timestamp_start"),
         F.col("event_time").alias("timestamp_end"),
         "speed_reading",
+        *also_kept,
     )
 
 

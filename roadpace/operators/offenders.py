@@ -13,10 +13,12 @@ from roadpace.schemas import RECORD_ENTRY, RECORD_KEY
 from roadpace.sources.scratch import materialize
 
 
-def plate_daily_counts(records: DataFrame) -> DataFrame:
-    """The number of violations of each plate on each date."""
+def plate_daily_counts(stored: DataFrame) -> DataFrame:
+    """The number of violations of each plate on each date, from records or from flat entries."""
+    if "violations" not in stored.columns:
+        return stored.groupBy(*RECORD_KEY.names).agg(F.count("*").alias("violation_count"))
     count = F.size(F.col("violations.speed_reading")).cast("long")
-    return records.select(*RECORD_KEY.names, count.alias("violation_count"))
+    return stored.select(*RECORD_KEY.names, count.alias("violation_count"))
 
 
 def attach_owner(rows: DataFrame, vehicles: DataFrame) -> DataFrame:

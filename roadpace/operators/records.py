@@ -1,15 +1,17 @@
 """Daily records: one row per plate and date that holds the set of its violations."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadpace.functions.clock import HOUR, slot_number
 from roadpace.operators.ordered import top_per_group
-from roadpace.operators.parts import with_parts
 from roadpace.schemas import AVERAGE, INSTANTANEOUS, RECORD_ENTRY, RECORD_KEY, VIOLATION
-from roadpace.sources.scratch import materialize
 
-# About 8 MB. No vehicle comes near this, but the placeholder for unread plates can.
-ENTRIES_PER_ROW = 100_000
+# A Spark row ends at 2 GB, and an entry takes up to 80 bytes.
+MAX_RECORD_ENTRIES = 25_000_000
+
+# Entries sort by these columns first, so sorted runs only have to be put end to end.
+_RUN_KEY = ("violation_type", "camera_id_start", "camera_id_end", "hour")
 
 
 def flatten_records(records: DataFrame) -> DataFrame:
@@ -20,43 +22,51 @@ def flatten_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _nested_entries() -> Column:
-    return F.sort_array(F.collect_list(F.struct(*RECORD_ENTRY.names))).alias("violations")
+def as_entries(stored: DataFrame) -> DataFrame:
+    """One row per violation, from either nested records or a table that is flat already."""
+    return flatten_records(stored) if "violations" in stored.columns else stored
 
 
-def daily_records(violations: DataFrame) -> DataFrame:
-    """Nest distinct violations into sorted plate-day records, and count them by kind.
+def sorted_runs(violations: DataFrame) -> DataFrame:
+    """Each record's distinct ``entries`` of one kind, place and hour, sorted.
 
-    Each record is exactly one row. Where a plate's day may be too large for that, use
-    :func:`daily_records_in_parts`.
+    This spreads the work on a very large record, like that of the unread plates, over many tasks.
     """
-    kind = F.col("violation_type")
-    return violations.groupBy(*RECORD_KEY.names).agg(
-        _nested_entries(),
-        F.count_if(kind == INSTANTANEOUS).alias("instant_count"),
-        F.count_if(kind == AVERAGE).alias("average_count"),
+    entries = F.sort_array(F.collect_set(F.struct(*RECORD_ENTRY.names)))
+    return (
+        violations.withColumn("hour", slot_number("timestamp_start", HOUR))
+        .groupBy(*RECORD_KEY.names, *_RUN_KEY)
+        .agg(entries.alias("entries"))
     )
 
 
-def daily_records_in_parts(violations: DataFrame, entries_per_row: int) -> DataFrame:
-    """Nest distinct violations by plate and date, spreading very large records over several rows.
+def daily_records(violations: DataFrame) -> DataFrame:
+    """One row per plate and date with its sorted, distinct violations, counted by kind.
 
-    ``record_size`` counts the entries of the whole record.
+    A record too large for a row fails the job. It is never cut or split.
     """
-    spread = F.xxhash64(*RECORD_ENTRY.names)
-    record_size = F.coalesce(F.max("group_size"), F.count("*"))
+    size, kind = F.size("entries"), F.col("violation_type")
+    runs = F.sort_array(F.collect_list(F.struct(*_RUN_KEY, "entries")))
+    complaint = F.format_string(
+        "the record of %s does not fit a row; read its entries", "car_plate"
+    )
+    whole = F.when(F.sum(size) <= MAX_RECORD_ENTRIES, F.flatten(runs["entries"]))
     return (
-        with_parts(violations, RECORD_KEY.names, entries_per_row, spread)
-        .groupBy(*RECORD_KEY.names, "part")
-        .agg(_nested_entries(), record_size.alias("record_size"))
-        .drop("part")
+        sorted_runs(violations)
+        .groupBy(*RECORD_KEY.names)
+        .agg(
+            whole.otherwise(F.raise_error(complaint)).alias("violations"),
+            F.sum(F.when(kind == INSTANTANEOUS, size).otherwise(0)).alias("instant_count"),
+            F.sum(F.when(kind == AVERAGE, size).otherwise(0)).alias("average_count"),
+        )
     )
 
 
 def merge_daily_records(records: DataFrame, violations: DataFrame) -> DataFrame:
     """The records after adding the violations they lack. A set union, so order never matters."""
-    united = flatten_records(records).unionByName(violations).distinct()
-    return daily_records_in_parts(materialize(united, "violations"), ENTRIES_PER_ROW)
+    united = daily_records(flatten_records(records).unionByName(violations))
+    size = F.size("violations").cast("long").alias("record_size")
+    return united.select(*RECORD_KEY.names, "violations", size)
 
 
 def audit_sample(violations: DataFrame, per_group: int = 5, seed: int = 0) -> DataFrame:

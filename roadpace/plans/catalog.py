@@ -13,6 +13,7 @@ from roadpace.plans import (
     models,
     offenders,
     registry,
+    storage,
     summaries,
     telemetry,
     traffic,
@@ -33,6 +34,7 @@ _MODULES = (
     traffic,
     models,
     live,
+    storage,
 )
 
 QUERIES: dict[str, Query] = {

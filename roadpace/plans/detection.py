@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpace.jobs import enforcement
+from roadpace.jobs import enforcement, readmission
 from roadpace.operators import detection, feed_health, records
 from roadpace.operators.road import build_segments, lay_out
 from roadpace.operators.validation import valid_detections
@@ -74,7 +74,15 @@ def backfill_violation_store(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_folder(spark, "backfill")
     ViolationStore(spark, f"{output}/violations").restore(inputs.records())
     store = enforcement.backfill(inputs.detections(), inputs.enforced_road, output)
-    return store.records().select(*RECORD_KEY.names, F.inline("violations"), "record_size")
+    sized = store.write_records().withColumn("record_size", F.size("violations").cast("long"))
+    return sized.select(*RECORD_KEY.names, F.inline("violations"), "record_size")
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the feed's rejects their topic's camera, and count the violations that each reveals."""
+    inputs = Inputs(spark, data_dir)
+    messages, output = inputs.table("feed_messages"), new_folder(spark, "replay")
+    return readmission.replay_quarantine(messages, inputs.enforced_road, output)
 
 
 def late_violation_repair(spark: SparkSession, data_dir: str) -> DataFrame:

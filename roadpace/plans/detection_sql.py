@@ -5,9 +5,11 @@ from roadpace.plans.inputs_sql import (
     ENFORCED_ROAD,
     FEED_EVENTS,
     FILE_EVENTS,
+    INVALID_REASON,
     PUNCTUAL,
     ROAD,
     STORED,
+    camera_letter,
 )
 
 _NESTED = """list_sort(list(struct_pack(
@@ -118,3 +120,38 @@ FROM judged
 GROUP BY car_plate
 HAVING bool_or(evasive)
 """
+
+REPLAY_QUARANTINE = f"""
+WITH feed AS (WITH {FEED_EVENTS} SELECT * FROM tagged), {ENFORCED_ROAD},
+senders AS (
+    SELECT 'camera-events-' || {camera_letter("camera_id")} AS topic, camera_id AS sender
+    FROM cameras
+),
+repaired AS (
+    SELECT *, {INVALID_REASON} AS invalid_reason
+    FROM (
+        SELECT * EXCLUDE (sender, invalid_reason) REPLACE (coalesce(camera_id, sender) AS camera_id)
+        FROM feed LEFT JOIN senders USING (topic)
+        WHERE invalid_reason IS NOT NULL
+    )
+),
+recovered AS (
+    (
+        WITH valid AS (
+            FROM (FROM feed UNION ALL BY NAME FROM repaired) WHERE invalid_reason IS NULL
+        ),
+        {DETECTION} FROM found
+    )
+    EXCEPT (WITH valid AS (FROM feed WHERE invalid_reason IS NULL), {DETECTION} FROM found)
+)
+SELECT message_id, event_no, topic, event_id, camera_id, invalid_reason,
+       count(*) FILTER (violation_type = 'INSTANTANEOUS' AND r.speed_reading = e.speed_reading)
+           AS instant_count,
+       count(*) FILTER (violation_type = 'AVERAGE') AS average_count
+FROM repaired e
+LEFT JOIN recovered r
+    ON invalid_reason IS NULL AND r.car_plate = e.car_plate
+    AND (camera_id = camera_id_start AND event_time = timestamp_start
+         OR camera_id = camera_id_end AND event_time = timestamp_end)
+GROUP BY ALL
+"""

@@ -64,7 +64,7 @@ def camera_letter(camera: str) -> str:
     return f"if({camera} BETWEEN 1 AND 26, chr(64 + {camera}::INT), {camera}::VARCHAR)"
 
 
-_INVALID_REASON = """CASE
+INVALID_REASON = """CASE
     WHEN car_plate IS NULL OR trim(car_plate, ' ') = '' THEN 'missing_car_plate'
     WHEN event_time IS NULL THEN 'invalid_timestamp'
     WHEN camera_id IS NULL OR camera_id NOT IN (SELECT camera_id FROM cameras)
@@ -73,7 +73,7 @@ _INVALID_REASON = """CASE
 END"""
 
 _VALIDATED = f"""
-tagged AS (SELECT *, {_INVALID_REASON} AS invalid_reason FROM detections),
+tagged AS (SELECT *, {INVALID_REASON} AS invalid_reason FROM detections),
 valid AS (SELECT * FROM tagged WHERE invalid_reason IS NULL),
 readings AS (
     SELECT DISTINCT car_plate, camera_id, event_time, speed_reading, speed_limit

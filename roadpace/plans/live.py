@@ -1,25 +1,36 @@
 """The live jobs, run over a replay of the archived feed. Each query returns its job's table."""
 
 from collections.abc import Iterator
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpace.functions.clock import DAY
-from roadpace.operators.records import flatten_records
+from roadpace.operators.validation import tag_invalid
 from roadpace.plans.inputs import Inputs
+from roadpace.schemas import DETECTION
+from roadpace.settings import StreamSettings
+from roadpace.sources.feed import FolderFeed
+from roadpace.sources.location import Location
 from roadpace.sources.master_tables import MasterTables
-from roadpace.sources.scratch import materialize, new_folder
+from roadpace.sources.scratch import Workspace, materialize, new_folder
 from roadpace.streaming import intake, movement, speeding, watermarked
 from roadpace.streaming.enforcement import LiveEnforcement
+from roadpace.streaming.landing import LandingTable
+from roadpace.streaming.progress import ProgressLog
 from roadpace.streaming.registrations import RegistrationJob
-from roadpace.streaming.replay import replay
-from roadpace.streaming.runner import LiveJob, ProgressLog, run_jobs
+from roadpace.streaming.replay import replay, republish
+from roadpace.streaming.runner import LiveJob, run_jobs
+from roadpace.streaming.upserts import StoreUpsertJob
 
+# An archive of any size is replayed in this many equal stretches of time, with a restart between.
+REPLAY_STRETCHES = 2
 
-def _feed(inputs: Inputs, stretches: int | None = None) -> Iterator[DataFrame]:
+
+def _feed(inputs: Inputs) -> Iterator[DataFrame]:
     inbox = new_folder(inputs.spark, "feed")
-    return replay(inputs.table("feed_messages"), "received_at", inbox, stretches)
+    return replay(inputs.table("feed_messages"), "received_at", inbox, REPLAY_STRETCHES)
 
 
 def _run_on_feed(job: LiveJob, inputs: Inputs, progress: ProgressLog | None = None) -> DataFrame:
@@ -36,17 +47,17 @@ def enforce_speed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     system.violations.store.restore(inputs.records())
     for messages in _feed(inputs):
         system.run(messages)
-    return flatten_records(system.violations.read())
+    return system.violations.store.entries()
 
 
 def enforce_speed_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the live system halfway through the feed, resume it, and list what it has stored."""
     inputs = Inputs(spark, data_dir)
     output = new_folder(spark, "live")
-    for messages in _feed(inputs, stretches=2):
+    for messages in _feed(inputs):
         system = LiveEnforcement(spark, output, inputs.enforced_road, clock=F.col("received_at"))
         system.run(messages)
-    return flatten_records(system.violations.read())
+    return system.violations.store.entries()
 
 
 def quarantine_invalid_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,21 +143,45 @@ def stream_unmatched_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
+def _run_watermarked(kind: type[LiveJob], inputs: Inputs, lateness: timedelta) -> DataFrame:
+    spark = inputs.spark
+    with Workspace(spark) as workspace:
+        events = workspace.materialize(tag_invalid(inputs.feed_events(), inputs.road), "detections")
+        # There is a topic per camera. An empty feed still needs one to wait for.
+        topics = [row.topic for row in events.select("topic").distinct().collect()] or [""]
+        job = kind(spark, new_folder(spark, "live"), inputs.road, lateness, topics)
+        for stream in replay(events, "received_at", new_folder(spark, "feed"), REPLAY_STRETCHES):
+            run_jobs([job], stream)
+    return job.read()
+
+
 def watermarked_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The passages found by a stream-stream join that lets events trail the feed by a day."""
-    inputs = Inputs(spark, data_dir)
-    job = watermarked.WatermarkedPassageJob(spark, new_folder(spark, "live"), inputs.road, DAY)
-    with watermarked.one_state_partition_per_core(spark):
-        return _run_on_feed(job, inputs)
+    """The passages found by a stream-stream join with a five-minute watermark on each topic."""
+    job = watermarked.WatermarkedPassageJob
+    return _run_watermarked(job, Inputs(spark, data_dir), StreamSettings().lateness)
 
 
 def watermarked_interval_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten-minute figures from a windowed aggregation that lets events trail the feed by a day."""
+    """Ten-minute figures from a windowed aggregation with a one-day watermark on each topic."""
+    return _run_watermarked(watermarked.WatermarkedIntervalStatsJob, Inputs(spark, data_dir), DAY)
+
+
+def land_topics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the feed to topic folders, and stream their events into an ORC table in two runs."""
+    archive = Inputs(spark, data_dir).table("feed_messages")
+    table = LandingTable(spark, Location(new_folder(spark, "live"), "orc"))
+    for messages in republish(archive, FolderFeed(new_folder(spark, "topics")), REPLAY_STRETCHES):
+        table.run(messages)
+    message_no = F.col("message_id").alias("message_no")
+    return table.read().select("topic", message_no, "event_no", *DETECTION.names)
+
+
+def stream_store_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream instantaneous violations into a copy of the store, and list each message's changes."""
     inputs = Inputs(spark, data_dir)
-    output = new_folder(spark, "live")
-    job = watermarked.WatermarkedIntervalStatsJob(spark, output, inputs.road, DAY)
-    with watermarked.one_state_partition_per_core(spark):
-        return _run_on_feed(job, inputs)
+    job = StoreUpsertJob(spark, new_folder(spark, "live"), inputs.road)
+    job.store.restore(inputs.records())
+    return _run_on_feed(job, inputs)
 
 
 def stream_registration_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,6 +191,7 @@ def stream_registration_upserts(spark: SparkSession, data_dir: str) -> DataFrame
     master = MasterTables(spark, f"{output}/master")
     master.replace_vehicles(inputs.vehicles())
     job = RegistrationJob(spark, output, master)
-    for lines in replay(inputs.table("registration_updates"), "line_no", f"{output}/inbox"):
+    updates = inputs.table("registration_updates")
+    for lines in replay(updates, "line_no", f"{output}/inbox", REPLAY_STRETCHES):
         run_jobs([job], lines)
     return job.read()

@@ -116,6 +116,52 @@ QUALIFY 1 = row_number() OVER (
 )
 """
 
+LAND_TOPICS_STREAM = f"""
+WITH {FEED_EVENTS},
+numbered AS (
+    SELECT message_id,
+           row_number() OVER (PARTITION BY topic ORDER BY received_at, message_id) AS message_no
+    FROM feed_messages
+)
+SELECT topic, message_no, event_no, batch_id, camera_id, producer_id, event_id, car_plate,
+       event_time, producer_sent_time, speed_reading
+FROM detections JOIN numbered USING (message_id)
+"""
+
+STREAM_STORE_UPSERTS = f"""
+WITH {_SPEEDING}, {STORED},
+offers AS (
+    SELECT DISTINCT received_at, message_id, car_plate, event_time::DATE AS violation_date
+    FROM valid JOIN cameras USING (camera_id)
+    WHERE speed_reading > speed_limit
+),
+additions AS (
+    SELECT message_id, car_plate, violation_date, count(*) AS added
+    FROM speeding
+    ANTI JOIN (
+        SELECT car_plate, camera_id_start AS camera_id, timestamp_start AS event_time, speed_reading
+        FROM stored
+        WHERE violation_type = 'INSTANTANEOUS'
+    ) USING (car_plate, camera_id, event_time, speed_reading)
+    GROUP BY ALL
+),
+sizes AS (SELECT car_plate, violation_date, count(*) AS stored_size FROM stored GROUP BY ALL),
+changes AS (
+    SELECT message_id, car_plate, violation_date, coalesce(added, 0) AS added_count,
+           coalesce(stored_size, 0) + sum(added_count) OVER (
+               PARTITION BY car_plate, violation_date ORDER BY received_at, message_id
+           )::BIGINT AS record_size
+    FROM offers
+    LEFT JOIN additions USING (message_id, car_plate, violation_date)
+    LEFT JOIN sizes USING (car_plate, violation_date)
+)
+SELECT message_id, car_plate, violation_date,
+       CASE added_count WHEN record_size THEN 'inserted' WHEN 0 THEN 'unchanged' ELSE 'updated' END
+           AS outcome,
+       added_count, record_size
+FROM changes
+"""
+
 
 def _without_and_with_late_events(road: str, select: str) -> tuple[str, ...]:
     return tuple(

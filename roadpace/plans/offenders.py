@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpace.jobs.reports import ReportFolder, daily_report
+from roadpace.jobs.reports import daily_report
 from roadpace.operators import chains, offenders
 from roadpace.plans.inputs import Inputs
 from roadpace.sources.scratch import new_folder
@@ -11,7 +11,7 @@ from roadpace.sources.scratch import new_folder
 def daily_violator_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the daily report for all dates, and list each date's ten worst owners."""
     inputs = Inputs(spark, data_dir)
-    output = ReportFolder(new_folder(spark, "daily-report"))
+    output = new_folder(spark, "daily-report")
     return daily_report(inputs.records(), inputs.vehicles(), output)["top_violators"]
 
 

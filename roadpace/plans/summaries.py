@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpace.jobs.reports import ReportFolder, map_report
+from roadpace.jobs.reports import map_report
 from roadpace.operators import summaries
 from roadpace.plans.inputs import Inputs
 from roadpace.sources.scratch import new_folder
@@ -31,7 +31,7 @@ def camera_type_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def violation_map_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the whole map report, and list its cameras."""
     inputs = Inputs(spark, data_dir)
-    output = ReportFolder(new_folder(spark, "map-report"))
+    output = new_folder(spark, "map-report")
     return map_report(inputs.records(), inputs.road, output)["cameras"]
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpace.jobs.reports import ReportFolder, deployment_report
+from roadpace.jobs.reports import deployment_report
 from roadpace.operators import telemetry
 from roadpace.plans.inputs import DEPLOYMENTS, Inputs
 from roadpace.sources.scratch import new_folder
@@ -11,7 +11,7 @@ from roadpace.sources.scratch import new_folder
 def deployment_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the whole deployment report, and list its side-by-side figures."""
     inputs = Inputs(spark, data_dir)
-    output = ReportFolder(new_folder(spark, "deployment-report"))
+    output = new_folder(spark, "deployment-report")
     return deployment_report(inputs.logs("latency"), inputs.logs("metrics"), output)["comparison"]
 
 

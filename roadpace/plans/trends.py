@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpace.jobs.reports import ReportFolder, trend_report
+from roadpace.jobs.reports import trend_report
 from roadpace.operators import trends
 from roadpace.plans.inputs import Inputs
 from roadpace.settings import TrendSettings
@@ -21,7 +21,7 @@ def _series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def violation_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the whole trend report, and list its graded series."""
-    output = ReportFolder(new_folder(spark, "trend-report"))
+    output = new_folder(spark, "trend-report")
     return trend_report(Inputs(spark, data_dir).records(), output, _SETTINGS)["series"]
 
 

@@ -1,6 +1,8 @@
-"""The Spark session used by the command line."""
+"""The Spark session used by the command line, and changing its settings for a while."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -19,8 +21,32 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+# Per session and setting: its value before it was changed, and how many blocks need the change.
+_changed: dict[tuple[SparkSession, str], tuple[str | None, int]] = {}
+_lock = Lock()
+
 
 def build_session(conf: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. Master and resources are left to ``spark-submit``."""
     builder = SparkSession.builder.appName("roadpace").config(map={**DEFAULTS, **(conf or {})})
     return SparkSession.getActiveSession() or builder.getOrCreate()
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for a block. If threads overlap, the last one to leave restores it."""
+    with _lock:
+        original, users = _changed.get((spark, name)) or (spark.conf.get(name, None), 0)
+        _changed[spark, name] = original, users + 1
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _lock:
+            original, users = _changed.pop((spark, name))
+            if users > 1:
+                _changed[spark, name] = original, users - 1
+            elif original is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, original)

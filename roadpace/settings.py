@@ -35,14 +35,12 @@ class StreamSettings:
 
     Attributes:
         lateness: How far an event may trail the newest one of its own topic and still be paired.
-        longest_wait: How long an event waits for a neighbouring camera that has fallen silent.
         trigger_interval: Time between micro-batches. ``None`` works off what has arrived and stops.
         write_attempts: How often a micro-batch is written before the job fails.
         first_retry_wait: Pause after the first failed write. It doubles after each further one.
     """
 
     lateness: timedelta = timedelta(minutes=5)
-    longest_wait: timedelta = timedelta(days=7)
     trigger_interval: timedelta | None = None
     write_attempts: int = 3
     first_retry_wait: timedelta = timedelta(seconds=1)

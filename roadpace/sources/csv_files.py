@@ -1,11 +1,12 @@
 """The CSV exports: the camera list, the vehicle registry and each camera's detections.
 
 Files are UTF-8 with a header, and quoted cells may hold commas, quotes and line breaks. Such a file
-cannot be split, so a large export should come as many files in one folder.
+cannot be split, so a large export should come as many files in one folder. Camera files whose cells
+hold no line break can be declared ``single_line``, and many tasks then share each file.
 """
 
 from collections.abc import Collection, Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +47,11 @@ def _header(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_csv(
-    spark: SparkSession, path: str, declared: StructType, optional: Collection[str] = ()
+    spark: SparkSession,
+    path: str,
+    declared: StructType,
+    optional: Collection[str] = (),
+    single_line: bool = False,
 ) -> DataFrame:
     """The declared columns, matched by name. Only ``optional`` ones may be absent from the files.
 
@@ -60,7 +65,8 @@ def read_csv(
         [declared[name] if name in declared.names else StructField(name, TEXT) for name in header]
     )
     reader = spark.read.options(**CSV_DIALECT, enforceSchema="false").schema(in_file_order)
-    return reader.csv(path).select(*(name for name in declared.names if name in header))
+    rows = reader.option("multiLine", not single_line).csv(path)
+    return rows.select(*(name for name in declared.names if name in header))
 
 
 def read_cameras(spark: SparkSession, path: str) -> DataFrame:
@@ -90,17 +96,21 @@ def stream_registrations(spark: SparkSession, folder: str) -> DataFrame:
     return reader.schema(REGISTRATION_LINE).csv(folder)
 
 
-def read_camera_events(spark: SparkSession, files: str | Mapping[int, str]) -> DataFrame:
+def read_camera_events(
+    spark: SparkSession, files: str | Mapping[int, str], single_line: bool = False
+) -> DataFrame:
     """The cameras' detections, all as text.
 
     Args:
         files: A folder with one ``camera_id=<id>`` folder per camera, or a path for each camera id.
+        single_line: No cell holds a line break, so a large file can be split among tasks.
     """
+    read = partial(read_csv, spark, single_line=single_line)
     if isinstance(files, str):
-        events = read_csv(spark, files, struct(CAMERA_FILE, camera_id=LONG))
+        events = read(files, struct(CAMERA_FILE, camera_id=LONG))
     else:
         per_camera = (
-            read_csv(spark, path, CAMERA_FILE).withColumn("camera_id", F.lit(camera).cast(LONG))
+            read(path, CAMERA_FILE).withColumn("camera_id", F.lit(camera).cast(LONG))
             for camera, path in files.items()
         )
         events = reduce(DataFrame.unionByName, per_camera)

@@ -4,14 +4,22 @@ Every reader gives the same columns: ``message_id``, ``topic``, ``received_at``
 The Kafka functions need the ``spark-sql-kafka-0-10`` package on the class path.
 """
 
+import time
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadpace.functions.clock import floor_div
 from roadpace.functions.labels import TOPIC_PREFIX
+from roadpace.sources.scratch import Workspace
 
 _OFFSET_BITS = 48
+_MESSAGES_PER_FILE = 1024
+# The ASCII record separator, with which no JSON text can start.
+_QUOTED = "\x1e"
+_WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
 
 
 @dataclass(frozen=True)
@@ -23,12 +31,17 @@ class KafkaFeed:
         topics: The topics to read. By default, every camera's.
         starting_offsets: Where a job without a checkpoint begins.
         max_messages_per_batch: Spreads a backlog over several micro-batches.
+        senders_per_topic: How many tasks send to one topic. With more than one, batches can
+            overtake each other within a wave, which a live job sees as late events.
+        batches_per_wave: How many consecutive batches those tasks share before the next are sent.
     """
 
     servers: str
     topics: tuple[str, ...] = ()
     starting_offsets: str = "earliest"
     max_messages_per_batch: int | None = None
+    senders_per_topic: int = 1
+    batches_per_wave: int = 1024
 
     def reader_options(self) -> dict[str, str]:
         """Options of Spark's Kafka source. Expired offsets do not stop the job."""
@@ -55,46 +68,101 @@ class KafkaFeed:
 
     def publish(self, envelopes: DataFrame) -> None:
         """Send each ``payload`` to its ``topic``, in the order of ``batch_id``."""
-        writer = kafka_records(envelopes).write.option("kafka.bootstrap.servers", self.servers)
-        writer.save(format="kafka")
+        for records in kafka_waves(envelopes, self.senders_per_topic, self.batches_per_wave):
+            records.write.option("kafka.bootstrap.servers", self.servers).save(format="kafka")
 
 
 @dataclass(frozen=True)
 class FolderFeed:
     """Camera topics as ``topic=<name>`` folders of UTF-8 text files, one message per line.
 
-    A message is received when its file is written, and its id is a hash of its text.
+    A message is received when its file is written, and its id is its line number from 1. Folders
+    ``sent=<epoch microseconds>`` and ``first=<id>`` on the way to the file say otherwise, which
+    keeps the order among files that are written side by side. A file is read by one task, so a
+    topic should come as many files.
+
+    A payload that is null or cannot be a line is written as a record separator followed by a JSON
+    array that holds it.
+
+    Attributes:
+        topics: The topics to read. By default, all.
     """
 
     path: str
+    topics: tuple[str, ...] = ()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the folders hold now."""
-        return self._messages(spark.read.text(self.path, recursiveFileLookup=True))
+        return self._messages(spark.read.text(self.path, **_WHOLE_FILES))
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The messages as their files appear."""
-        return self._messages(spark.readStream.text(self.path, recursiveFileLookup=True))
+        return self._messages(spark.readStream.text(self.path, **_WHOLE_FILES))
 
     def publish(self, envelopes: DataFrame) -> None:
-        """Add each ``payload`` to the folder of its ``topic``. All appear when the write ends."""
-        lines = envelopes.select("topic", "payload")
-        lines.write.partitionBy("topic").mode("append").text(self.path)
-
-    @staticmethod
-    def _messages(lines: DataFrame) -> DataFrame:
-        # The topic is read from the path, as a stream may start before any topic's folder exists.
-        return lines.select(
-            F.xxhash64("value").alias("message_id"),
-            F.regexp_extract("_metadata.file_path", "/topic=([^/]+)/[^/]+$", 1).alias("topic"),
-            F.col("_metadata.file_modification_time").alias("received_at"),
-            F.col("value").alias("payload"),
+        """Add each ``payload`` to its ``topic``, by ``batch_id`` if there is one, else as given."""
+        has_batches = "batch_id" in envelopes.columns
+        position = F.col("batch_id") if has_batches else F.monotonically_increasing_id()
+        placed = envelopes.withColumn("position", position)
+        self._write(placed.withColumn("first", _file_number() * _MESSAGES_PER_FILE))
+
+    def publish_numbered(self, messages: DataFrame) -> None:
+        """Add messages that keep their ``message_id``, which must be gapless within each topic."""
+        first = F.min("position").over(Window.partitionBy("topic", _file_number()))
+        self._write(messages.withColumn("position", F.col("message_id")).withColumn("first", first))
+
+    def _write(self, messages: DataFrame) -> None:
+        """All files appear when the write ends."""
+        payload = F.col("payload")
+        is_line = ~payload.rlike(f"[\r\n]|^[{_QUOTED}\ufeff]")
+        quoted = F.concat(F.lit(_QUOTED), F.to_json(F.array(payload)))
+        folders = ["topic", "first", "sent"]
+        (
+            messages.withColumn("topic", F.url_encode("topic"))
+            .withColumn("sent", F.lit(time.time_ns() // 1000))
+            .sortWithinPartitions(*folders, "position")
+            .select(*folders, F.when(is_line, payload).otherwise(quoted).alias("line"))
+            .write.partitionBy(*folders)
+            .mode("append")
+            .text(self.path)
+        )
+
+    def _messages(self, files: DataFrame) -> DataFrame:
+        # The folders are read from the path, as a stream may start before any of them exists.
+        def folder(name: str) -> Column:
+            return F.regexp_extract("_metadata.file_path", f".*/{name}=([^/]+)/", 1)
+
+        # The name was escaped by the writer, by Spark for the folder, and again for the URI.
+        topic = F.url_decode(F.url_decode(F.url_decode(folder("topic"))))
+        sent = F.timestamp_micros(folder("sent").try_cast("long"))
+        described = files.select(
+            F.replace(topic, F.lit("__HIVE_DEFAULT_PARTITION__")).alias("topic"),
+            F.coalesce(sent, "_metadata.file_modification_time").alias("received_at"),
+            F.coalesce(folder("first").try_cast("long"), F.lit(1)).alias("first"),
+            F.split("value", "\r?\n").alias("lines"),
+        )
+        if self.topics:
+            described = described.where(F.col("topic").isin(*self.topics))
+        # A line break ends a line and does not start another.
+        count = F.size("lines") - (F.element_at("lines", -1) == "").cast("int")
+        line = F.col("line")
+        unquoted = F.get(F.from_json(F.substr(line, F.lit(2)), "array<string>"), 0)
+        lines = F.posexplode(F.slice("lines", 1, count)).alias("at", "line")
+        return described.select("topic", "received_at", "first", lines).select(
+            (F.col("first") + F.col("at")).alias("message_id"),
+            "topic",
+            "received_at",
+            F.when(line.startswith(_QUOTED), unquoted).otherwise(line).alias("payload"),
         )
 
 
 Feed = KafkaFeed | FolderFeed
 
 
+def _file_number() -> Column:
+    return floor_div(F.col("position"), _MESSAGES_PER_FILE)
+
+
 def kafka_messages(records: DataFrame) -> DataFrame:
     """Kafka records as feed messages. The id is unique within a topic and rises with the offset."""
     partition = F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS)
@@ -106,10 +174,23 @@ def kafka_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def kafka_records(envelopes: DataFrame) -> DataFrame:
-    """Envelopes as Kafka records, with one sender per topic.
-
-    Consumers see a record at once, so batches sent side by side would arrive as late events.
-    """
-    in_order = envelopes.repartition("topic").sortWithinPartitions("batch_id")
+def kafka_records(envelopes: DataFrame, senders: int = 1) -> DataFrame:
+    """Envelopes as Kafka records. A topic's senders take turns, each in batch order."""
+    sender = F.pmod("batch_id", F.lit(senders))
+    in_order = envelopes.repartition("topic", sender).sortWithinPartitions("batch_id")
     return in_order.select("topic", F.col("payload").alias("value"))
+
+
+def kafka_waves(envelopes: DataFrame, senders: int, batches_per_wave: int) -> Iterator[DataFrame]:
+    """The records in ranges of batches, each to be sent before the next. One sender needs one."""
+    if senders == 1:
+        yield kafka_records(envelopes)
+        return
+    with Workspace(envelopes.sparkSession) as workspace:
+        # Sorted files let each wave skip the others' rows.
+        stored = workspace.materialize(envelopes.orderBy("batch_id"), "envelopes")
+        first, batch = stored.agg(F.min("batch_id")).first()[0], F.col("batch_id")
+        while first is not None:
+            end = first + batches_per_wave
+            yield kafka_records(stored.where((batch >= first) & (batch < end)), senders)
+            first = stored.where(batch >= end).agg(F.min(batch)).first()[0]

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpace.functions.cells import finite
+from roadpace.operators.ordered import first_per_group
 from roadpace.operators.registry import merge_vehicles
-from roadpace.schemas import CAMERA, TEXT, VEHICLE, struct
-from roadpace.sources.tables import Table, cached
+from roadpace.schemas import CAMERA, LONG, TEXT, VEHICLE, struct
+from roadpace.sources.location import Location, Place
+from roadpace.sources.tables import Table, cached, no_rows
 
-_STORED_VEHICLE = struct(VEHICLE, outcome=TEXT, shard=TEXT)
+_CHANGE = struct(VEHICLE, outcome=TEXT)
 _FAULTS_SHOWN = 10
 
 
@@ -19,14 +21,18 @@ class InvalidCameraFile(ValueError):
 class MasterTables:
     """The camera table and the vehicle table, kept under one folder.
 
-    Vehicles are spread by a hash of the plate over folders such as ``shard=3-of-40``. A load
-    chooses their number from its size, and an upsert rewrites only the shards that it touches.
+    An upsert adds a folder to ``vehicle_changes`` with the vehicles that it inserts or updates,
+    and rewrites nothing. Readers lay those over ``vehicles``, and ``compact`` folds them in.
     """
 
-    def __init__(self, spark: SparkSession, path: str, vehicles_per_shard: int = 250_000):
-        self.camera_table = Table(spark, f"{path}/cameras", CAMERA)
-        self.vehicle_table = Table(spark, f"{path}/vehicles", _STORED_VEHICLE, "shard")
-        self.vehicles_per_shard = vehicles_per_shard
+    def __init__(self, spark: SparkSession, place: Place):
+        folder = Location.of(place)
+        self.spark = spark
+        self.camera_table = Table(spark, folder / "cameras", CAMERA)
+        self.vehicle_table = Table(spark, folder / "vehicles", VEHICLE)
+        self.changes = Table(
+            spark, folder / "vehicle_changes", struct(_CHANGE, upsert=LONG), "upsert"
+        )
 
     def cameras(self) -> DataFrame:
         """One row per camera."""
@@ -34,11 +40,20 @@ class MasterTables:
 
     def vehicles(self) -> DataFrame:
         """One row per plate."""
-        return self.vehicle_table.read().select(*VEHICLE.names)
+        return self.vehicle_outcomes().drop("outcome")
 
     def vehicle_outcomes(self) -> DataFrame:
-        """One row per plate, with its ``outcome`` in the last write to its shard."""
-        return self.vehicle_table.read().drop("shard")
+        """One row per plate, with its ``outcome`` in the last upsert."""
+        changes = self.changes.read()
+        outcome = F.when(F.col("upsert") == self._last_upsert(), F.col("outcome"))
+        changed = first_per_group(changes, ["car_plate"], [F.desc("upsert")])
+        return (
+            self.vehicle_table.read()
+            .join(changes, "car_plate", "left_anti")
+            .unionByName(changed.withColumn("outcome", outcome), allowMissingColumns=True)
+            .drop("upsert")
+            .fillna({"outcome": "unchanged"})
+        )
 
     def replace_cameras(self, cameras: DataFrame) -> None:
         """Replace the camera table, unless an id repeats or a camera is incomplete."""
@@ -60,22 +75,32 @@ class MasterTables:
 
     def replace_vehicles(self, vehicles: DataFrame) -> None:
         """Replace the vehicle table by one row per plate."""
-        with cached(vehicles.withColumn("outcome", F.lit("unchanged"))) as loaded:
-            self.vehicle_table.replace(_with_shard(loaded, self._shards_for(loaded)))
+        self.vehicle_table.replace(vehicles)
+        if self.changes.partitions():
+            self.changes.replace(no_rows(self.spark, self.changes.schema))
 
     def upsert_vehicles(self, updates: DataFrame) -> None:
-        """Merge one row per plate into the table. The old files stay until the new are whole."""
-        existing = self.vehicle_table.partitions()
-        shards = int(existing[0].rpartition("-")[2]) if existing else self._shards_for(updates)
-        with cached(_with_shard(updates, shards)) as sharded:
-            stored = self.vehicle_table.read(self.vehicle_table.partitions_of(sharded))
-            merged = merge_vehicles(stored, sharded)
-            self.vehicle_table.replace_partitions(_with_shard(merged, shards))
+        """Merge one row per plate into the table. Only the vehicles that change are written."""
+        with cached(updates):
+            stored = self.vehicles().join(updates, "car_plate", "left_semi")
+            self._add_changes(
+                merge_vehicles(stored, updates).where(F.col("outcome") != "unchanged")
+            )
+
+    def compact(self) -> None:
+        """Fold the changes into the vehicle table, which makes reading it cheaper.
 
-    def _shards_for(self, vehicles: DataFrame) -> int:
-        return vehicles.count() // self.vehicles_per_shard + 1
+        All vehicles are first added as one more change, so a failure at any point loses none.
+        """
+        everything = self._add_changes(self.vehicles().withColumn("outcome", F.lit("unchanged")))
+        self.replace_vehicles(everything.read())
 
+    def _add_changes(self, changes: DataFrame) -> Table:
+        """The folder is made even without a row, as it marks the upsert."""
+        folder = self.changes.location / f"upsert={self._last_upsert() + 1}"
+        table = Table(self.spark, folder, _CHANGE)
+        table.append(changes)
+        return table
 
-def _with_shard(vehicles: DataFrame, shards: int) -> DataFrame:
-    number = F.pmod(F.xxhash64("car_plate"), F.lit(shards)) + 1
-    return vehicles.withColumn("shard", F.concat(number.cast(TEXT), F.lit(f"-of-{shards}")))
+    def _last_upsert(self) -> int:
+        return max(map(int, self.changes.partitions()), default=0)

@@ -1,29 +1,42 @@
 """The audit table of rejected detections."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadpace.operators.ordered import first_per_group
 from roadpace.operators.validation import EVENT_KEY, with_event_key
-from roadpace.schemas import REJECT
-from roadpace.sources.tables import Table, cached, not_yet_in
+from roadpace.schemas import LONG, REJECT, struct
+from roadpace.sources.location import Place
+from roadpace.sources.tables import MICRO_BATCH, Table, cached, not_yet_in
+
+# The folder of the rejects that batch jobs add.
+_BACKFILLED = -1
 
 
 class Quarantine:
     """Rejects with their reason: one row per event id, and one per distinct row without an id."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, REJECT)
+    def __init__(self, spark: SparkSession, place: Place):
+        self.table = Table(spark, place, struct(REJECT, **{MICRO_BATCH: LONG}), MICRO_BATCH)
 
     def read(self) -> DataFrame:
         """All rejects."""
-        return self.table.read()
+        return self.table.read().select(*REJECT.names)
 
-    def add(self, rejects: DataFrame, order: Sequence[str] = tuple(REJECT.names)) -> None:
-        """Store the rejects that are new. Among copies of one id, the first by ``order`` wins."""
-        keyed = with_event_key(rejects, REJECT.names)
-        with cached(first_per_group(keyed, EVENT_KEY, order)) as distinct:
+    def add(self, rejects: DataFrame) -> None:
+        """Store a batch job's rejects that are new. Of one id's copies, the first in sort order."""
+        with cached(first_per_group(_keyed(rejects), EVENT_KEY, REJECT.names)) as distinct:
             if distinct.count():
-                stored = with_event_key(self.read(), REJECT.names)
-                self.table.append(not_yet_in(distinct, stored, EVENT_KEY))
+                new = not_yet_in(distinct, _keyed(self.read()), EVENT_KEY)
+                self.table.append(new.withColumn(MICRO_BATCH, F.lit(_BACKFILLED)))
+
+    def write_first_arrivals(self, rejects: DataFrame, batch_id: int) -> None:
+        """Store rejects that the stream has not had before, unless a batch job has added them."""
+        backfilled = _keyed(self.table.read([str(_BACKFILLED)]))
+        with cached(_keyed(rejects)) as arrived:
+            new = not_yet_in(arrived, backfilled, EVENT_KEY)
+            self.table.replace_partitions(new.withColumn(MICRO_BATCH, F.lit(batch_id)))
+
+
+def _keyed(rejects: DataFrame) -> DataFrame:
+    return with_event_key(rejects, REJECT.names)

@@ -2,12 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadpace.session import session_setting
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -45,7 +45,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 def write_and_reread(rows: DataFrame, path: str) -> DataFrame:
     """The rows as a new Parquet table. The shuffle files that led to it are freed at once."""
     spark = rows.sparkSession
-    with _setting(spark, _DROP_SHUFFLE_FILES, "true"):
+    with session_setting(spark, _DROP_SHUFFLE_FILES, "true"):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -75,13 +75,3 @@ class Workspace:
         for table in tables:
             path = self._spark._jvm.org.apache.hadoop.fs.Path(self._paths.pop(table))
             path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
-
-
-@contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)

@@ -1,37 +1,32 @@
-"""Parquet tables, and the few write patterns that the jobs need."""
+"""Tables in files of any format, and the few write patterns that the jobs need."""
 
 import logging
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import reduce
+from operator import or_
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadpace.sources.csv_files import CSV_DIALECT
+from roadpace.functions.clock import utc_date
+from roadpace.sources.location import Location, Place
 
 # The partition column of live jobs' tables. It has one value per write.
 MICRO_BATCH = "micro_batch"
+# With more dates than this, a filter names one span of time for them all.
+_MOST_SPANS = 16
 
 _log = logging.getLogger(__name__)
 
 
-def folder_names(spark: SparkSession, path: str) -> list[str]:
-    """What lies directly in a folder, on whichever file system the path names."""
-    context = spark.sparkContext
-    folder = context._jvm.org.apache.hadoop.fs.Path(path)
-    files = folder.getFileSystem(context._jsc.hadoopConfiguration())
-    if not files.exists(folder):
-        return []
-    return [status.getPath().getName() for status in files.listStatus(folder)]
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.range(1).select(*nulls).limit(0)
 
 
 @contextmanager
@@ -57,12 +52,29 @@ def not_yet_in(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFr
     return rows.join(taken, same_key, "left_anti")
 
 
+def times_covered(rows: DataFrame, time: str) -> tuple[list[str], Column]:
+    """The rows' UTC dates, and a filter for the span of their times on each.
+
+    The filter reaches the scan, so stored files from other times of the day are skipped.
+    """
+    instant = F.unix_micros(time)
+    days = rows.groupBy(utc_date(time).cast("string")).agg(F.min(instant), F.max(instant)).collect()
+    spans = sorted(day[1:] for day in days)
+    if len(spans) > _MOST_SPANS:
+        spans = [(spans[0][0], spans[-1][1])]
+    within = (
+        F.col(time).between(*(F.timestamp_micros(F.lit(end)) for end in span)) for span in spans
+    )
+    return [day[0] for day in days], reduce(or_, within, F.lit(False))
+
+
 class Table:
-    """A Parquet table with a declared schema, in one folder per value of the given columns."""
+    """A table with a declared schema, in one folder per value of the given columns."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, *partition_by: str):
+    def __init__(self, spark: SparkSession, place: Place, schema: StructType, *partition_by: str):
         self.spark = spark
-        self.path = path
+        self.location = Location.of(place)
+        self.path = self.location.path
         self.schema = schema
         self.partition_by = partition_by
 
@@ -72,19 +84,19 @@ class Table:
         A table or partition that has not been written yet is empty.
         """
         if partitions is None:
-            folders = [self.path] if folder_names(self.spark, self.path) else []
+            folders = [self.path] if self.location.names(self.spark) else []
         else:
             wanted = sorted(set(partitions) & set(self.partitions()))
             folders = [f"{self.path}/{self.partition_by[0]}={value}" for value in wanted]
         if not folders:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        reader = self.spark.read.options(basePath=self.path, **self.location.spark_options())
+        return reader.load(folders, self.location.format, self.schema).select(*self.schema.names)
 
     def partitions(self) -> list[str]:
         """The names of the outer partitions that exist."""
         prefix = f"{self.partition_by[0]}="
-        names = folder_names(self.spark, self.path)
+        names = self.location.names(self.spark)
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
@@ -111,21 +123,22 @@ class Table:
         # plain log of micro-batches goes without, as its files follow those of its input.
         if self.partition_by != (MICRO_BATCH,):
             rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.format("parquet").option("path", self.path)
+        writer = rows.write.format(self.location.format)
+        writer = writer.options(path=self.path, **self.location.spark_options())
         return writer.partitionBy(*self.partition_by) if self.partition_by else writer
 
 
-def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
-    """Replace the table at ``path``, in any file format that Spark has, and read it back."""
-    _log.info("writing %s", path)
-    options = CSV_DIALECT if file_format == "csv" else {}
-    rows.write.options(**options).save(path, file_format, mode="overwrite")
-    return rows.sparkSession.read.options(**options).load(path, file_format, rows.schema)
+def write_table(rows: DataFrame, place: Place) -> DataFrame:
+    """Replace a table and read it back."""
+    table = Location.of(place)
+    _log.info("writing %s", table.path)
+    rows.write.save(table.path, table.format, "overwrite", **table.spark_options())
+    return rows.sparkSession.read.load(
+        table.path, table.format, rows.schema, **table.spark_options()
+    )
 
 
-def write_tables(
-    tables: Mapping[str, DataFrame], folder: str, file_format: str = "parquet"
-) -> dict[str, DataFrame]:
+def write_tables(tables: Mapping[str, DataFrame], folder: Place) -> dict[str, DataFrame]:
     """Write each table to ``<folder>/<name>`` and read it back.
 
     The writes run side by side, so that a small one does not leave the cluster idle.
@@ -135,8 +148,7 @@ def write_tables(
             name: pool.submit(
                 inheritable_thread_target(rows.sparkSession)(write_table),
                 rows,
-                f"{folder}/{name}",
-                file_format,
+                Location.of(folder) / name,
             )
             for name, rows in tables.items()
         }

@@ -1,51 +1,74 @@
 """The violation store."""
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpace.operators.records import ENTRIES_PER_ROW, daily_records_in_parts, flatten_records
-from roadpace.schemas import LONG, VIOLATION, VIOLATION_RECORD, struct
-from roadpace.sources.tables import Table, cached, not_yet_in
-
-_STORED_RECORD = struct(VIOLATION_RECORD, record_size=LONG)
+from roadpace.operators.records import daily_records, flatten_records
+from roadpace.schemas import VIOLATION, VIOLATION_RECORD
+from roadpace.sources.location import Location, Place
+from roadpace.sources.tables import Table, cached, not_yet_in, times_covered
 
 
 class ViolationStore:
-    """All violations ever found, in two tables with one folder per date.
+    """All violations ever found, read as one record per plate and date.
 
-    ``entries`` has one row per violation and is only ever appended to. ``records`` has one nested
-    row per plate and date, and is rebuilt from the entries for the dates that a merge touches. A
-    merge that fails at any point therefore loses nothing, and repeating it completes it.
+    The table ``entries`` has a row per violation and a folder per date. A merge only appends what
+    is new, so its cost follows the merge and not the day, and a record may have any size. A merge
+    that fails loses nothing, and repeating it completes it.
 
-    A record with more than ``entries_per_row`` entries continues on further rows.
+    The table ``records`` is a nested copy for other systems, as of the last ``write_records``.
 
-    Plain Parquet has no transactions: let one job at a time write to a store.
+    Plain files have no transactions: let one job at a time write to a store.
     """
 
-    def __init__(self, spark: SparkSession, path: str, entries_per_row: int = ENTRIES_PER_ROW):
-        self.entry_table = Table(spark, f"{path}/entries", VIOLATION, "violation_date")
-        self.record_table = Table(spark, f"{path}/records", _STORED_RECORD, "violation_date")
-        self.entries_per_row = entries_per_row
+    def __init__(self, spark: SparkSession, place: Place):
+        folder = Location.of(place)
+        self.entry_table = Table(spark, folder / "entries", VIOLATION, "violation_date")
+        self.record_table = Table(spark, folder / "records", VIOLATION_RECORD, "violation_date")
+
+    def entries(self, dates: Iterable[str] | None = None) -> DataFrame:
+        """The violations of the given ISO dates, or of all."""
+        return self.entry_table.read(dates)
 
     def records(self, dates: Iterable[str] | None = None) -> DataFrame:
-        """The plate-day records of the given ISO dates, or of all."""
-        return self.record_table.read(dates)
+        """One row per plate and date, with all its ``violations``."""
+        return daily_records(self.entries(dates)).select(*VIOLATION_RECORD.names)
+
+    def record(self, car_plate: str, day: date) -> DataFrame:
+        """One plate's record of one date, or no row. Only that date's files are opened."""
+        return self.records([day.isoformat()]).where(F.col("car_plate") == car_plate)
 
     def restore(self, records: DataFrame) -> None:
-        """Make the store hold exactly these records, which must each be duplicate-free."""
+        """Make the store's entries exactly those of these duplicate-free records."""
         self.entry_table.replace(flatten_records(records))
-        sizes = F.size("violations").cast(LONG)
-        self.record_table.replace(records.withColumn("record_size", sizes))
 
-    def merge(self, violations: DataFrame) -> None:
-        """Add those of the distinct violations that the store lacks."""
+    def lacking(self, violations: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows whose violation is not stored, and the dates of all rows. Pass cached rows."""
+        dates, in_span = times_covered(violations, "timestamp_start")
+        return not_yet_in(violations, self.entries(dates).where(in_span), VIOLATION.names), dates
+
+    def merge(self, violations: DataFrame) -> list[str]:
+        """Add those of the distinct violations that the store lacks. Returns the dates of all."""
         with cached(violations):
-            dates = self.entry_table.partitions_of(violations)
-            if not dates:
-                return
-            stored = self.entry_table.read(dates)
-            self.entry_table.append(not_yet_in(violations, stored, VIOLATION.names))
-        records = daily_records_in_parts(self.entry_table.read(dates), self.entries_per_row)
-        self.record_table.replace_partitions(records)
+            new, dates = self.lacking(violations)
+            if dates:
+                self.entry_table.append(new)
+        return dates
+
+    def write_records(self, dates: Iterable[str] | None = None) -> DataFrame:
+        """Bring the nested copy of the given dates, or of all, up to date and return it."""
+        dates = dates and list(dates)
+        everything = self.entries(dates).unionByName(flatten_records(self.record_table.read(dates)))
+        self.record_table.replace_partitions(daily_records(everything))
+        return self.record_table.read(dates)
+
+    def compact(self, dates: Iterable[str] | None = None) -> None:
+        """Merge the many small files that micro-batches leave.
+
+        The nested copy is written first. If the entries are then lost in mid-swap, compacting
+        again restores them from it.
+        """
+        self.entry_table.replace_partitions(flatten_records(self.write_records(dates)))

@@ -9,14 +9,17 @@ from roadpace.operators.detection import (
     normalize_average,
     normalize_instant,
 )
-from roadpace.operators.envelopes import decode_events
+from roadpace.operators.envelopes import as_detections
 from roadpace.operators.road import Road
 from roadpace.operators.validation import valid_detections
 from roadpace.schemas import READING, SIGHTING
 from roadpace.settings import StreamSettings
+from roadpace.sources.location import Location, Place
 from roadpace.sources.violation_store import ViolationStore
 from roadpace.streaming.intake import LatencyJob, QuarantineJob
-from roadpace.streaming.runner import LiveJob, ProgressLog, run_jobs
+from roadpace.streaming.landing import LandingTable
+from roadpace.streaming.progress import ProgressLog
+from roadpace.streaming.runner import LiveJob, run_jobs
 from roadpace.streaming.waiting import WaitingRoom, new_pairs
 
 
@@ -29,14 +32,14 @@ class ViolationJob(LiveJob):
 
     name = "violations"
 
-    def __init__(self, spark: SparkSession, output: str, road: Road, settings: StreamSettings):
+    def __init__(self, spark: SparkSession, output: Place, road: Road, settings: StreamSettings):
         super().__init__(output)
         self.road = road
         self.store = ViolationStore(spark, self.folder)
-        self.waiting = WaitingRoom(spark, f"{self.folder}/waiting", READING, road, settings)
+        self.waiting = WaitingRoom(spark, self.folder / "waiting", READING, road, settings)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return valid_detections(decode_events(source), self.road)
+        return valid_detections(as_detections(source), self.road)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with self.waiting.pairing(batch, batch_id) as events:
@@ -54,25 +57,32 @@ class ViolationJob(LiveJob):
 class LiveEnforcement:
     """The whole live system: ``violations``, ``quarantine``, ``latency`` and ``progress`` tables.
 
-    Each of the first three has a query and a checkpoint of its own, so a slow store does not
-    delay the logs that would show it.
+    The feed is decoded once, into ``detections``. Each of the first three tables follows that one
+    with a query and a checkpoint of its own, so a slow store does not delay the logs that would
+    show it. Latency is measured up to the ``clock``, by default the moment of decoding.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        output: str,
+        output: Place,
         road: Road,
         settings: StreamSettings = StreamSettings(),
         clock: Column | None = None,
     ):
         self.settings = settings
+        self.detections = LandingTable(spark, output)
         self.violations = ViolationJob(spark, output, road, settings)
         self.quarantine = QuarantineJob(spark, output, road)
-        self.latency = LatencyJob(spark, output, clock)
-        self.progress = ProgressLog(spark, f"{output}/progress")
+        self.latency = LatencyJob(spark, output, F.col("landed_at") if clock is None else clock)
+        self.progress = ProgressLog(spark, Location.of(output) / "progress")
 
     def run(self, messages: DataFrame) -> None:
         """Process a stream of feed messages, from where the last run stopped."""
         jobs = [self.violations, self.quarantine, self.latency]
-        run_jobs(jobs, messages, self.settings, self.progress)
+        landing = None
+        if self.settings.trigger_interval is None:
+            self.detections.run(messages, self.settings)
+        else:
+            landing = self.detections.start(messages, self.settings)
+        run_jobs(jobs, self.detections.read_stream(), self.settings, self.progress, landing)

@@ -1,10 +1,12 @@
 """Live jobs that account for what comes in: latency, rejects and the archive of valid events."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadpace.functions.clock import utc_date
-from roadpace.operators.envelopes import ARRIVAL_ORDER, decode_events
-from roadpace.operators.ordered import first_per_group
+from roadpace.operators.envelopes import ARRIVAL_ORDER, as_detections
 from roadpace.operators.road import Road
 from roadpace.operators.telemetry import event_latency
 from roadpace.operators.validation import (
@@ -13,9 +15,9 @@ from roadpace.operators.validation import (
     valid_detections,
     with_event_key,
 )
-from roadpace.schemas import DATE, DOUBLE, LATENCY, LONG, READING, TEXT, TIME, struct
+from roadpace.schemas import DATE, DOUBLE, LATENCY, LONG, READING, REJECT, TEXT, TIME, struct
+from roadpace.sources.location import Place
 from roadpace.sources.quarantine import Quarantine
-from roadpace.sources.tables import Table, cached, not_yet_in
 from roadpace.streaming.runner import LiveJob
 from roadpace.streaming.sinks import BatchLog
 
@@ -30,18 +32,36 @@ ARCHIVED_EVENT = struct(
 )
 
 
+def first_arrivals(events: DataFrame, content: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The ``columns`` of the first event to arrive of each id, once. A stream needs update mode.
+
+    Events without an id are known by their ``content``. A copy may come at any time and carry any
+    time, so ids never expire. They are kept in Spark's state store, where a micro-batch only looks
+    up its own. ``dropDuplicates`` would not do, as it keeps any one of a micro-batch's copies.
+    """
+    batch_time = F.current_timestamp().alias("batch_time")
+    arrival = F.struct("batch_time", *dict.fromkeys([*ARRIVAL_ORDER, *columns]))
+    return (
+        with_event_key(events.select("*", batch_time), content)
+        .groupBy(*EVENT_KEY)
+        .agg(F.min(arrival).alias("first"), F.max("batch_time").alias("latest_batch_time"))
+        .where(F.col("first.batch_time") == F.col("latest_batch_time"))
+        .select(*(f"first.{name}" for name in columns))
+    )
+
+
 class LatencyJob(LiveJob):
     """Logs how long every event, valid or not, took from its sender to the ``clock``."""
 
     name = "latency"
 
-    def __init__(self, spark: SparkSession, output: str, clock: Column | None = None):
+    def __init__(self, spark: SparkSession, output: Place, clock: Column | None = None):
         super().__init__(output)
         self.clock = clock
         self.log = BatchLog(spark, self.folder, LATENCY)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return event_latency(decode_events(source), self.clock)
+        return event_latency(as_detections(source), self.clock)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         self.log.write(batch, batch_id)
@@ -54,52 +74,44 @@ class QuarantineJob(LiveJob):
     """Keeps the rejected events with their reason. Of one id's copies, the first to arrive."""
 
     name = "quarantine"
+    output_mode = "update"
+    has_state = True
 
-    def __init__(self, spark: SparkSession, output: str, road: Road):
+    def __init__(self, spark: SparkSession, output: Place, road: Road):
         super().__init__(output)
         self.road = road
         self.quarantine = Quarantine(spark, self.folder)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        _, rejects = split_valid_invalid(decode_events(source), self.road)
-        return rejects
+        _, rejects = split_valid_invalid(as_detections(source), self.road)
+        return first_arrivals(rejects, REJECT.names, REJECT.names)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.add(batch, ARRIVAL_ORDER)
+        self.quarantine.write_first_arrivals(batch, batch_id)
 
     def read(self) -> DataFrame:
         return self.quarantine.read()
 
 
 class ArchiveJob(LiveJob):
-    """Archives the valid events by date: the first to arrive of each id, however late the others.
-
-    A copy of an id may carry another time, so by default ids are checked against the key columns of
-    every date. If the cameras never change an event's time, ``copies_share_date`` limits that check
-    to the dates of the micro-batch, and its cost stops growing with the archive.
-    """
+    """Archives the valid events by date: the first to arrive of each id, however late the rest."""
 
     name = "archive"
+    output_mode = "update"
+    has_state = True
 
-    def __init__(
-        self, spark: SparkSession, output: str, road: Road, copies_share_date: bool = False
-    ):
+    def __init__(self, spark: SparkSession, output: Place, road: Road):
         super().__init__(output)
         self.road = road
-        self.copies_share_date = copies_share_date
-        stored = struct(ARCHIVED_EVENT, stand_in_id=READING)
-        self.archive = Table(spark, self.folder, stored, "event_date")
+        self.archive = BatchLog(spark, self.folder, ARCHIVED_EVENT, "event_date")
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        valid = valid_detections(decode_events(source), self.road)
-        return with_event_key(valid, READING.names).withColumn("event_date", utc_date("event_time"))
+        valid = valid_detections(as_detections(source), self.road)
+        dated = valid.withColumn("event_date", utc_date("event_time"))
+        return first_arrivals(dated, READING.names, ARCHIVED_EVENT.names)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        firsts = first_per_group(batch, EVENT_KEY, ARRIVAL_ORDER)
-        with cached(firsts.select(*self.archive.schema.names)) as events:
-            if dates := self.archive.partitions_of(events):
-                archived = self.archive.read(dates if self.copies_share_date else None)
-                self.archive.append(not_yet_in(events, archived, EVENT_KEY))
+        self.archive.write(batch, batch_id)
 
     def read(self) -> DataFrame:
-        return self.archive.read().select(*ARCHIVED_EVENT.names)
+        return self.archive.read()

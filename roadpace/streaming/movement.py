@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpace.functions.clock import MINUTE, shifted, slot_number, slots_between, utc_date
 from roadpace.operators.detection import as_passages, pair_detections
-from roadpace.operators.envelopes import decode_events
+from roadpace.operators.envelopes import as_detections
 from roadpace.operators.road import Road
 from roadpace.operators.traffic import LONGEST_PAUSE, journey_pieces, merge_journey_pieces
 from roadpace.operators.validation import distinct_sightings, identified, valid_detections
@@ -24,6 +24,7 @@ from roadpace.schemas import (
     struct,
 )
 from roadpace.settings import StreamSettings
+from roadpace.sources.location import Place
 from roadpace.sources.tables import cached
 from roadpace.streaming.runner import LiveJob
 from roadpace.streaming.sinks import BatchLog, DistinctLog
@@ -38,18 +39,18 @@ class PassageJob(LiveJob):
     def __init__(
         self,
         spark: SparkSession,
-        output: str,
+        output: Place,
         road: Road,
         settings: StreamSettings = StreamSettings(),
     ):
         super().__init__(output)
         self.road = road
-        self.passages = BatchLog(spark, f"{self.folder}/pairs", PASSAGE)
+        self.passages = BatchLog(spark, self.folder / "pairs", PASSAGE)
         events = struct(READING, event_id=TEXT)
-        self.waiting = WaitingRoom(spark, f"{self.folder}/waiting", events, road, settings)
+        self.waiting = WaitingRoom(spark, self.folder / "waiting", events, road, settings)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return valid_detections(decode_events(source), self.road)
+        return valid_detections(as_detections(source), self.road)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with self.waiting.pairing(batch, batch_id) as events:
@@ -71,7 +72,7 @@ class UnmatchedEntryJob(LiveJob):
     def __init__(
         self,
         spark: SparkSession,
-        output: str,
+        output: Place,
         road: Road,
         settings: StreamSettings = StreamSettings(),
         within: timedelta = 10 * MINUTE,
@@ -80,23 +81,22 @@ class UnmatchedEntryJob(LiveJob):
         self.road = road
         self.within = within
         entry, waiting = struct(SIGHTING, expected_camera=LONG), struct(SIGHTING, settled=BOOLEAN)
-        self.unmatched = BatchLog(spark, f"{self.folder}/sightings", entry)
-        self.waiting = WaitingRoom(spark, f"{self.folder}/waiting", waiting, road, settings)
+        self.unmatched = BatchLog(spark, self.folder / "sightings", entry)
+        self.waiting = WaitingRoom(spark, self.folder / "waiting", waiting, road, settings, within)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        valid = valid_detections(decode_events(source), self.road)
-        return valid.select(*SIGHTING.names, "topic", "received_at")
+        valid = valid_detections(as_detections(source), self.road)
+        return valid.select(*SIGHTING.names, "topic")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        window = F.lit(self.within.total_seconds())
-        overdue = ~F.col("awaits_next")
+        overdue = F.col("next_camera").isNull()
         with cached(batch):
             self.waiting.note_progress(batch, batch_id)
             sightings = self._settle_matched(self._waiting_and_arrived(batch, batch_id))
-            with cached(self.waiting.with_outlook(sightings, batch_id, window)) as outlook:
-                self._report(outlook.where(overdue), batch_id)
+            with cached(self.waiting.with_outlook(sightings, batch_id)) as outlook:
+                self._report(outlook.where(overdue).drop("next_camera"), batch_id)
                 reported = outlook.withColumn("settled", F.col("settled") | overdue)
-                self.waiting.events.save(reported.where("still_needed"), batch_id)
+                self.waiting.keep(reported, batch_id)
 
     def close(self) -> None:
         """The feed has ended for good: list the sightings that are still waiting, too."""
@@ -110,10 +110,10 @@ class UnmatchedEntryJob(LiveJob):
         """Each sighting once. It is ``settled`` if it has been matched or listed already."""
         return (
             identified(self.waiting.without_late(batch, batch_id))
-            .select(*SIGHTING.names, "received_at", F.lit(False).alias("settled"))
-            .unionByName(self.waiting.events.saved_by(batch_id - 1))
+            .select(*SIGHTING.names, F.lit(False).alias("settled"))
+            .unionByName(self.waiting.waiting_for(batch_id))
             .groupBy(*SIGHTING.names)
-            .agg(F.min("received_at").alias("received_at"), F.bool_or("settled").alias("settled"))
+            .agg(F.bool_or("settled").alias("settled"))
         )
 
     def _settle_matched(self, sightings: DataFrame) -> DataFrame:
@@ -160,17 +160,17 @@ class JourneyJob(LiveJob):
     name = "journeys"
 
     def __init__(
-        self, spark: SparkSession, output: str, road: Road, pause: timedelta = LONGEST_PAUSE
+        self, spark: SparkSession, output: Place, road: Road, pause: timedelta = LONGEST_PAUSE
     ):
         super().__init__(output)
         self.road = road
         self.pause = pause
-        self.seen = DistinctLog(spark, f"{self.folder}/seen", SIGHTING, SIGHTING.names)
+        self.seen = DistinctLog(spark, self.folder / "seen", SIGHTING, SIGHTING.names)
         change = struct(JOURNEY, change=INT, end_date=DATE)
-        self.changes = BatchLog(spark, f"{self.folder}/changes", change, "end_date")
+        self.changes = BatchLog(spark, self.folder / "changes", change, "end_date")
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return identified(valid_detections(decode_events(source), self.road))
+        return identified(valid_detections(as_detections(source), self.road))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self.seen.add(distinct_sightings(batch), batch_id)

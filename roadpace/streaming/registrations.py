@@ -10,6 +10,7 @@ from roadpace.operators.registry import (
     type_registrations,
 )
 from roadpace.schemas import LONG, TEXT, TIME, VEHICLE, struct
+from roadpace.sources.location import Place
 from roadpace.sources.master_tables import MasterTables
 from roadpace.sources.tables import cached
 from roadpace.streaming.runner import LiveJob
@@ -25,7 +26,7 @@ class RegistrationJob(LiveJob):
 
     name = "registration_changes"
 
-    def __init__(self, spark: SparkSession, output: str, master: MasterTables):
+    def __init__(self, spark: SparkSession, output: Place, master: MasterTables):
         super().__init__(output)
         self.master = master
         self.changes = BatchLog(spark, self.folder, _CHANGE)

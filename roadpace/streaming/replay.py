@@ -1,29 +1,28 @@
 """Playing an archived table back as a stream, to rebuild a live job's tables from history."""
 
-import math
 from collections.abc import Iterator
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadpace.functions.clock import MINUTE, slot_number
+from roadpace.operators.ordered import sum_before, with_running
 from roadpace.schemas import TIME
+from roadpace.sources.feed import FolderFeed
+from roadpace.sources.scratch import Workspace
 
-_ROWS_PER_STRETCH = 50_000_000
 
-
-def cut_into_stretches(archive: DataFrame, order: str, count: int | None = None) -> list[DataFrame]:
+def cut_into_stretches(archive: DataFrame, order: str, count: int) -> list[DataFrame]:
     """Cut a table at equal steps between the extremes of a time or whole-number column.
 
-    A row that lies exactly on a cut goes to the earlier stretch. Without a ``count``, there is a
-    stretch for about every 50 million rows, and at least two.
+    A row that lies exactly on a cut goes to the earlier stretch.
     """
     is_time = archive.schema[order].dataType == TIME
     position = F.unix_micros(order) if is_time else F.col(order)
-    first, last, rows = archive.agg(F.min(position), F.max(position), F.count("*")).first()
-    if rows == 0:
+    first, last = archive.agg(F.min(position), F.max(position)).first()
+    if first is None:
         return [archive]
-    count = count or max(math.ceil(rows / _ROWS_PER_STRETCH), 2)
 
     def up_to(step: int) -> Column:
         cut = F.lit(first + (last - first) * step // count)
@@ -33,9 +32,7 @@ def cut_into_stretches(archive: DataFrame, order: str, count: int | None = None)
     return [archive.where(~earlier & current) for earlier, current in pairwise(reached)]
 
 
-def replay(
-    archive: DataFrame, order: str, inbox: str, stretches: int | None = None
-) -> Iterator[DataFrame]:
+def replay(archive: DataFrame, order: str, inbox: str, stretches: int) -> Iterator[DataFrame]:
     """Deliver an archive to the folder ``inbox`` in order, yielding its stream after each stretch.
 
     Running a job on each stream gives it one micro-batch per stretch, with a restart in between.
@@ -46,3 +43,18 @@ def replay(
         spread = stretch.repartition(spark.sparkContext.defaultParallelism)
         spread.write.mode("append").parquet(inbox)
         yield spark.readStream.schema(archive.schema).parquet(inbox)
+
+
+def republish(archive: DataFrame, feed: FolderFeed, stretches: int) -> Iterator[DataFrame]:
+    """Publish archived messages to their topics, yielding the topics' stream after each stretch.
+
+    As on a broker, a message's id becomes its place in its topic, counting from 1.
+    """
+    order, block = ["received_at", "message_id"], slot_number("received_at", 10 * MINUTE)
+    ranked = with_running(archive, ["topic"], order, block, earlier=sum_before(F.lit(1)))
+    numbered = ranked.withColumn("message_id", F.col("earlier") + 1).drop("earlier")
+    with Workspace(archive.sparkSession) as workspace:
+        numbered = workspace.materialize(numbered, "numbered-messages")
+        for stretch in cut_into_stretches(numbered, "received_at", stretches):
+            feed.publish_numbered(stretch)
+            yield feed.read_stream(archive.sparkSession)

@@ -1,24 +1,23 @@
-"""Starting live jobs, retrying their writes and logging their progress."""
+"""Starting live jobs and retrying their writes."""
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from time import sleep
 from typing import ClassVar
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from roadpace.schemas import LONG, PROGRESS, struct
+from roadpace.session import session_setting
 from roadpace.settings import StreamSettings
-from roadpace.sources.tables import Table
+from roadpace.sources.location import Location, Place
+from roadpace.streaming.progress import ProgressLog
 
 # Spark remembers the last 100 micro-batches of a query, so none is missed at this pace.
-_POLL_SECONDS = 5
-
-_PROGRESS = struct(PROGRESS, state_rows=LONG, rows_dropped_as_late=LONG)
+_POLL_SECONDS = 1
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 _log = logging.getLogger(__name__)
 
@@ -32,13 +31,15 @@ class LiveJob(ABC):
 
     name: ClassVar[str]
     output_mode: ClassVar[str] = "append"
+    # Whether ``prepare`` keeps anything in Spark's state store.
+    has_state: ClassVar[bool] = False
 
-    def __init__(self, output: str):
-        self.folder = f"{output}/{self.name}"
+    def __init__(self, output: Place):
+        self.folder = Location.of(output) / self.name
 
     @abstractmethod
     def prepare(self, source: DataFrame) -> DataFrame:
-        """The job's steps on the stream itself."""
+        """The job's steps that could run on the stream itself."""
 
     @abstractmethod
     def write(self, batch: DataFrame, batch_id: int) -> None:
@@ -49,47 +50,6 @@ class LiveJob(ABC):
         """The job's result so far."""
 
 
-class ProgressLog:
-    """A table with the row count and the rates of every micro-batch, once each."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, _PROGRESS)
-        self._last_logged: dict[str, int] = {}
-
-    def read(self) -> DataFrame:
-        """All logged micro-batches."""
-        return self.table.read()
-
-    def record(self, queries: Mapping[str, StreamingQuery]) -> None:
-        """Append the micro-batches that the named queries have finished since the last call."""
-        rows = [
-            _progress_row(name, progress)
-            for name, query in queries.items()
-            for progress in query.recentProgress
-            # An idle query reports too, under the id of the batch that it has yet to run.
-            if "addBatch" in progress.durationMs
-            and progress.batchId > self._last_logged.get(name, -1)
-        ]
-        if rows:
-            batches = self.table.spark.createDataFrame(pa.Table.from_pylist(rows), _PROGRESS)
-            self.table.append(batches)
-            self._last_logged.update((row["query_name"], row["batch_id"]) for row in rows)
-
-
-def _progress_row(name: str, progress: StreamingQueryProgress) -> dict:
-    state = progress.stateOperators
-    return {
-        "query_name": name,
-        "batch_id": progress.batchId,
-        "progress_time": progress.timestamp,
-        "num_input_rows": progress.numInputRows,
-        "input_rows_per_second": progress.inputRowsPerSecond,
-        "processed_rows_per_second": progress.processedRowsPerSecond,
-        "state_rows": sum(operator.numRowsTotal for operator in state),
-        "rows_dropped_as_late": sum(operator.numRowsDroppedByWatermark for operator in state),
-    }
-
-
 def retry(write: Callable[[], None], settings: StreamSettings) -> None:
     """Run a write, and repeat it after growing pauses if it fails. The last failure is raised."""
     for failures in range(settings.write_attempts - 1):
@@ -102,25 +62,54 @@ def retry(write: Callable[[], None], settings: StreamSettings) -> None:
     return write()
 
 
-def start_job(job: LiveJob, source: DataFrame, settings: StreamSettings) -> StreamingQuery:
-    """Start a job on a stream, resuming from its checkpoint if it has one."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        retry(lambda: job.write(batch, batch_id), settings)
-
+def start_query(
+    writer: DataStreamWriter, folder: Location, settings: StreamSettings
+) -> StreamingQuery:
+    """Start a query that keeps its checkpoint in the folder, and resumes from it."""
     if settings.trigger_interval is None:
         trigger = {"availableNow": True}
     else:
         trigger = {"processingTime": f"{settings.trigger_interval.total_seconds()} seconds"}
-    return (
-        job.prepare(source)
-        .writeStream.foreachBatch(write)
-        .outputMode(job.output_mode)
-        .queryName(job.folder)
-        .option("checkpointLocation", f"{job.folder}/_checkpoint")
-        .trigger(**trigger)
-        .start()
+    checkpoint = (folder / "_checkpoint").path
+    return writer.trigger(**trigger).start(queryName=folder.path, checkpointLocation=checkpoint)
+
+
+def start_job(
+    job: LiveJob, source: DataFrame, settings: StreamSettings, progress: ProgressLog | None = None
+) -> StreamingQuery:
+    """Start a job on a stream, resuming from its checkpoint if it has one.
+
+    A micro-batch is logged before it is committed, so a crash loses no row of the progress log.
+    """
+    # The log can count a micro-batch's input if the job's steps can wait until it is written.
+    counted = progress is not None and not job.has_state
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if counted:
+            with progress.measuring(job.name, batch_id, batch):
+                job.write(job.prepare(batch), batch_id)
+        else:
+            job.write(batch, batch_id)
+            if progress:
+                progress.note(job.name, batch_id)
+
+    stream = source if counted else job.prepare(source)
+    writer = stream.writeStream.outputMode(job.output_mode).foreachBatch(
+        lambda batch, batch_id: retry(lambda: write(batch, batch_id), settings)
     )
+    with ExitStack() as stack:
+        if job.has_state:
+            # State is kept on disk, so it is not bounded by the heap. Its number of partitions is
+            # fixed for good, and each writes files in every micro-batch, so one per core is enough.
+            spark = source.sparkSession
+            state_settings = {
+                "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+                "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+                "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+            }
+            for name, value in state_settings.items():
+                stack.enter_context(session_setting(spark, name, value))
+        return start_query(writer, job.folder, settings)
 
 
 def run_jobs(
@@ -128,21 +117,29 @@ def run_jobs(
     source: DataFrame,
     settings: StreamSettings = StreamSettings(),
     progress: ProgressLog | None = None,
+    upstream: StreamingQuery | None = None,
 ) -> None:
-    """Run jobs side by side until all have ended. If one fails, stop the others and raise."""
-    queries: dict[str, StreamingQuery] = {}
+    """Run jobs side by side until all have ended. If one fails, stop the others and raise.
+
+    Args:
+        upstream: A running query that fills the source. It is watched and stopped with the jobs.
+    """
+    queries = [upstream] if upstream else []
+    with_state: dict[str, StreamingQuery] = {}
 
     def log_progress() -> None:
         if progress:
-            retry(lambda: progress.record(queries), settings)
+            retry(lambda: progress.record(with_state), settings)
 
     try:
         for job in jobs:
-            queries[job.name] = start_job(job, source, settings)
+            queries.append(start_job(job, source, settings, progress))
+            if job.has_state:
+                with_state[job.name] = queries[-1]
         # Every query is asked each time, as that is how its failure comes to light.
-        while not all([query.awaitTermination(_POLL_SECONDS) for query in queries.values()]):
+        while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
             log_progress()
     finally:
-        for query in queries.values():
+        for query in queries:
             query.stop()
         log_progress()

@@ -8,16 +8,19 @@ from pyspark.sql.types import StructType
 
 from roadpace.functions.clock import utc_date
 from roadpace.schemas import DATE, LONG, struct
-from roadpace.sources.tables import MICRO_BATCH, Table, cached, no_rows, not_yet_in
+from roadpace.sources.location import Location
+from roadpace.sources.tables import MICRO_BATCH, Table, cached, no_rows, not_yet_in, times_covered
 
 
 class BatchLog:
     """A growing table in which each micro-batch owns its folders, and replaces them on a retry."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, *partition_by: str):
+    def __init__(
+        self, spark: SparkSession, place: Location, schema: StructType, *partition_by: str
+    ):
         self.columns = schema.names
         stored = struct(schema, **{MICRO_BATCH: LONG})
-        self.table = Table(spark, path, stored, *partition_by, MICRO_BATCH)
+        self.table = Table(spark, place, stored, *partition_by, MICRO_BATCH)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Make the rows the micro-batch's part of the table."""
@@ -43,18 +46,21 @@ class DistinctLog(BatchLog):
 
     A watermark would forget a row after a while, and state without one would grow for ever. Here
     the table itself is the memory. As the key includes ``event_time``, a micro-batch only reads
-    the dates that it touches.
+    the times that it touches.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
-        super().__init__(spark, path, struct(schema, event_date=DATE), "event_date")
+    def __init__(
+        self, spark: SparkSession, place: Location, schema: StructType, key: Sequence[str]
+    ):
+        super().__init__(spark, place, struct(schema, event_date=DATE), "event_date")
         self.key = key
 
     def add(self, distinct_rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows that no earlier micro-batch had, and return them."""
         with cached(distinct_rows.withColumn("event_date", utc_date("event_time"))) as rows:
-            dates = self.table.partitions_of(rows)
-            self.write(not_yet_in(rows, self.written_before(batch_id, dates), self.key), batch_id)
+            dates, in_span = times_covered(rows, "event_time")
+            earlier = self.written_before(batch_id, dates).where(in_span)
+            self.write(not_yet_in(rows, earlier, self.key), batch_id)
         return self.written_by(batch_id, dates)
 
 
@@ -65,9 +71,9 @@ class CarryOver:
     being written, so a retry starts from the same rows and nothing old piles up.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, place: Location, schema: StructType):
         self._nothing = no_rows(spark, schema)
-        self._turns = [Table(spark, f"{path}/{turn}", schema) for turn in ("even", "odd")]
+        self._turns = [Table(spark, place / turn, schema) for turn in ("even", "odd")]
 
     def save(self, rows: DataFrame, batch_id: int) -> None:
         """Hand the rows on."""

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from roadpace.functions.clock import MINUTE, bucket_end, shifted, utc_date
 from roadpace.operators.detection import instant_violations
-from roadpace.operators.envelopes import ARRIVAL_ORDER, decode_events
+from roadpace.operators.envelopes import ARRIVAL_ORDER, as_detections
 from roadpace.operators.offenders import owner_totals, top_violators
 from roadpace.operators.ordered import first_per_group, top_per_group
 from roadpace.operators.registry import OWNER
@@ -32,6 +32,7 @@ from roadpace.schemas import (
     TIME,
     struct,
 )
+from roadpace.sources.location import Place
 from roadpace.sources.tables import Table, cached
 from roadpace.streaming.runner import LiveJob
 from roadpace.streaming.sinks import BatchLog, DistinctLog
@@ -44,12 +45,12 @@ _ALERT = struct(RECORD_KEY, camera_id=LONG, event_time=TIME, speed_reading=DOUBL
 class SpeedingJob(LiveJob):
     """A job that works on the feed's events above their camera's limit."""
 
-    def __init__(self, output: str, road: Road):
+    def __init__(self, output: Place, road: Road):
         super().__init__(output)
         self.road = road
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return instant_violations(valid_detections(decode_events(source), self.road), self.road)
+        return instant_violations(valid_detections(as_detections(source), self.road), self.road)
 
 
 class InstantViolationJob(SpeedingJob):
@@ -57,7 +58,7 @@ class InstantViolationJob(SpeedingJob):
 
     name = "instant_violations"
 
-    def __init__(self, spark: SparkSession, output: str, road: Road):
+    def __init__(self, spark: SparkSession, output: Place, road: Road):
         super().__init__(output, road)
         schema = struct(READING, speed_limit=DOUBLE, first_received_at=TIME)
         self.violations = DistinctLog(spark, self.folder, schema, READING.names)
@@ -82,12 +83,12 @@ class SummaryJob(SpeedingJob):
     tally_schema: ClassVar[StructType]
     summary_schema: ClassVar[StructType]
 
-    def __init__(self, spark: SparkSession, output: str, road: Road):
+    def __init__(self, spark: SparkSession, output: Place, road: Road):
         super().__init__(output, road)
         tally, summary = struct(self.tally_schema, day=DATE), struct(self.summary_schema, day=DATE)
-        self.seen = DistinctLog(spark, f"{self.folder}/seen", READING, READING.names)
-        self.tallies = BatchLog(spark, f"{self.folder}/tallies", tally, "day")
-        self.summary = Table(spark, f"{self.folder}/summary", summary, "day")
+        self.seen = DistinctLog(spark, self.folder / "seen", READING, READING.names)
+        self.tallies = BatchLog(spark, self.folder / "tallies", tally, "day")
+        self.summary = Table(spark, self.folder / "summary", summary, "day")
 
     @abstractmethod
     def tally(self, violations: DataFrame) -> DataFrame:
@@ -138,7 +139,7 @@ class IntervalStatsJob(SummaryJob):
     summary_schema = INTERVAL_STATS
 
     def __init__(
-        self, spark: SparkSession, output: str, road: Road, interval: timedelta = 10 * MINUTE
+        self, spark: SparkSession, output: Place, road: Road, interval: timedelta = 10 * MINUTE
     ):
         super().__init__(spark, output, road)
         self.interval = interval
@@ -166,7 +167,7 @@ class SlidingTrendJob(SummaryJob):
     def __init__(
         self,
         spark: SparkSession,
-        output: str,
+        output: Place,
         road: Road,
         step: timedelta = 10 * MINUTE,
         steps: int = 24,
@@ -205,7 +206,7 @@ class LeaderboardJob(SummaryJob):
     def __init__(
         self,
         spark: SparkSession,
-        output: str,
+        output: Place,
         road: Road,
         vehicles: Callable[[], DataFrame],
         places: int = 10,
@@ -239,12 +240,12 @@ class OffenderAlertJob(SpeedingJob):
 
     name = "offender_alerts"
 
-    def __init__(self, spark: SparkSession, output: str, road: Road, threshold: int = 3):
+    def __init__(self, spark: SparkSession, output: Place, road: Road, threshold: int = 3):
         super().__init__(output, road)
         self.threshold = threshold
         counted = struct(READING, violation_date=DATE, received_at=TIME, counted_as=INT)
-        self.counted = BatchLog(spark, f"{self.folder}/counted", counted, "violation_date")
-        self.alerts = BatchLog(spark, f"{self.folder}/alerts", _ALERT)
+        self.counted = BatchLog(spark, self.folder / "counted", counted, "violation_date")
+        self.alerts = BatchLog(spark, self.folder / "alerts", _ALERT)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         date = utc_date("event_time").alias("violation_date")

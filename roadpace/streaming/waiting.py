@@ -2,127 +2,199 @@
 
 Spark keeps one watermark per query. If it follows the fastest topic, a lagging camera loses its
 events. If it follows the slowest, one silent camera keeps the whole road's events in state. So the
-jobs that span cameras keep the waiting events in a table, and release each by how far its own
+jobs that span cameras keep the waiting events in tables, and release each by how far its own
 neighbours have reported. A camera that lags then only holds back the two segments next to it.
+
+Recent events are handed from one micro-batch to the next. An event that only waits for a neighbour
+that is still behind it is *parked*: it is written once, and read once more, in the micro-batch in
+which that neighbour catches up. It can wait for any length of time.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadpace.functions.clock import seconds_between, shifted
+from roadpace.functions.clock import HOUR, SECONDS_PER_HOUR, seconds_between, shifted, slot_number
 from roadpace.operators.lookup import broadcast_if_small
 from roadpace.operators.road import Road
 from roadpace.schemas import LONG, TEXT, TIME, struct
 from roadpace.settings import StreamSettings
+from roadpace.sources.location import Location
 from roadpace.sources.tables import cached
-from roadpace.streaming.sinks import CarryOver
+from roadpace.streaming.sinks import BatchLog, CarryOver
 
-# Any further event of the camera on this topic at or before ``complete_until`` is late.
-_PROGRESS = struct(
-    camera_id=LONG, topic=TEXT, complete_until=TIME, received_at=TIME, micro_batch=LONG
-)
+# For each topic that a camera has used, the ``newest`` event time on that topic.
+_PROGRESS = struct(camera_id=LONG, topic=TEXT, newest=TIME, micro_batch=LONG)
+_NEIGHBOURS = ("previous_camera", "next_camera")
 
 
 class WaitingRoom:
-    """The waiting events of one job, and how far each camera has reported."""
+    """The waiting events of one job, and how far each camera has reported.
+
+    A vehicle is awaited at the next camera for ``window``, or else for its segment's window.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
-        path: str,
+        folder: Location,
         schema: StructType,
         road: Road,
         settings: StreamSettings,
+        window: timedelta | None = None,
     ):
-        self.schema = struct(schema, received_at=TIME)
-        self.events = CarryOver(spark, f"{path}/events", self.schema)
-        self.progress = CarryOver(spark, f"{path}/progress", _PROGRESS)
+        self.schema = schema
+        self.carried = CarryOver(spark, folder / "events", schema)
+        self.progress = CarryOver(spark, folder / "progress", _PROGRESS)
+        # A parked event names the neighbours it waits for. Its ``bay`` is its hour and their ids.
+        parked = struct(schema, previous_camera=LONG, next_camera=LONG, bay=TEXT)
+        self.parked = BatchLog(spark, folder / "parked", parked, "bay")
         self.road = road
-        self.settings = settings
+        self.lateness = settings.lateness
+        self.window = F.col("window_seconds") if window is None else F.lit(window.total_seconds())
+
+    @cached_property
+    def _longest_window(self) -> float:
+        return self.road.segments.agg(F.zeroifnull(F.max(self.window))).first()[0]
 
     def note_progress(self, batch: DataFrame, batch_id: int) -> None:
         """Advance the cameras by a micro-batch of valid events."""
-        arrivals = batch.select(
-            "camera_id",
-            "topic",
-            shifted("event_time", -self.settings.lateness).alias("complete_until"),
-            "received_at",
-            F.lit(batch_id).cast(LONG).alias("micro_batch"),
-        )
-        camera, topic, *rising = _PROGRESS.names
+        earlier = self.progress.saved_by(batch_id - 1).drop("micro_batch")
         advanced = (
-            arrivals.unionByName(self.progress.saved_by(batch_id - 1))
-            .groupBy(camera, topic)
-            .agg(*(F.max(name).alias(name) for name in rising))
+            batch.select("camera_id", "topic", F.col("event_time").alias("newest"))
+            .unionByName(earlier)
+            .groupBy("topic")
+            .agg(F.collect_set("camera_id").alias("cameras"), F.max("newest").alias("newest"))
+            .withColumn("camera_id", F.explode("cameras"))
+            .withColumn("micro_batch", F.lit(batch_id).cast(LONG))
         )
         self.progress.save(advanced, batch_id)
 
     def without_late(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Leave out the events that are late on their topic, whose partners may be gone."""
-        complete_until = F.col("complete_until")
-        topics = (
-            self.progress.saved_by(batch_id - 1)
-            .groupBy("topic")
-            .agg(F.max(complete_until).alias("complete_until"))
-        )
+        topics = self.progress.saved_by(batch_id - 1).select("topic", "newest").distinct()
+        in_time = F.col("event_time") > shifted("newest", -self.lateness)
         return (
             batch.join(broadcast_if_small(topics), "topic", "left")
-            .where(complete_until.isNull() | (F.col("event_time") > complete_until))
+            .where(F.col("newest").isNull() | in_time)
             .select(*batch.columns)
         )
 
-    def with_outlook(self, events: DataFrame, batch_id: int, window: Column) -> DataFrame:
+    def waiting_for(self, batch_id: int) -> DataFrame:
+        """The earlier events that matter to a micro-batch whose progress has been noted."""
+        carried, bays = self.carried.saved_by(batch_id - 1), self._bays_reached(batch_id)
+        if not bays:
+            return carried
+        parked = self.parked.written_before(batch_id, bays)
+        still_parked = self._where_reached(parked, batch_id - 1, False)
+        recalled = self._where_reached(still_parked, batch_id, True)
+        return carried.union(recalled.select(*carried.columns))
+
+    def with_outlook(self, events: DataFrame, batch_id: int) -> DataFrame:
         """Add what can still happen to each event once the micro-batch's progress is noted.
 
-        ``awaits_next`` says that the next camera may yet report the vehicle within ``window``
-        seconds. ``still_needed`` is also true while the previous camera may yet report it, or
-        while a copy of the event itself may arrive.
+        ``next_camera`` and ``previous_camera`` are null unless that neighbour may yet report the
+        vehicle. ``is_current`` says that one of them has come close in time, or that a copy of the
+        event itself may still arrive.
         """
-        progress = self.progress.saved_by(batch_id)
-        cameras = progress.groupBy("camera_id").agg(F.min("complete_until"))
-        outlook = self.road.attach(events, "previous_camera", "next_camera", "window_seconds")
-        for camera in ("previous_camera", "camera_id", "next_camera"):
-            complete = self.road.broadcast(cameras.toDF(camera, f"{camera}_complete"))
-            outlook = outlook.join(complete, camera, "left")
-
-        waited = seconds_between("received_at", progress.agg(F.max("received_at")).scalar())
-        patient = waited <= self.settings.longest_wait.total_seconds()
+        outlook = self.road.attach(events, *_NEIGHBOURS, "window_seconds")
+        outlook = self._with_progress(outlook, batch_id, "camera_id", *_NEIGHBOURS)
 
         def may_report(camera: str, seconds_later: Column | int) -> Column:
-            covered = seconds_between("event_time", f"{camera}_complete") >= seconds_later
+            complete_until = shifted(f"{camera}_slowest", -self.lateness)
+            covered = seconds_between("event_time", complete_until) >= seconds_later
             return F.col(camera).isNotNull() & ~F.coalesce(covered, F.lit(False))
 
-        awaits_next = may_report("next_camera", window)
-        needed = awaits_next | may_report("previous_camera", 0) | may_report("camera_id", 0)
+        awaited = {
+            "previous_camera": may_report("previous_camera", 0),
+            "next_camera": may_report("next_camera", self.window),
+        }
+        is_current = may_report("camera_id", 0)
+        for camera, is_awaited in awaited.items():
+            is_current |= is_awaited & self._has_reached(camera)
         return outlook.select(
             *events.columns,
-            (patient & awaits_next).alias("awaits_next"),
-            (patient & needed).alias("still_needed"),
+            *(F.when(is_awaited, F.col(name)).alias(name) for name, is_awaited in awaited.items()),
+            is_current.alias("is_current"),
         )
 
+    def keep(self, outlook: DataFrame, batch_id: int) -> None:
+        """Hand on the current events, park those that wait for a neighbour, and forget the rest."""
+        self.carried.save(outlook.where("is_current"), batch_id)
+        behind = outlook.where(~F.col("is_current") & F.coalesce(*_NEIGHBOURS).isNotNull())
+        bay = F.concat_ws("_", slot_number("event_time", HOUR), *_NEIGHBOURS)
+        self.parked.write(behind.withColumn("bay", bay), batch_id)
+
     def last_saved(self) -> tuple[DataFrame, int]:
-        """The events left by the last micro-batch that had any valid event, and its id."""
+        """All events left by the last micro-batch that had any valid event, and its id."""
         both_turns = self.progress.saved_by(0).unionByName(self.progress.saved_by(1))
         batch_id = both_turns.agg(F.coalesce(F.max("micro_batch"), F.lit(-1))).first()[0]
-        return self.events.saved_by(batch_id), batch_id
+        parked = self._where_reached(self.parked.read(), batch_id, False).select(*self.schema.names)
+        return self.carried.saved_by(batch_id).unionByName(parked), batch_id
 
     @contextmanager
     def pairing(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
         """Give the waiting events and the batch's, marked ``is_new``, for pairing on segments.
 
-        Afterwards, those that can still be part of a new pair are handed to the next micro-batch.
+        Afterwards, those that can still be part of a new pair are kept.
         """
         with cached(batch.select("topic", *self.schema.names)) as arrived:
             self.note_progress(arrived, batch_id)
-            waiting = self.events.saved_by(batch_id - 1).withColumn("is_new", F.lit(False))
+            waiting = self.waiting_for(batch_id).withColumn("is_new", F.lit(False))
             events = arrived.drop("topic").withColumn("is_new", F.lit(True)).unionByName(waiting)
             yield events
-            outlook = self.with_outlook(events, batch_id, F.col("window_seconds"))
-            self.events.save(outlook.where("still_needed"), batch_id)
+            self.keep(self.with_outlook(events, batch_id), batch_id)
+
+    def _with_progress(self, events: DataFrame, batch_id: int, *cameras: str) -> DataFrame:
+        """Add the newest time on the ``_slowest`` and ``_fastest`` topic of each named camera."""
+        progress = self.progress.saved_by(batch_id).groupBy("camera_id")
+        times = progress.agg(F.min("newest"), F.max("newest"))
+        for camera in cameras:
+            named = times.toDF(camera, f"{camera}_slowest", f"{camera}_fastest")
+            events = events.join(self.road.broadcast(named), camera, "left")
+        return events
+
+    def _has_reached(self, neighbour: str) -> Column:
+        """Whether the neighbour has reported anything late enough to be the event's partner."""
+        earliest = -self._longest_window if neighbour == "previous_camera" else 0
+        reached = seconds_between("event_time", f"{neighbour}_fastest") >= earliest
+        return F.coalesce(reached, F.lit(False))
+
+    def _where_reached(self, parked: DataFrame, batch_id: int, reached: bool) -> DataFrame:
+        """The parked events that an awaited neighbour had, or had not, reached after the batch."""
+        previous, following = map(self._has_reached, _NEIGHBOURS)
+        judged = self._with_progress(parked, batch_id, *_NEIGHBOURS)
+        return judged.where((previous | following) == reached).select(*parked.columns)
+
+    def _bays_reached(self, batch_id: int) -> list[str]:
+        """The bays whose hour one of their cameras has moved into, or past, in the micro-batch."""
+        bays = self.parked.table.partitions()
+        if not bays:
+            return []
+        second = F.unix_micros("newest") / 1e6
+        moves = {
+            camera: (float("-inf") if before is None else before, now)
+            for camera, before, now in self.progress.saved_by(batch_id - 1)
+            .unionByName(self.progress.saved_by(batch_id))
+            .groupBy("camera_id")
+            .agg(F.max(F.when(F.col("micro_batch") < batch_id, second)), F.max(second))
+            .collect()
+            if before != now
+        }
+
+        def is_reached(bay: str) -> bool:
+            hour, *cameras = map(int, bay.split("_"))
+            start = hour * SECONDS_PER_HOUR - self._longest_window - 1
+            end = (hour + 1) * SECONDS_PER_HOUR
+            moved = (moves[camera] for camera in cameras if camera in moves)
+            return any(before <= end and now >= start for before, now in moved)
+
+        return list(filter(is_reached, bays))
 
 
 def new_pairs(pairs: DataFrame) -> DataFrame:

@@ -1,13 +1,11 @@
 """Pairing and bucketing in Spark's own state store, bounded by a watermark.
 
 These jobs keep no tables besides their result, so they suit short trigger intervals. The price is
-that a query has a single watermark. Either each topic is named, and state grows while any one of
-them is silent, or the lateness must also cover how far one topic can lag behind another. Events
-behind the watermark are dropped, and counted in the progress log.
+that a query has a single watermark. It follows the slowest of the named topics, so state grows
+while any one of them is silent. Events behind it are dropped, and counted in the progress log.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 
@@ -16,11 +14,12 @@ from pyspark.sql import functions as F
 
 from roadpace.functions.clock import MICROSECOND, MINUTE, micros, shifted
 from roadpace.operators.detection import instant_violations, match_passages
-from roadpace.operators.envelopes import decode_events
+from roadpace.operators.envelopes import as_detections
 from roadpace.operators.road import Road
 from roadpace.operators.trends import speed_stats
 from roadpace.operators.validation import valid_detections
 from roadpace.schemas import INTERVAL_STATS, PASSAGE, READING
+from roadpace.sources.location import Place
 from roadpace.sources.tables import Table
 from roadpace.streaming.runner import LiveJob
 from roadpace.streaming.sinks import BatchLog
@@ -30,45 +29,39 @@ def _interval(span: timedelta) -> str:
     return f"{micros(span)} microseconds"
 
 
-@contextmanager
-def one_state_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """Size the state of the queries that first start in this block to the cluster's cores.
-
-    Spark takes that number from the shuffle setting and never adapts it, and every partition writes
-    its own files in every micro-batch. A setting meant for large batch jobs is far too high.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(setting)
-    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, previous)
+def _valid_events(source: DataFrame, road: Road) -> DataFrame:
+    """Every topic repeats the steps before its watermark, so with many, tag events upstream."""
+    if "invalid_reason" in source.columns:
+        return source.where(F.col("invalid_reason").isNull()).drop("invalid_reason")
+    return valid_detections(as_detections(source), road)
 
 
 def watermark_feeds(events: DataFrame, lateness: timedelta, topics: Sequence[str]) -> DataFrame:
-    """Watermark the events of each named topic on its own, or all events together if none is named.
+    """The events of the named topics, each watermarked on its own.
 
-    A joint watermark follows the fastest topic. With named topics it follows the slowest, and
-    after a restart it stands still until each of them has reported again.
+    Only an event that is late on its own topic can be dropped, whatever other cameras' clocks say.
+    After a restart the watermark stands still until each topic has reported again.
     """
-    feeds = [events.where(F.col("topic") == topic) for topic in topics] or [events]
+    if not topics:
+        raise ValueError("a watermarked job needs its topics to be named")
+    feeds = (events.where(F.col("topic") == topic) for topic in dict.fromkeys(topics))
     marked = (feed.withWatermark("event_time", _interval(lateness)) for feed in feeds)
-    return reduce(DataFrame.unionByName, marked)
+    return reduce(DataFrame.union, marked)
 
 
 class WatermarkedPassageJob(LiveJob):
     """Lists the passages of all segments by one stream-stream join."""
 
     name = "watermarked_passages"
+    has_state = True
 
     def __init__(
         self,
         spark: SparkSession,
-        output: str,
+        output: Place,
         road: Road,
         lateness: timedelta,
-        topics: Sequence[str] = (),
+        topics: Sequence[str],
     ):
         super().__init__(output)
         self.road = road
@@ -77,8 +70,7 @@ class WatermarkedPassageJob(LiveJob):
         self.passages = BatchLog(spark, self.folder, PASSAGE)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        valid = valid_detections(decode_events(source), self.road)
-        marked = watermark_feeds(valid, self.lateness, self.topics)
+        marked = watermark_feeds(_valid_events(source, self.road), self.lateness, self.topics)
         # Spark can only tell when to drop state from a bound that is the same for every row.
         longest = self.road.segments.agg(F.zeroifnull(F.ceil(F.max("window_seconds")))).first()[0]
         start, end = F.col("timestamp_start"), F.col("timestamp_end")
@@ -97,14 +89,15 @@ class WatermarkedIntervalStatsJob(LiveJob):
 
     name = "watermarked_interval_stats"
     output_mode = "complete"
+    has_state = True
 
     def __init__(
         self,
         spark: SparkSession,
-        output: str,
+        output: Place,
         road: Road,
         lateness: timedelta,
-        topics: Sequence[str] = (),
+        topics: Sequence[str],
         interval: timedelta = 10 * MINUTE,
     ):
         super().__init__(output)
@@ -112,10 +105,10 @@ class WatermarkedIntervalStatsJob(LiveJob):
         self.lateness = lateness
         self.topics = topics
         self.interval = interval
-        self.buckets = Table(spark, f"{self.folder}/buckets", INTERVAL_STATS)
+        self.buckets = Table(spark, self.folder / "buckets", INTERVAL_STATS)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        valid = valid_detections(decode_events(source), self.road)
+        valid = _valid_events(source, self.road)
         # Spark's windows are closed below. For times a microsecond earlier they are closed above.
         earlier = valid.withColumn("event_time", shifted("event_time", -MICROSECOND))
         return (

@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB's or with rows written out by hand."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
@@ -68,6 +69,19 @@ def assert_same_rows(actual: Any, expected: Any, tolerance: float = 1e-9) -> Non
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
+def assert_between(result: DataFrame, least: list[tuple], most: list[tuple]) -> None:
+    """The result has all the rows of ``least``, and none beyond those of ``most``."""
+
+    def counted(rows: list[tuple]) -> Counter:
+        return Counter(
+            tuple(round(cell, 6) if isinstance(cell, float) else cell for cell in row)
+            for row in rows
+        )
+
+    assert least
+    assert counted(least) <= counted(rows_of(result)) <= counted(most)
+
+
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the statement's columns and rows."""
     with connect(data_dir) as connection:

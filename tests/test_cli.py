@@ -78,7 +78,8 @@ def test_publish_enforce_repair_and_compare_deployments(run, table):
 
 def test_watch(run, table):
     views = "leaderboard passages watermarked_passages"
-    run(f"watch {views} --feed-folder @all/topics --master-data @all/master --output @views")
+    feed = "--feed-folder @all/topics --topic camera-events-A --topic camera-events-B"
+    run(f"watch {views} {feed} --master-data @all/master --output @views")
     for pairs in ("views/passages/pairs", "views/watermarked_passages"):
         assert table(pairs, "event_id_start", "event_id_end") == [("a", "c")]
 
@@ -90,6 +91,28 @@ def test_import_backfill_and_export(spark, folder, run, table):
     run("backfill --events @events --master-data @all/master --output @batch")
     run("export --store @batch/violations --output @batch")
     assert_same_rows(table("batch/flat_violations", *VIOLATION.names), [older, VIOLATIONS[1]])
+    run("compact-store --store @batch/violations --date 2024-01-01")
+    nested = table("batch/violations/records", *VIOLATION_RECORD.names)
+    assert_same_rows(nested, as_records([older, VIOLATIONS[1]]))
+
+
+def test_land_and_replay_the_quarantine(spark, folder, run, table):
+    run("land --feed-folder @all/topics --table-format orc --output @landed")
+    assert spark.read.orc(f"{folder}/landed/detections").count() == 3
+    run("replay-quarantine --feed-folder @all/topics --master-data @all/master --output @again")
+    assert table("again/replayed_rejects", "event_id", "invalid_reason") == [
+        ("d", "invalid_timestamp")
+    ]
+
+
+def test_migrate(awkward_dir, folder, run):
+    run(f"migrate cameras --data-dir {awkward_dir} --target-format csv --output @moved")
+    assert list((folder / "moved/cameras.csv").glob("*.csv"))
+    lossy = "--target-format json --target-option timestampFormat yyyy-MM-dd"
+    with pytest.raises(SystemExit, match="rows of local_latency differ"):
+        run(f"migrate local_latency --data-dir {awkward_dir} {lossy} --output @moved")
+    with pytest.raises(SystemExit, match="must differ"):
+        run("migrate cameras --data-dir @moved --output @moved/")
 
 
 def test_registry_commands(run, table):
@@ -97,6 +120,7 @@ def test_registry_commands(run, table):
     run("merge-registrations --registry @resale.csv --master-data @master")
     run("stream-registrations --registry @updates --master-data @master --output @log")
     assert table("log/registration_changes", "previous_owner_name") == [("Bo Reed",)]
+    run("compact-vehicles --master-data @master")
     assert table("master/vehicles", "owner_name") == [("Cy Moss",)]
 
 

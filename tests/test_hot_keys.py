@@ -50,12 +50,18 @@ def test_looking_up_owners_when_the_plate_is_also_resold_all_the_time(one_plate,
     assert_spread(offenders.violation_notices(violations, exports, road))
 
 
+def test_sorting_one_day(one_plate):
+    violations = detection.normalize_instant(one_plate).where("violation_date = '1970-01-01'")
+    assert_spread(records.sorted_runs(violations).select(F.explode("entries")))
+
+
 @pytest.mark.parametrize("too_many_to_broadcast", [False, True])
-def test_nesting_one_day(one_plate, monkeypatch, too_many_to_broadcast):
+def test_splitting_a_stuck_batch(one_plate, monkeypatch, too_many_to_broadcast):
     if too_many_to_broadcast:
         monkeypatch.setattr(parts, "pinned_if_small", lambda large_groups: None)
-    violations = detection.normalize_instant(one_plate).where("violation_date = '1970-01-01'")
-    assert_spread(records.daily_records_in_parts(violations, entries_per_row=50))
+    cells = dict.fromkeys(("event_id", "event_time", "speed_reading"), F.lit(""))
+    stuck = one_plate.withColumns({"batch_id": F.lit(7), "camera_id": F.lit(1), **cells})
+    assert_spread(pack_envelopes(stuck, target_events=200).select("batch_id"))
 
 
 def test_packing_the_batches_of_one_camera(one_plate):

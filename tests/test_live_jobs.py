@@ -1,9 +1,10 @@
 """Live jobs under lag, lateness, restarts and failing writes."""
 
-from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -13,13 +14,18 @@ from roadpace.plans import intake_sql, live, live_sql, registry_sql
 from roadpace.plans.inputs import Inputs
 from roadpace.schemas import FEED_MESSAGE
 from roadpace.settings import StreamSettings
+from roadpace.sources.feed import FolderFeed
+from roadpace.sources.location import Location
 from roadpace.sources.master_tables import MasterTables
 from roadpace.streaming import intake, movement, runner, speeding
 from roadpace.streaming.enforcement import LiveEnforcement, ViolationJob
+from roadpace.streaming.landing import LandingTable
+from roadpace.streaming.progress import ProgressLog
 from roadpace.streaming.registrations import RegistrationJob
 from roadpace.streaming.replay import cut_into_stretches, replay
-from tests.builders import at, average, instant, messages
-from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, sql_rows
+from roadpace.streaming.upserts import StoreUpsertJob
+from tests.builders import at, average, envelope, frame, instant, messages
+from tests.comparison import assert_between, assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
 SETTINGS = StreamSettings(first_retry_wait=timedelta(0))
 
@@ -36,15 +42,12 @@ def write_with_a_repeat(job, archive, order):
     write_batches(job, third, fourth, first_id=2)
 
 
-def assert_between(result, least, most):
-    def counted(rows):
-        return Counter(
-            tuple(round(cell, 6) if isinstance(cell, float) else cell for cell in row)
-            for row in rows
-        )
-
-    assert least
-    assert counted(least) <= counted(rows_of(result)) <= counted(most)
+def forget_last_commit(job):
+    """Leave the checkpoint as a crash between a micro-batch's write and its commit would."""
+    commits = Path(job.folder.path, "_checkpoint", "commits")
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    for name in (f"{last}", f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
@@ -65,10 +68,11 @@ def test_pairing_jobs_miss_only_what_late_events_would_give(request, spark, tabl
 def test_exact_jobs_ignore_how_the_feed_is_cut_and_repeated_writes(spark, awkward_dir, tmp_path):
     inputs, output = Inputs(spark, awkward_dir), str(tmp_path)
     place = (spark, output, inputs.road)
+    upserts = StoreUpsertJob(*place)
+    upserts.store.restore(inputs.records())
     specifications = {
         intake.LatencyJob(spark, output, F.col("received_at")): intake_sql.EVENT_LATENCY,
-        intake.QuarantineJob(*place): live_sql.QUARANTINE_INVALID_STREAM,
-        intake.ArchiveJob(*place): live_sql.STREAM_DISTINCT_EVENTS,
+        upserts: live_sql.STREAM_STORE_UPSERTS,
         speeding.InstantViolationJob(*place): live_sql.STREAM_INSTANT_VIOLATIONS,
         speeding.IntervalStatsJob(*place): live_sql.STREAM_INTERVAL_STATS,
         speeding.SlidingTrendJob(*place): live_sql.STREAM_SLIDING_TREND,
@@ -114,15 +118,31 @@ def test_streamed_registrations_end_like_a_batch_merge(spark, awkward_dir, tmp_p
     assert_matches_sql(master.vehicles(), merged, awkward_dir)
 
 
-@pytest.mark.parametrize(("copies_share_date", "archived"), [(False, 1), (True, 2)])
-def test_the_archive_finds_a_copy_on_another_date_unless_told_not_to_look(
-    spark, road, tmp_path, copies_share_date, archived
+def test_first_arrivals_ignore_how_the_feed_is_cut_and_repeated_writes(
+    spark, awkward_dir, tmp_path
 ):
-    job = intake.ArchiveJob(spark, str(tmp_path), road, copies_share_date)
+    inputs = Inputs(spark, awkward_dir)
+    jobs = {
+        intake.QuarantineJob(spark, str(tmp_path), inputs.road): live_sql.QUARANTINE_INVALID_STREAM,
+        intake.ArchiveJob(spark, str(tmp_path), inputs.road): live_sql.STREAM_DISTINCT_EVENTS,
+    }
+    for stream in replay(inputs.table("feed_messages"), "received_at", f"{tmp_path}/inbox", 4):
+        runner.run_jobs(list(jobs), stream)
+    for job, sql in jobs.items():
+        forget_last_commit(job)
+        runner.run_jobs([job], stream)
+        assert_matches_sql(job.read(), sql, awkward_dir)
+
+
+def test_the_archive_finds_a_copy_on_another_date_without_reading_itself(spark, road, tmp_path):
+    job, inbox = intake.ArchiveJob(spark, str(tmp_path), road), str(tmp_path / "inbox")
+    job.archive.table.read = None
     original = messages(spark, at("08:00:05"), ("P", 1, "08:00:00"))
-    redated = original.withColumn("payload", F.regexp_replace("payload", "-01T", "-05T"))
-    write_batches(job, original, original, redated)
-    assert job.read().count() == archived
+    redated = original.withColumn("payload", F.regexp_replace("payload", "2024-", "2019-"))
+    for delivery in (original, original, redated):
+        delivery.write.parquet(inbox, mode="append")
+        runner.run_jobs([job], spark.readStream.schema(FEED_MESSAGE).parquet(inbox))
+    assert rows_of(spark.read.parquet(job.folder.path).select("event_time")) == [(at("08:00:00"),)]
 
 
 def waiting_plates(job):
@@ -140,13 +160,48 @@ def test_events_wait_for_a_lagging_neighbour_and_no_longer(spark, road, tmp_path
     assert waiting_plates(job) == ["NEW1", "NEW2", "NEW3"]
 
 
-def test_events_do_not_wait_for_ever_for_a_dead_camera(spark, road, tmp_path):
-    job = movement.UnmatchedEntryJob(spark, str(tmp_path), road)
-    write_batches(job, messages(spark, at("08:00:00"), ("OLD", 1, "08:00:00")))
-    assert job.read().isEmpty()
-    write_batches(job, messages(spark, at("08:00:00", day=9), ("NEW", 1, "09:00:00")), first_id=1)
-    assert rows_of(job.read()) == [("OLD", 1, at("08:00:00"), 2)]
-    assert waiting_plates(job) == ["NEW"]
+def report(spark, camera, *events):
+    """One message of a camera, received as its last event happens."""
+    message = (1, f"topic-{camera}", events[-1][1], envelope(camera, *events))
+    return frame(spark, FEED_MESSAGE, [message])
+
+
+@pytest.mark.parametrize(("prompt", "silent"), [(1, 2), (2, 1)])
+def test_events_wait_for_weeks_for_a_silent_camera(spark, road, tmp_path, prompt, silent):
+    seen = {1: at("07:59:50"), 2: at("08:00:10")}
+    batches = [
+        report(spark, prompt, ("P", seen[prompt], 50), ("LOST", seen[prompt], 50)),
+        report(spark, prompt, ("NOREAD", at("08:00:00", day=9), 50)),
+        report(spark, silent, ("NOREAD", at("07:30:00"), 50)),
+        report(spark, silent, ("P", seen[silent], 50)),
+        report(spark, silent, ("NOREAD", at("08:00:00", day=20), 50)),
+    ]
+    place = (spark, str(tmp_path), road, SETTINGS)
+    jobs = ViolationJob(*place), movement.PassageJob(*place), movement.UnmatchedEntryJob(*place)
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(lambda job: write_batches(job, *batches), jobs))
+    violations, passages, unmatched = jobs
+    assert_same_rows(violations.store.entries(), [average("P", 1, seen[1], 20)])
+    assert passages.read().count() == 1
+    unmatched.close()
+    assert_same_rows(
+        unmatched.read().select("car_plate", "camera_id"), [("LOST", prompt), ("P", 2)]
+    )
+
+
+def test_what_a_micro_batch_writes_follows_the_batch_and_not_the_day(spark, road, tmp_path):
+    job, known, written = ViolationJob(spark, str(tmp_path), road, SETTINGS), set(), []
+    for batch_id in range(20):
+        time = at("08:00:00") + timedelta(minutes=10 * batch_id)
+        batch = report(spark, 1, *(("NOREAD", time, 120 + speed) for speed in range(5)))
+        write_batches(job, batch, first_id=batch_id)
+        files = set(tmp_path.rglob("*.parquet"))
+        written.append(sum(pq.read_metadata(file).num_rows for file in files - known))
+        known = files
+    # Five violations, five events handed on, five parked for the silent camera 2, and one camera.
+    assert written[1:] == [16] * 19
+    assert [len(record.violations) for record in job.read().collect()] == [100]
+    assert len(waiting_plates(job)) == 100
 
 
 def test_a_late_copy_on_another_topic_is_not_taken_for_a_lost_vehicle(spark, road, tmp_path):
@@ -159,11 +214,12 @@ def test_a_late_copy_on_another_topic_is_not_taken_for_a_lost_vehicle(spark, roa
     assert job.read().isEmpty()
 
 
-def test_the_live_system_resumes_without_loss_or_doubles(spark, road, tmp_path):
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_the_live_system_resumes_without_loss_or_doubles(spark, road, tmp_path, file_format):
     inbox = str(tmp_path / "inbox")
 
     def restart():
-        system = LiveEnforcement(spark, str(tmp_path), road, SETTINGS)
+        system = LiveEnforcement(spark, Location(str(tmp_path), file_format), road, SETTINGS)
         system.run(spark.readStream.schema(FEED_MESSAGE).parquet(inbox))
         return system
 
@@ -203,6 +259,39 @@ def test_the_progress_log_accounts_for_every_message(spark, sample_dir):
     assert sum(batch.num_input_rows for batch in batches) == feed.count()
 
 
+def test_a_crash_before_anyone_asks_for_progress_loses_no_row(spark, road, tmp_path):
+    jobs = intake.LatencyJob(spark, str(tmp_path)), intake.ArchiveJob(spark, str(tmp_path), road)
+    progress = ProgressLog(spark, str(tmp_path / "progress"))
+    feed = messages(spark, at("08:00:05"), ("P", 1, "08:00:00"))
+    (stream,) = replay(feed, "received_at", str(tmp_path / "inbox"), stretches=1)
+    for job in jobs:
+        runner.start_job(job, stream, SETTINGS, progress).awaitTermination()
+    logged = progress.read().select("query_name", "batch_id", "num_input_rows")
+    assert_same_rows(logged, [("latency", 0, 1), ("archive", 0, None)])
+
+
+def test_an_alert_follows_the_order_of_a_topic_files_lines(spark, road, tmp_path):
+    lines = [envelope(1, ("P", at(f"08:0{minute}:00"), 150)) for minute in range(8)]
+    (tmp_path / "topics/topic=a").mkdir(parents=True)
+    (tmp_path / "topics/topic=a/lines.txt").write_text("\n".join(lines))
+    job = speeding.OffenderAlertJob(spark, str(tmp_path), road)
+    runner.run_jobs([job], FolderFeed(f"{tmp_path}/topics").read_stream(spark))
+    assert rows_of(job.read().select("event_time")) == [(at("08:02:00"),)]
+
+
+def test_landing_can_start_from_the_latest_message_of_chosen_topics(spark, tmp_path):
+    feed = FolderFeed(f"{tmp_path}/topics", ("topic-1",))
+    table = LandingTable(spark, Location(str(tmp_path), "orc", {"compression": "zlib"}))
+    for plate in ("OLD", "NEW", "NEWER"):
+        feed.publish(
+            messages(spark, at("08:00:05"), (plate, 1, "08:00:00"), (plate, 2, "08:00:00"))
+        )
+        table.skip_backlog(feed.read_stream(spark))
+        table.run(feed.read_stream(spark))
+    assert_same_rows(table.read().select("car_plate", "camera_id"), [("NEW", 1), ("NEWER", 1)])
+    assert all(file.endswith(".zlib.orc") for file in table.read().inputFiles())
+
+
 class FlakyLatencyJob(intake.LatencyJob):
     """Writes its rows and then fails, a set number of times."""
 
@@ -236,9 +325,10 @@ def test_a_job_can_keep_running_on_a_timer(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     job = intake.LatencyJob(spark, str(tmp_path))
-    progress = runner.ProgressLog(spark, str(tmp_path / "progress"))
+    progress = ProgressLog(spark, str(tmp_path / "progress"))
     stream = spark.readStream.schema(FEED_MESSAGE).parquet(str(inbox))
-    query = runner.start_job(job, stream, StreamSettings(trigger_interval=timedelta(seconds=0.2)))
+    settings = StreamSettings(trigger_interval=timedelta(seconds=0.2))
+    query = runner.start_job(job, stream, settings, progress)
     try:
         for plate in "PQ":
             query.processAllAvailable()

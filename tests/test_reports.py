@@ -24,7 +24,7 @@ VIOLATIONS = [
 
 @pytest.fixture
 def output(tmp_path):
-    return reports.ReportFolder(str(tmp_path))
+    return str(tmp_path)
 
 
 @pytest.fixture(scope="module")

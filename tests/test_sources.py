@@ -1,6 +1,9 @@
 """Files, feeds and stored tables. Names, addresses and broker hosts are made up for the tests."""
 
+from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,8 +11,11 @@ from pyspark.sql.types import BinaryType
 
 from roadpace.jobs.enforcement import export_violations
 from roadpace.jobs.master_data import load_master_data, merge_registrations
+from roadpace.operators import offenders, records
+from roadpace.operators.detection import normalize_instant
 from roadpace.operators.records import flatten_records
 from roadpace.schemas import (
+    CAMERA_FILE,
     INT,
     LONG,
     REGISTRATION_LINE,
@@ -22,10 +28,11 @@ from roadpace.schemas import (
     struct,
 )
 from roadpace.sources import csv_files
-from roadpace.sources.feed import FolderFeed, KafkaFeed, kafka_messages, kafka_records
+from roadpace.sources.feed import FolderFeed, KafkaFeed, kafka_messages, kafka_records, kafka_waves
+from roadpace.sources.location import Location
 from roadpace.sources.master_tables import InvalidCameraFile, MasterTables
 from roadpace.sources.quarantine import Quarantine
-from roadpace.sources.scratch import materialize, shared_folder
+from roadpace.sources.scratch import Workspace, materialize, shared_folder
 from roadpace.sources.tables import write_table
 from roadpace.sources.violation_store import ViolationStore
 from tests.builders import as_records, at, frame, instant
@@ -85,15 +92,31 @@ def test_merging_the_same_updates_again_changes_no_vehicle(spark, tmp_path):
         assert_same_rows(master.vehicle_outcomes(), expected)
 
 
-def test_an_upsert_rewrites_only_the_shards_it_touches(spark, tmp_path):
+def test_an_upsert_writes_only_what_changes_and_reports_only_its_own_outcomes(spark, tmp_path):
     fleet = [(f"P{number}", "Lessor", None, None, at("08:00:00")) for number in range(50)]
-    MasterTables(spark, str(tmp_path), 10).replace_vehicles(frame(spark, VEHICLE, fleet))
     master = MasterTables(spark, str(tmp_path))
-    files = set(master.vehicles().inputFiles())
-    fleet[0] = ("P0", "Buyer", None, None, at("09:00:00"))
-    master.upsert_vehicles(frame(spark, VEHICLE, fleet[:1]))
+    master.replace_vehicles(frame(spark, VEHICLE, fleet))
+    for number in (1, 2):
+        files = set(master.vehicles().inputFiles())
+        fleet[number] = (f"P{number}", "Buyer", None, None, at("09:00:00"))
+        master.upsert_vehicles(frame(spark, VEHICLE, fleet[:10]))
+        assert files < set(master.vehicles().inputFiles())
+        assert spark.read.parquet(*set(master.vehicles().inputFiles()) - files).count() == 1
+        changed = master.vehicle_outcomes().where("outcome != 'unchanged'")
+        assert rows_of(changed) == [(*fleet[number], "updated")]
+    master.compact()
+    assert master.changes.read().isEmpty()
     assert_same_rows(master.vehicles(), fleet)
-    assert (len(files), len(files - set(master.vehicles().inputFiles()))) == (6, 1)
+
+
+def test_a_large_camera_file_without_line_breaks_in_cells_is_split(spark, tmp_path):
+    lines = "".join(f'e{number},1,"P,{number}",t,9\n' for number in range(2000))
+    files = {1: text_file(tmp_path, "a.csv", ",".join(CAMERA_FILE.names) + "\n" + lines)}
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    split = csv_files.read_camera_events(session, files, single_line=True)
+    assert split.select(F.spark_partition_id()).distinct().count() > 5
+    assert_same_rows(split, csv_files.read_camera_events(session, files))
 
 
 def test_camera_files_may_be_named_one_by_one_and_differ_in_layout(spark, tmp_path):
@@ -114,6 +137,28 @@ def test_topic_folders_keep_every_published_message(spark, tmp_path):
     assert_same_rows(feed.read(spark).select("topic", "payload"), sent * 2)
 
 
+def test_topic_folders_keep_the_order_of_lines_and_of_batches(spark, tmp_path):
+    (tmp_path / "topic=by-hand").mkdir()
+    text_file(tmp_path / "topic=by-hand", "a.txt", "".join(f"{number}\r\n" for number in range(30)))
+    packed = [("packed", number, str(number)) for number in reversed(range(3000))]
+    schema = struct(topic=TEXT, batch_id=LONG, payload=TEXT)
+    FolderFeed(str(tmp_path)).publish(frame(spark, schema, packed).coalesce(1))
+    for topic, count in (("by-hand", 30), ("packed", 3000)):
+        arrived = FolderFeed(str(tmp_path), (topic,)).read(spark).orderBy(
+            "received_at", "message_id"
+        )
+        assert [int(row.payload) for row in arrived.collect()] == list(range(count))
+
+
+def test_topic_folders_keep_any_payload_and_topic_name(spark, tmp_path):
+    payloads = ["\ufeff{}", None, "", "a\nb", "\r", "\x1e[1]", " ", ""]
+    topics = ["", "a/b=c", "100% é+ 🙂*", "_x"]
+    sent = [(number, topic, text) for topic in topics for number, text in enumerate(payloads, 1020)]
+    feed = FolderFeed(str(tmp_path))
+    feed.publish_numbered(frame(spark, struct(message_id=LONG, topic=TEXT, payload=TEXT), sent))
+    assert_same_rows(feed.read(spark).drop("received_at"), sent)
+
+
 def test_kafka_reads_every_camera_topic_from_the_start_by_default():
     assert KafkaFeed("broker.invalid:9092").reader_options() == {
         "kafka.bootstrap.servers": "broker.invalid:9092",
@@ -139,9 +184,26 @@ def test_kafka_gets_the_batches_of_a_topic_in_order(spark):
     assert [value for topic, value in sent if topic == "a"] == ["1", "2", "7", "10"]
 
 
+def test_several_senders_share_a_topic_one_range_of_batches_at_a_time(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    packed = [("a", batch, str(batch)) for batch in (*range(60), *range(10**12, 10**12 + 20))]
+    envelopes = frame(session, struct(topic=TEXT, batch_id=LONG, payload=TEXT), packed)
+    sent = []
+    for wave in kafka_waves(envelopes, senders=8, batches_per_wave=40):
+        batches, tasks = zip(
+            *rows_of(wave.select(F.col("value").cast(LONG), F.spark_partition_id()))
+        )
+        assert len(set(tasks)) > 1 and max(batches) - min(batches) < 40
+        sent += sorted(batches)
+    assert sent == [batch for _, batch, _ in packed]
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json", "csv"])
 def test_tables_can_be_written_in_any_file_format(spark, tmp_path, file_format):
-    written = write_table(frame(spark, VIOLATION, [FIRST]), str(tmp_path / "out"), file_format)
+    written = write_table(
+        frame(spark, VIOLATION, [FIRST]), Location(f"{tmp_path}/out", file_format)
+    )
     assert rows_of(written) == [FIRST]
 
 
@@ -150,32 +212,47 @@ def test_the_store_adds_only_new_entries_and_leaves_other_dates_alone(spark, tmp
     store.merge(frame(spark, VIOLATION, [FIRST, NEXT_DAY]))
     untouched = store.records(["2024-01-02"]).inputFiles()
     store.merge(frame(spark, VIOLATION, [SECOND, FIRST]))
-    assert_same_rows(store.records().drop("record_size"), as_records([FIRST, SECOND, NEXT_DAY]))
+    assert_same_rows(store.records(), as_records([FIRST, SECOND, NEXT_DAY]))
     assert store.records(["2024-01-02"]).inputFiles() == untouched
 
 
-def test_an_oversized_record_is_stored_whole_on_several_rows(spark, tmp_path):
-    unread = [instant("NOREAD", 1, at("08:00:00"), 111 + speed) for speed in range(400)]
-    store = ViolationStore(spark, str(tmp_path), entries_per_row=100)
-    store.merge(frame(spark, VIOLATION, [FIRST, *unread]))
-    sizes = store.records().select("car_plate", "record_size")
-    assert_same_rows(sizes, [("P", 1)] + [("NOREAD", 400)] * 4)
-    assert_same_rows(flatten_records(store.records()), [FIRST, *unread])
+def test_a_very_large_record_is_one_row(spark, tmp_path):
+    readings = spark.range(210_000).select(
+        F.lit("P").alias("car_plate"),
+        (F.col("id") % 3).alias("camera_id"),
+        F.timestamp_millis(F.col("id") * 400).alias("event_time"),
+        F.lit(120.0).alias("speed_reading"),
+    )
+    store = ViolationStore(spark, str(tmp_path))
+    store.merge(normalize_instant(readings))
+    merged = records.merge_daily_records(store.records(), normalize_instant(readings))
+    for stored in (store.entries(), store.record("P", date(1970, 1, 1)), merged):
+        assert rows_of(offenders.plate_daily_counts(stored)) == [("P", date(1970, 1, 1), 210_000)]
+    assert merged.where(F.col("violations") == F.sort_array("violations")).count() == 1
+    assert store.record("Q", date(1970, 1, 1)).isEmpty()
+
+
+def test_a_record_beyond_the_row_limit_is_refused_and_not_cut(spark, monkeypatch):
+    monkeypatch.setattr(records, "MAX_RECORD_ENTRIES", 1)
+    with pytest.raises(Exception, match="record of P does not fit"):
+        records.daily_records(frame(spark, VIOLATION, [FIRST, SECOND])).collect()
 
 
-def test_repeating_a_merge_that_lost_its_records_restores_them(spark, tmp_path, monkeypatch):
+def test_repeating_a_compaction_that_lost_the_entries_restores_them(spark, tmp_path, monkeypatch):
     store = ViolationStore(spark, str(tmp_path))
-    store.merge(frame(spark, VIOLATION, [FIRST]))
+    for violation in (FIRST, SECOND):
+        store.merge(frame(spark, VIOLATION, [violation]))
 
     def die_between_removing_and_renaming(rows):
-        store.record_table.replace(rows.limit(0))
+        store.entry_table.replace(rows.limit(0))
         raise OSError("storage went away")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(store.record_table, "replace_partitions", die_between_removing_and_renaming)
-        store.merge(frame(spark, VIOLATION, [SECOND]))
-    store.merge(frame(spark, VIOLATION, [SECOND]))
-    assert_same_rows(store.records().drop("record_size"), as_records([FIRST, SECOND]))
+        patch.setattr(store.entry_table, "replace_partitions", die_between_removing_and_renaming)
+        store.compact()
+    store.compact()
+    assert_same_rows(store.records(), as_records([FIRST, SECOND]))
+    assert len(store.entries().inputFiles()) == 1
 
 
 def test_the_quarantine_keeps_one_row_per_id_and_distinct_rows_without_one(spark, tmp_path):
@@ -197,8 +274,8 @@ def test_an_export_replaces_the_last_and_can_be_read_by_date(spark, tmp_path):
 
 
 def test_reports_read_only_the_nested_fields_they_use(spark, sample_dir):
-    records = spark.read.parquet(f"{sample_dir}/violation_records.parquet")
-    plan = plan_of(flatten_records(records).agg(F.avg("speed_reading")))
+    stored = spark.read.parquet(f"{sample_dir}/violation_records.parquet")
+    plan = plan_of(flatten_records(stored).agg(F.avg("speed_reading")))
     assert "ReadSchema: struct<violations:array<struct<speed_reading:double>>>" in plan
 
 
@@ -207,6 +284,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in file for file in materialize(spark.range(3), "test").inputFiles())
 
 
+def test_a_workspace_deletes_its_own_tables_and_nothing_else(spark):
+    kept = materialize(spark.range(3), "test")
+    with Workspace(spark) as workspace:
+        written = Path(urlparse(workspace.materialize(kept, "test").inputFiles()[0]).path)
+        assert written.exists()
+    assert not written.parent.exists() and kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -2,22 +2,41 @@
 
 from pyspark.sql import functions as F
 
-from roadpace.functions.clock import MINUTE
+from roadpace.functions.clock import DAY, MINUTE
 from roadpace.plans import live, live_sql
+from roadpace.plans.inputs import Inputs
 from roadpace.schemas import FEED_MESSAGE
-from roadpace.streaming.runner import ProgressLog, run_jobs
+from roadpace.streaming.progress import ProgressLog
+from roadpace.streaming.runner import run_jobs
 from roadpace.streaming.watermarked import WatermarkedPassageJob
-from tests.builders import at, messages
-from tests.comparison import assert_matches_sql, rows_of
+from tests.builders import THREE_CAMERAS, at, envelope, messages, write_tables
+from tests.comparison import assert_between, assert_matches_sql, rows_of, sql_rows
 
 
 def test_nothing_is_lost_when_the_lateness_covers_the_feed(spark, sample_dir):
     _, all_passages = live_sql.STREAM_PASSAGES_BOUNDS
-    assert_matches_sql(live.watermarked_passages(spark, sample_dir), all_passages, sample_dir)
+    passages = live._run_watermarked(WatermarkedPassageJob, Inputs(spark, sample_dir), DAY)
+    assert_matches_sql(passages, all_passages, sample_dir)
     buckets = live.watermarked_interval_stats(spark, sample_dir)
     assert_matches_sql(buckets, live_sql.STREAM_INTERVAL_STATS, sample_dir)
 
 
+def test_five_minutes_lose_only_what_late_events_would_give(spark, awkward_dir):
+    bounds = (sql_rows(sql, awkward_dir) for sql in live_sql.STREAM_PASSAGES_BOUNDS)
+    assert_between(live.watermarked_passages(spark, awkward_dir), *bounds)
+
+
+def test_one_cameras_fast_clock_costs_no_other_camera_an_event(spark, tmp_path):
+    feed = [
+        (1, "topic-3", at("07:00:00"), envelope(3, ("FAST", at("07:00:00", day=5), 150))),
+        (2, "topic-1", at("08:00:05"), envelope(1, ("P", at("08:00:00"), 150))),
+        (3, "topic-2", at("08:00:35"), envelope(2, ("P", at("08:00:30"), 150))),
+    ]
+    data_dir = write_tables(tmp_path, cameras=THREE_CAMERAS, feed_messages=feed)
+    assert live.watermarked_passages(spark, data_dir).count() == 1
+    assert live.watermarked_interval_stats(spark, data_dir).count() == 3
+
+
 def test_a_watermark_per_topic_waits_for_a_lagging_one_and_bounds_the_state(spark, road, tmp_path):
     topics = ["topic-1", "topic-2"]
     job = WatermarkedPassageJob(spark, str(tmp_path), road, 5 * MINUTE, topics)
