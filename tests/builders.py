@@ -1,12 +1,14 @@
 """Small tables for the tests. All plates, people and places in them are made up."""
 
 import json
+import os
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +21,14 @@ THREE_CAMERAS = [(1, 0.0, 0.0, 1.0, 110.0), (2, 0.0, 0.009, 2.0, 110.0), (3, 0.0
 SEGMENT_KM = 1.0007543398010284
 
 
+def given_tables(name: str) -> str:
+    """A folder under ``TEST_DATA_DIR``. Tests that need one are skipped where it is missing."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root or not os.path.isdir(os.path.join(root, name)):
+        pytest.skip(f"TEST_DATA_DIR does not name a folder that holds {name}")
+    return os.path.join(root, name)
+
+
 def at(clock: str, day: int = 1) -> datetime:
     """A UTC time in January 2024."""
     return datetime.fromisoformat(f"2024-01-{day:02}T{clock}")

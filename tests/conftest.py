@@ -1,6 +1,5 @@
 """The Spark session and the folders of tables that the tests share."""
 
-import os
 from collections.abc import Iterator
 
 import pytest
@@ -10,7 +9,7 @@ from roadpace.operators.road import Road
 from roadpace.schemas import CAMERA
 from roadpace.session import build_session
 from tests.awkward_tables import write_awkward_tables
-from tests.builders import THREE_CAMERAS, frame
+from tests.builders import THREE_CAMERAS, frame, given_tables
 
 JVM_OPTIONS = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages -XX:+UseParallelGC"
 
@@ -45,7 +44,7 @@ def far_away_spark(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,5 @@
 """The models beat simple baselines on held-out data and never look ahead."""
 
-import os
 from datetime import date
 
 import numpy as np
@@ -17,7 +16,7 @@ from roadpace.plans.inputs import Inputs
 from roadpace.plans.inputs_sql import DETECTION, FILE_EVENTS, ROAD
 from roadpace.plans.traffic_sql import LEGS
 from roadpace.schemas import DOUBLE, LONG, RECORD_KEY, TEXT, struct
-from tests.builders import frame
+from tests.builders import frame, given_tables
 from tests.comparison import assert_matches_sql, assert_same_rows, connect
 
 EXAMPLES = f"""
@@ -68,7 +67,7 @@ HAVING count(*) >= 5
 
 @pytest.fixture(scope="module")
 def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return given_tables("sf0.1")
 
 
 @pytest.fixture(params=["sample_dir", "large_dir", "awkward_dir"])

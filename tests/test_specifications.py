@@ -5,9 +5,10 @@ import importlib.util
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from roadpace.plans.catalog import QUERIES
-from tests.builders import THREE_CAMERAS, write_tables
+from tests.builders import THREE_CAMERAS, given_tables, write_tables
 from tests.comparison import assert_matches_sql, assert_scalable_plan
 
 
@@ -33,24 +34,39 @@ def check(session, name, data_dir):
 CASES = [
     (name, tables)
     for name in QUERIES
-    for tables in (("sample", "awkward", "empty") if specification(name) else ("empty",))
+    for tables in (("sample", "odd", "awkward", "empty") if specification(name) else ("empty",))
 ]
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, far_away_spark, sample_dir, awkward_dir, tmp_path_factory):
+def written_plans_checked():
+    """What a query returns may be a bare scan, so the plans that it writes are checked too."""
+    make_writer = DataFrameWriter.__init__
+
+    def make_checked_writer(writer, rows):
+        assert_scalable_plan(rows)
+        make_writer(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", make_checked_writer)
+        yield
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, far_away_spark, awkward_dir, tmp_path_factory, written_plans_checked):
     """The selected cases, started side by side: one small query leaves most cores idle."""
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), cameras=THREE_CAMERAS)
     setups = {
-        "sample": (spark, sample_dir),
-        "awkward": (far_away_spark, awkward_dir),
-        "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"), cameras=THREE_CAMERAS)),
+        "sample": lambda name: check(spark, name, given_tables("sf0.01")),
+        "odd": lambda name: check(spark, name, given_tables("odd")),
+        "awkward": lambda name: check(far_away_spark, name, awkward_dir),
+        "empty": lambda name: check(spark, name, empty_dir),
     }
     pool, started = ThreadPoolExecutor(max_workers=6), {}
     for item in request.session.items:
         if item.module is request.module:
             name, tables = item.callspec.params["name"], item.callspec.params["tables"]
-            session, data_dir = setups[tables]
-            started[name, tables] = pool.submit(check, session, name, data_dir)
+            started[name, tables] = pool.submit(setups[tables], name)
     yield started
     pool.shutdown(cancel_futures=True)
 
