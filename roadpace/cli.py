@@ -165,11 +165,16 @@ def land(spark: SparkSession, args: Arguments) -> None:
 def enforce(spark: SparkSession, args: Arguments) -> None:
     """Run live enforcement on the feed, resuming from its checkpoints."""
     system = LiveEnforcement(spark, _output(args), _road(spark, args), _stream_settings(args))
-    system.run(_feed(args).read_stream(spark))
+    messages = _feed(args).read_stream(spark)
+    if args.starting_offsets == "latest":
+        system.detections.skip_backlog(messages)
+    system.run(messages)
 
 
 def watch(spark: SparkSession, args: Arguments) -> None:
     """Keep live views of the feed up to date, resuming from their checkpoints."""
+    if args.feed_folder and args.starting_offsets == "latest":
+        raise ValueError("views of topic folders always start from the earliest message")
     road, settings = _road(spark, args), _stream_settings(args)
     watermark = {"lateness": settings.lateness, "topics": args.topic}
     extras = {

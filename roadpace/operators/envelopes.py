@@ -16,7 +16,9 @@ from roadpace.schemas import BOOLEAN, ENVELOPE, ENVELOPE_EVENT, ENVELOPE_HEADER,
 # Sorts decoded events by when they reached the feed.
 ARRIVAL_ORDER = ("received_at", "message_id", "event_no")
 
-_BATCHES_PER_RUN = 1024
+# This many consecutive batches of a camera are packed by one task, and can share a file.
+BATCHES_PER_RUN = 8192
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _UTC_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 # A Spark row ends at 2 GB, and an event takes some 200 bytes of JSON.
@@ -71,7 +73,7 @@ def pack_envelopes(
     # Shuffling runs of consecutive batches spreads a busy camera, yet gives a task few topics.
     # Each further part of a batch goes with the next run.
     return (
-        parted.withColumn("run", floor_div(F.col("batch_id"), _BATCHES_PER_RUN) + F.col("part"))
+        parted.withColumn("run", floor_div(F.col("batch_id"), BATCHES_PER_RUN) + F.col("part"))
         .repartition(camera, "run")
         .groupBy(*batch, "run")
         .agg(F.collect_list(event).alias("events"))

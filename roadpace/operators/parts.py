@@ -11,8 +11,6 @@ from roadpace.operators.lookup import pinned_if_small
 def with_parts(rows: DataFrame, keys: Sequence[str], part_size: int, spread: Column) -> DataFrame:
     """Add a ``part`` that cuts groups above ``part_size`` rows into parts of about that size.
 
-    Those groups also get their ``group_size``. All others have part 0 and a null size.
-
     Args:
         keys: Columns that form the groups. They must not be null.
         spread: A whole number that varies evenly within a group, and is the same on a task's retry.
@@ -23,7 +21,7 @@ def with_parts(rows: DataFrame, keys: Sequence[str], part_size: int, spread: Col
         return (
             rows.withColumn("spread", spread)
             .join(large_groups, list(keys), "left")
-            .select(*rows.columns, F.zeroifnull(part).alias("part"), "group_size")
+            .select(*rows.columns, F.zeroifnull(part).alias("part"))
         )
 
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_size"))

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from roadpace.functions.clock import floor_div
 from roadpace.functions.labels import TOPIC_PREFIX
+from roadpace.operators.envelopes import BATCHES_PER_RUN
 from roadpace.sources.scratch import Workspace
 
 _OFFSET_BITS = 48
-_MESSAGES_PER_FILE = 1024
+_MESSAGES_PER_FILE = BATCHES_PER_RUN
 # The ASCII record separator, with which no JSON text can start.
 _QUOTED = "\x1e"
 _WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}

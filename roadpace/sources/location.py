@@ -3,6 +3,8 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
+from py4j.java_gateway import JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 from roadpace.sources.csv_files import CSV_DIALECT
@@ -12,6 +14,12 @@ _EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS
 _FORMAT_OPTIONS = {"json": _EXACT_TIMES, "csv": {**CSV_DIALECT, **_EXACT_TIMES}}
 
 
+def on_file_system(context: SparkContext, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that a path names, and the path as that file system takes it."""
+    located = context._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(context._jsc.hadoopConfiguration()), located
+
+
 @dataclass(frozen=True)
 class Location:
     """A folder, with the Spark data source and options of every table in it.
@@ -38,8 +46,7 @@ class Location:
 
     def names(self, spark: SparkSession) -> list[str]:
         """What lies directly in the folder, on whichever file system the path names."""
-        folder = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        files, folder = on_file_system(spark.sparkContext, self.path)
         if not files.exists(folder):
             return []
         return [status.getPath().getName() for status in files.listStatus(folder)]

@@ -2,11 +2,14 @@
 
 import tempfile
 import uuid
+from functools import cache
 from typing import Self
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpace.session import session_setting
+from roadpace.sources.location import on_file_system
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -29,15 +32,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. What is put there goes when the application ends."""
+    return f"{_own_folder(spark.sparkContext, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+
+
+@cache
+def _own_folder(context: SparkContext, shared: str) -> str:
+    folder = f"{shared}/roadpace-{uuid.uuid4().hex}"
+    files, path = on_file_system(context, folder)
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return folder
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write the rows to the shared folder and read them back.
 
     This cuts the lineage, survives the loss of executors and tells the optimizer the true size.
-    The files stay, so this suits results. Steps on the way to one belong in a ``Workspace``.
+    The files stay until the application ends. A ``Workspace`` frees them sooner.
     """
     return write_and_reread(rows, new_folder(rows.sparkSession, purpose))
 
@@ -73,5 +85,5 @@ class Workspace:
     def release(self, *tables: DataFrame) -> None:
         """Delete tables of this workspace early."""
         for table in tables:
-            path = self._spark._jvm.org.apache.hadoop.fs.Path(self._paths.pop(table))
-            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+            files, path = on_file_system(self._spark.sparkContext, self._paths.pop(table))
+            files.delete(path, True)

@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
+from time import monotonic, sleep
 
 import pyarrow.parquet as pq
 import pytest
@@ -341,3 +342,24 @@ def test_a_job_can_keep_running_on_a_timer(spark, tmp_path):
     progress.record({job.name: query})
     assert job.read().count() == 2
     assert_same_rows(progress.read().select("batch_id", "num_input_rows"), [(0, 1), (1, 1)])
+
+
+def test_the_live_system_can_keep_running_on_a_timer(spark, road, tmp_path):
+    feed = FolderFeed(f"{tmp_path}/topics")
+    feed.publish(messages(spark, at("08:00:05"), ("P", 1, "08:00:00", 120)))
+    settings = StreamSettings(trigger_interval=timedelta(seconds=0.2))
+    system = LiveEnforcement(spark, str(tmp_path), road, settings)
+    with ThreadPoolExecutor() as pool:
+        running, deadline = pool.submit(system.run, feed.read_stream(spark)), monotonic() + 120
+        try:
+            while len(spark.streams.active) < 4 and not running.done() and monotonic() < deadline:
+                sleep(0.1)
+            feed.publish(messages(spark, at("08:00:35"), ("P", 2, "08:00:30")))
+            for query in spark.streams.active * 2:
+                query.processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    running.result()
+    expected = [instant("P", 1, at("08:00:00"), 120), average("P", 1, at("08:00:00"), 30)]
+    assert_same_rows(system.violations.store.entries(), expected)

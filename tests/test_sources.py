@@ -140,10 +140,10 @@ def test_topic_folders_keep_every_published_message(spark, tmp_path):
 def test_topic_folders_keep_the_order_of_lines_and_of_batches(spark, tmp_path):
     (tmp_path / "topic=by-hand").mkdir()
     text_file(tmp_path / "topic=by-hand", "a.txt", "".join(f"{number}\r\n" for number in range(30)))
-    packed = [("packed", number, str(number)) for number in reversed(range(3000))]
+    packed = [("packed", number, str(number)) for number in reversed(range(20_000))]
     schema = struct(topic=TEXT, batch_id=LONG, payload=TEXT)
     FolderFeed(str(tmp_path)).publish(frame(spark, schema, packed).coalesce(1))
-    for topic, count in (("by-hand", 30), ("packed", 3000)):
+    for topic, count in (("by-hand", 30), ("packed", 20_000)):
         arrived = FolderFeed(str(tmp_path), (topic,)).read(spark).orderBy(
             "received_at", "message_id"
         )
@@ -153,7 +153,7 @@ def test_topic_folders_keep_the_order_of_lines_and_of_batches(spark, tmp_path):
 def test_topic_folders_keep_any_payload_and_topic_name(spark, tmp_path):
     payloads = ["\ufeff{}", None, "", "a\nb", "\r", "\x1e[1]", " ", ""]
     topics = ["", "a/b=c", "100% é+ 🙂*", "_x"]
-    sent = [(number, topic, text) for topic in topics for number, text in enumerate(payloads, 1020)]
+    sent = [(number, topic, text) for topic in topics for number, text in enumerate(payloads, 8188)]
     feed = FolderFeed(str(tmp_path))
     feed.publish_numbered(frame(spark, struct(message_id=LONG, topic=TEXT, payload=TEXT), sent))
     assert_same_rows(feed.read(spark).drop("received_at"), sent)
