@@ -5,4 +5,4 @@ that speed past one camera or on average between two, keeps one record per plate
 reports on offenders, traffic, cameras and the health of the feed.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
