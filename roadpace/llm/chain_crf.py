@@ -4,6 +4,7 @@ With two tags, the transition matrix comes down to one number. The log weight of
 sum of the *scores* of its tagged tokens, plus the *coupling* for each two tagged neighbours.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,8 +28,7 @@ def forward_backward(scores: np.ndarray, bounds: np.ndarray, coupling: float) ->
     """Sum over all taggings of the sequences that ``bounds`` cuts the scores into."""
     odds = np.exp(scores.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS))
     factor = np.exp(np.clip(coupling, -_MAX_LOG_ODDS, _MAX_LOG_ODDS))
-    follows = np.ones(len(scores) + 1, bool)
-    follows[bounds] = False
+    follows = _follows(bounds)
     forward = odds * _messages(odds, follows, factor)
     marginals = forward * _messages(odds[::-1], follows[::-1], factor)[::-1]
     marginals /= 1 + marginals
@@ -37,6 +37,13 @@ def forward_backward(scores: np.ndarray, bounds: np.ndarray, coupling: float) ->
     return Posterior(marginals, previous @ marginals[1:], np.log1p(forward).sum())
 
 
+def _follows(bounds: np.ndarray) -> np.ndarray:
+    """For each token and the place after the last, whether it continues a sequence."""
+    follows = np.ones(bounds[-1] + 1, bool)
+    follows[bounds] = False
+    return follows
+
+
 def _messages(odds: np.ndarray, follows: np.ndarray, factor: float) -> np.ndarray:
     """The factor by which all tokens before it change each token's odds.
 
@@ -62,41 +69,50 @@ def _messages(odds: np.ndarray, follows: np.ndarray, factor: float) -> np.ndarra
     return messages
 
 
+@dataclass(frozen=True)
+class Tagged:
+    """Some sequences to learn from: each token's kind and tag, and the bounds of the sequences."""
+
+    kinds: np.ndarray
+    tags: np.ndarray
+    bounds: np.ndarray
+
+
 def fit_chain(
-    features: np.ndarray, codes: np.ndarray, bounds: np.ndarray, tags: np.ndarray, penalty: float
+    features: np.ndarray, batches: Sequence[Tagged], penalty: float
 ) -> tuple[np.ndarray, float, float]:
     """Maximise the likelihood of the tags, with an L2 penalty.
 
     Args:
-        features: For each kind of token, a row with the numbers of its features.
-        codes: The kind of each token.
+        features: For each kind of token, a row with the numbers of its features. 0 is none.
+        batches: All sequences. Working memory follows the largest batch.
 
     Returns:
         The features' weights, the bias that every score includes, and the coupling.
     """
     feature_count = int(features.max()) + 1
-    follows = np.ones(len(tags) + 1, bool)
-    follows[bounds] = False
-    tagged_neighbours = np.sum(tags[:-1] & tags[1:] & follows[1:-1])
-
-    def per_feature(per_token: np.ndarray) -> np.ndarray:
-        per_kind = np.bincount(codes, per_token, len(features))
-        return sum(np.bincount(column, per_kind, feature_count) for column in features.T)
+    tagged = sum(np.bincount(batch.kinds[batch.tags], minlength=len(features)) for batch in batches)
+    neighbours = sum(
+        np.sum(batch.tags[:-1] & batch.tags[1:] & _follows(batch.bounds)[1:-1]) for batch in batches
+    )
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights, (coupling, bias) = parameters[:-2], parameters[-2:]
-        scores = (bias + sum(weights[column] for column in features.T))[codes]
-        posterior = forward_backward(scores, bounds, coupling)
-        observed = np.minimum(scores[tags], _MAX_LOG_ODDS).sum() + coupling * tagged_neighbours
-        errors = posterior.marginals - tags
-        gradient = np.append(
-            per_feature(errors), [posterior.tagged_neighbours - tagged_neighbours, errors.sum()]
-        )
+        scores = bias + sum(weights[column] for column in features.T)
+        value = -tagged @ np.minimum(scores, _MAX_LOG_ODDS) - neighbours * coupling
+        excess, excess_neighbours = -tagged.astype(float), -neighbours
+        for batch in batches:
+            posterior = forward_backward(scores[batch.kinds], batch.bounds, coupling)
+            value += posterior.log_partition
+            excess += np.bincount(batch.kinds, posterior.marginals, len(features))
+            excess_neighbours += posterior.tagged_neighbours
+        per_feature = sum(np.bincount(column, excess, feature_count) for column in features.T)
+        per_feature[0] = 0
+        gradient = np.append(per_feature, [excess_neighbours, excess.sum()])
         gradient[:-1] += penalty * parameters[:-1]
-        size = parameters[:-1] @ parameters[:-1]
-        return posterior.log_partition - observed + penalty / 2 * size, gradient
+        return value + penalty / 2 * (parameters[:-1] @ parameters[:-1]), gradient
 
     start = np.zeros(feature_count + 2)
-    start[-1] = np.log((tags.sum() + 1) / ((~tags).sum() + 1))
+    start[-1] = np.log((tagged.sum() + 1) / (sum(len(batch.tags) for batch in batches) + 1))
     fitted = minimize(loss, start)
     return fitted[:-2], float(fitted[-1]), float(fitted[-2])

@@ -10,13 +10,13 @@ import numpy as np
 import pyarrow as pa
 
 from roadpace.llm.arrays import GOLDEN, bounds_of, distinct_rows, mix, ranges, sorted_sets
-from roadpace.llm.words import not_blank, split_words
+from roadpace.llm.words import not_blank, split_words, word_hashes
 
 
 def hashed_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingles as sorted 64-bit hashes, and the bounds of the texts."""
     words = split_words(texts, not_blank)
-    columns, bounds = _windows(words.hashes()[words.codes], words.bounds, size)
+    columns, bounds = _windows(word_hashes(words.distinct)[words.codes], words.bounds, size)
     hashes = next(columns)
     for column in columns:
         hashes = hashes * GOLDEN + column

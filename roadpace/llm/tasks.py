@@ -27,10 +27,14 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a column into runs of whole texts that pass ``slice_bytes`` by at most one text."""
+    """Cut a column into runs of whole texts that pass ``slice_bytes`` by at most one text.
+
+    After the last, Arrow is asked to hand back the memory that the work on them has left free.
+    """
     starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
     cuts = np.flatnonzero(run_starts(starts // slice_bytes)).tolist()
-    return map(slice, cuts, [*cuts[1:], len(texts)])
+    yield from map(slice, cuts, [*cuts[1:], len(texts)])
+    pa.default_memory_pool().release_unused()
 
 
 def text_or_empty(text: Column | str = "text") -> Column:

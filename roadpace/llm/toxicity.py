@@ -7,6 +7,7 @@ field learns. Its marginals give the offending spans, and their sum of squares g
 score: squaring keeps a long, clean text from adding up many faint doubts.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -15,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpace.llm.arrays import as_lists, as_structs, mix, owners_of, sorted_sets, sums
-from roadpace.llm.chain_crf import fit_chain, forward_backward
+from roadpace.llm.arrays import as_lists, as_structs, bounds_of, mix, owners_of, sorted_sets, sums
+from roadpace.llm.chain_crf import Tagged, fit_chain, forward_backward
 from roadpace.llm.shingles import hashed_shingles
 from roadpace.llm.tasks import text_function, text_slices
 from roadpace.llm.training import SampleBound, labelled_sample, platt_weights, sigmoid
-from roadpace.llm.words import Words, alphabetic, split_words, utf8_bytes
+from roadpace.llm.words import Words, alphabetic, split_words, utf8_bytes, word_hashes
 
 _PREFIX_BYTES = (3, 4, 5, 6, 7)
 _SUFFIX_BYTES = (5,)
@@ -46,7 +47,7 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
     coupling: float
-    calibration: np.ndarray
+    calibration: tuple[float, float] = (0.0, -50.0)
 
     def judge(self, text: Column | str) -> Column:
         """A whole text's ``score`` from 0 to 1 and its toxic ``spans``."""
@@ -54,9 +55,9 @@ class ToxicityModel:
 
     def marginals(self, words: Words) -> np.ndarray:
         """Each word's probability of being toxic."""
-        keys = _features(words)
-        found = self.features.get_indexer(keys.ravel()).reshape(keys.shape)
-        scores = self.bias + np.append(self.weights, 0.0)[found].sum(axis=1)
+        weights = np.append(self.weights, 0.0)
+        found = map(self.features.get_indexer, _features(words.distinct))
+        scores = self.bias + sum(weights[places] for places in found)
         return forward_backward(scores[words.codes], words.bounds, self.coupling).marginals
 
     def _judge(self, texts: pa.Array) -> pa.Array:
@@ -73,9 +74,7 @@ class ToxicityModel:
         )
 
 
-_FINDS_NOTHING = ToxicityModel(
-    pd.Index([], "uint64"), np.empty(0), -50.0, 0.0, np.array([0, -50.0])
-)
+_FINDS_NOTHING = ToxicityModel(pd.Index([], "uint64"), np.empty(0), bias=-50.0, coupling=0.0)
 
 
 def fit_toxicity(
@@ -90,27 +89,23 @@ def fit_toxicity(
     texts, toxic = _without_near_copies(*labelled_sample(documents, labels, bound))
     if toxic.all() or not toxic.any():
         return _FINDS_NOTHING
-    words = split_words(texts, alphabetic)
-    keys = _features(words)
-    numbers, features = pd.factorize(keys.ravel())
-    numbers = np.asfortranarray(numbers.reshape(keys.shape))
-    tags = _cued(words, numbers, toxic)[words.codes] & toxic[owners_of(words.bounds)]
-    if not tags.any():
+    vocabulary, batches = _with_document_tags(texts, toxic)
+    numbers, features = _numbered_features(vocabulary)
+    cued = _cued(batches, numbers)
+    batches, usable = zip(*(_with_word_tags(batch, cued) for batch in batches))
+    if not any(batch.tags.any() for batch in batches):
         return _FINDS_NOTHING
 
-    # A toxic document without a cue has toxic words that we cannot name, so it teaches nothing.
-    usable = ~toxic | (sums(tags, words.bounds) > 0)
-    tokens = usable[owners_of(words.bounds)]
-    bounds = np.append(0, np.cumsum(np.diff(words.bounds)[usable]))
-    weights, bias, coupling = fit_chain(
-        numbers, words.codes[tokens], bounds, tags[tokens], _PENALTY
-    )
-    matters = np.abs(weights) > 1e-3
-    model = ToxicityModel(
-        pd.Index(features[matters]), weights[matters], bias, coupling, np.zeros(2)
-    )
-    evidence = _evidence(model.marginals(words), words)
-    return replace(model, calibration=platt_weights(evidence[usable], toxic[usable]))
+    # A feature can only matter on a word with a cue, or on one that resembles such a word.
+    similar = np.isin(numbers, numbers[cued]).any(axis=1)
+    relevant = np.bincount(numbers[similar].ravel(), minlength=len(features)) > 0
+    numbers = (np.cumsum(relevant) * relevant)[numbers]
+    weights, bias, coupling = fit_chain(numbers, batches, _PENALTY)
+    model = ToxicityModel(pd.Index(features[relevant]), weights[1:], bias, coupling)
+    slices = (split_words(texts[part], alphabetic) for part in text_slices(texts))
+    evidence = np.concatenate([_evidence(model.marginals(words), words) for words in slices])
+    usable = np.concatenate(usable)
+    return replace(model, calibration=tuple(platt_weights(evidence[usable], toxic[usable])))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -130,33 +125,65 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return documents.where(model.judge("text")["score"] < threshold)
 
 
-def _features(words: Words) -> np.ndarray:
-    """A row of keys for each distinct word: the word itself, its prefixes and its suffixes."""
-    data, bounds = utf8_bytes(words.distinct)
+def _features(words: pa.Array) -> Iterator[np.ndarray]:
+    """Columns with a key for each word: of the word itself, its prefixes and its suffixes."""
+    data, bounds = utf8_bytes(words)
     eights = np.lib.stride_tricks.sliding_window_view(np.pad(data, 8), 8)
     head = eights[bounds[:-1] + 8].view("<u8").ravel()
     tail = eights[bounds[1:]].view(">u8").ravel().astype(np.uint64)
     lengths = np.diff(bounds).astype(np.uint64)
     affixes = [*((head, n) for n in _PREFIX_BYTES), *((tail, n) for n in _SUFFIX_BYTES)]
-    keys = [words.hashes()]
+    yield word_hashes(words)
     for kind, (side, size) in enumerate(affixes):
         mask = (np.uint64(1) << 8 * np.minimum(lengths, size)) - 1
-        keys.append(mix(side & mask | np.uint64(kind << 56)))
-    return np.column_stack(keys)
+        yield mix(side & mask | np.uint64(kind << 56))
+
 
+def _numbered_features(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A row of feature numbers for each word, and the key of each number."""
+    numbers, keys = [], np.empty(0, np.uint64)
+    for column in _features(vocabulary):
+        distinct, places = np.unique(column, return_inverse=True)
+        numbers.append((len(keys) + places).astype(np.int32))
+        keys = np.append(keys, distinct)
+    return np.array(numbers).T, keys
+
+
+def _with_document_tags(texts: pa.Array, toxic: np.ndarray) -> tuple[pa.Array, list[Tagged]]:
+    """The texts' distinct words, and batches in which every word of a toxic text is tagged."""
+    coded, described = [], []
+    for part in text_slices(texts):
+        words = split_words(texts[part], alphabetic)
+        coded.append(pa.DictionaryArray.from_arrays(words.codes, words.distinct))
+        described.append((toxic[part][owners_of(words.bounds)], words.bounds))
+    coded = pa.chunked_array(coded).unify_dictionaries().chunks
+    batches = [Tagged(own.indices.to_numpy(), *rest) for own, rest in zip(coded, described)]
+    return coded[0].dictionary, batches
 
-def _cued(words: Words, features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+
+def _with_word_tags(batch: Tagged, cued: np.ndarray) -> tuple[Tagged, np.ndarray]:
+    """Narrow the tags to the words with a cue, and say which texts remain.
+
+    A toxic text without a cue has toxic words that we cannot name, so it teaches nothing.
+    """
+    tags = batch.tags & cued[batch.kinds]
+    usable = (sums(batch.tags, batch.bounds) == 0) | (sums(tags, batch.bounds) > 0)
+    kept = usable[owners_of(batch.bounds)]
+    return Tagged(batch.kinds[kept], tags[kept], bounds_of(np.diff(batch.bounds)[usable])), usable
+
+
+def _cued(batches: list[Tagged], features: np.ndarray) -> np.ndarray:
     """Whether each distinct word has a cue. A word counts once per document."""
-    codes, bounds = sorted_sets(words.codes, words.bounds)
-    in_toxic = toxic[owners_of(bounds)]
+    documents = np.zeros(2 * len(features), np.int64)
+    for batch in batches:
+        once, _ = sorted_sets(2 * batch.kinds + batch.tags, batch.bounds)
+        documents += np.bincount(once, minlength=len(documents))
+    clean, toxic = documents.reshape(-1, 2).T
     hits, misses = (
-        np.bincount(
-            features.ravel(),
-            np.repeat(np.bincount(codes[side], minlength=len(features)), features.shape[1]),
-        )
-        for side in (in_toxic, ~in_toxic)
+        sum(np.bincount(column, side, features.max() + 1) for column in features.T)
+        for side in (toxic, clean)
     )
-    chance = (in_toxic.sum() + 1) / (len(in_toxic) + 2)
+    chance = (toxic.sum() + 1) / (documents.sum() + 2)
     precision = chance + _CUE_PRECISION * (1 - chance)
     evidence = hits * np.log(precision / chance) + misses * np.log(1 - _CUE_PRECISION)
     # Among n features that are at least as frequent, chance reaches an evidence of about log n.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from roadpace.llm.arrays import as_lists, bounds_of, distinct_rows
 from roadpace.llm.messages import pack, rows_by_receiver, unpack, unpack_all
 from roadpace.llm.tasks import Columns, map_cogroups, map_groups, map_rows, map_texts, shard_count
-from roadpace.llm.words import not_blank, split_words
+from roadpace.llm.words import not_blank, split_words, word_hashes
 from roadpace.operators.ordered import sum_before, with_running
 from roadpace.sources.scratch import Workspace
 
@@ -68,7 +68,7 @@ def split_blocks(documents: DataFrame, workspace: Workspace) -> DataFrame:
 
     def split(doc_ids: pa.Array, texts: pa.Array) -> Columns:
         words = split_words(texts, not_blank)
-        hashes = np.append((words.hashes() >> 1).view(np.int64), _END)
+        hashes = np.append((word_hashes(words.distinct) >> 1).view(np.int64), _END)
         examples, ranks = distinct_rows(hashes)
         tokens = ranks[np.insert(words.codes, words.bounds[1:], len(hashes) - 1)]
         return {

@@ -71,11 +71,6 @@ class Words:
     data: np.ndarray
     byte_bounds: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each distinct word that is the same in every process."""
-        digests = map(xxhash.xxh3_64_intdigest, self.distinct.to_numpy(zero_copy_only=False))
-        return np.fromiter(digests, np.uint64, len(self.distinct))
-
     def text_of(self, words: np.ndarray) -> np.ndarray:
         """The text in which each of these words stands."""
         return np.searchsorted(self.bounds, words, "right") - 1
@@ -101,6 +96,12 @@ class Words:
         return start - origin, end - origin
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word that is the same in every process."""
+    digests = map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False))
+    return np.fromiter(digests, np.uint64, len(words))
+
+
 def split_words(texts: pa.Array, rule: WordRule) -> Words:
     """The longest runs of bytes that the rule accepts. There must be no null texts."""
     texts = pc.ascii_lower(texts.cast(pa.string()))

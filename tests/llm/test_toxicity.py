@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from roadpace.llm import queries
-from roadpace.llm.chain_crf import fit_chain, forward_backward
+from roadpace.llm.chain_crf import Tagged, fit_chain, forward_backward
 from roadpace.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from roadpace.llm.training import SampleBound, labelled_sample
 from tests.comparison import assert_same_rows
@@ -45,8 +45,8 @@ def test_forward_backward_equals_a_sum_over_all_taggings(coupling):
 
 def test_the_field_learns_that_tags_come_in_runs():
     tags = np.repeat(np.random.default_rng(0).random(300) < 0.3, 6)
-    features, codes = np.zeros((1, 1), int), np.zeros(len(tags), int)
-    _, _, coupling = fit_chain(features, codes, np.array([0, len(tags)]), tags, penalty=0.1)
+    batch = Tagged(np.zeros(len(tags), int), tags, np.array([0, len(tags)]))
+    _, _, coupling = fit_chain(np.zeros((1, 1), int), [batch], penalty=0.1)
     assert coupling > 3
 
 
