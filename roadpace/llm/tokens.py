@@ -1,23 +1,23 @@
 """Turning texts into token ids, and cutting them into pieces that fit a training sequence."""
 
-import json
 import os
 import zlib
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import chain, islice, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from roadpace.llm.arrays import bounds_of, ranges, run_starts
+from roadpace.llm.arrays import as_lists, bounds_of, ranges, run_starts
 from roadpace.llm.words import as_binary, utf8_bytes
 
 _ID = np.dtype("<u4")
-_CACHED_CHUNKS = 500_000
-_LONGEST_CACHED = 32
+_CACHE_BYTES = 24 << 20
 _CHUNKS_PER_CALL = 500
 
 
@@ -121,26 +121,24 @@ class _ChunkEncoder(_Encoder):
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__(tokenizer)
-        self._known: dict[bytes, bytes] = {}
-        self._token_bytes = np.zeros(self.highest_id + 1, np.int64)
-        for token, number in tokenizer.get_vocab().items():
-            self._token_bytes[number] = len(token)
+        self._known = pa.array([], pa.large_binary())
+        self._known_ids = pa.array([], pa.list_(pa.uint32()))
+        tokens = map(tokenizer.id_to_token, range(self.highest_id + 1))
+        self._token_bytes = np.array([len(token or "") for token in tokens])
 
     @staticmethod
-    def suits(settings: dict) -> bool:
+    def suits(tokenizer: Tokenizer) -> bool:
         """Whether the tokenizer is plain byte-level BPE, in which every byte has a token."""
-        splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
+        splitter, model = tokenizer.pre_tokenizer, tokenizer.model
         return (
-            splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and model.get("type") == "BPE"
-            and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
-            and all(token["special"] for token in settings.get("added_tokens", []))
-            and not splitter.get("add_prefix_space")
-            and not settings.get("normalizer")
-            and not any(
-                map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-            )
+            isinstance(splitter, ByteLevel)
+            and isinstance(model, BPE)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and tokenizer.normalizer is None
+            and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+            and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+            and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
         )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -149,30 +147,31 @@ class _ChunkEncoder(_Encoder):
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         chunks = as_binary(data, cuts).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-
-        encoded = np.fromiter(map(self._known.get, distinct), object, len(distinct))
-        new = np.flatnonzero(~encoded.astype(bool))
-        encoded[new] = self._encode_chunks(chunks.dictionary.take(new))
-        room = _CACHED_CHUNKS - len(self._known)
-        short = (
-            pair for pair in zip(distinct[new], encoded[new]) if len(pair[0]) <= _LONGEST_CACHED
-        )
-        self._known.update(islice(short, room))
-
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // _ID.itemsize
-        codes = chunks.indices.to_numpy()
-        ids = np.frombuffer(b"".join(encoded), _ID)[ranges(bounds_of(sizes)[codes], sizes[codes])]
-        return ids, bounds_of(sizes[codes])[np.searchsorted(cuts, text_bounds)]
-
-    def _encode_chunks(self, chunks: pa.Array) -> np.ndarray:
-        """The ids of each chunk as bytes. Chunks are strung together where that is safe."""
+        encoded = self._look_up(chunks.dictionary).take(chunks.indices)
+        bounds = encoded.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
+        return encoded.values.to_numpy(), bounds.astype(np.int64)
+
+    def _look_up(self, chunks: pa.Array) -> pa.ListArray:
+        """The ids of distinct chunks. The first ones met are mostly frequent, and are kept."""
+        # Looking for the known among the wanted needs only a small hash table.
+        matches = pc.index_in(self._known, chunks)
+        places = np.full(len(chunks), -1)
+        places[matches.drop_null()] = np.flatnonzero(matches.is_valid())
+        is_new = places < 0
+        new = chunks.filter(is_new)
+        new_ids = self._encode_chunks(new)
+        found = pa.concat_arrays([self._known_ids.take(places[~is_new]), new_ids])
+        if self._known.nbytes + self._known_ids.nbytes < _CACHE_BYTES:
+            self._known = pa.concat_arrays([self._known, new])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return found.take(np.argsort(np.argsort(is_new, kind="stable")))
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        """The ids of each chunk. Chunks are strung together where that is safe."""
         data, bounds = utf8_bytes(chunks)
         apart = ~_safe_cuts(data)[bounds] | run_starts(np.arange(len(bounds)) // _CHUNKS_PER_CALL)
         ids, _ = super().encode(as_binary(data, bounds[apart]))
-        ends = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds) * _ID.itemsize
-        raw = ids.tobytes()
-        return np.fromiter((raw[start:end] for start, end in pairwise(ends.tolist())), object)
+        return as_lists(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
@@ -186,7 +185,5 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
 def _encoder(file: str) -> _Encoder:
     # Spark gives a task one core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    with open(file, encoding="utf-8") as stream:
-        settings = stream.read()
-    kind = _ChunkEncoder if _ChunkEncoder.suits(json.loads(settings)) else _Encoder
-    return kind(Tokenizer.from_str(settings))
+    tokenizer = Tokenizer.from_file(file)
+    return _ChunkEncoder(tokenizer) if _ChunkEncoder.suits(tokenizer) else _Encoder(tokenizer)
