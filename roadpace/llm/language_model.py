@@ -3,7 +3,7 @@
 The model is a set of Elias-Fano tries in files. A pair of words belongs to one trie, chosen by its
 hash, together with all words seen after it. No task holds more than one trie, and none is
 broadcast: a block of documents sends each of its distinct trigrams to the trie that could hold it,
-and gets three bytes back.
+and gets its quantised probabilities back.
 
 Probabilities are interpolated as by Witten and Bell, where ``c`` counts training tokens::
 
@@ -20,6 +20,7 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,16 @@ from pyspark.sql import functions as F
 from roadpace.llm.array_files import map_array, save_array
 from roadpace.llm.arrays import GOLDEN, bounds_of, distinct_rows, mix, run_starts, sums
 from roadpace.llm.elias_fano import TrieLevel, join_images, split_image
-from roadpace.llm.messages import pack, rows_by_receiver, unpack, unpack_all
-from roadpace.llm.tasks import Columns, map_cogroups, map_groups, map_rows, shard_count
+from roadpace.llm.messages import Codec, deal, pack_numbers, unpack_numbers
+from roadpace.llm.tasks import (
+    Columns,
+    map_cogroups,
+    map_groups,
+    map_partitions,
+    map_rows,
+    shard_count,
+    text_slices,
+)
 from roadpace.llm.vocabulary import (
     VOCABULARY,
     WordCounts,
@@ -44,10 +53,9 @@ from roadpace.sources.scratch import Workspace, materialize, write_and_reread
 # Probabilities are stored as one byte, in steps of this much of their log10.
 QUANTUM = 0.05
 
-_ZERO = 255
-_PROBABILITIES = np.append(10 ** (-QUANTUM * np.arange(_ZERO)), 0.0)
-# The codes of bigram, backoff and trigram for what is not in a trie: probabilities 0, 1 and 0.
-_MISSING = (_ZERO, 0, _ZERO)
+_PROBABILITIES = 10 ** (-QUANTUM * np.arange(255))
+_TRIGRAMS = Codec(3, sorted_by=3)
+_COUNTED_TRIGRAMS = Codec(4, sorted_by=3)
 _HEAPS_EXPONENT = 0.9
 _TRIES = "shard long, shards long, file string, bigrams long, trigrams long, bytes long"
 _MESSAGES = "shard long, block long, message binary"
@@ -136,7 +144,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         )
         scores = map_cogroups(
             encoded,
-            map_rows(questions, _answer, _MESSAGES),
+            map_partitions(questions, _answer, _MESSAGES),
             "block",
             partial(_score_block, model.counts, model.shards),
             "doc_id long, n_tokens long, n_known long, base_score double, score double",
@@ -164,19 +172,19 @@ def _trigram_counts(encoded: DataFrame, shards: int) -> DataFrame:
     in salted groups, so that the pair's shard gets few of them.
     """
 
-    def count(crowded: bool, block: int, message: bytes) -> Iterator[Columns]:
-        trigrams = _trigrams(*unpack(message))
+    def count(crowded: bool, block: pa.RecordBatch) -> Columns:
+        trigrams = _trigrams(unpack_numbers(block["tokens"]))
         shard = _shard_of(*trigrams[:2], shards)
         limit = max(_CROWDED_SHARE * len(shard) / shards, _MIN_CROWDED_TOKENS)
         chosen = ((np.bincount(shard) > limit) == crowded)[shard]
         trigrams = [column[chosen] for column in trigrams]
         examples, ranks = distinct_rows(*trigrams)
         counted = [*(column[examples] for column in trigrams), np.bincount(ranks)]
-        yield _messages(block, shard[chosen][examples], counted)
+        return _addressed(block, shards, counted, _COUNTED_TRIGRAMS)
 
     def merge(messages: pa.Table) -> Columns:
-        merged = pack(*_add_up(messages), sorted_by=3)
-        return {"shard": messages["shard"][:1], "block": messages["block"][:1], "message": [merged]}
+        merged = _COUNTED_TRIGRAMS.pack(_add_up(messages))
+        return {"shard": messages["shard"][:1], "block": messages["block"][:1], "message": merged}
 
     tokens = encoded.select("block", "tokens")
     crowded = map_rows(tokens, partial(count, True), _MESSAGES)
@@ -188,20 +196,21 @@ def _trigram_counts(encoded: DataFrame, shards: int) -> DataFrame:
     return map_rows(tokens, partial(count, False), _MESSAGES).union(crowded)
 
 
-def _messages(block: int, shard: np.ndarray, columns: list[np.ndarray]) -> Columns:
-    dealt = dict(rows_by_receiver(shard))
+def _addressed(
+    block: pa.RecordBatch, shards: int, columns: list[np.ndarray], codec: Codec
+) -> Columns:
+    """A block's rows as messages to the shards of their first two words."""
+    order, receivers, bounds = deal(_shard_of(*columns[:2], shards))
     return {
-        "shard": list(dealt),
-        "block": [block] * len(dealt),
-        "message": [
-            pack(*(column[rows] for column in columns), sorted_by=3) for rows in dealt.values()
-        ],
+        "shard": receivers,
+        "block": pa.repeat(block["block"][0], len(receivers)),
+        "message": codec.pack([column[order] for column in columns], bounds),
     }
 
 
 def _add_up(messages: pa.Table) -> list[np.ndarray]:
     """The sorted distinct trigrams of the messages, and their total counts."""
-    *trigrams, counts = unpack_all(messages["message"].to_pylist())
+    (*trigrams, counts), _ = _COUNTED_TRIGRAMS.unpack(messages["message"])
     examples, ranks = distinct_rows(*trigrams)
     return [*(column[examples] for column in trigrams), np.bincount(ranks, counts).astype(np.int64)]
 
@@ -218,7 +227,8 @@ def _bigram(
 
 
 def _quantised(probabilities: np.ndarray) -> np.ndarray:
-    return np.rint(-np.log10(probabilities) / QUANTUM).clip(0, _ZERO - 1).astype(np.uint8)
+    steps = np.rint(-np.log10(probabilities) / QUANTUM)
+    return steps.clip(0, len(_PROBABILITIES) - 1).astype(np.uint8)
 
 
 def _build_trie(
@@ -247,19 +257,17 @@ def _build_trie(
         TrieLevel.encode(np.cumsum(new_root) - 1, second, len(roots)),
         TrieLevel.encode(pair, third[kept], len(starts)),
     ]
-    # The first entry of each table is the answer for a missing node.
-    tables = [
-        np.insert(_quantised(values), 0, missing)
-        for values, missing in zip((bigram, backoff, trigram), _MISSING)
-    ]
+    # Each table starts with a 0 for missing nodes: no probability of their own, and a backoff of 1.
+    codes = _quantised(bigram) + 1, _quantised(backoff), _quantised(trigram) + 1
+    tables = [np.insert(table, 0, 0) for table in codes]
     return join_images([*levels, *tables]), len(starts), len(kept)
 
 
-def _ask(shards: int, block: int, message: bytes) -> Iterator[Columns]:
-    trigrams = _trigrams(*unpack(message))
+def _ask(shards: int, block: pa.RecordBatch) -> Columns:
+    trigrams = _trigrams(unpack_numbers(block["tokens"]))
     examples, _ = distinct_rows(*trigrams)
     trigrams = [column[examples] for column in trigrams]
-    yield _messages(block, _shard_of(*trigrams[:2], shards), trigrams)
+    return _addressed(block, shards, trigrams, _TRIGRAMS)
 
 
 @lru_cache(maxsize=1)
@@ -268,27 +276,36 @@ def _open_trie(uri: str) -> tuple[list[TrieLevel], list[np.ndarray]]:
     return list(map(TrieLevel, sections[:3])), [table.view(np.uint8) for table in sections[3:]]
 
 
-def _answer(shard: int, block: int, message: bytes, uri: str | None) -> Iterator[Columns]:
-    """For each trigram ``u v w``, the codes of P(v|u), of backoff(uv) and of its own share."""
-    first, second, third = unpack(message)
-    if uri is None:
-        codes = [np.full(len(first), missing) for missing in _MISSING]
-    else:
-        (roots, pairs, triples), tables = _open_trie(uri)
-        pair = pairs.find(roots.find(np.zeros_like(first), first), second)
-        nodes = (pair, pair, triples.find(pair, third))
-        codes = [table[node + 1] for table, node in zip(tables, nodes)]
-    yield {"shard": [shard], "block": [block], "message": [pack(*codes)]}
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Answer many blocks' questions to a trie together. A shard that got no pair has no trie."""
+    for batch in batches:
+        starts = np.flatnonzero(run_starts(batch["shard"].to_numpy())).tolist()
+        for questions in (batch[start:end] for start, end in pairwise([*starts, len(batch)])):
+            uri = questions["file"][0].as_py()
+            for some in (questions[part] for part in text_slices(questions["message"])):
+                trigrams, bounds = _TRIGRAMS.unpack(some["message"])
+                codes = _look_up(uri, trigrams) if uri else np.zeros(bounds[-1], np.int64)
+                answers = pack_numbers(codes, bounds)
+                yield {"shard": some["shard"], "block": some["block"], "message": answers}
+
+
+def _look_up(uri: str, trigrams: list[np.ndarray]) -> np.ndarray:
+    """For each ``u v w``, the codes of P(v|u), backoff(uv) and its own share, a byte each."""
+    (roots, pairs, triples), tables = _open_trie(uri)
+    examples, ranks = distinct_rows(*trigrams)
+    first, second, third = (column[examples] for column in trigrams)
+    pair = pairs.find(roots.find(np.zeros_like(first), first), second)
+    nodes = pair, pair, triples.find(pair, third)
+    codes = (table[node + 1].astype(np.int64) for table, node in zip(tables, nodes))
+    return sum(code << 8 * byte for byte, code in enumerate(codes))[ranks]
 
 
 def _score_block(counts: WordCounts, shards: int, block: pa.Table, answers: pa.Table) -> Columns:
-    (tokens,) = unpack(block["tokens"][0].as_py())
-    (lengths,) = unpack(block["lengths"][0].as_py())
-    place = _places_of_answers(tokens, shards)
-    bigram, backoff, trigram = (
-        _PROBABILITIES[codes[place]]
-        for codes in unpack_all(answers.sort_by("shard")["message"].to_pylist())
-    )
+    tokens, lengths = unpack_numbers(block["tokens"]), unpack_numbers(block["lengths"])
+    codes = unpack_numbers(answers.sort_by("shard")["message"])[_places_of_answers(tokens, shards)]
+    or_missing = np.append(0.0, _PROBABILITIES)
+    bigram, trigram = or_missing[codes & 0xFF], or_missing[codes >> 16]
+    backoff = _PROBABILITIES[codes >> 8 & 0xFF]
     word_count = counts[tokens]
     unigram = _unigram(counts, word_count)
     bigram = np.where(bigram > 0, bigram, _bigram(0, np.roll(word_count, 1), unigram))
@@ -307,7 +324,7 @@ def _places_of_answers(tokens: np.ndarray, shards: int) -> np.ndarray:
     """Answers carry no keys. They come in the order in which ``_ask`` put the questions."""
     first, second, third = _trigrams(tokens)
     examples, ranks = distinct_rows(first, second, third)
-    dealt = rows_by_receiver(_shard_of(first[examples], second[examples], shards))
-    places = np.empty_like(examples)
-    places[np.concatenate([rows for _, rows in dealt])] = np.arange(len(examples))
+    order, _, _ = deal(_shard_of(first[examples], second[examples], shards))
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
     return places[ranks]

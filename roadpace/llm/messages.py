@@ -1,73 +1,109 @@
-"""Columns of whole numbers as compact byte strings.
+"""Rows of whole numbers as compact byte strings.
 
 A shuffled Spark row costs some twenty bytes even after compression, which is several times the
-word it stands for. Jobs that shuffle every word of a corpus send one message per sender and
-receiver instead, at two bytes or so per number.
+word it stands for. Jobs that shuffle every word of a corpus send one *message* per sender and
+receiver instead, at about two bytes per number. All messages of a batch are coded in one go, so
+the cost per number stays the same however many receivers there are.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
-import zstandard
+import pyarrow as pa
 
-from roadpace.llm.arrays import run_starts
+from roadpace.llm.arrays import bounds_of, run_starts
+from roadpace.llm.words import as_binary, utf8_bytes
 
+_MORE = 0x80
 
-def pack(*columns: np.ndarray, sorted_by: int = 0) -> bytes:
-    """Compress columns of equal length that hold numbers from 0 to 2**63 - 1.
 
-    Args:
-        sorted_by: How many leading columns sort the rows. They are stored as differences.
+@dataclass(frozen=True)
+class Codec:
+    """Rows of ``width`` numbers from 0 to 2**63 - 1, each in as many 7-bit bytes as it needs.
+
+    If the first ``sorted_by`` columns sort the rows of a message, they are stored as differences.
     """
-    planes = []
-    for number, column in enumerate(columns):
-        values = column.astype("<i8")
-        if number < sorted_by:
-            values[1:] -= np.where(_restarts(columns[:number], len(values))[1:], 0, column[:-1])
-        width = (int(values.max(initial=0)).bit_length() + 7) // 8
-        planes.append(values.view(np.uint8).reshape(-1, 8).T[:width])
-
-    header = [len(columns), len(columns[0]), sorted_by, *map(len, planes)]
-    stream = zstandard.ZstdCompressor(level=1).compressobj(sum(part.size for part in planes))
-    parts = [np.array(header, "<u4").tobytes()]
-    for plane in (plane for column in planes for plane in column):
-        # A block per byte of significance gets an entropy code of its own.
-        parts += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-    return b"".join([*parts, stream.flush()])
-
-
-def unpack(message: bytes) -> list[np.ndarray]:
-    """The columns that were packed."""
-    column_count, row_count, sorted_by = np.frombuffer(message, "<u4", 3).tolist()
-    widths = np.frombuffer(message, "<u4", column_count, offset=12).tolist()
-    data = np.frombuffer(zstandard.decompress(message[12 + 4 * column_count :]), np.uint8)
-    planes = iter(data.reshape(sum(widths), row_count))
-    columns = []
-    for width in widths:
-        raw = np.zeros((row_count, 8), np.uint8)
-        for byte in range(width):
-            raw[:, byte] = next(planes)
-        values = raw.view("<i8").ravel()
-        if len(columns) < sorted_by:
-            restarts = _restarts(columns, row_count)
-            totals = np.cumsum(values)
-            values = totals - (totals - values)[restarts][np.cumsum(restarts) - 1]
-        columns.append(values)
-    return columns
-
-
-def unpack_all(messages: Iterable[bytes]) -> list[np.ndarray]:
-    """The columns of one or more messages, each joined end to end."""
-    return [np.concatenate(parts) for parts in zip(*map(unpack, messages))]
-
-
-def rows_by_receiver(receivers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each receiver in ascending order, with the indices of its rows in ascending order."""
+
+    width: int
+    sorted_by: int = 0
+
+    def pack(self, columns: Sequence[np.ndarray], bounds: np.ndarray | None = None) -> pa.Array:
+        """A message for each range of rows, or one for them all."""
+        bounds = np.array([0, len(columns[0])]) if bounds is None else bounds
+        rows = np.stack(columns, axis=1, dtype=np.int64)
+        for number, column in enumerate(columns[: self.sorted_by]):
+            rows[1:, number] -= column[:-1] * ~_restarts(columns[:number], bounds)[1:]
+        data, starts = _encode(rows.ravel())
+        return as_binary(data, starts[bounds * self.width])
+
+    def unpack(self, messages: pa.Array | pa.ChunkedArray) -> tuple[list[np.ndarray], np.ndarray]:
+        """The columns of all messages, end to end, and the bounds of each message's rows."""
+        if isinstance(messages, pa.ChunkedArray):
+            messages = messages.combine_chunks()
+        data, byte_bounds = utf8_bytes(messages)
+        values, ends = _decode(data)
+        bounds = np.searchsorted(ends, byte_bounds) // self.width
+        columns = list(values.reshape(-1, self.width).T.copy())
+        for number, differences in enumerate(columns[: self.sorted_by]):
+            starts = np.flatnonzero(_restarts(columns[:number], bounds))
+            totals = np.cumsum(differences)
+            before = totals[starts] - differences[starts]
+            differences[:] = totals - np.repeat(before, np.diff(starts, append=len(totals)))
+        return columns, bounds
+
+
+def pack_numbers(numbers: np.ndarray, bounds: np.ndarray | None = None) -> pa.Array:
+    """Messages of a single, unsorted column."""
+    return Codec(1).pack([numbers], bounds)
+
+
+def unpack_numbers(messages: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """All numbers that ``pack_numbers`` put into the messages."""
+    return Codec(1).unpack(messages)[0][0]
+
+
+def deal(receivers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A stable order of the rows by receiver, the distinct receivers, and their bounds in it."""
     narrow = receivers.astype(np.min_scalar_type(int(receivers.max(initial=0))))
     order = np.argsort(narrow, kind="stable")
     starts = np.flatnonzero(run_starts(narrow[order]))
-    return zip(narrow[order[starts]].tolist(), np.split(order, starts[1:]))
-
-
-def _restarts(leading: Iterable[np.ndarray], row_count: int) -> np.ndarray:
-    return run_starts(np.zeros(row_count, bool), *leading)
+    return order, receivers[order[starts]], np.append(starts, len(order))
+
+
+def _restarts(leading: Sequence[np.ndarray], bounds: np.ndarray) -> np.ndarray:
+    """The rows that begin a message, or differ from the row before in a leading column."""
+    restarts = run_starts(np.zeros(bounds[-1], bool), *leading)
+    restarts[bounds[bounds < bounds[-1]]] = True
+    return restarts
+
+
+def _encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values, lowest bits first, and the bounds of each value."""
+    highest = int(values.max(initial=0))
+    values = values.astype(np.min_scalar_type(highest))
+    digits = np.empty((len(values), max(-(-highest.bit_length() // 7), 1)), np.uint8)
+    is_used = np.ones_like(digits, bool)
+    lengths = np.ones(len(values), np.uint8)
+    for place in range(digits.shape[1] - 1):
+        more = values >= _MORE
+        digits[:, place] = values.astype(np.uint8) | more * np.uint8(_MORE)
+        is_used[:, place + 1] = more
+        lengths += more
+        values >>= 7
+    digits[:, -1] = values
+    return np.compress(is_used.ravel(), digits), bounds_of(lengths)
+
+
+def _decode(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values, and the offset of each one's last byte."""
+    ends = np.flatnonzero(data < _MORE)
+    values = data[ends].astype(np.int64)
+    # Before the first value stands the data's last byte, which ends a value too.
+    longer = np.flatnonzero(data[ends - 1] >= _MORE)
+    places = ends[longer] - 1
+    while len(longer):
+        values[longer] = values[longer] << 7 | data[places] & 0x7F
+        go_on = np.flatnonzero(data[places - 1] >= _MORE)
+        longer, places = longer[go_on], places[go_on] - 1
+    return values, ends

@@ -79,13 +79,15 @@ def map_partitions(
     return rows.mapInArrow(apply, schema)
 
 
-def map_rows(rows: DataFrame, function: Callable[..., Iterable[Columns]], schema: str) -> DataFrame:
-    """Call a function with the values of each row, for rows that each hold a block of work."""
+def map_rows(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
+    """Call a function with one row at a time, for rows that each hold a block of work."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            for values in zip(*batch.columns):
-                yield from function(*(value.as_py() for value in values))
+            for row in range(len(batch)):
+                yield function(batch.slice(row, 1))
 
     return map_partitions(rows, apply, schema)
 

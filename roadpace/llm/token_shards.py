@@ -137,14 +137,15 @@ def read_segments(spark: SparkSession, folder: str) -> DataFrame:
         and its place: ``shard``, ``sequence`` and ``offset``.
     """
 
-    def describe(name: str) -> Iterator[Columns]:
+    def describe(listed: pa.RecordBatch) -> Columns:
+        name = listed["shard"][0].as_py()
         shard = TokenShard.open(f"{folder}/{name}")
         ends = np.flatnonzero(shard.cu_seqlens)
         offset, sequence = shard.cu_seqlens[ends - 1], owners_of(shard.cu_seqlens_bounds)[ends]
         length = shard.cu_seqlens[ends] - offset
         first = sequence * shard.input_ids.shape[1] + offset
         doc_id, has_id, piece, start = (shard.segments[field].copy() for field in _SEGMENT.names)
-        yield {
+        return {
             "doc_id": pa.array(doc_id, mask=~has_id),
             "piece": piece,
             "start": start,

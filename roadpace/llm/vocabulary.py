@@ -5,7 +5,6 @@ in *blocks* of a few megabytes, and a block asks each shard once about its disti
 are told apart by a 63-bit hash.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpace.llm.arrays import as_lists, bounds_of, distinct_rows
-from roadpace.llm.messages import pack, rows_by_receiver, unpack, unpack_all
+from roadpace.llm.messages import Codec, deal, pack_numbers, unpack_numbers
 from roadpace.llm.tasks import Columns, map_cogroups, map_groups, map_rows, map_texts, shard_count
 from roadpace.llm.words import not_blank, split_words, word_hashes
 from roadpace.operators.ordered import sum_before, with_running
@@ -22,7 +21,9 @@ from roadpace.sources.scratch import Workspace
 
 VOCABULARY = "word long, count long, word_id long"
 
+_TEXTS = "doc_ids array<long>, lengths binary, tokens binary"
 _END = 0
+_COUNTED_WORDS = Codec(2, sorted_by=1)
 _BLOCK_BYTES = 8 << 20
 _WORDS_PER_SHARD = 1_000_000
 
@@ -62,24 +63,26 @@ class WordCounts:
 def split_blocks(documents: DataFrame, workspace: Workspace) -> DataFrame:
     """Tokenise the documents: the words between white space, then one end token.
 
-    Each row is a ``block`` with its ``doc_ids`` and their ``lengths``, its distinct ``words`` with
-    their counts, and its ``tokens`` as indices into those words.
+    Each row is a ``block`` with its ``doc_ids`` and their ``lengths``, its sorted, distinct
+    ``words`` with their counts, and its ``tokens``. Those number the words as they first appear,
+    which keeps frequent ones short, and ``ranks`` gives each number's place in ``words``.
     """
 
     def split(doc_ids: pa.Array, texts: pa.Array) -> Columns:
         words = split_words(texts, not_blank)
-        hashes = np.append((word_hashes(words.distinct) >> 1).view(np.int64), _END)
+        hashes = np.append(_END, (word_hashes(words.distinct) >> 1).view(np.int64))
         examples, ranks = distinct_rows(hashes)
-        tokens = ranks[np.insert(words.codes, words.bounds[1:], len(hashes) - 1)]
+        tokens = np.insert(words.codes + 1, words.bounds[1:], 0)
         return {
             "doc_ids": as_lists(doc_ids, np.array([0, len(doc_ids)])),
-            "lengths": [pack(np.diff(words.bounds) + 1)],
+            "lengths": pack_numbers(np.diff(words.bounds) + 1),
+            "tokens": pack_numbers(tokens),
+            "ranks": pack_numbers(ranks),
+            "words": _COUNTED_WORDS.pack([hashes[examples], np.bincount(ranks[tokens])]),
             "word_count": [len(examples)],
-            "words": [pack(hashes[examples], np.bincount(tokens), sorted_by=1)],
-            "tokens": [pack(tokens)],
         }
 
-    schema = "doc_ids array<long>, lengths binary, word_count long, words binary, tokens binary"
+    schema = f"{_TEXTS}, ranks binary, words binary, word_count long"
     blocks = map_texts(documents, split, schema, _BLOCK_BYTES)
     return workspace.materialize(
         blocks.withColumn("block", F.monotonically_increasing_id()), "word-blocks"
@@ -90,7 +93,7 @@ def number_words(blocks: DataFrame, workspace: Workspace) -> DataFrame:
     """Each ``word`` of the blocks with its ``count`` and ``word_id``, the most frequent being 0."""
 
     def add_up(messages: pa.Table) -> Columns:
-        words, counts = unpack_all(messages["words"].to_pylist())
+        (words, counts), _ = _COUNTED_WORDS.unpack(messages["words"])
         examples, ranks = distinct_rows(words)
         return {"word": words[examples], "count": np.bincount(ranks, counts).astype(np.int64)}
 
@@ -114,17 +117,15 @@ def encode_blocks(blocks: DataFrame, vocabulary: DataFrame, unknown_id: int) ->
         entries = entries.sort_by("word")
         known = np.append(entries["word"], -1)
         word_ids = np.append(entries["word_id"], unknown_id)
-        answers = []
-        for message in questions["words"].to_pylist():
-            words = unpack(message)[0]
-            place = np.searchsorted(known[:-1], words)
-            answers.append(pack(np.where(known[place] == words, word_ids[place], unknown_id)))
+        (words, _), bounds = _COUNTED_WORDS.unpack(questions["words"])
+        place = np.searchsorted(known[:-1], words)
+        answers = pack_numbers(np.where(known[place] == words, word_ids[place], unknown_id), bounds)
         return {"block": questions["block"], "shard": questions["shard"], "word_ids": answers}
 
     def rewrite(block: pa.Table, answers: pa.Table) -> Columns:
-        (word_ids,) = unpack_all(answers.sort_by("shard")["word_ids"].to_pylist())
-        (tokens,) = unpack(block["tokens"][0].as_py())
-        return dict(zip(block.column_names, block.columns)) | {"tokens": [pack(word_ids[tokens])]}
+        word_ids = unpack_numbers(answers.sort_by("shard")["word_ids"])
+        tokens = word_ids[unpack_numbers(block["ranks"])][unpack_numbers(block["tokens"])]
+        return dict(zip(block.column_names, block.columns)) | {"tokens": pack_numbers(tokens)}
 
     width = _shard_width(blocks, known_words=unknown_id)
     answers = map_cogroups(
@@ -135,11 +136,11 @@ def encode_blocks(blocks: DataFrame, vocabulary: DataFrame, unknown_id: int) ->
         "block long, shard long, word_ids binary",
     )
     return map_cogroups(
-        blocks.select("block", "doc_ids", "lengths", "tokens"),
+        blocks.select("block", "doc_ids", "lengths", "tokens", "ranks"),
         answers,
         "block",
         rewrite,
-        "block long, doc_ids array<long>, lengths binary, tokens binary",
+        f"block long, {_TEXTS}",
     )
 
 
@@ -150,10 +151,11 @@ def _shard_width(blocks: DataFrame, known_words: int) -> int:
 
 
 def _words_by_shard(blocks: DataFrame, width: int) -> DataFrame:
-    def deal(block: int, message: bytes) -> Iterator[Columns]:
-        words, counts = unpack(message)
-        shards, rows = zip(*rows_by_receiver(words // width))
-        messages = [pack(words[own], counts[own], sorted_by=1) for own in rows]
-        yield {"shard": shards, "block": [block] * len(shards), "words": messages}
-
-    return map_rows(blocks.select("block", "words"), deal, "shard long, block long, words binary")
+    def address(block: pa.RecordBatch) -> Columns:
+        counted, _ = _COUNTED_WORDS.unpack(block["words"])
+        _, shards, bounds = deal(counted[0] // width)
+        senders = pa.repeat(block["block"][0], len(shards))
+        return {"shard": shards, "block": senders, "words": _COUNTED_WORDS.pack(counted, bounds)}
+
+    schema = "shard long, block long, words binary"
+    return map_rows(blocks.select("block", "words"), address, schema)

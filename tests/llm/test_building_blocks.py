@@ -9,9 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from roadpace.llm.array_files import map_array, save_array
-from roadpace.llm.arrays import distinct_rows
+from roadpace.llm.arrays import bounds_of, distinct_rows
 from roadpace.llm.elias_fano import EliasFano, TrieLevel
-from roadpace.llm.messages import pack, unpack
+from roadpace.llm.messages import Codec
 from roadpace.llm.tasks import text_slices
 from roadpace.llm.words import alphabetic, not_blank, split_words
 from tests.llm.corpora import lowered
@@ -59,10 +59,12 @@ def test_rows_are_numbered_in_sorted_order(rows):
 
 
 @relaxed
-@given(st.lists(st.tuples(*[small_or_huge | st.just(2**63 - 1)] * 3)), st.integers(0, 3))
-def test_messages_come_back_unchanged(rows, sorted_by):
-    columns = columns_of(sorted(rows), 3)
-    assert np.array_equal(unpack(pack(*columns, sorted_by=sorted_by)), columns)
+@given(st.lists(st.lists(st.tuples(*[small_or_huge | st.just(2**63 - 1)] * 3))), st.integers(0, 3))
+def test_messages_come_back_unchanged(messages, sorted_by):
+    columns = columns_of([row for rows in messages for row in sorted(rows)], 3)
+    codec, bounds = Codec(3, sorted_by), bounds_of(np.array(list(map(len, messages)), int))
+    unpacked, unpacked_bounds = codec.unpack(codec.pack(columns, bounds))
+    assert np.array_equal(unpacked, columns) and np.array_equal(unpacked_bounds, bounds)
 
 
 @relaxed
