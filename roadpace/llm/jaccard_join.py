@@ -29,16 +29,16 @@ from roadpace.operators.lookup import broadcast_if_small
 from roadpace.operators.ordered import first_per_group
 from roadpace.sources.scratch import Workspace, materialize
 
-# About how many shingles lie along one side of a tile. It bounds a task's memory.
-TILE_SHINGLES = 300_000
+# About how many bytes of text lie along one side of a tile. It bounds a task's memory.
+TILE_BYTES = 1 << 20
 
-# A tile weighs each document as this many shingles more, which bounds its number of short ones.
-_ROW_WEIGHT = 100
+# A tile weighs each document as this many bytes more, which bounds its number of short ones.
+_ROW_WEIGHT = 1000
 _ROW_KEY = ["doc_id", "text_hash"]
 
 
 def similar_pairs(
-    documents: DataFrame, similarity: Similarity = Similarity(), tile_shingles: int = TILE_SHINGLES
+    documents: DataFrame, similarity: Similarity = Similarity(), tile_bytes: int = TILE_BYTES
 ) -> tuple[DataFrame, DataFrame]:
     """Every link between different sets, and which documents have those sets.
 
@@ -49,12 +49,12 @@ def similar_pairs(
     """
     with Workspace(documents.sparkSession) as workspace:
         members, suspects, cells = _candidates(documents, similarity, workspace)
-        links = _verified(cells, suspects, similarity, tile_shingles, workspace, spanning=False)
+        links = _verified(cells, suspects, similarity, tile_bytes, workspace, spanning=False)
         return materialize(links.drop("cell").distinct(), "pairs"), materialize(members, "copies")
 
 
 def similarity_components(
-    documents: DataFrame, similarity: Similarity = Similarity(), tile_shingles: int = TILE_SHINGLES
+    documents: DataFrame, similarity: Similarity = Similarity(), tile_bytes: int = TILE_BYTES
 ) -> DataFrame:
     """Group the documents that are linked, directly or through others.
 
@@ -70,11 +70,11 @@ def similarity_components(
             _verified,
             texts=suspects,
             similarity=similarity,
-            tile_shingles=tile_shingles,
+            tile_bytes=tile_bytes,
             workspace=workspace,
             spanning=True,
         )
-        stars = workspace.materialize(verify(_around_pivots(cells, tile_shingles)), "stars")
+        stars = workspace.materialize(verify(_around_pivots(cells, tile_bytes)), "stars")
         links = stars.union(verify(_unsettled(cells, stars, workspace)))
         edges = links.select(F.col("first_id").alias("node"), F.col("second_id").alias("neighbour"))
         labels = connected_components(edges)
@@ -109,8 +109,9 @@ def _candidates(
     """Every document's representative, the texts that may have a partner, and their cells."""
     texts = ids_and_texts(documents).where(F.col("doc_id").isNotNull())
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    described = texts.select(*_ROW_KEY, _describe_set(similarity).alias("set"))
-    rows = workspace.materialize(described.select(*_ROW_KEY, "set.*"), "sets")
+    weight = (F.octet_length("text").cast("long") + _ROW_WEIGHT).alias("weight")
+    described = texts.select(*_ROW_KEY, weight, _describe_set(similarity).alias("set"))
+    rows = workspace.materialize(described.select(*_ROW_KEY, "weight", "set.*"), "sets")
     sets = first_per_group(rows, ["doc_id"], [F.desc("n_shingles"), "text_hash"])
     filled = sets.where(F.col("n_shingles") > 0)
     lowest = filled.groupBy("digest").agg(F.min("doc_id").alias("lowest"))
@@ -124,10 +125,10 @@ def _candidates(
     others = rows.select(*_ROW_KEY).distinct().join(representatives, _ROW_KEY, "left_anti")
     distinct_texts = texts.join(broadcast_if_small(others), _ROW_KEY, "left_anti")
     undecided = (
-        representatives.select(*_ROW_KEY, "n_shingles", F.inline("needs"))
+        representatives.select(*_ROW_KEY, "weight", F.inline("needs"))
         .join(private_segments(distinct_texts, similarity), ["doc_id", "band"], "left")
         .where(F.zeroifnull("private") < F.col("units"))
-        .select(*_ROW_KEY, (F.col("n_shingles") + _ROW_WEIGHT).alias("weight"))
+        .select(*_ROW_KEY, "weight")
         .distinct()
     )
     undecided = workspace.materialize(undecided, "undecided")
@@ -155,12 +156,12 @@ def _describe_set(similarity: Similarity) -> Column:
     return text_function(describe, returns)("text")
 
 
-def _around_pivots(cells: DataFrame, tile_shingles: int) -> DataFrame:
+def _around_pivots(cells: DataFrame, tile_bytes: int) -> DataFrame:
     """The cells that fill more than a tile, each probed by its most typical document alone."""
     pivots = (
         cells.groupBy("cell")
         .agg(F.sum("weight").alias("total"), F.max(F.struct("lists", "doc_id")).alias("best"))
-        .where(F.col("total") > tile_shingles)
+        .where(F.col("total") > tile_bytes)
         .select("cell", F.col("best.doc_id").alias("pivot"))
     )
     crowded = cells.join(broadcast_if_small(pivots), "cell")
@@ -186,15 +187,15 @@ def _verified(
     cells: DataFrame,
     texts: DataFrame,
     similarity: Similarity,
-    tile_shingles: int,
+    tile_bytes: int,
     workspace: Workspace,
     spanning: bool,
 ) -> DataFrame:
     """The links between each cell's probing documents and all of its documents."""
     probing_weight = F.sum(F.when(F.col("probes"), F.col("weight")))
     grids = cells.groupBy("cell").agg(
-        F.least(F.ceil(probing_weight / tile_shingles), F.count_if("probes")).alias("rows"),
-        F.least(F.ceil(F.sum("weight") / tile_shingles), F.count("*")).alias("columns"),
+        F.least(F.ceil(probing_weight / tile_bytes), F.count_if("probes")).alias("rows"),
+        F.least(F.ceil(F.sum("weight") / tile_bytes), F.count("*")).alias("columns"),
         F.count("*").alias("size"),
     )
     grids = workspace.materialize(grids.where((F.col("rows") > 0) & (F.col("size") > 1)), "grids")

@@ -66,16 +66,16 @@ def test_every_link_between_different_sets_is_found(spark, similarity):
         for doc_id, own in sets.items()
     ]
     expected = list(plain_links({doc_id: own for own, doc_id in lowest.items()}, similarity))
-    pairs, copies = similar_pairs(documents(spark, rows), similarity, tile_shingles=1500)
+    pairs, copies = similar_pairs(documents(spark, rows), similarity, tile_bytes=10_000)
     assert len(expected) > 20
     assert_same_rows(pairs, expected)
     assert_same_rows(copies, members)
 
 
-@pytest.mark.parametrize("tile_shingles", [jaccard_join.TILE_SHINGLES, 700])
-def test_components_do_not_depend_on_tiles(spark, tile_shingles):
+@pytest.mark.parametrize("tile_bytes", [jaccard_join.TILE_BYTES, 5000])
+def test_components_do_not_depend_on_tiles(spark, tile_bytes):
     rows, similarity = edited_corpus(7) + odd_rows(), Similarity(2, 0.8)
-    found = similarity_components(documents(spark, rows), similarity, tile_shingles)
+    found = similarity_components(documents(spark, rows), similarity, tile_bytes)
     assert_same_rows(found, plain_components(rows, similarity))
 
 
@@ -98,7 +98,7 @@ def test_a_large_group_of_near_copies_gives_rows_in_proportion(spark, monkeypatc
 
     monkeypatch.setattr(jaccard_join, "connected_components", counting_search)
     rows = [(number, f"{prose(0, 100, 10**6)} {number // 2}") for number in range(3000)]
-    found = similarity_components(documents(spark, rows), tile_shingles=5000)
+    found = similarity_components(documents(spark, rows), tile_bytes=40_000)
     assert_same_rows(found.groupBy("component_id").count(), [(0, 3000)])
     assert edge_counts[0] < 3000
 
