@@ -9,19 +9,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpace.llm.arrays import bounds_of
 from roadpace.operators.lookup import broadcast_if_small
 from roadpace.sources.scratch import Workspace
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
+_VERY_LONG_SHARE = 0.02
+
 
 @dataclass(frozen=True)
 class SampleBound:
     """The most labelled rows, and bytes of their texts, that a classifier is fitted on.
 
-    The sample is the only text that is gathered in one process. Its texts are whole, so the last
-    one may pass ``text_bytes``.
+    The sample is the only text that is gathered in one process. Its texts are whole. Very long
+    ones are drawn last, so that they cannot crowd out the others.
     """
 
     rows: int = 5_000
@@ -52,7 +53,7 @@ def labelled_sample(
     )
     sample = (
         documents.select("doc_id", "text")
-        .where(F.col("text") != "")
+        .where(F.octet_length("text").between(1, bound.text_bytes))
         .join(F.broadcast(drawn), "doc_id")
         .groupBy("text", "label")
         .agg(F.min("draw").alias("draw"))
@@ -66,8 +67,9 @@ def labelled_sample(
 def _first_rows(sample: DataFrame, bound: SampleBound) -> pa.Table:
     """The rows with the lowest draws. Their sizes are checked before any text is fetched."""
     sizes = sample.select("draw", "key", F.octet_length("text").alias("size"))
-    sizes = sizes.orderBy("draw", "key").limit(bound.rows).toArrow()
-    fitting = sizes.filter(bounds_of(sizes["size"].to_numpy())[:-1] < bound.text_bytes)
+    is_very_long = F.col("size") > bound.text_bytes * _VERY_LONG_SHARE
+    sizes = sizes.orderBy(is_very_long, "draw", "key").limit(bound.rows).toArrow()
+    fitting = sizes.filter(np.cumsum(sizes["size"].to_numpy()) <= bound.text_bytes)
     keys = sample.sparkSession.createDataFrame(fitting.select(["key"]))
     table = sample.join(F.broadcast(keys), "key", "left_semi").toArrow()
     return table.sort_by([("draw", "ascending"), ("key", "ascending")])

@@ -87,6 +87,15 @@ def test_the_training_sample_keeps_its_bounds(spark, bound, size):
     assert len(texts) == size
 
 
+def test_very_long_texts_do_not_crowd_out_the_training_sample(spark):
+    rows = [(number, f"{number:0{3000 if number % 2 else 10}}") for number in range(100)]
+    docs = documents(spark, [*rows, (100, "x" * 6000)])
+    texts, _ = labelled_sample(
+        docs, docs.selectExpr("doc_id", "1 AS label"), SampleBound(200, 5000)
+    )
+    assert sorted(map(len, texts.to_pylist())) == [10] * 50 + [3000]
+
+
 def test_held_out_sample_documents_are_told_apart(spark, sample_dir):
     marks = queries.read_table(spark, sample_dir, "labels")
     judged = queries.toxicity_scores(spark, sample_dir).where("held_out").join(marks, "doc_id")
