@@ -11,6 +11,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_FILTER_BYTES = 32 << 20
+
 _WORDS = [f"_word_{number}" for number in range(8)]
 _BLOCK_BYTES = 8 * len(_WORDS)
 
@@ -25,7 +27,7 @@ class BlockedBloomFilter:
 
     @classmethod
     def of(
-        cls, keys: DataFrame, bits_per_key: int = 16, max_bytes: int = 64 << 20
+        cls, keys: DataFrame, bits_per_key: int = 16, max_bytes: int = MAX_FILTER_BYTES
     ) -> "BlockedBloomFilter":
         """A filter of all rows of ``keys``.
 

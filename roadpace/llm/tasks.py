@@ -1,7 +1,7 @@
 """Running array code inside Spark tasks, on batches of bounded size."""
 
 import shutil
-import tempfile
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
 from weakref import WeakSet
@@ -150,7 +150,6 @@ def _supply_package() -> None:
     source = Path(roadpace.__file__).parent
     if context in _supplied or not source.is_dir():
         return
-    folder = Path(tempfile.mkdtemp(prefix="package-", dir=SparkFiles.getRootDirectory()))
-    archive = shutil.make_archive(str(folder / folder.name), "zip", source.parent, source.name)
-    context.addPyFile(archive)
+    archive = Path(SparkFiles.getRootDirectory(), "outbox", f"roadpace-{uuid.uuid4().hex}")
+    context.addPyFile(shutil.make_archive(str(archive), "zip", source.parent, source.name))
     _supplied.add(context)

@@ -10,7 +10,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpace.llm.bloom import BlockedBloomFilter
+from roadpace.llm.bloom import MAX_FILTER_BYTES, BlockedBloomFilter
 from roadpace.operators.lookup import pinned_if_small
 
 ALLOW, BLOCK = "allow", "block"
@@ -35,7 +35,10 @@ def exact_rules(urls: DataFrame, verdict: str = BLOCK) -> DataFrame:
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, unlisted: str = ALLOW, max_filter_bytes: int = 64 << 20
+    pages: DataFrame,
+    rules: DataFrame,
+    unlisted: str = ALLOW,
+    max_filter_bytes: int = MAX_FILTER_BYTES,
 ) -> DataFrame:
     """Give every row of ``page_id`` and ``url`` the verdict of the longest rule that fits it.
 
