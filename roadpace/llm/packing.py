@@ -60,8 +60,8 @@ def pack_documents(
     documents: DataFrame,
     tokenization: Tokenization,
     with_ids: bool = False,
-    groups: int = 256,
-    small_share: float = 0.125,
+    groups: int = 512,
+    small_share: float = 0.25,
 ) -> DataFrame:
     """The rows of ``cut_pieces``, each with its ``sequence_id`` and its ``offset`` there.
 
