@@ -14,9 +14,12 @@ _MIX_SECOND = np.uint64(0x94D049BB133111EB)
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one, so that every bit depends on all others."""
-    values = (values ^ (values >> 30)) * _MIX_FIRST
-    values = (values ^ (values >> 27)) * _MIX_SECOND
-    return values ^ (values >> 31)
+    mixed = values ^ (values >> 30)
+    mixed *= _MIX_FIRST
+    mixed ^= mixed >> 27
+    mixed *= _MIX_SECOND
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -68,11 +71,12 @@ def distinct_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         width = int(column.max(initial=0)) + 1
         if (int(key.max(initial=0)) + 1) * width >= 2**63:
             key = distinct_rows(key)[1]
-        key = key * width + column
+        key *= width
+        key += column
     order = np.argsort(key)
     fresh = run_starts(key[order])
     key[order] = np.cumsum(fresh) - 1
-    return order[fresh], key
+    return np.compress(fresh, order), key
 
 
 def sorted_sets(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

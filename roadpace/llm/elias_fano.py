@@ -38,14 +38,15 @@ class EliasFano:
     """
 
     def __init__(self, image: np.ndarray):
-        header, self._lows, self._highs, directory = split_image(image)
+        header, lows, self._highs, directory = split_image(image)
         self._low_bits, self._last = header.tolist()
+        self._word_at_byte = np.ndarray(lows.nbytes - 7, "<i8", lows, strides=(1,))
         self._ones_before = directory.view("<u4")[: len(self._highs)].astype(np.int64)
         self._zeros_before = 64 * np.arange(len(self._highs)) - self._ones_before
 
     @staticmethod
     def encode(values: np.ndarray) -> np.ndarray:
-        """The image of one or more sorted values, none of them negative."""
+        """The image of one or more sorted values from 0 to 2**56."""
         count, last = len(values), int(values[-1])
         low_bits = (last // count).bit_length()
         as_bytes = values.astype("<i8").view(np.uint8).reshape(count, 8)
@@ -72,22 +73,17 @@ class EliasFano:
         bucket, wanted = targets >> self._low_bits, targets & ((1 << self._low_bits) - 1)
         first = self._select(bucket, ones=False) - bucket
         end = self._select(bucket + 1, ones=False) - bucket - 1
-        equal = np.zeros(len(targets), bool)
-        undecided = np.flatnonzero(first < end)
-        while len(undecided):
-            middle = (first[undecided] + end[undecided]) >> 1
-            gap = self._low(middle) - wanted[undecided]
-            equal[undecided[gap == 0]] = True
-            first[undecided] = np.where(gap < 0, middle + 1, first[undecided])
-            end[undecided] = np.where(gap < 0, end[undecided], middle)
-            undecided = undecided[first[undecided] < end[undecided]]
-        return first, equal
+        # A binary search among the low bits of each bucket, in halving steps.
+        for power in reversed(range(int((end - first).max(initial=0)).bit_length())):
+            roomy = np.flatnonzero(end - first >= 1 << power)
+            beyond = first[roomy] + (1 << power)
+            below = np.flatnonzero(self._low(beyond - 1) < wanted[roomy])
+            first[roomy[below]] = beyond[below]
+        return first, (first < end) & (self._low(first) == wanted)
 
     def _low(self, places: np.ndarray) -> np.ndarray:
         bit = places * self._low_bits
-        word, shift = bit >> 6, (bit & 63).view(np.uint64)
-        joined = (self._lows[word] >> shift) | (self._lows[word + 1] << 1 << (63 - shift))
-        return joined.view(np.int64) & ((1 << self._low_bits) - 1)
+        return self._word_at_byte[bit >> 3] >> (bit & 7) & ((1 << self._low_bits) - 1)
 
     def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
         """The place in the high bits of the 1, or 0, of each rank."""
@@ -124,10 +120,21 @@ class TrieLevel:
         """The number of each parent's child with the word, or -1. Parent -1 has no children."""
         fresh = run_starts(parents, words)
         parents, words = parents[fresh], words[fresh]
-        asked = np.flatnonzero(parents >= 0)
-        first, end = self._pointers[parents[asked]], self._pointers[parents[asked] + 1]
-        asked, first, end = (column[first < end] for column in (asked, first, end))
-        place, equal = self._keys.successor(self._keys[first] + words[asked] + 1)
+        new_parent = run_starts(parents)
+        bases, ends = self._ranges(parents[new_parent])
+        context = np.cumsum(new_parent) - 1
+        asked = np.flatnonzero(ends[context])
+        context = context[asked]
+        place, equal = self._keys.successor(bases[context] + words[asked] + 1)
         children = np.full(len(parents), -1)
-        children[asked] = np.where(equal & (place <= end), place - 1, -1)
+        children[asked] = np.where(equal & (place <= ends[context]), place - 1, -1)
         return children[np.cumsum(fresh) - 1]
+
+    def _ranges(self, parents: np.ndarray) -> np.ndarray:
+        """The key that each parent's children count from, and their end. Both 0 without any."""
+        ranges = np.zeros((2, len(parents)), np.int64)
+        found = np.flatnonzero(parents >= 0)
+        first, end = self._pointers[parents[found]], self._pointers[parents[found] + 1]
+        filled = np.flatnonzero(first < end)
+        ranges[:, found[filled]] = self._keys[first[filled]], end[filled]
+        return ranges

@@ -179,8 +179,9 @@ def _trigram_counts(encoded: DataFrame, shards: int) -> DataFrame:
         chosen = ((np.bincount(shard) > limit) == crowded)[shard]
         trigrams = [column[chosen] for column in trigrams]
         examples, ranks = distinct_rows(*trigrams)
-        counted = [*(column[examples] for column in trigrams), np.bincount(ranks)]
-        return _addressed(block, shards, counted, _COUNTED_TRIGRAMS)
+        addresses, order, bounds = _addressed(block, trigrams, examples, shards)
+        counted = [*(column[examples[order]] for column in trigrams), np.bincount(ranks)[order]]
+        return {**addresses, "message": _COUNTED_TRIGRAMS.pack(counted, bounds)}
 
     def merge(messages: pa.Table) -> Columns:
         merged = _COUNTED_TRIGRAMS.pack(_add_up(messages))
@@ -197,15 +198,12 @@ def _trigram_counts(encoded: DataFrame, shards: int) -> DataFrame:
 
 
 def _addressed(
-    block: pa.RecordBatch, shards: int, columns: list[np.ndarray], codec: Codec
-) -> Columns:
-    """A block's rows as messages to the shards of their first two words."""
-    order, receivers, bounds = deal(_shard_of(*columns[:2], shards))
-    return {
-        "shard": receivers,
-        "block": pa.repeat(block["block"][0], len(receivers)),
-        "message": codec.pack([column[order] for column in columns], bounds),
-    }
+    block: pa.RecordBatch, trigrams: list[np.ndarray], examples: np.ndarray, shards: int
+) -> tuple[Columns, np.ndarray, np.ndarray]:
+    """The addresses of a block's messages, and the order and bounds of its examples in them."""
+    order, receivers, bounds = deal(_shard_of(*trigrams[:2], shards)[examples])
+    senders = pa.repeat(block["block"][0], len(receivers))
+    return {"shard": receivers, "block": senders}, order, bounds
 
 
 def _add_up(messages: pa.Table) -> list[np.ndarray]:
@@ -266,8 +264,9 @@ def _build_trie(
 def _ask(shards: int, block: pa.RecordBatch) -> Columns:
     trigrams = _trigrams(unpack_numbers(block["tokens"]))
     examples, _ = distinct_rows(*trigrams)
-    trigrams = [column[examples] for column in trigrams]
-    return _addressed(block, shards, trigrams, _TRIGRAMS)
+    addresses, order, bounds = _addressed(block, trigrams, examples, shards)
+    trigrams = [column[examples[order]] for column in trigrams]
+    return {**addresses, "message": _TRIGRAMS.pack(trigrams, bounds)}
 
 
 @lru_cache(maxsize=1)
@@ -324,7 +323,7 @@ def _places_of_answers(tokens: np.ndarray, shards: int) -> np.ndarray:
     """Answers carry no keys. They come in the order in which ``_ask`` put the questions."""
     first, second, third = _trigrams(tokens)
     examples, ranks = distinct_rows(first, second, third)
-    order, _, _ = deal(_shard_of(first[examples], second[examples], shards))
+    order, _, _ = deal(_shard_of(first, second, shards)[examples])
     places = np.empty_like(order)
     places[order] = np.arange(len(order))
     return places[ranks]

@@ -12,10 +12,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from roadpace.llm.arrays import bounds_of, run_starts
+from roadpace.llm.arrays import bounds_of, run_starts, sums
 from roadpace.llm.words import as_binary, utf8_bytes
 
 _MORE = 0x80
+# Numbers are coded this many at a time, which keeps the work in the processor's cache.
+_STRIDE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -31,25 +33,32 @@ class Codec:
     def pack(self, columns: Sequence[np.ndarray], bounds: np.ndarray | None = None) -> pa.Array:
         """A message for each range of rows, or one for them all."""
         bounds = np.array([0, len(columns[0])]) if bounds is None else bounds
-        rows = np.stack(columns, axis=1, dtype=np.int64)
+        rows, restarts = np.stack(columns, axis=1, dtype=np.int64), _starts_of(bounds)
         for number, column in enumerate(columns[: self.sorted_by]):
-            rows[1:, number] -= column[:-1] * ~_restarts(columns[:number], bounds)[1:]
-        data, starts = _encode(rows.ravel())
-        return as_binary(data, starts[bounds * self.width])
+            rows[1:, number] -= column[:-1] * ~restarts[1:]
+            restarts |= run_starts(column)
+        strides = np.split(rows.ravel(), range(_STRIDE, rows.size, _STRIDE))
+        data, lengths = map(np.concatenate, zip(*map(_encode, strides)))
+        return as_binary(data, bounds_of(sums(lengths, bounds * self.width)))
 
     def unpack(self, messages: pa.Array | pa.ChunkedArray) -> tuple[list[np.ndarray], np.ndarray]:
         """The columns of all messages, end to end, and the bounds of each message's rows."""
         if isinstance(messages, pa.ChunkedArray):
             messages = messages.combine_chunks()
         data, byte_bounds = utf8_bytes(messages)
-        values, ends = _decode(data)
-        bounds = np.searchsorted(ends, byte_bounds) // self.width
-        columns = list(values.reshape(-1, self.width).T.copy())
-        for number, differences in enumerate(columns[: self.sorted_by]):
-            starts = np.flatnonzero(_restarts(columns[:number], bounds))
-            totals = np.cumsum(differences)
-            before = totals[starts] - differences[starts]
-            differences[:] = totals - np.repeat(before, np.diff(starts, append=len(totals)))
+        is_last = data < _MORE
+        bounds = bounds_of(sums(is_last, byte_bounds)) // self.width
+        cuts = [at + is_last[at:].argmax() + 1 for at in range(_STRIDE, len(data), _STRIDE)]
+        values = np.concatenate([_decode(stride) for stride in np.split(data, cuts)])
+        columns, restarts = [], _starts_of(bounds)
+        for column in values.reshape(-1, self.width).T:
+            if len(columns) < self.sorted_by:
+                # Taking each run's total off the start of the next makes the sums restart there.
+                starts = np.flatnonzero(restarts)
+                column[starts[1:]] -= np.add.reduceat(column, starts)[:-1]
+                column = np.cumsum(column)
+                restarts |= run_starts(column)
+            columns.append(np.ascontiguousarray(column))
         return columns, bounds
 
 
@@ -71,15 +80,15 @@ def deal(receivers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, receivers[order[starts]], np.append(starts, len(order))
 
 
-def _restarts(leading: Sequence[np.ndarray], bounds: np.ndarray) -> np.ndarray:
-    """The rows that begin a message, or differ from the row before in a leading column."""
-    restarts = run_starts(np.zeros(bounds[-1], bool), *leading)
-    restarts[bounds[bounds < bounds[-1]]] = True
-    return restarts
+def _starts_of(bounds: np.ndarray) -> np.ndarray:
+    """Whether each row begins a message."""
+    starts = np.zeros(bounds[-1] + 1, bool)
+    starts[bounds] = True
+    return starts[:-1]
 
 
 def _encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all values, lowest bits first, and the bounds of each value."""
+    """The bytes of all values, lowest bits first, and how many each value has."""
     highest = int(values.max(initial=0))
     values = values.astype(np.min_scalar_type(highest))
     digits = np.empty((len(values), max(-(-highest.bit_length() // 7), 1)), np.uint8)
@@ -92,11 +101,10 @@ def _encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         lengths += more
         values >>= 7
     digits[:, -1] = values
-    return np.compress(is_used.ravel(), digits), bounds_of(lengths)
+    return np.compress(is_used.ravel(), digits), lengths
 
 
-def _decode(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The values, and the offset of each one's last byte."""
+def _decode(data: np.ndarray) -> np.ndarray:
     ends = np.flatnonzero(data < _MORE)
     values = data[ends].astype(np.int64)
     # Before the first value stands the data's last byte, which ends a value too.
@@ -106,4 +114,4 @@ def _decode(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         values[longer] = values[longer] << 7 | data[places] & 0x7F
         go_on = np.flatnonzero(data[places - 1] >= _MORE)
         longer, places = longer[go_on], places[go_on] - 1
-    return values, ends
+    return values

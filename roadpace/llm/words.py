@@ -109,7 +109,8 @@ def split_words(texts: pa.Array, rule: WordRule) -> Words:
     data, byte_bounds = utf8_bytes(pc.binary_join_element_wise("", texts, " "))
     inside = rule(data)
     edges = np.flatnonzero(np.diff(inside, prepend=False, append=False)).reshape(-1, 2)
-    encoded = as_binary(data[inside], bounds_of(edges[:, 1] - edges[:, 0])).dictionary_encode()
+    words_and_gaps = as_binary(data, np.append(edges, len(data)))
+    encoded = words_and_gaps.take(np.arange(0, edges.size, 2)).dictionary_encode()
     bounds = np.searchsorted(edges[:, 0], byte_bounds)
     return Words(
         encoded.dictionary, encoded.indices.to_numpy(), bounds, edges, data, byte_bounds + 1
