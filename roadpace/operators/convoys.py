@@ -26,9 +26,8 @@ def convoy_pairs(
     still put a whole camera's traffic into one moment, so moments above ``crowd_size`` are not
     paired blindly. That size only chooses the method; the result is exact either way.
     """
-    slots = slots_between(shifted("event_time", -within), "event_time", _SLOT_LENGTH * within)
     sightings = materialize(distinct_sightings(identified(valid)), "sightings")
-    present = _seen_widely(sightings, min_cameras).withColumn("slot", slots)
+    present = _in_moments(_seen_widely(sightings, min_cameras), within)
     sizes = present.groupBy(*_MOMENT).count()
     crowds = materialize(sizes.where(F.col("count") > crowd_size).drop("count"), "crowds")
     if crowds.isEmpty():
@@ -56,6 +55,12 @@ def convoy_pairs(
     )
 
 
+def _in_moments(sightings: DataFrame, within: timedelta) -> DataFrame:
+    """Each sighting in its own ``slot``, and in the one before if it may meet a sighting there."""
+    slots = slots_between(shifted("event_time", -within), "event_time", _SLOT_LENGTH * within)
+    return sightings.withColumn("slot", slots)
+
+
 def _seen_widely(sightings: DataFrame, min_cameras: int) -> DataFrame:
     """The sightings of plates that occur in them at ``min_cameras`` cameras or more."""
     cameras = sightings.groupBy("car_plate").agg(F.count_distinct("camera_id").alias("cameras"))
@@ -73,7 +78,8 @@ def _encounters(present: DataFrame, within: timedelta, pairs: DataFrame | None =
         *_MOMENT, F.col("car_plate").alias("follower"), F.col("event_time").alias("followed_at")
     )
     if pairs is None:
-        together = leaders.join(followers, _MOMENT)
+        # The join makes many more rows than it reads, so it is spread by moment even when small.
+        together = leaders.join(followers.hint("merge"), _MOMENT)
     else:
         together = leaders.join(pairs, "leader").join(followers, [*_MOMENT, "follower"])
     gap = seconds_between("led_at", "followed_at")

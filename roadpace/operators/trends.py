@@ -149,8 +149,13 @@ def frame_extremes(series: DataFrame, settings: TrendSettings) -> DataFrame:
 
 def latest_frame_points(violations: DataFrame, settings: TrendSettings) -> DataFrame:
     """The single violations behind the newest frame, each with its bucket."""
-    newest = violation_points(violations).agg(F.max("timestamp_start")).scalar()
-    until = bucket_end(newest, settings.interval)
+    last_date = violations.agg(F.max("violation_date")).first()[0]
+    # The newest one is nearly always on the last date, and the other dates are then not searched.
+    for searched in (violations.where(F.col("violation_date") == last_date), violations):
+        newest = violation_points(searched).agg(F.unix_micros(F.max("timestamp_start"))).first()[0]
+        if newest is not None:
+            break
+    until = bucket_end(F.timestamp_micros(F.lit(newest).cast("long")), settings.interval)
     after = shifted(until, settings.interval, -settings.frame_intervals)
     return _bucketed(violation_points(violations, after, until), settings.interval)
 

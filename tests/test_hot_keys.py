@@ -1,9 +1,11 @@
 """A single key that holds all rows is still spread over the tasks of a stage."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
-from roadpace.operators import detection, offenders, parts, records, registry, traffic
+from roadpace.operators import convoys, detection, offenders, parts, records, registry, traffic
 from roadpace.operators.envelopes import pack_envelopes
 
 TASKS = 8
@@ -50,6 +52,19 @@ def test_looking_up_owners_when_the_plate_is_also_resold_all_the_time(one_plate,
     assert_spread(offenders.violation_notices(violations, exports, road))
 
 
+def test_finding_encounters_in_dense_traffic_at_one_camera(one_plate):
+    row = F.unix_seconds("event_time") / 20
+    dense = one_plate.select(
+        (row % 5000).cast("string").alias("car_plate"),
+        F.lit(1).alias("camera_id"),
+        F.timestamp_seconds(row / 5).alias("event_time"),
+    )
+    within = timedelta(seconds=2)
+    assert_spread(
+        convoys._encounters(convoys._in_moments(dense, within), within).select("camera_id")
+    )
+
+
 def test_sorting_one_day(one_plate):
     violations = detection.normalize_instant(one_plate).where("violation_date = '1970-01-01'")
     assert_spread(records.sorted_runs(violations).select(F.explode("entries")))
