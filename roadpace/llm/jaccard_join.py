@@ -12,7 +12,8 @@ linked with nothing. Rows without an id are left out. An id on several rows coun
 largest of its sets.
 """
 
-from functools import partial
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,7 @@ TILE_BYTES = 1 << 20
 # A tile weighs each document as this many bytes more, which bounds its number of short ones.
 _ROW_WEIGHT = 1000
 _ROW_KEY = ["doc_id", "text_hash"]
+_GROWTH_STEPS = 2
 
 
 def similar_pairs(
@@ -49,7 +51,7 @@ def similar_pairs(
     """
     with Workspace(documents.sparkSession) as workspace:
         members, suspects, cells = _candidates(documents, similarity, workspace)
-        links = _verified(cells, suspects, similarity, tile_bytes, workspace, spanning=False)
+        links = _Verifier(suspects, similarity, tile_bytes, workspace).links(cells, spanning=False)
         return materialize(links.drop("cell").distinct(), "pairs"), materialize(members, "copies")
 
 
@@ -66,16 +68,7 @@ def similarity_components(
     """
     with Workspace(documents.sparkSession) as workspace:
         members, suspects, cells = _candidates(documents, similarity, workspace)
-        verify = partial(
-            _verified,
-            texts=suspects,
-            similarity=similarity,
-            tile_bytes=tile_bytes,
-            workspace=workspace,
-            spanning=True,
-        )
-        stars = workspace.materialize(verify(_around_pivots(cells, tile_bytes)), "stars")
-        links = stars.union(verify(_unsettled(cells, stars, workspace)))
+        links = _Verifier(suspects, similarity, tile_bytes, workspace).connecting_links(cells)
         edges = links.select(F.col("first_id").alias("node"), F.col("second_id").alias("neighbour"))
         labels = connected_components(edges)
         lowest = labels.groupBy("component").agg(F.min("node").alias("lowest"))
@@ -156,79 +149,103 @@ def _describe_set(similarity: Similarity) -> Column:
     return text_function(describe, returns)("text")
 
 
-def _around_pivots(cells: DataFrame, tile_bytes: int) -> DataFrame:
-    """The cells that fill more than a tile, each probed by its most typical document alone."""
-    pivots = (
-        cells.groupBy("cell")
-        .agg(F.sum("weight").alias("total"), F.max(F.struct("lists", "doc_id")).alias("best"))
-        .where(F.col("total") > tile_bytes)
-        .select("cell", F.col("best.doc_id").alias("pivot"))
-    )
-    crowded = cells.join(broadcast_if_small(pivots), "cell")
-    return crowded.withColumn("probes", F.col("doc_id") == F.col("pivot"))
+@dataclass(frozen=True)
+class _Verifier:
+    """Turns cells of candidates into true links."""
 
+    texts: DataFrame
+    similarity: Similarity
+    tile_bytes: int
+    workspace: Workspace
 
-def _unsettled(cells: DataFrame, stars: DataFrame, workspace: Workspace) -> DataFrame:
-    """The cells, without comparisons among the documents that are linked with a cell's pivot.
+    def links(self, cells: DataFrame, spanning: bool) -> DataFrame:
+        """The links between each cell's probing and probed documents."""
 
-    Every other pair has an unsettled side, so those probe instead wherever they are fewer.
-    """
-    settled = stars.select("cell", F.explode(F.array("first_id", "second_id")).alias("doc_id"))
-    settled = settled.distinct().withColumn("settled", F.lit(True))
-    marked = cells.join(settled, ["cell", "doc_id"], "left").fillna({"settled": False})
-    is_open = ~F.col("settled")
-    swaps = marked.groupBy("cell").agg((F.count_if(is_open) < F.count_if("probes")).alias("swap"))
-    swapped = marked.join(broadcast_if_small(swaps.where("swap")), "cell", "left")
-    probes = F.when(F.col("swap"), is_open).otherwise(F.col("probes"))
-    return workspace.materialize(swapped.withColumn("probes", probes), "cells")
-
-
-def _verified(
-    cells: DataFrame,
-    texts: DataFrame,
-    similarity: Similarity,
-    tile_bytes: int,
-    workspace: Workspace,
-    spanning: bool,
-) -> DataFrame:
-    """The links between each cell's probing documents and all of its documents."""
-    probing_weight = F.sum(F.when(F.col("probes"), F.col("weight")))
-    grids = cells.groupBy("cell").agg(
-        F.least(F.ceil(probing_weight / tile_bytes), F.count_if("probes")).alias("rows"),
-        F.least(F.ceil(F.sum("weight") / tile_bytes), F.count("*")).alias("columns"),
-        F.count("*").alias("size"),
-    )
-    grids = workspace.materialize(grids.where((F.col("rows") > 0) & (F.col("size") > 1)), "grids")
-
-    def tile(row: Column, column: Column) -> Column:
-        return F.struct(row.alias("row"), column.alias("column"))
-
-    def every(count: str) -> Column:
-        return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
-
-    own_row, own_column = (F.pmod(F.xxhash64("doc_id"), side) for side in ("rows", "columns"))
-    down = F.transform(every("rows"), lambda row: tile(row, own_column))
-    across = F.transform(every("columns"), lambda column: tile(own_row, column))
-    tiles = F.when(F.col("probes"), F.array_distinct(F.concat(down, across))).otherwise(down)
-    placed = (
-        cells.join(grids, "cell")
-        .join(texts, "doc_id")
-        .select("*", F.inline(tiles))
-        .select(
-            "cell",
-            "row",
-            "column",
-            "doc_id",
-            "text",
-            (F.col("probes") & (F.col("row") == own_row)).alias("probes"),
-            (F.col("column") == own_column).alias("probed"),
+        def parts(role: str) -> Column:
+            weight = F.sum(F.when(F.col(role), F.col("weight")))
+            return F.least(F.ceil(weight / self.tile_bytes), F.count_if(role))
+
+        grids = (
+            cells.groupBy("cell")
+            .agg(parts("probes").alias("rows"), parts("probed").alias("columns"))
+            .where("rows > 0 AND columns > 0")
         )
-    )
-    return map_groups(
-        placed,
-        ["cell", "row", "column"],
-        partial(_links_in_tile, similarity, spanning),
-        "cell long, first_id long, second_id long, intersection long, union long",
+        placed = cells.join(self.workspace.materialize(grids, "grids"), "cell")
+        return map_groups(
+            _in_tiles(placed.join(self.texts, "doc_id")),
+            ["cell", "tile"],
+            partial(_links_in_tile, self.similarity, spanning),
+            "cell long, first_id long, second_id long, intersection long, union long",
+        )
+
+    def connecting_links(self, cells: DataFrame) -> DataFrame:
+        """Enough links to connect all that is linked.
+
+        In a cell that fills several tiles, a connected *core* is first grown from the most typical
+        document, by comparing one tile's worth of the core with the rest. That takes linear time,
+        and pairs inside the core need no comparison afterwards.
+        """
+        pivots = (
+            cells.groupBy("cell")
+            .agg(F.sum("weight").alias("size"), F.max(F.struct("total", "doc_id")).alias("pivot"))
+            .where(F.col("size") > self.tile_bytes)
+            .select("cell", "pivot")
+        )
+        pivots = broadcast_if_small(pivots)
+        if pivots.isEmpty():
+            return self.links(cells, spanning=True)
+
+        crowded = cells.join(pivots, "cell")
+        crowded = crowded.select(*cells.columns, F.expr("doc_id = pivot.doc_id AS core"))
+        found = []
+        for _ in range(_GROWTH_STEPS):
+            links = self.links(self._panel_against_rest(crowded), spanning=True)
+            found.append(self.workspace.materialize(links, "core-links"))
+            crowded = self.workspace.materialize(_with_grown_core(crowded, found[-1]), "cells")
+        remaining = cells.join(pivots, "cell", "left_anti").unionByName(_outside_core(crowded))
+        return reduce(DataFrame.union, found, self.links(remaining, spanning=True))
+
+    def _panel_against_rest(self, crowded: DataFrame) -> DataFrame:
+        tiles = F.least(F.ceil(F.sum("weight") / self.tile_bytes), F.count("*")).alias("tiles")
+        cores = broadcast_if_small(crowded.where("core").groupBy("cell").agg(tiles))
+        on_panel = F.col("core") & (F.pmod(F.xxhash64("doc_id", "cell"), "tiles") == 0)
+        return crowded.join(cores, "cell").withColumns(
+            {"probes": on_panel, "probed": ~F.col("core")}
+        )
+
+
+def _with_grown_core(crowded: DataFrame, links: DataFrame) -> DataFrame:
+    ends = links.select("cell", F.explode(F.array("first_id", "second_id")).alias("doc_id"))
+    marked = crowded.join(ends.groupBy("cell", "doc_id").count(), ["cell", "doc_id"], "left")
+    return marked.withColumn("core", F.col("core") | F.isnotnull("count")).drop("count")
+
+
+def _outside_core(crowded: DataFrame) -> DataFrame:
+    """Let the documents outside the core probe all, in the cells where that makes fewer pairs."""
+    outside, swap = ~F.col("core"), F.col("swap")
+    fewer = F.count_if(outside) / F.count_if("probes") < F.count_if("probed") / F.count("*")
+    swaps = broadcast_if_small(crowded.groupBy("cell").agg(fewer.alias("swap")))
+    roles = {
+        "probes": F.when(swap, outside).otherwise(F.col("probes")), "probed": swap | F.col("probed")
+    }
+    return crowded.join(swaps, "cell").withColumns(roles).drop("core", "swap")
+
+
+def _in_tiles(placed: DataFrame) -> DataFrame:
+    """A probing document goes to every tile of its row, and a probed one to those of its column."""
+    rows, columns, tile = F.col("rows"), F.col("columns"), F.col("tile")
+    row_start = F.pmod(F.xxhash64("doc_id"), rows) * columns
+    column = F.pmod(F.xxhash64("doc_id"), columns)
+    across = F.when(F.col("probes"), F.sequence(row_start, row_start + columns - 1))
+    down = F.when(F.col("probed"), F.sequence(column, rows * columns - 1, columns))
+    tiles = F.array_union(across.otherwise(F.array()), down.otherwise(F.array()))
+    return placed.withColumn("tile", F.explode(tiles)).select(
+        "cell",
+        tile,
+        "doc_id",
+        "text",
+        (F.col("probes") & (tile - tile % columns == row_start)).alias("probes"),
+        (F.col("probed") & (tile % columns == column)).alias("probed"),
     )
 
 

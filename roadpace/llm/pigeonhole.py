@@ -27,6 +27,7 @@ from roadpace.sources.scratch import Workspace
 # More segments than units let most sets do without their few common segments.
 _SEGMENTS_PER_UNIT = 1.15
 _LARGEST_SET = 2**31
+_PLACEMENT = ["doc_id", "band"]
 
 
 @dataclass(frozen=True)
@@ -84,6 +85,7 @@ class Similarity:
 class _Partitioned:
     """A batch of texts cut into segments. A *placement* is one text in one band.
 
+    In the band below its own, a set is a *guest*, and only looks for that band's *residents*.
     A segment's signature is the sum of its elements' hashes and of a hash of its place, so leaving
     an element out is a subtraction. Signatures that collide only add candidates.
     """
@@ -93,6 +95,7 @@ class _Partitioned:
         sizes = np.diff(text_bounds)
         self.bands, self.units, placement_bounds = similarity.bands(sizes)
         self.texts = owners_of(placement_bounds)
+        self.is_resident = np.arange(len(self.texts)) == placement_bounds[1:][self.texts] - 1
         segments = similarity.segments(self.bands)
         self.bounds = bounds_of(segments)
         self.places = ranges(np.zeros_like(segments), segments)
@@ -136,29 +139,40 @@ def candidate_cells(
     """Gather candidates into cells, without listing them as pairs.
 
     Each inverted list that some set probes goes to one cell, and the lists that a group of near
-    copies probes mostly go to the same. For every two linked documents there is a cell that holds
-    both, and in which one of them ``probes``.
+    copies probes mostly go to the same. For every two linked documents there is a cell in which
+    one ``probes`` and the other is ``probed``.
+
+    Either partner would find the other, so a pair is left to the one whose probes cost less in all.
+    A very long list then only brings together the sets that cannot do without such a list.
 
     Returns:
-        ``cell``, ``doc_id``, ``probes``, and the number of the cell's ``lists`` that hold one of
-        the document's whole segments. The rows grow with the index, not with the number of pairs.
+        ``cell``, ``doc_id``, ``probes``, ``probed`` and the ``total`` cost of the document's
+        probes. The rows grow with the index, not with the number of pairs.
     """
     list_key = ["signature", "shortened"]
     with Workspace(documents.sparkSession) as steps:
         entries = _shared_entries(documents, similarity, steps)
         probes = steps.materialize(_cheapest_probes(entries), "probes")
-        lists = probes.groupBy(*list_key).agg(F.min("home").alias("cell"))
-        lists = steps.materialize(lists, "probed-lists")
-        roles = entries.select(*list_key, "doc_id", F.lit(False).alias("probes")).union(
-            probes.select(*list_key, "doc_id", F.lit(True))
+        total, resident = F.col("total"), F.col("resident")
+        lists = probes.groupBy(*list_key).agg(
+            F.xxhash64(F.min("home"), F.min("band")).alias("cell"),
+            F.min(total).alias("cheapest"),
+            F.min(F.when(resident, total)).alias("cheapest_resident"),
+        )
+        columns = [*list_key, *_PLACEMENT, "resident"]
+        roles = entries.select(*columns, F.lit(False).alias("probes")).union(
+            probes.select(*columns, F.lit(True))
         )
-        whole = ~F.col("probes") & ~F.col("shortened")
+        cheapest = F.when(resident, F.col("cheapest")).otherwise(F.col("cheapest_resident"))
+        cheapest_finder = F.min(F.when(~F.col("probes"), cheapest)).alias("finder")
         cells = (
-            roles.join(lists, list_key)
-            .groupBy("cell", "doc_id")
-            .agg(F.max("probes").alias("probes"), F.count_if(whole).alias("lists"))
-            # Partners find each other, so a set that finds nobody is nobody's partner.
-            .join(probes.select("doc_id").distinct(), "doc_id", "left_semi")
+            roles.join(steps.materialize(lists, "probed-lists"), list_key)
+            .groupBy("cell", *_PLACEMENT)
+            .agg(F.max("probes").alias("probes"), cheapest_finder)
+            .join(probes.select(*_PLACEMENT, total).distinct(), _PLACEMENT)
+            .withColumn("probed", F.coalesce(F.col("finder") <= total, F.lit(False)))
+            .where("probes OR probed")
+            .select("cell", "doc_id", "probes", "probed", total)
         )
         return workspace.materialize(cells, "cells")
 
@@ -168,8 +182,8 @@ def _shared_entries(
 ) -> DataFrame:
     """The index of segments and their one-deletion neighbourhoods, without what matches nothing.
 
-    Each entry comes with its signature's number of ``whole`` and of ``partial`` entries, and the
-    lowest id among them as ``leader``.
+    Each entry comes with the number of other ``whole`` and ``partial`` entries that it can be
+    paired with, and its signature's lowest id as ``leader``.
     """
 
     def index(doc_ids: pa.Array, texts: pa.Array) -> Columns:
@@ -180,6 +194,7 @@ def _shared_entries(
         return {
             "doc_id": doc_ids.take(parts.texts[placement]),
             "band": parts.bands[placement],
+            "resident": parts.is_resident[placement],
             "spare_units": (2 * np.diff(parts.bounds) - parts.units)[placement],
             "segment": parts.places[segment],
             "signature": np.append(parts.signatures, neighbours).view(np.int64),
@@ -187,20 +202,36 @@ def _shared_entries(
         }
 
     schema = (
-        "doc_id long, band int, spare_units int, segment int, signature long, shortened boolean"
+        "doc_id long, band int, resident boolean, spare_units int,"
+        " segment int, signature long, shortened boolean"
     )
     entries = workspace.materialize(map_texts(documents, index, schema), "segment-index")
     # A shortened segment can only match a whole one, so most need not be shuffled at all.
     whole = BlockedBloomFilter.of(entries.where(~F.col("shortened")).select("signature"))
     likely = workspace.materialize(whole.possible_members(entries), "segment-index")
     workspace.release(entries)
-    lists = likely.groupBy("signature").agg(
-        F.count_if(~F.col("shortened")).alias("whole"),
-        F.count_if("shortened").alias("partial"),
-        F.min("doc_id").alias("leader"),
+
+    resident, kinds = F.col("resident"), {
+        "whole": ~F.col("shortened"), "partial": F.col("shortened")
+    }
+    lists = (
+        likely.groupBy("signature")
+        .agg(
+            *(F.count_if(kind).alias(name) for name, kind in kinds.items()),
+            *(F.count_if(kind & resident).alias(f"{name}_here") for name, kind in kinds.items()),
+            F.min("doc_id").alias("leader"),
+        )
+        .where("whole > 0 AND whole + partial > 1 AND whole_here + partial_here > 0")
+    )
+    others = {
+        name: F.when(resident, F.col(name) - kind.cast("int")).otherwise(F.col(f"{name}_here"))
+        for name, kind in kinds.items()
+    }
+    shared = (
+        likely.join(workspace.materialize(lists, "list-sizes"), "signature")
+        .withColumns(others)
+        .select(*likely.columns, *kinds, "leader")
     )
-    lists = lists.where((F.col("whole") > 0) & (F.col("whole") + F.col("partial") > 1))
-    shared = likely.join(workspace.materialize(lists, "list-sizes"), "signature")
     shared = workspace.materialize(shared, "segment-index")
     workspace.release(likely)
     return shared
@@ -210,8 +241,8 @@ def _cheapest_probes(entries: DataFrame) -> DataFrame:
     """Allocate each set's units by cost, and return the lists that they probe.
 
     Of its two units per segment, a set leaves out the dearest ``spare_units``. A second unit is
-    priced together with the first, so it is never kept without it. ``home`` is the lowest id that
-    the set comes across.
+    priced together with the first, so it is never kept without it. ``total`` is the cost of all its
+    probes in the band, and ``home`` the lowest id that they come across.
     """
 
     def probe(unit: int, shortened: bool, found: Column) -> Column:
@@ -221,20 +252,18 @@ def _cheapest_probes(entries: DataFrame) -> DataFrame:
 
     whole, partial = F.col("whole"), F.col("partial")
     options = F.when(F.col("shortened"), F.array(probe(2, False, whole))).otherwise(
-        F.array(probe(1, False, whole - 1), probe(2, True, partial))
-    )
-    cost = F.sum("found").over(Window.partitionBy("doc_id", "band", "segment").orderBy("unit"))
-    dearest_first = Window.partitionBy("doc_id", "band").orderBy(
-        F.desc("cost"), "segment", F.desc("unit")
+        F.array(probe(1, False, whole), probe(2, True, partial))
     )
+    placement = Window.partitionBy(*_PLACEMENT)
+    cost = F.sum("found").over(Window.partitionBy(*_PLACEMENT, "segment").orderBy("unit"))
+    dearest_first = placement.orderBy(F.desc("cost"), "segment", F.desc("unit"))
     return (
-        entries.repartition("doc_id")
-        .select(
-            "doc_id", "band", "spare_units", "segment", "signature", "leader", F.inline(options)
-        )
+        entries.repartition(*_PLACEMENT)
+        .select(*entries.drop("shortened").columns, F.inline(options))
         .withColumn("cost", cost)
         .withColumn("rank", F.dense_rank().over(dearest_first))
         .where((F.col("rank") > F.col("spare_units")) & (F.col("found") > 0))
-        .withColumn("home", F.min("leader").over(Window.partitionBy("doc_id")))
-        .select("doc_id", "signature", "shortened", "home")
+        .withColumn("home", F.min("leader").over(placement))
+        .withColumn("total", F.sum("found").over(placement))
+        .select(*_PLACEMENT, "resident", "signature", "shortened", "home", "total")
     )

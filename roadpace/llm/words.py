@@ -8,8 +8,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from roadpace.llm.arrays import bounds_of
-
 WordRule = Callable[[np.ndarray], np.ndarray]
 
 
