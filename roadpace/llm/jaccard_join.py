@@ -5,38 +5,30 @@
 3. The rest are indexed with their one-deletion neighbourhoods and gathered into cells of
    candidates. See ``pigeonhole``.
 4. Cells are cut into tiles of bounded size, in which intersections are counted on the words
-   themselves. Only true links ever become rows.
+   themselves. Only true links ever become rows. See ``verification``.
 
 Nothing is capped or sampled, so no link is lost. A null or empty text has an empty set and is
 linked with nothing. Rows without an id are left out. An id on several rows counts once, with the
 largest of its sets.
 """
 
-from dataclasses import dataclass
-from functools import partial, reduce
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpace.llm.arrays import as_lists, as_structs, bounds_of, ranges
+from roadpace.llm.arrays import as_lists, as_structs
 from roadpace.llm.pigeonhole import Similarity, candidate_cells, private_segments
-from roadpace.llm.shingles import hashed_shingles, numbered_shingles
-from roadpace.llm.tasks import Columns, ids_and_texts, map_groups, text_function
+from roadpace.llm.shingles import hashed_shingles
+from roadpace.llm.tasks import ids_and_texts, text_function
+from roadpace.llm.verification import TILE_BYTES, Verifier, tile_weight
 from roadpace.operators.components import connected_components
 from roadpace.operators.lookup import broadcast_if_small
 from roadpace.operators.ordered import first_per_group
 from roadpace.sources.scratch import Workspace, materialize
 
-# About how many bytes of text lie along one side of a tile. It bounds a task's memory.
-TILE_BYTES = 1 << 20
-
-# A tile weighs each document as this many bytes more, which bounds its number of short ones.
-_ROW_WEIGHT = 1000
 _ROW_KEY = ["doc_id", "text_hash"]
-_GROWTH_STEPS = 2
 
 
 def similar_pairs(
@@ -51,10 +43,21 @@ def similar_pairs(
     """
     with Workspace(documents.sparkSession) as workspace:
         members, suspects, cells = _candidates(documents, similarity, workspace)
-        links = _Verifier(suspects, similarity, tile_bytes, workspace).links(cells, spanning=False)
+        links = Verifier(suspects, similarity, tile_bytes, workspace).links(cells, spanning=False)
         return materialize(links.drop("cell").distinct(), "pairs"), materialize(members, "copies")
 
 
+def link_counts(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Add to the documents of ``similar_pairs`` their ``n_links``, those to copies included."""
+    copies = members.groupBy("representative_id").agg(F.count("*").alias("copies"))
+    ends = pairs.select("first_id", "second_id")
+    linked = ends.union(ends.select("second_id", "first_id")).toDF("representative_id", "partner")
+    reached = linked.join(copies.toDF("partner", "copies"), "partner").drop("partner")
+    totals = copies.unionByName(reached).groupBy("representative_id")
+    totals = materialize(totals.agg((F.sum("copies") - 1).alias("n_links")), "link-counts")
+    return members.join(totals, "representative_id").select(*members.columns, "n_links")
+
+
 def similarity_components(
     documents: DataFrame, similarity: Similarity = Similarity(), tile_bytes: int = TILE_BYTES
 ) -> DataFrame:
@@ -68,7 +71,7 @@ def similarity_components(
     """
     with Workspace(documents.sparkSession) as workspace:
         members, suspects, cells = _candidates(documents, similarity, workspace)
-        links = _Verifier(suspects, similarity, tile_bytes, workspace).connecting_links(cells)
+        links = Verifier(suspects, similarity, tile_bytes, workspace).connecting_links(cells)
         edges = links.select(F.col("first_id").alias("node"), F.col("second_id").alias("neighbour"))
         labels = connected_components(edges)
         lowest = labels.groupBy("component").agg(F.min("node").alias("lowest"))
@@ -102,19 +105,12 @@ def _candidates(
     """Every document's representative, the texts that may have a partner, and their cells."""
     texts = ids_and_texts(documents).where(F.col("doc_id").isNotNull())
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    weight = (F.octet_length("text").cast("long") + _ROW_WEIGHT).alias("weight")
-    described = texts.select(*_ROW_KEY, weight, _describe_set(similarity).alias("set"))
+    described = texts.select(*_ROW_KEY, tile_weight(), _describe_set(similarity).alias("set"))
     rows = workspace.materialize(described.select(*_ROW_KEY, "weight", "set.*"), "sets")
-    sets = first_per_group(rows, ["doc_id"], [F.desc("n_shingles"), "text_hash"])
-    filled = sets.where(F.col("n_shingles") > 0)
-    lowest = filled.groupBy("digest").agg(F.min("doc_id").alias("lowest"))
-    sets = sets.join(workspace.materialize(lowest, "representatives"), "digest", "left")
-    sets = workspace.materialize(sets.drop("digest"), "sets")
-    members = sets.select(
-        "doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("representative_id")
-    )
-
+    sets = _with_lowest_copy(rows, workspace)
     representatives = sets.where(F.col("doc_id") == F.col("lowest"))
+
+    # Listing the few rows to leave out, and not the many to keep, often saves shuffling the texts.
     others = rows.select(*_ROW_KEY).distinct().join(representatives, _ROW_KEY, "left_anti")
     distinct_texts = texts.join(broadcast_if_small(others), _ROW_KEY, "left_anti")
     undecided = (
@@ -127,9 +123,19 @@ def _candidates(
     undecided = workspace.materialize(undecided, "undecided")
     suspects = texts.join(broadcast_if_small(undecided), _ROW_KEY, "left_semi")
     suspects = workspace.materialize(suspects.select("doc_id", "text").distinct(), "suspects")
+
     cells = candidate_cells(suspects, similarity, workspace)
-    cells = cells.join(undecided.select("doc_id", "weight"), "doc_id")
-    return members, suspects, workspace.materialize(cells, "cells")
+    cells = workspace.materialize(cells.join(undecided.drop("text_hash"), "doc_id"), "cells")
+    representative = F.coalesce("lowest", "doc_id").alias("representative_id")
+    return sets.select("doc_id", "n_shingles", representative), suspects, cells
+
+
+def _with_lowest_copy(rows: DataFrame, workspace: Workspace) -> DataFrame:
+    """One set per id, with the ``lowest`` id that has the same set unless it is empty."""
+    sets = first_per_group(rows, ["doc_id"], [F.desc("n_shingles"), "text_hash"])
+    lowest = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("lowest"))
+    sets = sets.join(workspace.materialize(lowest, "representatives"), "digest", "left")
+    return workspace.materialize(sets.drop("digest"), "sets")
 
 
 def _describe_set(similarity: Similarity) -> Column:
@@ -147,136 +153,3 @@ def _describe_set(similarity: Similarity) -> Column:
     needs = "array<struct<band: int, units: long>>"
     returns = f"struct<n_shingles: long, digest: binary, needs: {needs}>"
     return text_function(describe, returns)("text")
-
-
-@dataclass(frozen=True)
-class _Verifier:
-    """Turns cells of candidates into true links."""
-
-    texts: DataFrame
-    similarity: Similarity
-    tile_bytes: int
-    workspace: Workspace
-
-    def links(self, cells: DataFrame, spanning: bool) -> DataFrame:
-        """The links between each cell's probing and probed documents."""
-
-        def parts(role: str) -> Column:
-            weight = F.sum(F.when(F.col(role), F.col("weight")))
-            return F.least(F.ceil(weight / self.tile_bytes), F.count_if(role))
-
-        grids = (
-            cells.groupBy("cell")
-            .agg(parts("probes").alias("rows"), parts("probed").alias("columns"))
-            .where("rows > 0 AND columns > 0")
-        )
-        placed = cells.join(self.workspace.materialize(grids, "grids"), "cell")
-        return map_groups(
-            _in_tiles(placed.join(self.texts, "doc_id")),
-            ["cell", "tile"],
-            partial(_links_in_tile, self.similarity, spanning),
-            "cell long, first_id long, second_id long, intersection long, union long",
-        )
-
-    def connecting_links(self, cells: DataFrame) -> DataFrame:
-        """Enough links to connect all that is linked.
-
-        In a cell that fills several tiles, a connected *core* is first grown from the most typical
-        document, by comparing one tile's worth of the core with the rest. That takes linear time,
-        and pairs inside the core need no comparison afterwards.
-        """
-        pivots = (
-            cells.groupBy("cell")
-            .agg(F.sum("weight").alias("size"), F.max(F.struct("total", "doc_id")).alias("pivot"))
-            .where(F.col("size") > self.tile_bytes)
-            .select("cell", "pivot")
-        )
-        pivots = broadcast_if_small(pivots)
-        if pivots.isEmpty():
-            return self.links(cells, spanning=True)
-
-        crowded = cells.join(pivots, "cell")
-        crowded = crowded.select(*cells.columns, F.expr("doc_id = pivot.doc_id AS core"))
-        found = []
-        for _ in range(_GROWTH_STEPS):
-            links = self.links(self._panel_against_rest(crowded), spanning=True)
-            found.append(self.workspace.materialize(links, "core-links"))
-            crowded = self.workspace.materialize(_with_grown_core(crowded, found[-1]), "cells")
-        remaining = cells.join(pivots, "cell", "left_anti").unionByName(_outside_core(crowded))
-        return reduce(DataFrame.union, found, self.links(remaining, spanning=True))
-
-    def _panel_against_rest(self, crowded: DataFrame) -> DataFrame:
-        tiles = F.least(F.ceil(F.sum("weight") / self.tile_bytes), F.count("*")).alias("tiles")
-        cores = broadcast_if_small(crowded.where("core").groupBy("cell").agg(tiles))
-        on_panel = F.col("core") & (F.pmod(F.xxhash64("doc_id", "cell"), "tiles") == 0)
-        return crowded.join(cores, "cell").withColumns(
-            {"probes": on_panel, "probed": ~F.col("core")}
-        )
-
-
-def _with_grown_core(crowded: DataFrame, links: DataFrame) -> DataFrame:
-    ends = links.select("cell", F.explode(F.array("first_id", "second_id")).alias("doc_id"))
-    marked = crowded.join(ends.groupBy("cell", "doc_id").count(), ["cell", "doc_id"], "left")
-    return marked.withColumn("core", F.col("core") | F.isnotnull("count")).drop("count")
-
-
-def _outside_core(crowded: DataFrame) -> DataFrame:
-    """Let the documents outside the core probe all, in the cells where that makes fewer pairs."""
-    outside, swap = ~F.col("core"), F.col("swap")
-    fewer = F.count_if(outside) / F.count_if("probes") < F.count_if("probed") / F.count("*")
-    swaps = broadcast_if_small(crowded.groupBy("cell").agg(fewer.alias("swap")))
-    roles = {
-        "probes": F.when(swap, outside).otherwise(F.col("probes")), "probed": swap | F.col("probed")
-    }
-    return crowded.join(swaps, "cell").withColumns(roles).drop("core", "swap")
-
-
-def _in_tiles(placed: DataFrame) -> DataFrame:
-    """A probing document goes to every tile of its row, and a probed one to those of its column."""
-    rows, columns, tile = F.col("rows"), F.col("columns"), F.col("tile")
-    row_start = F.pmod(F.xxhash64("doc_id"), rows) * columns
-    column = F.pmod(F.xxhash64("doc_id"), columns)
-    across = F.when(F.col("probes"), F.sequence(row_start, row_start + columns - 1))
-    down = F.when(F.col("probed"), F.sequence(column, rows * columns - 1, columns))
-    tiles = F.array_union(across.otherwise(F.array()), down.otherwise(F.array()))
-    return placed.withColumn("tile", F.explode(tiles)).select(
-        "cell",
-        tile,
-        "doc_id",
-        "text",
-        (F.col("probes") & (tile - tile % columns == row_start)).alias("probes"),
-        (F.col("probed") & (tile % columns == column)).alias("probed"),
-    )
-
-
-def _links_in_tile(similarity: Similarity, spanning: bool, tile: pa.Table) -> Columns:
-    """All links in a tile or, if ``spanning``, just enough to connect the same documents."""
-    shingles, bounds = numbered_shingles(tile["text"].combine_chunks(), similarity.shingle_size)
-    doc_ids, sizes = tile["doc_id"].to_numpy(), np.diff(bounds)
-    probed = np.flatnonzero(tile["probed"].to_numpy())
-    their_shingles = shingles[ranges(bounds[probed], sizes[probed])]
-    their_starts = bounds_of(sizes[probed])[:-1]
-
-    is_own = np.zeros(len(shingles), np.int32)
-    groups = np.arange(len(tile))
-    links = [np.empty((0, 4), np.int64)]
-    for prober in np.flatnonzero(tile["probes"].to_numpy()):
-        own = shingles[bounds[prober] : bounds[prober + 1]]
-        is_own[own] = 1
-        shared = np.add.reduceat(is_own.take(their_shingles), their_starts, dtype=np.int32)
-        is_own[own] = 0
-        shared = shared.astype(np.int64)
-        either = sizes[prober] + sizes[probed] - shared
-        apart = groups[probed] != groups[prober]
-        found = np.flatnonzero(similarity.is_reached(shared, either) & apart)
-        if spanning and len(found):
-            reached, first = np.unique(groups[probed[found]], return_index=True)
-            found = found[first]
-            groups[np.isin(groups, reached)] = groups[prober]
-        ends = doc_ids[probed[found]], doc_ids[prober]
-        links.append(
-            np.column_stack([np.minimum(*ends), np.maximum(*ends), shared[found], either[found]])
-        )
-    columns = np.concatenate(links).T
-    named = dict(zip(("first_id", "second_id", "intersection", "union"), columns))
-    return {"cell": np.full(columns.shape[1], tile["cell"][0].as_py()), **named}

@@ -211,9 +211,8 @@ def _shared_entries(
     likely = workspace.materialize(whole.possible_members(entries), "segment-index")
     workspace.release(entries)
 
-    resident, kinds = F.col("resident"), {
-        "whole": ~F.col("shortened"), "partial": F.col("shortened")
-    }
+    resident = F.col("resident")
+    kinds = {"whole": ~F.col("shortened"), "partial": F.col("shortened")}
     lists = (
         likely.groupBy("signature")
         .agg(

@@ -1,13 +1,19 @@
 """The similarity join, against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from roadpace.llm import jaccard_join, queries
-from roadpace.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_components
+from roadpace.llm.jaccard_join import (
+    drop_near_duplicates,
+    link_counts,
+    similar_pairs,
+    similarity_components,
+)
 from roadpace.llm.pigeonhole import Similarity
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import blank_separated, documents, odd_rows, prose, sample_rows
@@ -69,7 +75,8 @@ def test_every_link_between_different_sets_is_found(spark, similarity):
     pairs, copies = similar_pairs(documents(spark, rows), similarity, tile_bytes=10_000)
     assert len(expected) > 20
     assert_same_rows(pairs, expected)
-    assert_same_rows(copies, members)
+    degrees = Counter(doc_id for link in plain_links(sets, similarity) for doc_id in link[:2])
+    assert_same_rows(link_counts(pairs, copies), [(*row, degrees[row[0]]) for row in members])
 
 
 @pytest.mark.parametrize("tile_bytes", [jaccard_join.TILE_BYTES, 5000])
