@@ -8,12 +8,12 @@ and gets its quantised probabilities back.
 Probabilities are interpolated as by Witten and Bell, where ``c`` counts training tokens::
 
     P(w)     = (c(w) + 1) / (N + V + 1)
-    P(w|v)   = (c(vw) + T(v) P(w)) / (c(v) + T(v))
+    P(w|v)   = (c(vw) + K(v) P(w)) / (c(v) + K(v))
     P(w|u v) = c(uvw) / (c(uv) + T(uv)) + backoff(uv) P(w|v)
 
 ``T`` is the number of different words that follow. The followers of a single word are spread over
-all tries, so ``T(v)`` is estimated from ``c(v)`` by Heaps' law. ``backoff`` is whatever the stored
-trigrams leave of 1. A text starts in the context of the end token.
+all tries, so ``K(v)`` stands in for a multiple of their number, and grows with ``c(v)`` by Heaps'
+law. ``backoff`` is whatever the stored trigrams leave of 1. A text starts after an end token.
 """
 
 import uuid
@@ -56,12 +56,13 @@ QUANTUM = 0.05
 _PROBABILITIES = 10 ** (-QUANTUM * np.arange(255))
 _TRIGRAMS = Codec(3, sorted_by=3)
 _COUNTED_TRIGRAMS = Codec(4, sorted_by=3)
-_HEAPS_EXPONENT = 0.9
+_HEAPS_FACTOR, _HEAPS_EXPONENT = 3, 0.9
 _TRIES = "shard long, shards long, file string, bigrams long, trigrams long, bytes long"
 _MESSAGES = "shard long, block long, message binary"
+# A message is crowded if it has this many times a block's mean, and is not small anyway.
 _CROWDED_SHARE = 4
 _MIN_CROWDED_TOKENS = 256
-_BLOCKS_PER_MERGE = 16
+_BLOCKS_PER_MERGE = 6
 
 
 @dataclass(frozen=True)
@@ -220,7 +221,7 @@ def _unigram(counts: WordCounts, word_count: np.ndarray) -> np.ndarray:
 def _bigram(
     pair_count: np.ndarray | int, context_count: np.ndarray, unigram: np.ndarray
 ) -> np.ndarray:
-    followers = 1 + context_count**_HEAPS_EXPONENT
+    followers = 1 + _HEAPS_FACTOR * context_count**_HEAPS_EXPONENT
     return (pair_count + followers * unigram) / (context_count + followers)
 
 

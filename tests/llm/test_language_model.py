@@ -40,7 +40,7 @@ class PlainModel:
         return (self.words[word] + 1) / self.size
 
     def probability(self, first, second, word):
-        weight, seen = 1 + self.words[second] ** 0.9, self.pairs[second, word]
+        weight, seen = 1 + 3 * self.words[second] ** 0.9, self.pairs[second, word]
         bigram = (seen + weight * self.unigram(word)) / (self.words[second] + weight)
         share = self.stored(self.shares.get((first, second), {}).get(word, 0))
         backoff = self.stored(self.backoffs.get((first, second), 1))
