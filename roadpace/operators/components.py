@@ -21,7 +21,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         graph = workspace.materialize(_without_loops(edges), "graph")
         passes = []
         while not graph.isEmpty():
-            leaders = workspace.materialize(_leaders(graph, seed=len(passes)), "graph-leaders")
+            leaders = workspace.materialize(
+                _leaders(graph, len(passes), workspace), "graph-leaders"
+            )
             contracted = workspace.materialize(_contracted(graph, leaders), "graph")
             workspace.release(graph)
             graph = contracted
@@ -46,7 +48,7 @@ def _without_loops(edges: DataFrame) -> DataFrame:
     )
 
 
-def _leaders(graph: DataFrame, seed: int) -> DataFrame:
+def _leaders(graph: DataFrame, seed: int, workspace: Workspace) -> DataFrame:
     """For each node, the one with the lowest hash at most two edges away."""
     both_ways = graph.union(graph.select("neighbour", "node"))
     bids = (
@@ -54,8 +56,9 @@ def _leaders(graph: DataFrame, seed: int) -> DataFrame:
         for end in ("node", "neighbour")
     )
     best_nearby = both_ways.groupBy("neighbour").agg(F.min(F.least(*bids)).alias("bid"))
+    # Spark only splits a hub's edges over several tasks if both sides of the join are stored.
     return (
-        both_ways.join(best_nearby, "neighbour")
+        both_ways.join(workspace.materialize(best_nearby, "graph-bids"), "neighbour")
         .groupBy("node")
         .agg(F.min("bid")["leader"].alias("leader"))
     )
