@@ -20,6 +20,8 @@ from roadpace.llm.arrays import bounds_of, run_starts
 
 # Array code needs some thirty times the size of its texts in memory.
 SLICE_BYTES = 2 << 20
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, object]
 
@@ -54,7 +56,7 @@ def text_function(
 
     A null text is passed as an empty one.
     """
-    _supply_package()
+    _prepare_session()
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     def apply(texts: pa.Array) -> pa.Array:
@@ -140,13 +142,23 @@ def shard_count(spark: SparkSession, size: int, shard_size: int) -> int:
 
 
 def _prepare(schema: str) -> pa.Schema:
-    _supply_package()
+    _prepare_session()
     return to_arrow_schema(DataType.fromDDL(schema))
 
 
-def _supply_package() -> None:
+def _prepare_session() -> None:
+    """Make Arrow batches small, unless the session has chosen a size, and supply the package.
+
+    An executor holds each batch several times outside its heap, where nothing else limits it.
+    """
+    spark = SparkSession.active()
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    _supply_package(spark.sparkContext)
+
+
+def _supply_package(context: SparkContext) -> None:
     """Send this package to the executors once, so that it need not be installed there."""
-    context = SparkSession.active().sparkContext
     source = Path(roadpace.__file__).parent
     if context in _supplied or not source.is_dir():
         return

@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 
 from roadpace.llm.arrays import as_lists, bounds_of, distinct_rows
 from roadpace.llm.messages import Codec, deal, pack_numbers, unpack_numbers
-from roadpace.llm.tasks import Columns, map_cogroups, map_groups, map_rows, map_texts, shard_count
+from roadpace.llm.tasks import (
+    BATCH_BYTES,
+    Columns,
+    map_cogroups,
+    map_groups,
+    map_rows,
+    map_texts,
+    shard_count,
+)
 from roadpace.llm.words import not_blank, split_words, word_hashes
 from roadpace.operators.ordered import sum_before, with_running
 from roadpace.sources.scratch import Workspace
@@ -24,7 +32,6 @@ VOCABULARY = "word long, count long, word_id long"
 _TEXTS = "doc_ids array<long>, lengths binary, tokens binary"
 _END = 0
 _COUNTED_WORDS = Codec(2, sorted_by=1)
-_BLOCK_BYTES = 8 << 20
 _WORDS_PER_SHARD = 1_000_000
 
 
@@ -83,7 +90,7 @@ def split_blocks(documents: DataFrame, workspace: Workspace) -> DataFrame:
         }
 
     schema = f"{_TEXTS}, ranks binary, words binary, word_count long"
-    blocks = map_texts(documents, split, schema, _BLOCK_BYTES)
+    blocks = map_texts(documents, split, schema, BATCH_BYTES)
     return workspace.materialize(
         blocks.withColumn("block", F.monotonically_increasing_id()), "word-blocks"
     )
