@@ -7,6 +7,8 @@ consecutive ones is kept with its position. Two texts that share a passage of
 ``2 / (window + 1)`` of all hashes are kept.
 """
 
+import hashlib
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpace.llm.arrays import GOLDEN, as_lists, as_structs, bounds_of, mix, run_starts
-from roadpace.llm.tasks import text_function
+from roadpace.llm.tasks import Columns, map_partitions, text_function, text_or_empty
 
 # A long text is worked off in overlapping stretches, in which a position takes this many bits.
 _POSITION_BITS = 16
@@ -50,9 +52,13 @@ class Winnowing:
         """
         return text_function(self._batch, _FINGERPRINT)(text)
 
+    def each(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The hashes and positions of one text after another. There must be no nulls."""
+        for text in texts.cast(pa.large_binary()):
+            yield self._choose(text.as_py().decode(errors="replace"))
+
     def _batch(self, texts: pa.Array) -> pa.Array:
-        raw = texts.cast(pa.large_binary()).to_pylist()
-        hashes, positions = zip(*(self._choose(text.decode(errors="replace")) for text in raw))
+        hashes, positions = zip(*self.each(texts))
         bounds = bounds_of([len(chosen) for chosen in hashes])
         return as_structs(
             hashes=as_lists(np.concatenate(hashes), bounds),
@@ -108,6 +114,40 @@ def likeness(first: Column, second: Column) -> Column:
     return F.coalesce(F.try_divide(F.size(own) + F.size(other) - either, either), F.lit(1.0))
 
 
+def compare_texts(
+    rows: DataFrame, text: str, others: Sequence[str], winnowing: Winnowing = Winnowing()
+) -> DataFrame:
+    """Replace each named text column by a summary of its fingerprint, and keep all other columns.
+
+    A summary has the SHA-256 ``digest`` of the hashes and positions, their number ``n_hashes``, and
+    their ``likeness`` to those of ``text``. Null is empty. The fingerprints themselves never become
+    Spark rows, so this needs much less memory than ``fingerprint`` followed by ``likeness``.
+    """
+    names = [text, *others]
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            summaries = {name: [] for name in names}
+            for prints in zip(*(winnowing.each(batch[name]) for name in names)):
+                own = set(prints[0][0].tolist())
+                for name, (hashes, positions) in zip(names, prints):
+                    summaries[name].append(_summary(hashes, positions, own))
+            yield dict(zip(batch.column_names, batch.columns)) | summaries
+
+    summary = F.lit(None).cast("struct<digest: string, n_hashes: int, likeness: double>")
+    schema = rows.withColumns(dict.fromkeys(names, summary)).schema.toNullable().toDDL()
+    filled = rows.withColumns({name: text_or_empty(name) for name in names})
+    return map_partitions(filled, summarise, schema)
+
+
+def _summary(hashes: np.ndarray, positions: np.ndarray, compared: set[int]) -> dict[str, object]:
+    own = set(hashes.tolist())
+    shared = len(own & compared)
+    either = len(own) + len(compared) - shared
+    digest = hashlib.sha256(np.append(hashes, positions).astype("<i8")).hexdigest()
+    return {"digest": digest, "n_hashes": len(hashes), "likeness": shared / either if either else 1}
+
+
 def fingerprint_postings(documents: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFrame:
     """A row of ``doc_id``, ``hash`` and ``position`` per chosen hash of every row.
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadpace.llm.arrays import GOLDEN, mix
-from roadpace.llm.winnowing import Winnowing, fingerprint_postings, likeness
+from roadpace.llm.winnowing import Winnowing, compare_texts, fingerprint_postings, likeness
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose, table
 
@@ -63,6 +63,9 @@ def test_likeness_follows_the_shared_part(spark):
     prints = texts.select(*(Winnowing().fingerprint(name).alias(name) for name in texts.columns))
     found = [row[0] for row in prints.select(likeness(F.col("one"), F.col("other"))).collect()]
     assert found == [1, pytest.approx(1 / 3, abs=0.04), 0, 1, 0]
+    compared = compare_texts(texts.withColumn("digest", F.lit(7)), "one", ["other"]).collect()
+    assert [(row.other.likeness, row.digest) for row in compared] == [(share, 7) for share in found]
+    assert [row.one.digest == row.other.digest for row in compared] == [1, 0, 0, 1, 0]
 
 
 def test_an_empty_table_and_wrong_settings(spark):
