@@ -12,18 +12,21 @@ from roadpace.functions.clock import (
     whole_seconds_between,
 )
 from roadpace.operators.road import Road
-from roadpace.operators.validation import distinct_sightings, identified
-from roadpace.schemas import AVERAGE, INSTANTANEOUS, PASSAGE, SIGHTING
+from roadpace.operators.validation import identified
+from roadpace.schemas import AVERAGE, INSTANTANEOUS, PASSAGE, READING, SIGHTING
 
 _WINDOWS_PER_SLOT = 4
 # Longer than the whole calendar, yet short enough for slot arithmetic in 64-bit microseconds.
 _ENDLESS_WINDOW_SECONDS = 1e12
 
 
+def _above_limit() -> Column:
+    return (F.col("speed_reading") > F.col("speed_limit")) & ~F.isnan("speed_reading")
+
+
 def instant_violations(valid: DataFrame, road: Road) -> DataFrame:
     """The detections strictly above their camera's limit, with that ``speed_limit``."""
-    speed = F.col("speed_reading")
-    return road.attach(valid, "speed_limit").where((speed > F.col("speed_limit")) & ~F.isnan(speed))
+    return road.attach(valid, "speed_limit").where(_above_limit())
 
 
 def pair_detections(valid: DataFrame, road: Road, window: Column | None = None) -> DataFrame:
@@ -129,10 +132,25 @@ def normalize_average(violations: DataFrame) -> DataFrame:
 
 
 def all_violations(valid: DataFrame, road: Road) -> DataFrame:
-    """The distinct violations of both kinds. Copies are merged first, so they never multiply."""
-    instant = normalize_instant(instant_violations(valid, road)).distinct()
-    average = normalize_average(average_speed_violations(distinct_sightings(valid), road))
-    return instant.unionByName(average)
+    """The distinct violations of both kinds. Copies are merged first, so they never multiply.
+
+    The detections are read once. Each gives a sighting without a speed and, if it is too fast, a
+    second row with it. One shuffle merges the copies of both, and Spark reuses it for either kind.
+    """
+    speed = F.col("speed_reading")
+    speeds = F.when(_above_limit(), F.array(F.lit(None), speed))
+    # A filter on a key would be pushed below the shuffle, which could then not be shared. So the
+    # kinds are told apart by an aggregate, and the join's null checks are made for both.
+    merged = (
+        road.attach(valid, "speed_limit")
+        .where(F.isnotnull("car_plate") & F.isnotnull("event_time"))
+        .select(*SIGHTING.names, F.explode_outer(speeds).alias("speed_reading"))
+        .groupBy(*READING.names)
+        .agg(F.bool_or(speed.isNotNull()).alias("too_fast"))
+    )
+    sightings = merged.where(~F.col("too_fast")).select(*SIGHTING.names)
+    average = normalize_average(average_speed_violations(sightings, road))
+    return normalize_instant(merged.where("too_fast")).unionByName(average)
 
 
 def camera_evaders(valid: DataFrame, road: Road) -> DataFrame:

@@ -6,9 +6,10 @@ import pytest
 
 from roadpace.operators import detection, records, validation
 from roadpace.operators.road import Road, lay_out
+from roadpace.plans.inputs import Inputs
 from roadpace.schemas import CAMERA, CAMERA_EVENT, CAMERA_OVERRIDE, READING, VIOLATION
 from tests.builders import SEGMENT_KM, THREE_CAMERAS, at, average, frame, instant
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, plan_of, rows_of
 
 SEEN = {
     "SPEEDS": [(1, "08:00:00", "125"), (2, "08:00:30", "100"), (3, "08:01:10", "95")],
@@ -69,6 +70,14 @@ def test_both_kinds_of_violation(valid, road):
     assert_same_rows(detection.all_violations(valid, road), VIOLATIONS)
 
 
+def test_both_kinds_come_from_one_scan_of_the_camera_files(spark, awkward_dir):
+    inputs = Inputs(spark, awkward_dir)
+    violations = detection.all_violations(inputs.valid_detections(), inputs.road)
+    for result in (violations, records.daily_records(violations)):
+        assert result.collect()
+        assert plan_of(result).partition("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_a_road_too_large_to_broadcast_gives_the_same_violations(spark, valid):
     road = Road(lay_out(frame(spark, CAMERA, THREE_CAMERAS)), max_broadcast_cameras=2)
     assert not road.fits_broadcast
