@@ -26,15 +26,18 @@ def _write(output: Place, **tables: DataFrame) -> Report:
 def trend_report(
     stored: DataFrame, output: Place, settings: TrendSettings = TrendSettings()
 ) -> Report:
-    """The trend chart: the graded ``series``, its ``percentiles`` and its ``frame_extremes``."""
-    points = trends.violation_points(as_entries(stored))
-    stats = trends.interval_speed_stats(points, settings.interval)
+    """The trend chart: the graded ``series``, its ``percentiles`` and its ``frame_extremes``.
+
+    All three come from the counts of each bucket's speeds, so the store is read once.
+    """
+    counts = trends.speed_counts(trends.violation_points(as_entries(stored)), settings.interval)
+    stats = trends.counted_speed_stats(counts)
     with cached(trends.fill_empty_intervals(stats, settings.interval)) as series:
         return _write(
             output,
             series=trends.grade_series(series, settings),
             frame_extremes=trends.frame_extremes(series, settings),
-            percentiles=trends.running_speed_percentiles(points, settings.interval),
+            percentiles=trends.running_speed_percentiles(counts, settings.interval),
         )
 
 

@@ -83,14 +83,22 @@ def exact_percentiles(
 def running_percentiles(
     rows: DataFrame, step: str, value: str, levels: Mapping[str, float]
 ) -> DataFrame:
-    """For each step that has values, ``value_count`` and the percentiles of all values so far.
+    """For each step that has values, ``value_count`` and the percentiles of all values so far."""
+    counts = materialize(_value_counts(rows, [step], value), "value-counts")
+    return running_percentiles_of_counts(counts, step, levels)
+
+
+def running_percentiles_of_counts(
+    counts: DataFrame, step: str, levels: Mapping[str, float]
+) -> DataFrame:
+    """:func:`running_percentiles` from a stored table of each step's ``copies`` of a ``value``.
 
     Joining every step to all earlier ones would take quadratic work. Instead the distinct values
     are numbered in order, and the number of the value at each wanted rank is found one hexadecimal
     digit at a time, for all steps at once. A digit costs one aggregation of the counts and one
     window whose partitions hold a few rows per step, however many values there are.
     """
-    counts = materialize(_value_counts(rows, [step], value), "value-counts")
+    counts = counts.where(F.col("value").isNotNull())
     dictionary = materialize(_numbered_values(counts), "value-numbers")
     numbered_counts = counts.join(dictionary, "value")
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from roadpace.functions.clock import bucket_end, shifted, slot_number, utc_date
 from roadpace.functions.labels import count_severity
 from roadpace.operators.ordered import with_lookback
-from roadpace.operators.percentiles import exact_percentiles, running_percentiles
+from roadpace.operators.percentiles import exact_percentiles, running_percentiles_of_counts
 from roadpace.schemas import INSTANTANEOUS
 from roadpace.settings import TrendSettings
+from roadpace.sources.scratch import materialize
 
 # The percentile lines of the trend chart.
 SPEED_LEVELS = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9, "p95": 0.95}
@@ -55,6 +56,23 @@ def interval_speed_stats(points: DataFrame, interval: timedelta) -> DataFrame:
     return _bucketed(points, interval).groupBy("bucket_end").agg(*speed_stats())
 
 
+def speed_counts(points: DataFrame, interval: timedelta) -> DataFrame:
+    """A stored table of how many ``copies`` of a speed, its ``value``, each bucket has."""
+    groups = _bucketed(points, interval).groupBy("bucket_end", F.expr("speed_reading AS value"))
+    return materialize(groups.agg(F.count("*").alias("copies")), "speed-counts")
+
+
+def counted_speed_stats(counts: DataFrame) -> DataFrame:
+    """:func:`interval_speed_stats` from :func:`speed_counts`."""
+    value, copies = F.col("value"), F.col("copies")
+    return counts.groupBy("bucket_end").agg(
+        F.sum(copies).alias("violation_count"),
+        (F.sum(value * copies) / F.sum(F.when(value.isNotNull(), copies))).alias("avg_speed"),
+        F.min(value).alias("min_speed"),
+        F.max(value).alias("max_speed"),
+    )
+
+
 def _repeat_per_bucket(rows: DataFrame, count: Column, interval: timedelta) -> DataFrame:
     """Repeat each row for ``count`` buckets from its ``bucket_end`` on.
 
@@ -166,11 +184,9 @@ def speed_percentiles(points: DataFrame) -> DataFrame:
     return percentiles.withColumnRenamed("value_count", "reading_count")
 
 
-def running_speed_percentiles(points: DataFrame, interval: timedelta) -> DataFrame:
-    """The exact percentile lines over all points so far. An empty bucket repeats the last."""
-    occupied = running_percentiles(
-        _bucketed(points, interval), "bucket_end", "speed_reading", SPEED_LEVELS
-    )
+def running_speed_percentiles(counts: DataFrame, interval: timedelta) -> DataFrame:
+    """The exact percentile lines of :func:`speed_counts` so far. Empty buckets repeat the last."""
+    occupied = running_percentiles_of_counts(counts, "bucket_end", SPEED_LEVELS)
     number = slot_number("bucket_end", interval)
     until_next = F.coalesce(F.lead(number).over(Window.orderBy("bucket_end")) - number, F.lit(1))
     return (

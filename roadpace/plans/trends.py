@@ -52,4 +52,5 @@ def speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of all violation speeds so far, after every bucket."""
-    return trends.running_speed_percentiles(_points(spark, data_dir), _SETTINGS.interval)
+    counts = trends.speed_counts(_points(spark, data_dir), _SETTINGS.interval)
+    return trends.running_speed_percentiles(counts, _SETTINGS.interval)

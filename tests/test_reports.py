@@ -102,3 +102,13 @@ def test_deployment_report_includes_series_and_histogram(inputs, output):
     report = reports.deployment_report(inputs.logs("latency"), inputs.logs("metrics"), output)
     assert_matches_sql(report["series"], telemetry_sql.THROUGHPUT_SERIES, inputs.data_dir)
     assert_matches_sql(report["histogram"], telemetry_sql.THROUGHPUT_HISTOGRAM, inputs.data_dir)
+
+
+def test_counted_speeds_give_the_same_figures_as_single_ones(spark):
+    rows = frame(spark, VIOLATION, VIOLATIONS + VIOLATIONS[:2] * 2)
+    points = trends.violation_points(rows.union(rows.replace(95.0, None, "speed_reading")))
+    interval = timedelta(minutes=5)
+    assert_same_rows(
+        trends.counted_speed_stats(trends.speed_counts(points, interval)),
+        trends.interval_speed_stats(points, interval),
+    )
