@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from roadpace.sources.location import Location
+from roadpace.sources.tables import write_table
 
 
 class CopyDiffers(ValueError):
@@ -21,14 +22,13 @@ def migrate_tables(
 
     On both sides a table lies at ``<name>.<format>``. The source is only read.
     """
-    if (source / source.format).path == (target / target.format).path:
-        raise ValueError("the target must differ from the source")
     copies = {}
     for name, schema in schemas.items():
         old, new = (side / f"{name}.{side.format}" for side in (source, target))
+        if f"{old.resolved(spark)}/".startswith(f"{new.resolved(spark)}/"):
+            raise ValueError("the target must differ from the source")
         rows = spark.read.load(old.path, old.format, schema, **old.spark_options())
-        rows.write.save(new.path, new.format, "overwrite", **new.spark_options())
-        copies[name] = spark.read.load(new.path, new.format, schema, **new.spark_options())
+        copies[name] = write_table(rows, new)
         if differing := differing_rows(rows, copies[name]).count():
             raise CopyDiffers(f"{differing} distinct rows of {name} differ as {new.format}")
     return copies

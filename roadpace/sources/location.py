@@ -1,7 +1,9 @@
 """Where tables are kept, and in which storage format."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from pathlib import Path
 
 from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
@@ -12,6 +14,8 @@ from roadpace.sources.csv_files import CSV_DIALECT
 _EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 # What each format needs in order to give back exactly what was written.
 _FORMAT_OPTIONS = {"json": _EXACT_TIMES, "csv": {**CSV_DIALECT, **_EXACT_TIMES}}
+# What Spark leaves in a table's folder: data files, partitions, markers and staging folders.
+_TABLE_ENTRY = re.compile(r"part-\d|\w+=|_|\.spark-staging-")
 
 
 def on_file_system(context: SparkContext, path: str) -> tuple[JavaObject, JavaObject]:
@@ -51,5 +55,18 @@ class Location:
             return []
         return [status.getPath().getName() for status in files.listStatus(folder)]
 
+    def resolved(self, spark: SparkSession) -> str:
+        """The full URI, which is the same for relative, absolute and locally linked paths."""
+        files, path = on_file_system(spark.sparkContext, self.path)
+        uri = files.makeQualified(path).toUri()
+        is_local = uri.getScheme() == "file"
+        return Path(uri.getPath()).resolve().as_uri() if is_local else uri.toString()
+
+    def require_replaceable(self, spark: SparkSession) -> None:
+        """Refuse a path that holds anything but a table written by Spark, which would be lost."""
+        for name in self.names(spark):
+            if not _TABLE_ENTRY.match(name):
+                raise ValueError(f"will not replace {self.path}: {name} is no part of a table")
+
 
 Place = Location | str

@@ -105,7 +105,8 @@ class Table:
         return [row[0] for row in names.collect()]
 
     def replace(self, rows: DataFrame) -> None:
-        """Make the rows the whole table."""
+        """Make the rows the whole table, unless its folder holds other files."""
+        self.location.require_replaceable(self.spark)
         self._writer(rows).option("partitionOverwriteMode", "static").save(mode="overwrite")
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -129,8 +130,9 @@ class Table:
 
 
 def write_table(rows: DataFrame, place: Place) -> DataFrame:
-    """Replace a table and read it back."""
+    """Replace a table, unless its folder holds other files, and read it back."""
     table = Location.of(place)
+    table.require_replaceable(rows.sparkSession)
     _log.info("writing %s", table.path)
     rows.write.save(table.path, table.format, "overwrite", **table.spark_options())
     return rows.sparkSession.read.load(

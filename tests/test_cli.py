@@ -6,8 +6,8 @@ from datetime import date
 import pytest
 
 from roadpace.cli import main
-from roadpace.schemas import VIOLATION, VIOLATION_RECORD
-from tests.builders import as_records, at, average, frame, instant
+from roadpace.schemas import CAMERA, VIOLATION, VIOLATION_RECORD
+from tests.builders import THREE_CAMERAS, as_records, at, average, frame, instant
 from tests.comparison import assert_same_rows, rows_of
 
 EVENT_HEADER = "event_id,batch_id,car_plate,timestamp,speed_reading\n"
@@ -115,6 +115,31 @@ def test_migrate(awkward_dir, folder, run):
         run("migrate cameras --data-dir @moved --output @moved/")
 
 
+@pytest.mark.parametrize("spelling", ["{}/./data", "{}/data/../data", "file://{}/data", "{}/link"])
+def test_migrate_knows_its_source_under_another_name(spark, run, tmp_path, spelling):
+    frame(spark, CAMERA, THREE_CAMERAS).write.parquet(f"{tmp_path}/data/cameras.parquet")
+    (tmp_path / "link").symlink_to(tmp_path / "data")
+    with pytest.raises(SystemExit, match="must differ"):
+        run(f"migrate cameras --data-dir {tmp_path}/data --output {spelling.format(tmp_path)}")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/data/cameras.parquet"), THREE_CAMERAS)
+
+
+@pytest.mark.parametrize(
+    ("command", "file"),
+    [
+        ("migrate cameras --data-dir {} --target-format csv", "cameras.csv"),
+        ("export --store @all/violations", "flat_violations/notes.txt"),
+        ("trend-report --store @all/violations", "series/notes.txt"),
+    ],
+)
+def test_a_file_of_the_user_is_never_replaced(awkward_dir, run, tmp_path, command, file):
+    (tmp_path / file).parent.mkdir(exist_ok=True)
+    (tmp_path / file).write_text("mine")
+    with pytest.raises(SystemExit, match="will not replace"):
+        run(f"{command.format(awkward_dir)} --output {tmp_path}")
+    assert (tmp_path / file).read_text() == "mine"
+
+
 def test_registry_commands(run, table):
     run("load-master-data --cameras @cameras.csv --registry @registry.csv --master-data @master")
     run("merge-registrations --registry @resale.csv --master-data @master")
