@@ -3,10 +3,14 @@
 Both steps are votes of one-versus-one linear support vector machines over the byte n-grams of a
 text's words. The machines within a family see only that family's examples, so they learn
 what sets close relatives apart and not what they have in common.
+
+A vote has a winner even for a text that is like none of the examples. The score is therefore scaled
+by the share of the text's letters that are in a script of the learned languages.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -41,6 +45,11 @@ _LONGEST_GRAM = 4
 _MULTIPLIER = np.uint32(2654435761)
 _COST = 10.0
 _EPOCHS = 12
+_PHRASE_WORDS = 4
+_CODE_POINTS = 0x110000
+# A script is taken as some blocks of code points, each with this share of a language's letters.
+_BLOCK_BITS = 7
+_MIN_BLOCK_SHARE = 0.001
 
 SparseVector = tuple[np.ndarray, np.ndarray]
 
@@ -66,9 +75,17 @@ class _Grams:
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
         """The weights times each text's vector, over the square root of its number of words."""
+        return self._margins_within(self._bounds, weights)
+
+    def phrase_margins(self, weights: np.ndarray) -> np.ndarray:
+        """The margins of all the batch's words, a few at a time."""
+        starts = np.arange(0, len(self._codes), _PHRASE_WORDS)
+        return self._margins_within(np.append(starts, len(self._codes)), weights)
+
+    def _margins_within(self, bounds: np.ndarray, weights: np.ndarray) -> np.ndarray:
         per_word = sums(sum(weights[row] for row in self._features), self._word_bounds)
-        total = sums((per_word / np.diff(self._word_bounds))[self._codes], self._bounds)
-        return total / np.sqrt(np.maximum(np.diff(self._bounds), 1))
+        total = sums((per_word / np.diff(self._word_bounds))[self._codes], bounds)
+        return total / np.sqrt(np.maximum(np.diff(bounds), 1))
 
     def counts(self) -> list[SparseVector]:
         """Each text's features and how often they occur. Long and short words weigh the same."""
@@ -129,9 +146,22 @@ def _fit_machine(texts: pa.Array, positive: np.ndarray) -> np.ndarray:
         counts *= scale[features]
         counts /= max(np.linalg.norm(counts), 1e-9)
     weights = (_support_vector_weights(vectors, positive) * scale).astype(np.float32)
-    margins = np.concatenate([_Grams(texts[part]).margins(weights) for part in text_slices(texts)])
-    (slope,) = platt_weights(margins[:, None], positive)
-    return weights * np.float32(max(slope, 1e-6))
+    return weights * np.float32(_log_odds_factor(texts, positive, weights))
+
+
+def _log_odds_factor(texts: pa.Array, positive: np.ndarray, weights: np.ndarray) -> float:
+    """The factor that turns a machine's margins into log odds.
+
+    It is fitted on the texts cut into phrases. Whole texts are hardly ever in doubt, so they do not
+    show how far the narrow margin of a short text can be trusted.
+    """
+    first, second = (
+        np.concatenate([_Grams(side[part]).phrase_margins(weights) for part in text_slices(side)])
+        for side in (texts.filter(positive), texts.filter(~positive))
+    )
+    margins = np.append(first, second).astype(float)
+    (slope,) = platt_weights(margins[:, None], np.arange(len(margins)) < len(first))
+    return max(slope, 1e-6)
 
 
 def _support_vector_weights(vectors: list[SparseVector], positive: np.ndarray) -> np.ndarray:
@@ -155,10 +185,11 @@ def _support_vector_weights(vectors: list[SparseVector], positive: np.ndarray) -
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The vote among families, and the vote within each. A machine takes 256 KB."""
+    """The votes among families and within each, and the known scripts. A machine takes 256 KB."""
 
     families: _Vote
     within: Mapping[str, _Vote]
+    known_blocks: np.ndarray
 
     def identify(self, text: Column | str) -> Column:
         """A whole text's ``lang_pred`` and its ``score``."""
@@ -173,6 +204,8 @@ class LanguageIdentifier:
                 members = lettered[families == family]
                 languages[members], certainty = self.within[family].decide(texts.take(members))
                 scores[members] *= certainty
+            for number, blocks in enumerate(_letter_blocks(texts)):
+                scores[number] *= np.count_nonzero(self.known_blocks[blocks]) / max(len(blocks), 1)
         return as_structs(lang_pred=pa.array(languages, pa.string()), score=scores)
 
 
@@ -195,7 +228,7 @@ def fit_language_identifier(
         name: _Vote.fit(texts.filter(family == name), languages[family == name])
         for name in set(family)
     }
-    return LanguageIdentifier(_Vote.fit(texts, family), within)
+    return LanguageIdentifier(_Vote.fit(texts, family), within, _known_blocks(texts, languages))
 
 
 def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
@@ -203,8 +236,8 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) ->
 
     Returns:
         ``doc_id``; ``lang_pred``, where an exact tie goes to the name that sorts first; and
-        ``score``, the probability that both family and language are right. A text that is null or
-        has no letter is ``und`` with score 0.
+        ``score``, the probability that both family and language are right, times the share of
+        letters in a known script. A text that is null or has no letter is ``und`` with score 0.
     """
     identified = documents.select("doc_id", identifier.identify("text").alias("identified"))
     return identified.select("doc_id", "identified.*")
@@ -236,3 +269,25 @@ def keep_languages(
 
 def _has_letter(texts: pa.Array) -> np.ndarray:
     return pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+
+
+def _known_blocks(texts: pa.Array, languages: np.ndarray) -> np.ndarray:
+    """For each block of code points, whether one of the languages is written in it."""
+    known = np.zeros(_CODE_POINTS >> _BLOCK_BITS, bool)
+    for language in set(languages):
+        own = _letter_blocks(texts.filter(languages == language))
+        counts = sum(np.bincount(blocks, minlength=len(known)) for blocks in own)
+        known |= counts > _MIN_BLOCK_SHARE * counts.sum()
+    return known
+
+
+def _letter_blocks(texts: pa.Array) -> Iterator[np.ndarray]:
+    """For one text after another, the block of each of its letters."""
+    for text in texts.cast(pa.large_binary()):
+        points = np.frombuffer(text.as_py().decode(errors="replace").encode("utf-32-le"), "<u4")
+        yield points[_is_letter()[points]] >> _BLOCK_BITS
+
+
+@cache
+def _is_letter() -> np.ndarray:
+    return np.char.isalpha(np.arange(_CODE_POINTS, dtype="<u4").view("<U1"))

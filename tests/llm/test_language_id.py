@@ -67,6 +67,23 @@ def test_filtering_keeps_whole_rows(spark, identifier):
     assert_same_rows(keep_languages(docs, identifier, ["it"]), docs.where("doc_id = 1"))
 
 
+def test_a_text_in_an_unlearned_script_is_rejected_but_a_quotation_in_one_is_not(spark, identifier):
+    strange = ["αβγ δεζ ηθι κλμ", "ابت ثجح خدذ", "あいう 漢字 かきく", "אבג דהו", "कखग घङच", "가나 다라"]
+    rows = [(-1, f"{text_in('it', 99)} αβγ {'🙂' * 500}")]
+    rows += enumerate(f"{words} " * 50 + "zu pra" for words in strange)
+    docs = documents(spark, rows)
+    assert_same_rows(keep_languages(docs, identifier), docs.where("doc_id = -1"))
+
+
+def test_few_short_sample_documents_are_rejected(spark, sample_dir):
+    docs = queries.read_table(spark, sample_dir, "documents")
+    unseen = queries.held_out(2, 0)
+    short = docs.where(unseen).withColumn("text", F.substring_index("text", " ", 3))
+    short = short.where(F.col("text").rlike(r"^[\p{L} ]+$"))
+    kept = keep_languages(short, fit_language_identifier(docs.where(~unseen)))
+    assert kept.count() >= 0.98 * short.count() > 0
+
+
 @pytest.mark.parametrize(("rows", "answer"), [([], ("und", 0.0)), ([(1, "ka", "da")], ("da", 1.0))])
 def test_learning_from_no_language_or_one(spark, rows, answer):
     identifier, docs = fit_language_identifier(labelled(spark, rows)), documents(spark, [(1, "zu")])
