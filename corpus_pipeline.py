@@ -27,7 +27,7 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are probably in none of the corpus's languages.
+    """Drop texts that are null, have no letter, are in an unknown script or in no clear language.
 
     The languages are learned from ``lang``. A row whose ``lang`` is null is judged like any other.
     """
