@@ -3,6 +3,9 @@
 *Bounds* are the offsets at which the sequences start, followed by the total length.
 """
 
+from collections.abc import Callable, Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -10,6 +13,8 @@ import pyarrow as pa
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_FIRST = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_SECOND = np.uint64(0x94D049BB133111EB)
+# Work on this many rows at a time stays in the processor's cache, and is several times as fast.
+STRIDE = 1 << 14
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -49,6 +54,34 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return totals
 
 
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Whole numbers from 0 up in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))), copy=False)
+
+
+def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[places]`` for places known to be in range, without the cost of checking."""
+    return values.take(places, mode="clip")
+
+
+def in_strides(function: Callable[..., np.ndarray], *columns: np.ndarray) -> np.ndarray:
+    """Apply a function that maps each row to a value, one stride of rows after another."""
+    starts = range(0, max(len(columns[0]), 1), STRIDE)
+    return np.concatenate(
+        [function(*(column[start : start + STRIDE] for column in columns)) for start in starts]
+    )
+
+
+def whole_strides(bounds: np.ndarray, size: int = STRIDE) -> Iterator[tuple[slice, np.ndarray]]:
+    """Runs of whole sequences that pass ``size`` by at most one: their elements and own bounds.
+
+    Without sequences there is one empty run.
+    """
+    cuts = np.flatnonzero(run_starts(bounds[:-1] // size)).tolist()
+    for first, end in pairwise([0, *cuts[1:], len(bounds) - 1]):
+        yield slice(bounds[first], bounds[end]), bounds[first : end + 1] - bounds[first]
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """Whether each row differs from the row before it."""
     differs = np.zeros(len(columns[0]), bool)
@@ -79,6 +112,40 @@ def distinct_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.compress(fresh, order), key
 
 
+def sorted_order(*columns: np.ndarray) -> np.ndarray:
+    """The stable order of rows of 64-bit whole numbers from 0 up.
+
+    Sorting values is much faster than sorting indices. So the rows' bits are cut into digits that
+    leave room for an index below them, and those are sorted in turn, the lowest first.
+    """
+    order = places = np.arange(len(columns[0]))
+    place_bits = len(places).bit_length()
+    digits, used = [], 64
+    for column in reversed(columns):
+        done, bits = 0, int(column.max(initial=0)).bit_length()
+        while done < bits:
+            if used >= 64:
+                digits.append(np.zeros(len(places), np.uint64))
+                used = place_bits
+            digits[-1] |= column.view(np.uint64) >> done << used
+            done, used = done + 64 - used, used + bits - done
+    for digit in digits:
+        keys = digit if order is places else pick(digit, order)
+        keys |= places.view(np.uint64)
+        keys.sort()
+        keys &= (1 << place_bits) - 1
+        order = keys.view(np.int64) if order is places else pick(order, keys.view(np.int64))
+    return order
+
+
+def group_rows(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The sorted distinct rows, the ``sorted_order``, and the bounds of equal rows in that."""
+    order = sorted_order(*columns)
+    columns = [pick(column, order) for column in columns]
+    starts = np.flatnonzero(run_starts(*columns))
+    return [pick(column, starts) for column in columns], order, np.append(starts, len(order))
+
+
 def sorted_sets(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each sequence sorted and without repeats, and the new bounds."""
     values = values.copy()

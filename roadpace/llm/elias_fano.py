@@ -1,21 +1,24 @@
-"""A trie whose levels are Elias-Fano sequences, searched in place without being decoded.
+"""A trie whose levels are Elias-Fano sequences, searched in place.
 
 After Pibiri and Venturini, "Efficient data structures for massive n-gram datasets" (2017). Every
 structure is one flat array of 64-bit words, its *image*, and is read through views of that array,
-so it can be memory-mapped. All lookups take whole arrays of questions.
+so it can be memory-mapped. All lookups take whole arrays of questions. Scattered questions are
+answered one by one, and those that lie close together by a scan of just their stretch.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 
-from roadpace.llm.arrays import bounds_of, run_starts
+from roadpace.llm.arrays import bounds_of, pick, run_starts
 
 _EVERY_BYTE = np.uint64(0x0101010101010101)
 _TOP_BITS = np.uint64(0x8080808080808080)
 # At 8 * byte + rank: the place of the byte's set bit of that rank.
 _BYTE_BITS = (np.arange(256)[:, None] >> np.arange(8)) & 1
 _SELECT_IN_BYTE = np.argsort(-_BYTE_BITS, axis=1, kind="stable").astype(np.uint64).ravel()
+# A stretch is scanned if it has at most this many values, or high bits, for each question.
+_SCAN_VALUES, _SCAN_BITS = 8, 32
 
 
 def join_images(images: Sequence[np.ndarray]) -> np.ndarray:
@@ -70,6 +73,16 @@ class EliasFano:
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the first value at or above each target, and whether it equals it."""
         targets = np.minimum(targets, self._last + 1)
+        if len(targets):
+            buckets = (np.array([targets.min(), targets.max()]) >> self._low_bits) + [0, 1]
+            first, end = self._select(buckets, ones=False) - buckets
+            if 0 < end - first <= _SCAN_VALUES * len(targets):
+                stretch = self[np.arange(first, end)]
+                places = np.searchsorted(stretch, targets)
+                return first + places, stretch.take(places, mode="clip") == targets
+        return self._search(targets)
+
+    def _search(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         bucket, wanted = targets >> self._low_bits, targets & ((1 << self._low_bits) - 1)
         first = self._select(bucket, ones=False) - bucket
         end = self._select(bucket + 1, ones=False) - bucket - 1
@@ -82,12 +95,20 @@ class EliasFano:
         return first, (first < end) & (self._low(first) == wanted)
 
     def _low(self, places: np.ndarray) -> np.ndarray:
+        if not self._low_bits:
+            return np.zeros_like(places)
         bit = places * self._low_bits
         return self._word_at_byte[bit >> 3] >> (bit & 7) & ((1 << self._low_bits) - 1)
 
     def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
         """The place in the high bits of the 1, or 0, of each rank."""
         before = self._ones_before if ones else self._zeros_before
+        if len(ranks):
+            first, last = np.searchsorted(before, [ranks.min(), ranks.max()], "right") - 1
+            if 64 * (last + 1 - first) <= _SCAN_BITS * len(ranks):
+                span = self._highs[first : last + 1].view(np.uint8)
+                is_set = np.unpackbits(span if ones else ~span, bitorder="little").view(bool)
+                return pick(np.flatnonzero(is_set), ranks - before[first]) + first * 64
         word = np.searchsorted(before, ranks, "right") - 1
         bits = self._highs[word] if ones else ~self._highs[word]
         rank = (ranks - before[word]).view(np.uint64)
@@ -118,23 +139,22 @@ class TrieLevel:
 
     def find(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The number of each parent's child with the word, or -1. Parent -1 has no children."""
-        fresh = run_starts(parents, words)
-        parents, words = parents[fresh], words[fresh]
+        found = np.flatnonzero(parents >= 0)
+        parents = pick(parents, found)
         new_parent = run_starts(parents)
-        bases, ends = self._ranges(parents[new_parent])
+        bases, ends = self._ranges(pick(parents, np.flatnonzero(new_parent)))
         context = np.cumsum(new_parent) - 1
-        asked = np.flatnonzero(ends[context])
-        context = context[asked]
-        place, equal = self._keys.successor(bases[context] + words[asked] + 1)
-        children = np.full(len(parents), -1)
-        children[asked] = np.where(equal & (place <= ends[context]), place - 1, -1)
-        return children[np.cumsum(fresh) - 1]
-
-    def _ranges(self, parents: np.ndarray) -> np.ndarray:
+        fertile = np.flatnonzero(pick(ends > 0, context))
+        asked, context = pick(found, fertile), pick(context, fertile)
+        place, equal = self._keys.successor(pick(bases, context) + pick(words, asked) + 1)
+        children = np.full(len(words), -1)
+        children[asked] = place * (equal & (place <= pick(ends, context))) - 1
+        return children
+
+    def _ranges(self, parents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The key that each parent's children count from, and their end. Both 0 without any."""
-        ranges = np.zeros((2, len(parents)), np.int64)
-        found = np.flatnonzero(parents >= 0)
-        first, end = self._pointers[parents[found]], self._pointers[parents[found] + 1]
+        first, end = self._pointers[np.concatenate([parents, parents + 1])].reshape(2, -1)
         filled = np.flatnonzero(first < end)
-        ranges[:, found[filled]] = self._keys[first[filled]], end[filled]
-        return ranges
+        bases = np.zeros_like(first)
+        bases[filled] = self._keys[pick(first, filled)]
+        return bases, end * (first < end)

@@ -28,10 +28,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpace.llm.array_files import map_array, save_array
-from roadpace.llm.arrays import GOLDEN, bounds_of, distinct_rows, mix, run_starts, sums
+from roadpace.llm.arrays import (
+    GOLDEN,
+    STRIDE,
+    bounds_of,
+    group_rows,
+    in_strides,
+    mix,
+    narrowed,
+    owners_of,
+    pick,
+    run_starts,
+    sums,
+    whole_strides,
+)
 from roadpace.llm.elias_fano import TrieLevel, join_images, split_image
 from roadpace.llm.messages import Codec, deal, pack_numbers, unpack_numbers
 from roadpace.llm.tasks import (
+    BATCH_BYTES,
     Columns,
     map_cogroups,
     map_groups,
@@ -63,6 +77,8 @@ _MESSAGES = "shard long, block long, message binary"
 _CROWDED_SHARE = 4
 _MIN_CROWDED_TOKENS = 256
 _BLOCKS_PER_MERGE = 6
+# One trigram in this many is enough to cut them all into ranges of about equal size.
+_PIVOT_STEP = 64
 
 
 @dataclass(frozen=True)
@@ -84,6 +100,25 @@ class LanguageModel:
         return cls(folder, vocabulary, tries, WordCounts.of(vocabulary), shards)
 
 
+@dataclass(frozen=True)
+class _Trigrams:
+    """The distinct trigrams that a block has for some shards, sorted within each shard.
+
+    Attributes:
+        shards: The shards, in rising order.
+        bounds: Where each shard's trigrams lie.
+        columns: Two ids, then the next id plus 1, or 0 after an end token.
+        counts: How often each trigram occurs.
+        places: Where in the block their middle tokens stand, one trigram's after the other's.
+    """
+
+    shards: np.ndarray
+    bounds: np.ndarray
+    columns: list[np.ndarray]
+    counts: np.ndarray
+    places: np.ndarray
+
+
 def fit_language_model(
     documents: DataFrame, folder: str, min_trigram_count: int = 2, shard_tokens: int = 1_200_000
 ) -> LanguageModel:
@@ -153,17 +188,58 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         return materialize(scores, "language-model-scores")
 
 
-def _trigrams(tokens: np.ndarray) -> list[np.ndarray]:
-    """Each token of a block between its neighbours.
+def _shard_of(first: np.ndarray, second: np.ndarray, shards: int) -> np.ndarray:
+    hashes = mix((first.astype(np.uint64) + 1) * GOLDEN + second.astype(np.uint64))
+    return ((hashes >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
 
-    The third column is the next id plus 1, and 0 after an end token, which every block ends with.
-    """
-    return [np.roll(tokens, 1), tokens, np.where(tokens == tokens[-1], 0, np.roll(tokens, -1) + 1)]
 
+def _trigrams_by_shard(
+    tokens: np.ndarray, shards: int, crowded: bool | None = None
+) -> Iterator[_Trigrams]:
+    """Each token of a block between its neighbours, for a few shards at a time.
 
-def _shard_of(first: np.ndarray, second: np.ndarray, shards: int) -> np.ndarray:
-    hashes = mix((first.view(np.uint64) + 1) * GOLDEN + second.view(np.uint64))
-    return ((hashes >> 32) * shards >> 32).view(np.int64)
+    Dealing the places out first lets the trigrams be sorted and coded in the processor's cache.
+    If ``crowded`` is given, only the crowded messages are made, or only the others.
+    """
+    ring = narrowed(tokens)
+    ring = np.concatenate([ring[-1:], ring, ring[:1]])
+    shard = in_strides(partial(_shard_of, shards=shards), ring[:-2], ring[1:-1])
+    dealt, receivers, bounds = _deal_places(shard, shards, crowded)
+    for part, own in whole_strides(bounds):
+        places = dealt[part]
+        first, second, third = (pick(ring[shift:], places).astype(np.int64) for shift in range(3))
+        third = (third + 1) * (second != tokens[-1])
+        (message, *columns), order, groups = group_rows(owners_of(own), first, second, third)
+        served, receivers = np.split(receivers, [len(own) - 1])
+        starts = np.searchsorted(message, np.arange(len(own)))
+        yield _Trigrams(served, starts, columns, np.diff(groups), pick(places, order))
+
+
+def _deal_places(
+    shard: np.ndarray, shards: int, crowded: bool | None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    if crowded is None:
+        return deal(shard)
+    limit = max(_CROWDED_SHARE * len(shard) / shards, _MIN_CROWDED_TOKENS)
+    wanted = (np.bincount(shard) > limit) == crowded
+    if wanted.all():
+        return deal(shard)
+    chosen = np.flatnonzero(wanted[shard])
+    order, receivers, bounds = deal(shard[chosen])
+    return chosen[order], receivers, bounds
+
+
+def _merged(
+    trigrams: list[np.ndarray],
+) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
+    """``group_rows`` of many messages' trigrams, for one range of first words after another."""
+    step = STRIDE // _PIVOT_STEP
+    pivots = np.sort(trigrams[0][::_PIVOT_STEP])[step::step]
+    dealt, _, bounds = deal(np.searchsorted(pivots, trigrams[0]))
+    for part, _ in whole_strides(bounds):
+        rows = dealt[part]
+        distinct, order, groups = group_rows(*(pick(column, rows) for column in trigrams))
+        yield distinct, pick(rows, order), groups
 
 
 def _trigram_counts(encoded: DataFrame, shards: int) -> DataFrame:
@@ -174,15 +250,11 @@ def _trigram_counts(encoded: DataFrame, shards: int) -> DataFrame:
     """
 
     def count(crowded: bool, block: pa.RecordBatch) -> Columns:
-        trigrams = _trigrams(unpack_numbers(block["tokens"]))
-        shard = _shard_of(*trigrams[:2], shards)
-        limit = max(_CROWDED_SHARE * len(shard) / shards, _MIN_CROWDED_TOKENS)
-        chosen = ((np.bincount(shard) > limit) == crowded)[shard]
-        trigrams = [column[chosen] for column in trigrams]
-        examples, ranks = distinct_rows(*trigrams)
-        addresses, order, bounds = _addressed(block, trigrams, examples, shards)
-        counted = [*(column[examples[order]] for column in trigrams), np.bincount(ranks)[order]]
-        return {**addresses, "message": _COUNTED_TRIGRAMS.pack(counted, bounds)}
+        messages = [
+            (some.shards, _COUNTED_TRIGRAMS.pack([*some.columns, some.counts], some.bounds))
+            for some in _trigrams_by_shard(unpack_numbers(block["tokens"]), shards, crowded)
+        ]
+        return _addressed(block, messages)
 
     def merge(messages: pa.Table) -> Columns:
         merged = _COUNTED_TRIGRAMS.pack(_add_up(messages))
@@ -198,20 +270,22 @@ def _trigram_counts(encoded: DataFrame, shards: int) -> DataFrame:
     return map_rows(tokens, partial(count, False), _MESSAGES).union(crowded)
 
 
-def _addressed(
-    block: pa.RecordBatch, trigrams: list[np.ndarray], examples: np.ndarray, shards: int
-) -> tuple[Columns, np.ndarray, np.ndarray]:
-    """The addresses of a block's messages, and the order and bounds of its examples in them."""
-    order, receivers, bounds = deal(_shard_of(*trigrams[:2], shards)[examples])
+def _addressed(block: pa.RecordBatch, messages: list[tuple[np.ndarray, pa.Array]]) -> Columns:
+    """The rows that a block sends, from runs of shards and their messages."""
+    shards, contents = zip(*messages)
+    receivers = np.concatenate(shards)
     senders = pa.repeat(block["block"][0], len(receivers))
-    return {"shard": receivers, "block": senders}, order, bounds
+    return {"shard": receivers, "block": senders, "message": pa.concat_arrays(contents)}
 
 
 def _add_up(messages: pa.Table) -> list[np.ndarray]:
     """The sorted distinct trigrams of the messages, and their total counts."""
     (*trigrams, counts), _ = _COUNTED_TRIGRAMS.unpack(messages["message"])
-    examples, ranks = distinct_rows(*trigrams)
-    return [*(column[examples] for column in trigrams), np.bincount(ranks, counts).astype(np.int64)]
+    parts = [
+        (*distinct, np.diff(pick(bounds_of(pick(counts, rows)), groups)))
+        for distinct, rows, groups in _merged(trigrams)
+    ]
+    return list(map(np.concatenate, zip(*parts)))
 
 
 def _unigram(counts: WordCounts, word_count: np.ndarray) -> np.ndarray:
@@ -230,6 +304,12 @@ def _quantised(probabilities: np.ndarray) -> np.ndarray:
     return steps.clip(0, len(_PROBABILITIES) - 1).astype(np.uint8)
 
 
+def _bigram_codes(
+    counts: WordCounts, first: np.ndarray, second: np.ndarray, pair_count: np.ndarray
+) -> np.ndarray:
+    return _quantised(_bigram(pair_count, counts[first], _unigram(counts, counts[second])))
+
+
 def _build_trie(
     first: np.ndarray,
     second: np.ndarray,
@@ -241,8 +321,8 @@ def _build_trie(
     """The image of a shard's trie, and how many bigrams and trigrams it holds."""
     starts = np.flatnonzero(run_starts(first, second))
     bounds = np.append(starts, len(count))
-    first, second, pair_count = first[starts], second[starts], sums(count, bounds)
-    bigram = _bigram(pair_count, counts[first], _unigram(counts, counts[second]))
+    first, second, pair_count = first[starts], second[starts], np.diff(bounds_of(count)[bounds])
+    bigram_codes = in_strides(partial(_bigram_codes, counts), first, second, pair_count)
 
     kept = np.flatnonzero((count >= min_trigram_count) & (third > 0))
     pair = np.searchsorted(starts, kept, "right") - 1
@@ -257,17 +337,17 @@ def _build_trie(
         TrieLevel.encode(pair, third[kept], len(starts)),
     ]
     # Each table starts with a 0 for missing nodes: no probability of their own, and a backoff of 1.
-    codes = _quantised(bigram) + 1, _quantised(backoff), _quantised(trigram) + 1
+    codes = bigram_codes + 1, in_strides(_quantised, backoff), _quantised(trigram) + 1
     tables = [np.insert(table, 0, 0) for table in codes]
     return join_images([*levels, *tables]), len(starts), len(kept)
 
 
 def _ask(shards: int, block: pa.RecordBatch) -> Columns:
-    trigrams = _trigrams(unpack_numbers(block["tokens"]))
-    examples, _ = distinct_rows(*trigrams)
-    addresses, order, bounds = _addressed(block, trigrams, examples, shards)
-    trigrams = [column[examples[order]] for column in trigrams]
-    return {**addresses, "message": _TRIGRAMS.pack(trigrams, bounds)}
+    messages = [
+        (some.shards, _TRIGRAMS.pack(some.columns, some.bounds))
+        for some in _trigrams_by_shard(unpack_numbers(block["tokens"]), shards)
+    ]
+    return _addressed(block, messages)
 
 
 @lru_cache(maxsize=1)
@@ -282,7 +362,8 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         starts = np.flatnonzero(run_starts(batch["shard"].to_numpy())).tolist()
         for questions in (batch[start:end] for start, end in pairwise([*starts, len(batch)])):
             uri = questions["file"][0].as_py()
-            for some in (questions[part] for part in text_slices(questions["message"])):
+            for part in text_slices(questions["message"], BATCH_BYTES):
+                some = questions[part]
                 trigrams, bounds = _TRIGRAMS.unpack(some["message"])
                 codes = _look_up(uri, trigrams) if uri else np.zeros(bounds[-1], np.int64)
                 answers = pack_numbers(codes, bounds)
@@ -292,39 +373,55 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 def _look_up(uri: str, trigrams: list[np.ndarray]) -> np.ndarray:
     """For each ``u v w``, the codes of P(v|u), backoff(uv) and its own share, a byte each."""
     (roots, pairs, triples), tables = _open_trie(uri)
-    examples, ranks = distinct_rows(*trigrams)
-    first, second, third = (column[examples] for column in trigrams)
-    pair = pairs.find(roots.find(np.zeros_like(first), first), second)
-    nodes = pair, pair, triples.find(pair, third)
-    codes = (table[node + 1].astype(np.int64) for table, node in zip(tables, nodes))
-    return sum(code << 8 * byte for byte, code in enumerate(codes))[ranks]
+    answers = np.empty(len(trigrams[0]), np.int32)
+    for (first, second, third), rows, groups in _merged(trigrams):
+        new_root = run_starts(first)
+        words = np.compress(new_root, first)
+        root = pick(roots.find(np.zeros_like(words), words), np.cumsum(new_root) - 1)
+        pair = pairs.find(root, second)
+        nodes = pair, pair, triples.find(pair, third)
+        codes = (pick(table, node + 1).astype(np.int32) for table, node in zip(tables, nodes))
+        joined = sum(code << 8 * byte for byte, code in enumerate(codes))
+        answers[rows] = np.repeat(joined, np.diff(groups))
+    return answers
 
 
 def _score_block(counts: WordCounts, shards: int, block: pa.Table, answers: pa.Table) -> Columns:
     tokens, lengths = unpack_numbers(block["tokens"]), unpack_numbers(block["lengths"])
-    codes = unpack_numbers(answers.sort_by("shard")["message"])[_places_of_answers(tokens, shards)]
-    or_missing = np.append(0.0, _PROBABILITIES)
-    bigram, trigram = or_missing[codes & 0xFF], or_missing[codes >> 16]
-    backoff = _PROBABILITIES[codes >> 8 & 0xFF]
-    word_count = counts[tokens]
-    unigram = _unigram(counts, word_count)
-    bigram = np.where(bigram > 0, bigram, _bigram(0, np.roll(word_count, 1), unigram))
-    probability = np.roll(trigram, 1) + np.roll(backoff, 1) * bigram
+    codes = _codes_of_tokens(tokens, shards, unpack_numbers(answers.sort_by("shard")["message"]))
+    word_count = in_strides(counts.__getitem__, tokens)
+    base_scores = in_strides(lambda count: np.log10(_unigram(counts, count)), word_count)
+    context = np.roll(codes, 1), np.roll(word_count, 1)
+    scores = in_strides(partial(_log_probability, counts), codes, word_count, *context)
     bounds = bounds_of(lengths)
     return {
         "doc_id": block["doc_ids"][0].values,
         "n_tokens": lengths,
         "n_known": sums(word_count > 0, bounds),
-        "base_score": sums(np.log10(unigram), bounds),
-        "score": sums(np.log10(probability), bounds),
+        "base_score": sums(base_scores, bounds),
+        "score": sums(scores, bounds),
     }
 
 
-def _places_of_answers(tokens: np.ndarray, shards: int) -> np.ndarray:
+def _codes_of_tokens(tokens: np.ndarray, shards: int, answers: np.ndarray) -> np.ndarray:
     """Answers carry no keys. They come in the order in which ``_ask`` put the questions."""
-    first, second, third = _trigrams(tokens)
-    examples, ranks = distinct_rows(first, second, third)
-    order, _, _ = deal(_shard_of(first, second, shards)[examples])
-    places = np.empty_like(order)
-    places[order] = np.arange(len(order))
-    return places[ranks]
+    codes = np.empty(len(tokens), np.int32)
+    for some in _trigrams_by_shard(tokens, shards):
+        own, answers = np.split(answers, [len(some.counts)])
+        codes[some.places] = np.repeat(own.astype(np.int32), some.counts)
+    return codes
+
+
+def _log_probability(
+    counts: WordCounts,
+    codes: np.ndarray,
+    word_count: np.ndarray,
+    context_codes: np.ndarray,
+    context_count: np.ndarray,
+) -> np.ndarray:
+    """Each token's log10 probability, from its codes and count and those of the token before."""
+    or_missing = np.append(0.0, _PROBABILITIES)
+    bigram, trigram = or_missing.take(codes & 0xFF), or_missing.take(context_codes >> 16)
+    unseen = np.flatnonzero(bigram == 0)
+    bigram[unseen] = _bigram(0, context_count[unseen], _unigram(counts, word_count[unseen]))
+    return np.log10(trigram + _PROBABILITIES.take(context_codes >> 8 & 0xFF) * bigram)

@@ -2,22 +2,24 @@
 
 A shuffled Spark row costs some twenty bytes even after compression, which is several times the
 word it stands for. Jobs that shuffle every word of a corpus send one *message* per sender and
-receiver instead, at about two bytes per number. All messages of a batch are coded in one go, so
+receiver instead, at about two bytes per number. Small messages are coded many in one go, so
 the cost per number stays the same however many receivers there are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from roadpace.llm.arrays import bounds_of, run_starts, sums
+from roadpace.llm.arrays import bounds_of, narrowed, pick, run_starts, whole_strides
 from roadpace.llm.words import as_binary, utf8_bytes
 
 _MORE = 0x80
-# Numbers are coded this many at a time, which keeps the work in the processor's cache.
-_STRIDE = 1 << 16
+_ROW_COUNT = np.dtype("<u4")
+# About this many rows are coded at a time, which keeps the work in the processor's cache.
+_STRIDE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -25,6 +27,10 @@ class Codec:
     """Rows of ``width`` numbers from 0 to 2**63 - 1, each in as many 7-bit bytes as it needs.
 
     If the first ``sorted_by`` columns sort the rows of a message, they are stored as differences.
+
+    A message holds its number of rows, then each column in *planes*: the lowest byte of every
+    number, the second byte of those that have one, and so on. A plane is coded without looking
+    for where each number starts.
     """
 
     width: int
@@ -33,34 +39,42 @@ class Codec:
     def pack(self, columns: Sequence[np.ndarray], bounds: np.ndarray | None = None) -> pa.Array:
         """A message for each range of rows, or one for them all."""
         bounds = np.array([0, len(columns[0])]) if bounds is None else bounds
-        rows, restarts = np.stack(columns, axis=1, dtype=np.int64), _starts_of(bounds)
-        for number, column in enumerate(columns[: self.sorted_by]):
-            rows[1:, number] -= column[:-1] * ~restarts[1:]
-            restarts |= run_starts(column)
-        strides = np.split(rows.ravel(), range(_STRIDE, rows.size, _STRIDE))
-        data, lengths = map(np.concatenate, zip(*map(_encode, strides)))
-        return as_binary(data, bounds_of(sums(lengths, bounds * self.width)))
+        return pa.concat_arrays(
+            self._pack([column[rows] for column in columns], own)
+            for rows, own in whole_strides(bounds, _STRIDE)
+        )
 
     def unpack(self, messages: pa.Array | pa.ChunkedArray) -> tuple[list[np.ndarray], np.ndarray]:
         """The columns of all messages, end to end, and the bounds of each message's rows."""
-        if isinstance(messages, pa.ChunkedArray):
-            messages = messages.combine_chunks()
-        data, byte_bounds = utf8_bytes(messages)
-        is_last = data < _MORE
-        bounds = bounds_of(sums(is_last, byte_bounds)) // self.width
-        cuts = [at + is_last[at:].argmax() + 1 for at in range(_STRIDE, len(data), _STRIDE)]
-        values = np.concatenate([_decode(stride) for stride in np.split(data, cuts)])
-        columns, restarts = [], _starts_of(bounds)
-        for column in values.reshape(-1, self.width).T:
-            if len(columns) < self.sorted_by:
-                # Taking each run's total off the start of the next makes the sums restart there.
-                starts = np.flatnonzero(restarts)
-                column[starts[1:]] -= np.add.reduceat(column, starts)[:-1]
-                column = np.cumsum(column)
-                restarts |= run_starts(column)
-            columns.append(np.ascontiguousarray(column))
+        data, byte_bounds = _bytes_of(messages)
+        header = np.arange(_ROW_COUNT.itemsize)
+        bounds = bounds_of(data[byte_bounds[:-1, None] + header].view(_ROW_COUNT).ravel())
+        columns = [np.empty(bounds[-1], np.int64) for _ in range(self.width)]
+        unread = byte_bounds[:-1] + len(header)
+        for rows, own in whole_strides(bounds, _STRIDE):
+            starts, unread = np.split(unread, [len(own) - 1])
+            read, restarts = _reader(data, starts), _starts_of(own)
+            for number, column in enumerate(column[rows] for column in columns):
+                column[:] = _decode(read, own)
+                if number < self.sorted_by:
+                    totals = np.cumsum(column)
+                    last_restart = np.maximum.accumulate(np.arange(len(column)) * restarts)
+                    np.subtract(totals, pick(totals - column, last_restart), out=column)
+                    restarts |= run_starts(column)
         return columns, bounds
 
+    def _pack(self, columns: list[np.ndarray], bounds: np.ndarray) -> pa.Array:
+        parts = [pack_plain(np.diff(bounds).astype(_ROW_COUNT), np.arange(len(bounds)))]
+        restarts = _starts_of(bounds)
+        for column in columns[: self.sorted_by]:
+            differences = column.copy()
+            differences[1:] -= column[:-1] * ~restarts[1:]
+            restarts |= run_starts(column)
+            parts += _encode(differences, bounds)
+        for column in columns[self.sorted_by :]:
+            parts += _encode(column, bounds)
+        return pc.binary_join_element_wise(*parts, pa.scalar(b"", pa.large_binary()))
+
 
 def pack_numbers(numbers: np.ndarray, bounds: np.ndarray | None = None) -> pa.Array:
     """Messages of a single, unsorted column."""
@@ -72,12 +86,31 @@ def unpack_numbers(messages: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return Codec(1).unpack(messages)[0][0]
 
 
+def pack_plain(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Messages of values as they lie in memory. That suits hashes, which no code shortens much."""
+    return as_binary(values.view(np.uint8), bounds * values.itemsize)
+
+
+def unpack_plain(
+    messages: pa.Array | pa.ChunkedArray, dtype: type[np.number]
+) -> tuple[np.ndarray, np.ndarray]:
+    """All values that ``pack_plain`` put into the messages, and the bounds of each message's."""
+    data, byte_bounds = _bytes_of(messages)
+    values = data.view(dtype)
+    return values, byte_bounds // values.itemsize
+
+
 def deal(receivers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A stable order of the rows by receiver, the distinct receivers, and their bounds in it."""
-    narrow = receivers.astype(np.min_scalar_type(int(receivers.max(initial=0))))
-    order = np.argsort(narrow, kind="stable")
-    starts = np.flatnonzero(run_starts(narrow[order]))
-    return order, receivers[order[starts]], np.append(starts, len(order))
+    sizes = np.bincount(receivers)
+    distinct = np.flatnonzero(sizes)
+    return np.argsort(narrowed(receivers), kind="stable"), distinct, bounds_of(sizes[distinct])
+
+
+def _bytes_of(messages: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    if isinstance(messages, pa.ChunkedArray):
+        messages = messages.combine_chunks()
+    return utf8_bytes(messages)
 
 
 def _starts_of(bounds: np.ndarray) -> np.ndarray:
@@ -87,31 +120,40 @@ def _starts_of(bounds: np.ndarray) -> np.ndarray:
     return starts[:-1]
 
 
-def _encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all values, lowest bits first, and how many each value has."""
-    highest = int(values.max(initial=0))
-    values = values.astype(np.min_scalar_type(highest))
-    digits = np.empty((len(values), max(-(-highest.bit_length() // 7), 1)), np.uint8)
-    is_used = np.ones_like(digits, bool)
-    lengths = np.ones(len(values), np.uint8)
-    for place in range(digits.shape[1] - 1):
+def _encode(values: np.ndarray, bounds: np.ndarray) -> Iterator[pa.Array]:
+    """A column's planes, each cut up by message. A byte's top bit says that another follows."""
+    values = narrowed(values)
+    while len(values):
         more = values >= _MORE
-        digits[:, place] = values.astype(np.uint8) | more * np.uint8(_MORE)
-        is_used[:, place + 1] = more
-        lengths += more
-        values >>= 7
-    digits[:, -1] = values
-    return np.compress(is_used.ravel(), digits), lengths
-
-
-def _decode(data: np.ndarray) -> np.ndarray:
-    ends = np.flatnonzero(data < _MORE)
-    values = data[ends].astype(np.int64)
-    # Before the first value stands the data's last byte, which ends a value too.
-    longer = np.flatnonzero(data[ends - 1] >= _MORE)
-    places = ends[longer] - 1
-    while len(longer):
-        values[longer] = values[longer] << 7 | data[places] & 0x7F
-        go_on = np.flatnonzero(data[places - 1] >= _MORE)
-        longer, places = longer[go_on], places[go_on] - 1
+        yield as_binary(values.astype(np.uint8) | more.view(np.uint8) * _MORE, bounds)
+        longer = np.flatnonzero(more)
+        values, bounds = pick(values, longer) >> 7, np.searchsorted(longer, bounds)
+
+
+def _decode(read: Callable[[np.ndarray], np.ndarray], bounds: np.ndarray) -> np.ndarray:
+    """The column whose planes come next."""
+    planes = []
+    while bounds[-1]:
+        plane = read(np.diff(bounds))
+        longer = np.flatnonzero(plane >= _MORE)
+        planes.append((plane, longer))
+        bounds = np.searchsorted(longer, bounds)
+    values = np.zeros(0, np.min_scalar_type((1 << 7 * len(planes)) - 1))
+    for plane, longer in reversed(planes):
+        higher, values = values, np.zeros(len(plane), values.dtype)
+        values[longer] = higher << 7
+        values |= plane & 0x7F
     return values
+
+
+def _reader(data: np.ndarray, starts: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that reads on from every start, so many bytes from each, and joins them."""
+    edges = np.repeat(starts, 2)
+    between_gaps = pa.array(np.arange(0, len(edges), 2))
+
+    def read(lengths: np.ndarray) -> np.ndarray:
+        edges[::2] = edges[1::2]
+        edges[1::2] += lengths
+        return utf8_bytes(as_binary(data, edges).take(between_gaps))[0]
+
+    return read

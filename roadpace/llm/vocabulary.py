@@ -6,14 +6,15 @@ are told apart by a 63-bit hash.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpace.llm.arrays import as_lists, bounds_of, distinct_rows
-from roadpace.llm.messages import Codec, deal, pack_numbers, unpack_numbers
+from roadpace.llm.arrays import as_lists, bounds_of, distinct_rows, group_rows, narrowed, pick
+from roadpace.llm.messages import deal, pack_numbers, pack_plain, unpack_numbers, unpack_plain
 from roadpace.llm.tasks import (
     BATCH_BYTES,
     Columns,
@@ -31,8 +32,9 @@ VOCABULARY = "word long, count long, word_id long"
 
 _TEXTS = "doc_ids array<long>, lengths binary, tokens binary"
 _END = 0
-_COUNTED_WORDS = Codec(2, sorted_by=1)
 _WORDS_PER_SHARD = 1_000_000
+# Most tokens are among this many words, whose counts are read from a list without a search.
+_COMMON_WORDS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -64,6 +66,16 @@ class WordCounts:
         return int(np.diff(self.first_ids) @ self.counts[:-1])
 
     def __getitem__(self, word_ids: np.ndarray) -> np.ndarray:
+        counts = self._common.take(word_ids, mode="clip")
+        rare = np.flatnonzero(word_ids >= _COMMON_WORDS)
+        counts[rare] = self._search(word_ids[rare])
+        return counts
+
+    @cached_property
+    def _common(self) -> np.ndarray:
+        return self._search(np.arange(_COMMON_WORDS))
+
+    def _search(self, word_ids: np.ndarray) -> np.ndarray:
         return self.counts[np.searchsorted(self.first_ids, word_ids, "right") - 1]
 
 
@@ -71,7 +83,7 @@ def split_blocks(documents: DataFrame, workspace: Workspace) -> DataFrame:
     """Tokenise the documents: the words between white space, then one end token.
 
     Each row is a ``block`` with its ``doc_ids`` and their ``lengths``, its sorted, distinct
-    ``words`` with their counts, and its ``tokens``. Those number the words as they first appear,
+    ``words`` and their ``counts``, and its ``tokens``. Those number the words as they first appear,
     which keeps frequent ones short, and ``ranks`` gives each number's place in ``words``.
     """
 
@@ -85,11 +97,12 @@ def split_blocks(documents: DataFrame, workspace: Workspace) -> DataFrame:
             "lengths": pack_numbers(np.diff(words.bounds) + 1),
             "tokens": pack_numbers(tokens),
             "ranks": pack_numbers(ranks),
-            "words": _COUNTED_WORDS.pack([hashes[examples], np.bincount(ranks[tokens])]),
+            "words": pack_plain(hashes[examples], np.array([0, len(examples)])),
+            "counts": pack_numbers(np.bincount(ranks, np.bincount(tokens)).astype(np.int64)),
             "word_count": [len(examples)],
         }
 
-    schema = f"{_TEXTS}, ranks binary, words binary, word_count long"
+    schema = f"{_TEXTS}, ranks binary, words binary, counts binary, word_count long"
     blocks = map_texts(documents, split, schema, BATCH_BYTES)
     return workspace.materialize(
         blocks.withColumn("block", F.monotonically_increasing_id()), "word-blocks"
@@ -100,12 +113,13 @@ def number_words(blocks: DataFrame, workspace: Workspace) -> DataFrame:
     """Each ``word`` of the blocks with its ``count`` and ``word_id``, the most frequent being 0."""
 
     def add_up(messages: pa.Table) -> Columns:
-        (words, counts), _ = _COUNTED_WORDS.unpack(messages["words"])
-        examples, ranks = distinct_rows(words)
-        return {"word": words[examples], "count": np.bincount(ranks, counts).astype(np.int64)}
+        (words,), order, groups = group_rows(unpack_plain(messages["words"], np.int64)[0])
+        counts = pick(narrowed(unpack_numbers(messages["counts"])), order)
+        return {"word": words, "count": np.diff(bounds_of(counts)[groups])}
 
     width = _shard_width(blocks, known_words=0)
-    counted = map_groups(_words_by_shard(blocks, width), ["shard"], add_up, "word long, count long")
+    messages = _words_by_shard(blocks, width, with_counts=True)
+    counted = map_groups(messages, ["shard"], add_up, "word long, count long")
     counted = workspace.materialize(counted, "word-counts")
     summary = WordCounts.of(counted)
     classes = pa.table({"count": summary.counts, "first_id": summary.first_ids})
@@ -124,14 +138,14 @@ def encode_blocks(blocks: DataFrame, vocabulary: DataFrame, unknown_id: int) ->
         entries = entries.sort_by("word")
         known = np.append(entries["word"], -1)
         word_ids = np.append(entries["word_id"], unknown_id)
-        (words, _), bounds = _COUNTED_WORDS.unpack(questions["words"])
+        words, bounds = unpack_plain(questions["words"], np.int64)
         place = np.searchsorted(known[:-1], words)
         answers = pack_numbers(np.where(known[place] == words, word_ids[place], unknown_id), bounds)
         return {"block": questions["block"], "shard": questions["shard"], "word_ids": answers}
 
     def rewrite(block: pa.Table, answers: pa.Table) -> Columns:
-        word_ids = unpack_numbers(answers.sort_by("shard")["word_ids"])
-        tokens = word_ids[unpack_numbers(block["ranks"])][unpack_numbers(block["tokens"])]
+        word_ids = narrowed(unpack_numbers(answers.sort_by("shard")["word_ids"]))
+        tokens = pick(word_ids[unpack_numbers(block["ranks"])], unpack_numbers(block["tokens"]))
         return dict(zip(block.column_names, block.columns)) | {"tokens": pack_numbers(tokens)}
 
     width = _shard_width(blocks, known_words=unknown_id)
@@ -157,12 +171,16 @@ def _shard_width(blocks: DataFrame, known_words: int) -> int:
     return (2**63 - 1) // shard_count(blocks.sparkSession, asked + known_words, _WORDS_PER_SHARD)
 
 
-def _words_by_shard(blocks: DataFrame, width: int) -> DataFrame:
+def _words_by_shard(blocks: DataFrame, width: int, with_counts: bool = False) -> DataFrame:
     def address(block: pa.RecordBatch) -> Columns:
-        counted, _ = _COUNTED_WORDS.unpack(block["words"])
-        _, shards, bounds = deal(counted[0] // width)
+        words, _ = unpack_plain(block["words"], np.int64)
+        _, shards, bounds = deal(words // width)
         senders = pa.repeat(block["block"][0], len(shards))
-        return {"shard": shards, "block": senders, "words": _COUNTED_WORDS.pack(counted, bounds)}
-
-    schema = "shard long, block long, words binary"
-    return map_rows(blocks.select("block", "words"), address, schema)
+        messages = {"shard": shards, "block": senders, "words": pack_plain(words, bounds)}
+        if with_counts:
+            messages["counts"] = pack_numbers(unpack_numbers(block["counts"]), bounds)
+        return messages
+
+    contents = ["words", "counts"] if with_counts else ["words"]
+    schema = ", ".join(["shard long, block long", *(f"{name} binary" for name in contents)])
+    return map_rows(blocks.select("block", *contents), address, schema)

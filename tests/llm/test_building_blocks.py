@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from roadpace.llm.array_files import map_array, save_array
-from roadpace.llm.arrays import bounds_of, distinct_rows
+from roadpace.llm.arrays import bounds_of, distinct_rows, group_rows
 from roadpace.llm.elias_fano import EliasFano, TrieLevel
 from roadpace.llm.messages import Codec
 from roadpace.llm.tasks import text_slices
@@ -58,6 +58,15 @@ def test_rows_are_numbered_in_sorted_order(rows):
     assert [rows[examples[number]] for number in numbers] == rows
 
 
+@relaxed
+@given(st.lists(st.tuples(*[small_or_huge | st.just(2**63 - 1)] * 3)))
+def test_rows_of_any_width_are_grouped_in_stable_order(rows):
+    distinct, order, bounds = group_rows(*columns_of(rows, 3))
+    assert list(zip(*distinct)) == sorted(set(rows))
+    assert order.tolist() == sorted(range(len(rows)), key=rows.__getitem__)
+    assert np.diff(bounds).tolist() == [rows.count(row) for row in sorted(set(rows))]
+
+
 @relaxed
 @given(st.lists(st.lists(st.tuples(*[small_or_huge | st.just(2**63 - 1)] * 3))), st.integers(0, 3))
 def test_messages_come_back_unchanged(messages, sorted_by):
@@ -67,6 +76,17 @@ def test_messages_come_back_unchanged(messages, sorted_by):
     assert np.array_equal(unpacked, columns) and np.array_equal(unpacked_bounds, bounds)
 
 
+def test_large_and_empty_messages_are_read_in_any_order():
+    draw = np.random.default_rng(0)
+    bounds = bounds_of(np.array([0, 70_000, 0, 3, 20_000, 20_000, 1, 0]))
+    rows = draw.integers(0, 2**63, (bounds[-1], 2)) >> draw.integers(0, 63, (bounds[-1], 2))
+    messages = [some[np.lexsort(some.T[::-1])] for some in np.split(rows, bounds[1:-1])]
+    codec = Codec(2, sorted_by=2)
+    columns, found = codec.unpack(codec.pack(list(np.concatenate(messages).T), bounds)[::-1])
+    assert np.array_equal(columns, np.concatenate(messages[::-1]).T)
+    assert np.array_equal(np.diff(found), np.diff(bounds)[::-1])
+
+
 @relaxed
 @given(st.lists(small_or_huge, min_size=1, max_size=300), st.lists(small_or_huge))
 def test_elias_fano_access_and_successor(values, targets):
@@ -78,6 +98,16 @@ def test_elias_fano_access_and_successor(values, targets):
     assert equal.tolist() == [target in values for target in targets]
 
 
+def test_elias_fano_answers_close_and_scattered_questions():
+    values = np.cumsum(np.random.default_rng(0).integers(0, 4, 50_000) ** 8)
+    sequence = EliasFano(EliasFano.encode(values))
+    for asked in (values, values[20_000:20_500], values[::997]):
+        targets = np.concatenate([asked + 1, asked])
+        places, equal = sequence.successor(targets)
+        assert np.array_equal(places, np.searchsorted(values, targets))
+        assert np.array_equal(equal, np.isin(targets, values))
+
+
 def test_elias_fano_is_compact_and_read_in_place(tmp_path):
     values = np.cumsum(np.random.default_rng(0).integers(0, 2048, 100_000))
     save_array(f"file://{tmp_path}/new/image.npy", EliasFano.encode(values))

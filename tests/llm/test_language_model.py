@@ -1,13 +1,18 @@
 """The sharded trigram model, against one made of dictionaries."""
 
+import tracemalloc
 from collections import Counter, defaultdict
 from math import log10
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from roadpace.llm import language_model, queries
 from roadpace.llm.language_model import QUANTUM, LanguageModel, fit_language_model, score_documents
+from roadpace.llm.messages import pack_numbers
+from roadpace.llm.vocabulary import WordCounts
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import blank_separated, documents, odd_rows, prose, sample_rows
 
@@ -74,6 +79,30 @@ def test_a_pair_in_a_third_of_all_places_is_counted_in_salted_groups(spark, tmp_
     assert_same_rows(scores, [plain.score(*row) for row in rows])
 
 
+def test_a_large_block_asks_for_every_trigram_without_being_sorted_whole():
+    draw = np.random.default_rng(0)
+    tokens = np.append((2 ** (30 * draw.random(300_000))).astype(np.int64), 0)
+    block = pa.record_batch({"block": [7], "tokens": pack_numbers(tokens)})
+    tracemalloc.start()
+    try:
+        questions = language_model._ask(100, block)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    # The time goes with the arrays that are as long as the block, at eight bytes a token each.
+    assert peak < 6 * 8 * len(tokens)
+    asked, _ = language_model._TRIGRAMS.unpack(questions["message"])
+    ids = tokens.tolist()
+    expected = set(zip([0, *ids], ids, [*(tokens[1:] + 1).tolist(), 0]))
+    assert len(asked[0]) == len(expected)
+    assert set(zip(*(column.tolist() for column in asked))) == expected
+
+
+def test_counts_of_common_rare_and_unknown_words():
+    counts = WordCounts(np.array([0, 2, 65_536, 100_000]), np.array([9, 2, 1, 0]))
+    assert counts[np.array([100_000, 1, 65_535, 65_536, 2, 99_999])].tolist() == [0, 9, 2, 1, 2, 1]
+
+
 def test_the_smoothed_probabilities_add_up_to_one():
     plain = PlainModel([prose(seed, 200, 20) for seed in range(10)], rounded=False)
     for context in [(None, END), (END, "we"), ("we", "wi"), ("we", "new"), ("new", "we")]:
