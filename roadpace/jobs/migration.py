Migrate a table through several formats in one pass

Symptom: migrate_tables treated each format as a job of its own, so the JSON copy in the middle was parsed three times and shuffled twice.
Evidence: On the tenfold tables it read 3,973,113 rows in 53 stages, shuffled 228 MB and took 53 and 86 CPU seconds in two runs.
Fix: The job takes further targets and verifies the source and all copies in one exact comparison, after the last write; parsed JSON waits on the executors' disks until then.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 651 -> 579 s, shuffle 2.31 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 6.70 -> 2.95 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 2214 -> 1733 s, shuffle 13.46 -> 10.63 GB, spill 0.00 -> 0.00 GB, read 39.31 -> 17.35 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 666 -> 529 s, shuffle 2.31 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 6.70 -> 2.96 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -1,14 +1,17 @@
 """Moving tables from one storage format to another, and proving that nothing changed."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from functools import reduce
+from itertools import combinations, pairwise
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from roadpace.sources.location import Location
-from roadpace.sources.tables import write_table
+from roadpace.sources.tables import cached_on_disk, write_table
 
 
 class CopyDiffers(ValueError):
@@ -16,32 +19,70 @@ class CopyDiffers(ValueError):
 
 
 def migrate_tables(
-    spark: SparkSession, schemas: Mapping[str, StructType], source: Location, target: Location
+    spark: SparkSession,
+    schemas: Mapping[str, StructType],
+    source: Location,
+    target: Location,
+    *onward: Location,
 ) -> dict[str, DataFrame]:
     """Copy each table, replacing any earlier copy, and return the copies once they are verified.
 
-    On both sides a table lies at ``<name>.<format>``. The source is only read.
+    On every side a table lies at ``<name>.<format>``. The source is only read.
+
+    Args:
+        onward: Further targets, each copied from the one before it. One comparison verifies all
+            copies of a table, and the last is returned.
     """
     copies = {}
     for name, schema in schemas.items():
-        old, new = (side / f"{name}.{side.format}" for side in (source, target))
-        if f"{old.resolved(spark)}/".startswith(f"{new.resolved(spark)}/"):
-            raise ValueError("the target must differ from the source")
+        old, *new = places = [side / f"{name}.{side.format}" for side in (source, target, *onward)]
+        for earlier, later in combinations(places, 2):
+            if f"{earlier.resolved(spark)}/".startswith(f"{later.resolved(spark)}/"):
+                raise ValueError("the target must differ from the source")
         rows = spark.read.load(old.path, old.format, schema, **old.spark_options())
-        copies[name] = write_table(rows, new)
-        if differing := differing_rows(rows, copies[name]).count():
-            raise CopyDiffers(f"{differing} distinct rows of {name} differ as {new.format}")
+        tables = [rows]
+        with ExitStack() as kept:
+            for origin, destination in pairwise(places):
+                # Both the write and the comparison need these rows, and JSON is slow to parse.
+                if origin.format == "json":
+                    kept.enter_context(cached_on_disk(tables[-1]))
+                tables.append(write_table(tables[-1], destination))
+            _verify(name, tables, new)
+        copies[name] = tables[-1]
     return copies
 
 
-def differing_rows(one: DataFrame, other: DataFrame) -> DataFrame:
-    """Each ``row`` that the tables do not hold equally often, with its ``surplus`` in the first."""
-    signed = (
-        rows.select(F.struct("*").alias("row"), F.lit(sign).alias("surplus"))
-        for rows, sign in ((one, 1), (other, -1))
+def differing_rows(one: DataFrame, other: DataFrame, *further: DataFrame) -> DataFrame:
+    """Each ``row`` that the tables do not hold equally often, with its ``surplus`` in the first.
+
+    With further tables, ``surplus_2`` is that of the second over the third, and so on. Every table
+    is read and shuffled once.
+    """
+    tables = [one, other, *further]
+    cells = [f"cell_{index}" for index in range(len(one.columns))]
+    stacked = reduce(
+        DataFrame.union,
+        (rows.toDF(*cells).withColumn("side", F.lit(side)) for side, rows in enumerate(tables)),
     )
-    balance = DataFrame.union(*signed).groupBy("row").agg(F.sum("surplus").alias("surplus"))
-    return balance.where(F.col("surplus") != 0)
+    held = [F.count_if(F.col("side") == side) for side in range(len(tables))]
+    names = ["surplus", *(f"surplus_{number}" for number in range(2, len(tables)))]
+    surpluses = ((left - right).alias(name) for name, (left, right) in zip(names, pairwise(held)))
+    row = F.struct(*(F.col(cell).alias(column) for cell, column in zip(cells, one.columns)))
+    return (
+        stacked.groupBy(*cells)
+        .agg(*surpluses)
+        .where(reduce(or_, (F.col(name) != 0 for name in names)))
+        .select(row.alias("row"), *names)
+    )
+
+
+def _verify(name: str, tables: Sequence[DataFrame], targets: Sequence[Location]) -> None:
+    """Fail on the first target whose copy differs from the table before it."""
+    surpluses = differing_rows(*tables).drop("row")
+    [counts] = surpluses.agg(*(F.count_if(F.col(own) != 0) for own in surpluses.columns)).collect()
+    for differing, target in zip(counts, targets, strict=True):
+        if differing:
+            raise CopyDiffers(f"{differing} distinct rows of {name} differ as {target.format}")
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:

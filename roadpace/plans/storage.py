@@ -21,5 +21,5 @@ def migrate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     schemas = {name: TABLES[name] for name in DEPLOYMENT_TABLES}
     folder = new_folder(spark, "migration")
     as_json, as_orc = Location(folder, "json"), Location(folder, "orc")
-    migration.migrate_tables(spark, schemas, Location(data_dir), as_json)
-    return migration.profile_tables(migration.migrate_tables(spark, schemas, as_json, as_orc))
+    copies = migration.migrate_tables(spark, schemas, Location(data_dir), as_json, as_orc)
+    return migration.profile_tables(copies)

@@ -7,18 +7,20 @@ from contextlib import contextmanager
 from functools import reduce
 from operator import or_
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadpace.functions.clock import utc_date
+from roadpace.session import session_setting
 from roadpace.sources.location import Location, Place
 
 # The partition column of live jobs' tables. It has one value per write.
 MICRO_BATCH = "micro_batch"
 # With more dates than this, a filter names one span of time for them all.
 _MOST_SPANS = 16
+_ENCODE_CACHED_COLUMNS = "spark.sql.inMemoryColumnarStorage.compressed"
 
 _log = logging.getLogger(__name__)
 
@@ -39,6 +41,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def cached_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`cached`, for a table of any size: it is kept on the executors' disks alone."""
+    # Blocks on disk are compressed anyway. Encoding each column first costs more than it saves.
+    with session_setting(rows.sparkSession, _ENCODE_CACHED_COLUMNS, "false"):
+        rows.persist(StorageLevel.DISK_ONLY)
+        try:
+            yield rows
+        finally:
+            rows.unpersist()
+
+
 def not_yet_in(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not stored. Nulls in the key count as equal.
 

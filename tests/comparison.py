@@ -106,3 +106,9 @@ def assert_scalable_plan(result: DataFrame) -> None:
     plan = plan_of(result)
     for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas"):
         assert node not in plan, plan
+
+
+def scans_of(rows: DataFrame) -> list[str]:
+    """The names of the plan's leaves. What lies behind a cache is left out."""
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    return [leaves.apply(index).nodeName().strip() for index in range(leaves.size())]
