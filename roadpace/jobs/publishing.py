@@ -15,7 +15,7 @@ from roadpace.operators.envelopes import (
 from roadpace.sources.csv_files import read_camera_events
 from roadpace.sources.feed import Feed
 from roadpace.sources.location import Location, Place
-from roadpace.sources.tables import write_table
+from roadpace.sources.tables import cached_on_disk, write_table
 
 
 def publish_camera_files(
@@ -26,14 +26,15 @@ def publish_camera_files(
     target_events: int | None = None,
     single_line: bool = False,
 ) -> None:
-    """Send each camera's batches to its topic.
+    """Send each camera's batches to its topic. The files are read once.
 
     Rows without a usable batch id are set aside in ``unbatched_rows`` under ``output``. Publishing
     again delivers the messages again, which adds no violation.
     """
-    batched, unbatched = split_by_batch_id(read_camera_events(spark, files, single_line))
-    write_table(unbatched, Location.of(output) / "unbatched_rows")
-    feed.publish(pack_envelopes(batched, target_events=target_events))
+    with cached_on_disk(read_camera_events(spark, files, single_line)) as camera_events:
+        batched, unbatched = split_by_batch_id(camera_events)
+        write_table(unbatched, Location.of(output) / "unbatched_rows")
+        feed.publish(pack_envelopes(batched, target_events=target_events))
 
 
 def published_events(messages: DataFrame) -> DataFrame:
