@@ -6,14 +6,17 @@ from roadpace.operators.detection import all_violations
 from roadpace.operators.envelopes import decode_events
 from roadpace.operators.records import as_entries
 from roadpace.operators.road import Road
-from roadpace.operators.validation import split_valid_invalid
+from roadpace.operators.validation import INVALID_REASONS, split_valid_invalid, tag_invalid
 from roadpace.schemas import DETECTION, VIOLATION
+from roadpace.session import session_setting
 from roadpace.sources.location import Location, Place
 from roadpace.sources.quarantine import Quarantine
 from roadpace.sources.scratch import Workspace
 from roadpace.sources.tables import Table, write_tables
 from roadpace.sources.violation_store import ViolationStore
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def validate(detections: DataFrame, road: Road, output: Place) -> tuple[DataFrame, DataFrame]:
     """Write the tables ``valid`` and ``rejects`` under ``output``, and return them."""
@@ -36,10 +39,18 @@ def backfill(detections: DataFrame, road: Road, output: Place) -> ViolationStore
 
 
 def backfill_from_feed(messages: DataFrame, road: Road, output: Place) -> ViolationStore:
-    """Run :func:`backfill` on feed messages, which are decoded only once."""
-    with Workspace(messages.sparkSession) as workspace:
+    """Run :func:`backfill` on feed messages, which are decoded and validated only once.
+
+    Each verdict gets a folder, so the quarantine and the search read only their own rows.
+    """
+    spark, verdicts = messages.sparkSession, len(INVALID_REASONS) + 1
+    with Workspace(spark) as workspace:
         detections = decode_events(messages).select(*DETECTION.names)
-        return backfill(workspace.materialize(detections, "detections"), road, output)
+        tagged = tag_invalid(detections, road)
+        # A task that stays below this many open files need not sort its rows by folder.
+        with session_setting(spark, _OPEN_FILES, str(verdicts + 1)):
+            stored = workspace.materialize(tagged, "detections", partition_by="invalid_reason")
+        return backfill(stored, road, output)
 
 
 def export_violations(stored: DataFrame, output: Place) -> DataFrame:

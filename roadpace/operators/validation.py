@@ -56,8 +56,11 @@ def _first_broken_rule() -> Column:
 
 
 def split_valid_invalid(detections: DataFrame, road: Road) -> tuple[DataFrame, DataFrame]:
-    """The valid detections, and the rejects with their ``invalid_reason``."""
-    tagged = tag_invalid(detections, road)
+    """The valid detections, and the rejects with their ``invalid_reason``.
+
+    Detections that come from :func:`tag_invalid` keep their verdict.
+    """
+    tagged = detections if "invalid_reason" in detections.columns else tag_invalid(detections, road)
     is_valid = F.col("invalid_reason").isNull()
     return tagged.where(is_valid).drop("invalid_reason"), tagged.where(~is_valid)
 

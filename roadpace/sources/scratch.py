@@ -54,11 +54,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_and_reread(rows, new_folder(rows.sparkSession, purpose))
 
 
-def write_and_reread(rows: DataFrame, path: str) -> DataFrame:
+def write_and_reread(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """The rows as a new Parquet table. The shuffle files that led to it are freed at once."""
     spark = rows.sparkSession
     with session_setting(spark, _DROP_SHUFFLE_FILES, "true"):
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -75,10 +75,12 @@ class Workspace:
     def __exit__(self, *exception: object) -> None:
         self.release(*self._paths)
 
-    def materialize(self, rows: DataFrame, purpose: str) -> DataFrame:
-        """Write the rows and read them back."""
+    def materialize(
+        self, rows: DataFrame, purpose: str, partition_by: str | None = None
+    ) -> DataFrame:
+        """Write the rows, in a folder per value of ``partition_by`` if any, and read them back."""
         path = new_folder(self._spark, purpose)
-        table = write_and_reread(rows, path)
+        table = write_and_reread(rows, path, partition_by)
         self._paths[table] = path
         return table
 
