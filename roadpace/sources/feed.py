@@ -115,7 +115,8 @@ class FolderFeed:
     def _write(self, messages: DataFrame) -> None:
         """All files appear when the write ends."""
         payload = F.col("payload")
-        is_line = ~payload.rlike(f"[\r\n]|^[{_QUOTED}\ufeff]")
+        has_break = payload.contains("\r") | payload.contains("\n")
+        is_line = ~(has_break | payload.startswith(_QUOTED) | payload.startswith("\ufeff"))
         quoted = F.concat(F.lit(_QUOTED), F.to_json(F.array(payload)))
         folders = ["topic", "first", "sent"]
         (
@@ -136,11 +137,13 @@ class FolderFeed:
         # The name was escaped by the writer, by Spark for the folder, and again for the URI.
         topic = F.url_decode(F.url_decode(F.url_decode(folder("topic"))))
         sent = F.timestamp_micros(folder("sent").try_cast("long"))
+        # Java splits at a single character without running a regular expression over the text.
+        line_break = F.when(F.col("value").contains("\r"), "\r?\n").otherwise("\n")
         described = files.select(
             F.replace(topic, F.lit("__HIVE_DEFAULT_PARTITION__")).alias("topic"),
             F.coalesce(sent, "_metadata.file_modification_time").alias("received_at"),
             F.coalesce(folder("first").try_cast("long"), F.lit(1)).alias("first"),
-            F.split("value", "\r?\n").alias("lines"),
+            F.split("value", line_break).alias("lines"),
         )
         if self.topics:
             described = described.where(F.col("topic").isin(*self.topics))

@@ -31,15 +31,20 @@ def publish(spark, tmp_path):
     return publish_lines
 
 
-@pytest.mark.parametrize("target_events", [None, 2])
-def test_both_outputs_share_one_scan(spark, publish, tmp_path, monkeypatch, target_events):
-    make_writer, scans = DataFrameWriter.__init__, []
+def watch_writes(monkeypatch, watch):
+    make_writer = DataFrameWriter.__init__
 
     def make_watched_writer(writer, rows):
-        scans.extend(scans_of(rows))
+        watch(rows)
         make_writer(writer, rows)
 
     monkeypatch.setattr(DataFrameWriter, "__init__", make_watched_writer)
+
+
+@pytest.mark.parametrize("target_events", [None, 2])
+def test_both_outputs_share_one_scan(spark, publish, tmp_path, monkeypatch, target_events):
+    scans = []
+    watch_writes(monkeypatch, lambda rows: scans.extend(scans_of(rows)))
     sent, set_aside = publish([*[GOOD] * 5, *UNBATCHED], target_events=target_events)
     assert (sent.count(), set_aside.count()) == (5, 2)
     assert (scans.count("InMemoryTableScan"), scans.count("Scan csv")) == (2, 0)
@@ -58,3 +63,27 @@ def test_every_row_is_either_sent_or_set_aside(publish, lines, events):
     sent, set_aside = publish(lines)
     assert_same_rows(sent, events)
     assert_same_rows(set_aside, [UNBATCHED[line] for line in lines if line in UNBATCHED])
+
+
+def test_no_regular_expression_runs_over_the_sent_payloads(publish, monkeypatch, capsys):
+    watch_writes(monkeypatch, lambda rows: rows.explain())
+    publish([GOOD])
+    plans = capsys.readouterr().out
+    assert "Contains(payload" in plans
+    assert "RLIKE(payload" not in plans
+
+
+@pytest.mark.parametrize(
+    ("text", "payloads"),
+    [
+        (b"a\n\nb\n", ["a", "", "b"]),
+        (b"a\r\nb\nc\r\r\nd\re\r", ["a", "b", "c\r", "d\re\r"]),
+        (b"a\xc3\nb", ["a\N{REPLACEMENT CHARACTER}", "b"]),
+        (b"", []),
+    ],
+)
+def test_a_topic_file_may_end_its_lines_either_way(spark, tmp_path, text, payloads):
+    (tmp_path / "topic=A").mkdir()
+    (tmp_path / "topic=A/messages.txt").write_bytes(text)
+    messages = FolderFeed(str(tmp_path)).read(spark)
+    assert_same_rows(messages.select("message_id", "payload"), list(enumerate(payloads, 1)))
